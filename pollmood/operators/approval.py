@@ -171,12 +171,14 @@ def smoothed_approval(daily: DataFrame, weight: float = 0.1) -> DataFrame:
     )
 
 
-def no_change_metrics(daily: DataFrame) -> DataFrame:
-    """Per year, the errors of forecasting that a party's weekly approval stays as it was: the yardstick for a model."""
+def no_change_forecast(daily: DataFrame) -> DataFrame:
+    """`weekly_approval` with the same party's approval seven days earlier as its `prediction`, where both exist."""
     week_before = Window.partitionBy("party").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     forecasts = weekly_approval(daily).withColumn("prediction", F.max("approving").over(week_before))
-    return (
-        drop_missing(forecasts, ["approving", "prediction"])
-        .groupBy(F.year("week").alias("year"))
-        .agg(F.count("*").alias("n"), *error_metrics(F.col("approving"), F.col("prediction")))
-    )
+    return drop_missing(forecasts, ["approving", "prediction"])
+
+
+def no_change_metrics(daily: DataFrame) -> DataFrame:
+    """The errors of the `no_change_forecast` per year: the yardstick that a model has to beat."""
+    by_year = no_change_forecast(daily).groupBy(F.year("week").alias("year"))
+    return by_year.agg(F.count("*").alias("n"), *error_metrics(F.col("approving"), F.col("prediction")))

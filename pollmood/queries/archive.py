@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pollmood import schemas
 from pollmood.execution import spread
-from pollmood.operators import posts, threads
-from pollmood.operators.frames import stack_sources
+from pollmood.operators import frames, posts, threads
 from pollmood.plans import collect
 from pollmood.queries.inputs import COMMUNITIES
 from pollmood.sources.scratch import scratch_folder
@@ -89,4 +88,15 @@ def cap_comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_post_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Collected posts and archive posts in one table, labelled by origin."""
-    return stack_sources("origin", export=load_table(spark, folder, "forum_posts"), archive=normalize_posts(spark, folder))
+    collected = load_table(spark, folder, "forum_posts")
+    return frames.stack_sources("origin", export=collected, archive=normalize_posts(spark, folder))
+
+
+def union_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected comments and the archive's comments in one table."""
+    return frames.union_tables(load_table(spark, folder, "forum_comments"), normalize_comments(spark, folder))
+
+
+def tag_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's posts, labelled so that they can be told apart after stacking."""
+    return frames.tag_source(normalize_posts(spark, folder), "origin", "archive")

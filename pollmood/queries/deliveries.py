@@ -6,27 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollmood import schemas
-from pollmood.execution import spread
 from pollmood.operators.frames import union_tables
 from pollmood.plans import dashboard, ingest, names
 from pollmood.queries.inputs import Inputs
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV, CsvLayout
 from pollmood.sources.csv_records import accepted
-from pollmood.sources.file_archive import restore_files, with_archived_paths
-from pollmood.sources.landing import LandingFolder, with_run_from_file_name
-from pollmood.sources.scratch import scratch_folder
+from pollmood.sources.file_archive import with_archived_paths
+from pollmood.sources.landing import with_run_from_file_name
 
 # The instants at which the second and the third delivery begin.
 DELIVERY_STARTS = (datetime(2021, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
 
 
-def _restore_subfolder(archive: DataFrame, layout: CsvLayout) -> LandingFolder:
-    files = archive.where(F.col("file_path").startswith(f"{layout.folder}/"))
-    return restore_files(spread(files), scratch_folder(archive.sparkSession, "landing"))
-
-
 def _sound_records(inputs: Inputs, layout: CsvLayout) -> DataFrame:
-    return with_archived_paths(accepted(_restore_subfolder(inputs.table("export_files"), layout).records(layout)))
+    return with_archived_paths(accepted(inputs.landing(layout).records(layout)))
 
 
 def read_comment_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +43,7 @@ def load_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The raw approval table, loaded from all its delivered files in one scan and one write."""
     inputs = Inputs(spark, folder)
     namespace = inputs.empty_namespace()
-    ingest.load_delivery(_restore_subfolder(inputs.table("export_files"), APPROVAL_CSV), namespace, names.RAW_APPROVAL)
+    ingest.load_delivery(inputs.landing(APPROVAL_CSV), namespace, names.RAW_APPROVAL)
     return namespace.read_table(names.RAW_APPROVAL).select(schemas.APPROVAL_DAY.names)
 
 
@@ -59,15 +52,15 @@ def append_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     namespace = inputs.empty_namespace()
     number = 1 + sum((F.col("delivered_at") >= start).cast("int") for start in DELIVERY_STARTS)
-    archive = inputs.table("export_files").withColumn("delivery", number)
-    first, second, third = (_restore_subfolder(archive.where(F.col("delivery") == n), COMMENTS_CSV) for n in (1, 2, 3))
+    first, second, third = (inputs.landing(COMMENTS_CSV, delivered=number == n) for n in (1, 2, 3))
     for landing in (first, second, third, third):
         ingest.load_delivery(landing, namespace, names.RAW_COMMENTS, append=landing is not first)
 
     loaded = with_archived_paths(namespace.read_table(names.RAW_COMMENTS).groupBy("file_path").count())
+    delivered = inputs.table("export_files").select("file_path", number.alias("delivery"))
     every_delivery = spark.range(1, 4, numPartitions=1).select(F.col("id").cast("int").alias("delivery"))
     return (
-        union_tables(loaded.join(archive.select("file_path", "delivery"), "file_path"), every_delivery)
+        union_tables(loaded.join(delivered, "file_path"), every_delivery)
         .groupBy("delivery")
         .agg(F.count("file_path").alias("n_files"), F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"))
         .withColumn("rows_so_far", F.sum("n_rows").over(Window.orderBy("delivery")))

@@ -3,7 +3,8 @@
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollmood.execution import spread
 from pollmood.operators.engagement import weekly_community_sentiment
@@ -14,6 +15,7 @@ from pollmood.operators.weekly import sentiment_vs_approval, weekly_sentiment
 from pollmood.plans import names
 from pollmood.schemas import TABLES
 from pollmood.sources.catalog import Namespace
+from pollmood.sources.csv_files import CsvLayout
 from pollmood.sources.file_archive import restore_files
 from pollmood.sources.landing import LandingFolder
 from pollmood.sources.scratch import materialize, scratch_folder
@@ -91,9 +93,14 @@ class Inputs:
         """The training table, computed once for the many passes that fitting takes."""
         return materialize(self.training)
 
-    def landing(self) -> LandingFolder:
-        """The archived deliveries as real files in scratch space."""
-        return restore_files(spread(self.table("export_files")), scratch_folder(self.spark, "landing"))
+    def landing(self, layout: CsvLayout | None = None, delivered: Column | None = None) -> LandingFolder:
+        """The archived deliveries as real files in scratch space: all, or those of one layout and period."""
+        files = self.table("export_files")
+        if layout is not None:
+            files = files.where(F.col("file_path").startswith(f"{layout.folder}/"))
+        if delivered is not None:
+            files = files.where(delivered)
+        return restore_files(spread(files), scratch_folder(self.spark, "landing"))
 
     def empty_namespace(self) -> Namespace:
         return Namespace(self.spark, f"pollmood_{uuid.uuid4().hex}", scratch_folder(self.spark, "tables"))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollmood.ml import boosting, evaluation
-from pollmood.ml.boosting import FULL_FIT, ApprovalModel
-from pollmood.operators import training
+from pollmood.ml.boosting import COMPACT_FIT, FULL_FIT, ApprovalModel
+from pollmood.operators import approval, training
 from pollmood.operators.frames import drop_missing
 from pollmood.operators.training import LABEL, ROW_KEY
 from pollmood.plans import modelling
@@ -21,6 +21,12 @@ def pivot_communities(spark: SparkSession, folder: str) -> DataFrame:
     return training.pivot_communities(Inputs(spark, folder).community_weeks, COMMUNITIES)
 
 
+def join_features_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Those weekly features with each week's party and approval."""
+    labels = approval.weekly_approval(Inputs(spark, folder).daily)
+    return training.join_features_labels(pivot_communities(spark, folder), labels)
+
+
 def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The week-by-community features with the following week's approval, party and era."""
     return Inputs(spark, folder).training
@@ -36,6 +42,12 @@ def training_rows_for_era(spark: SparkSession, folder: str) -> DataFrame:
     return training.filter_era(Inputs(spark, folder).training, "era4")
 
 
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Just the columns of the training table that the model may see."""
+    table = Inputs(spark, folder).training
+    return table.select(training.feature_columns(table))
+
+
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature vector of every complete training row."""
     assembled = boosting.assemble_features(Inputs(spark, folder).training)
@@ -56,6 +68,23 @@ def fit_boosted_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(complete).select(*ROW_KEY, LABEL, "prediction")
 
 
+def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out weeks as the compact model predicts them, for comparison with the full one."""
+    predictions = evaluation.holdout_predictions(Inputs(spark, folder).stored_training(), COMPACT_FIT)
+    return predictions.where(F.col("split") == "test").drop("split")
+
+
+def predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Every week's approval as the compact model estimates it from all labelled weeks."""
+    table = Inputs(spark, folder).stored_training()
+    return ApprovalModel.fit(table).predict(table).select(*ROW_KEY, LABEL, "prediction")
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The four error metrics of the no-change forecast over all years together."""
+    return evaluation.regression_metrics(approval.no_change_forecast(Inputs(spark, folder).daily))
+
+
 def evaluate_approval_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled week with its split and prediction, and the hold-out metrics repeated on each row."""
     table = Inputs(spark, folder).stored_training()

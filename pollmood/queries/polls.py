@@ -31,6 +31,11 @@ def repair_values(spark: SparkSession, folder: str) -> DataFrame:
     return frames.repair_values(load_table(spark, folder, "poll_rows"), "start_date", polls.START_DATE_FIXES)
 
 
+def drop_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The copied polls that state both a start and an approval."""
+    return frames.drop_missing(load_table(spark, folder, "poll_rows"), ["start_date", "approving"])
+
+
 def parse_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll's start as written and as read, before any repair."""
     written = F.col("start_date")
@@ -50,6 +55,12 @@ def expand_poll_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return polls.expand_intervals(clean_polls(spark, folder)).select("poll_id", *schemas.APPROVAL_DAY.names)
 
 
+def expand_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of copied polls that were in the field on each day."""
+    days = polls.expand_intervals(polls.read_poll_dates(load_table(spark, folder, "poll_rows")))
+    return days.groupBy("poll_date").agg(F.count("*").alias("n_polls"))
+
+
 def filter_after(spark: SparkSession, folder: str) -> DataFrame:
     """The poll days after the cutoff of the summaries."""
     return approval.filter_after(Inputs(spark, folder).daily, SUMMARY_CUTOFF)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollmood.operators import correlations, reports
+from pollmood.operators import correlations, reports, weekly
 from pollmood.plans import analysis, dashboard
 from pollmood.queries.inputs import Inputs
 
@@ -27,6 +27,18 @@ def build_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.build_dashboard(namespace)
 
 
+def join_lagged_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every poll day with the sentiment measures of the Monday week before."""
+    inputs = Inputs(spark, folder)
+    return weekly.join_lagged_sentiment(weekly.approval_by_week(inputs.daily, grain="day"), inputs.weekly)
+
+
+def dashboard_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the dashboard table, without touching a catalog."""
+    combined = Inputs(spark, folder).combined
+    return reports.dashboard_table(reports.sentiment_approval_view(combined), reports.method_comparison_view(combined))
+
+
 def sentiment_approval_view(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly approval with the sentiment measures that dashboards plot."""
     return reports.sentiment_approval_view(Inputs(spark, folder).combined)

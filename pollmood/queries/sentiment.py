@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollmood.execution import spread
-from pollmood.operators import english, profiles, weekly, words
+from pollmood.functions.calendars import LEGACY
+from pollmood.operators import english, frames, profiles, weekly, words
 from pollmood.operators.scoring import FunctionScorer
 from pollmood.queries.inputs import Inputs
 
@@ -25,6 +26,12 @@ def score_posts(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("post_id", "subreddit", "title", "created_utc", "collected_at", *_SCORES)
 
 
+def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The lexicon sentiment of each collected post's whole self-text, which the weekly measures leave out."""
+    inputs = Inputs(spark, folder)
+    return inputs.scorer(spread(inputs.posts), "selftext").select("post_id", "collected_at", "sentiment")
+
+
 def emphasis(text: str) -> float:
     """Exclamation marks against question marks: NaN for a text that trails off, and an error if it has neither."""
     if "..." in text:
@@ -39,6 +46,11 @@ def score_with_custom_scorer(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("post_id", "comment_id", "collected_at", "sentiment")
 
 
+def score_with_udf(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's title scored by the same Python function."""
+    return FunctionScorer(emphasis)(Inputs(spark, folder).posts, "title").select("post_id", "collected_at", "sentiment")
+
+
 def score_with_pretrained_scorer(spark: SparkSession, folder: str) -> DataFrame:
     """How the ready-made English scorer, named in `other_scorer`, agrees with the lexicon on titles and bodies."""
     inputs = Inputs(spark, folder)
@@ -57,6 +69,18 @@ def weekly_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_stats(Inputs(spark, folder).scored_comments, "comment")
 
 
+def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collected post's votes and comment count, with 0 where they are unknown."""
+    counts = ["score", "num_comments"]
+    return frames.fill_missing(Inputs(spark, folder).posts.select("post_id", "collected_at", *counts), counts)
+
+
+def combine_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of both sides and the two indices per numbered week."""
+    inputs = Inputs(spark, folder)
+    return weekly.weekly_sentiment(inputs.scored_posts, inputs.scored_comments, LEGACY)
+
+
 def weekly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of both sides and the two sentiment indices per week."""
     return Inputs(spark, folder).weekly

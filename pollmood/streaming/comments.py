@@ -14,6 +14,10 @@ from pollmood.streaming.job import QUARANTINE, RESULT, StreamJob
 # What a later visit to a comment should find unchanged.
 COMMENT_IDENTITY = ("comment_id", "post_id", "parent_id", "created_utc")
 
+# A post as one run saw it.
+RUN_POST = ("post_id", *RUN_KEY)
+ENRICHED_COLUMNS = ("post_id", "comment_id", *RUN_KEY, "created_utc", "score")
+
 
 def ingest_comments(job: StreamJob, landing: LandingFolder, scorer: Scorer, files_per_batch: int = 1000) -> None:
     """Score each newly delivered comment file once, and quarantine wrong headers and malformed records.
@@ -50,12 +54,10 @@ def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame, slice
     A thread's comments are spread over `slices` state partitions, each with a copy of the post. Like the number of
     shuffle partitions, that is fixed by the job's first start.
     """
-    key = ["post_id", *RUN_KEY, "_slice"]
     communities = (
-        posts.select("post_id", *RUN_KEY, "subreddit")
+        posts.select(*RUN_POST, "subreddit")
         .dropDuplicates()
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     )
-    kept = comments.select("post_id", "comment_id", *RUN_KEY, "created_utc", "score")
-    sliced = kept.withColumn("_slice", F.pmod(F.hash(*kept.columns), slices))
-    job.append(sliced.join(communities, key).select(*kept.columns, "subreddit"))
+    sliced = comments.select(*ENRICHED_COLUMNS, F.pmod(F.hash(*ENRICHED_COLUMNS), slices).alias("_slice"))
+    job.append(sliced.join(communities, [*RUN_POST, "_slice"]).select(*ENRICHED_COLUMNS, "subreddit"))

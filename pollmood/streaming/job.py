@@ -1,6 +1,7 @@
 """What the streaming jobs share: a folder for tables and checkpoints, a trigger, and exactly-once outputs."""
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,7 +53,7 @@ class StreamJob:
         """One of the job's tables, as of its last finished batch."""
         return self._readers[name]()
 
-    def wait(self) -> None:
+    def wait(self) -> Self:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
             waiting = self.queries
@@ -60,6 +61,7 @@ class StreamJob:
                 waiting = [query for query in waiting if not query.awaitTermination(1)]
         finally:
             self.stop()
+        return self
 
     def stop(self) -> None:
         for query in self.queries:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pollmood.execution import estimated_bytes
 from pollmood.session import STATE_STORE_SETTINGS
 from pollmood.sources.filesystem import literal_path
-from pollmood.sources.scratch import ensure_checkpoint_dir, scratch_folder
+from pollmood.sources.scratch import scratch_folder
 
 BATCHES = 3
 
@@ -15,27 +15,30 @@ _STATE_PARTITION_BYTES = 2 << 20
 _HEAP_STATE_BYTES = 32 << 20
 
 
-def replay_session(spark: SparkSession, *tables: DataFrame) -> SparkSession:
-    """A session whose stream state suits the size of these tables; the caller's session is left as it is.
+def _sized_session(spark: SparkSession, size: int) -> SparkSession:
+    """A session whose stream state suits an input of this size; the caller's session is left as it is.
 
     Adaptive execution cannot merge state partitions, and every one costs files in every batch. So a small replay
     gets few of them, and a large one all that the cluster is configured for, kept on disk.
     """
-    size = sum(map(estimated_bytes, tables))
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _STATE_PARTITION_BYTES + 1)
     settings = {"spark.sql.shuffle.partitions": partitions, **(STATE_STORE_SETTINGS if size > _HEAP_STATE_BYTES else {})}
-    ensure_checkpoint_dir(spark)
     session = spark.newSession()
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
 
-def replay(session: SparkSession, table: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """A stream of all rows of `table`, dealt out over the batches regardless of their time."""
+def _stream(session: SparkSession, table: DataFrame, batches: int) -> DataFrame:
     batch_bytes, cores = estimated_bytes(table) // batches, session.sparkContext.defaultParallelism
     files_per_batch = max(1, min(cores, batch_bytes // _SMALLEST_TASK_BYTES), batch_bytes // _LARGEST_TASK_BYTES)
     folder = scratch_folder(table.sparkSession, "replay")
     table.repartition(batches * files_per_batch).write.mode("append").parquet(folder)
     reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(literal_path(folder))
+
+
+def replay(*tables: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
+    """One stream per table, with all its rows dealt out over the batches regardless of their time."""
+    session = _sized_session(tables[0].sparkSession, sum(map(estimated_bytes, tables)))
+    return [_stream(session, table, batches) for table in tables]
