@@ -1,6 +1,6 @@
 """Small aids for running jobs well: size checks, parallelism and short-lived caching."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -25,12 +25,22 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _cores_to_fill(df: DataFrame) -> int:
+    """The number of cores if `df` is too small for Spark to use them all, yet large enough to gain by it; else 0."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores if _WORTH_SPREADING_BYTES < estimated_bytes(df) < cores * _WELL_SPLIT_BYTES_PER_CORE else 0
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores ahead of costly per-row work. Large scans already split well."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _WELL_SPLIT_BYTES_PER_CORE:
-        return scan.repartition(cores)
-    return scan
+    cores = _cores_to_fill(scan)
+    return scan.repartition(cores) if cores else scan
+
+
+def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write partitioned by these columns: a small group in one task, a huge one in many."""
+    cores = _cores_to_fill(df)
+    return df.repartition(cores, *columns) if cores else df.hint("rebalance", *columns)
 
 
 @contextmanager

@@ -41,13 +41,13 @@ def table_rows(table: Column) -> Column:
 
 
 def visible_text(markup: Column) -> Column:
-    """Markup without tags, with entities decoded and white space collapsed; null if nothing is left."""
+    """Markup without tags, with entities decoded and white space collapsed."""
     text = F.regexp_replace(markup, rf"<[A-Za-z/!]{_TAG_REST}", "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(""))
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def row_cells(row: Column) -> Column:
-    """The text of each cell of a row."""
-    return F.transform(_contents(row, "t[dh]"), visible_text)
+    """The text of each cell of a row, null for a cell without any."""
+    return F.transform(F.transform(_contents(row, "t[dh]"), visible_text), lambda text: F.nullif(text, F.lit("")))

@@ -7,57 +7,44 @@ Worths are whole numbers of 1/20,000 (hundredths times hundredths, halved). Sums
 the edge between two categories always falls on the same side.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollmood.functions.statistics import clip
-
 UNITS_PER_POINT = 20_000
 
-_KINDS = ("polar", "intensifier", "negator")
-_POLAR, _INTENSIFIER, _NEGATOR = 1, 2, 3
-
-
-def lexicon_entry(kind: Column, strength: Column) -> Column:
-    """What the rule needs to know of a lexicon word."""
-    return F.struct(F.array_position(F.lit(list(_KINDS)), kind).alias("kind"), strength.cast("long").alias("strength"))
+# A word with its strength under its kind, and nulls under the other two kinds.
+ENTRY_TYPE = "struct<word: string, polar: bigint, intensifier: bigint, negator: bigint>"
 
+_WORTH = """
+    IF(get(known, place - 1).intensifier IS NULL,
+       entry.polar * 100 * IF(get(known, place - 1).negator IS NULL, 2, -1),
+       greatest(-10000, least(10000, entry.polar * get(known, place - 1).intensifier))
+           * IF(get(known, place - 2).negator IS NULL, 2, -1))"""
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once per row however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
 
+def lexicon_entry() -> Column:
+    """A row of a lexicon table as an `ENTRY_TYPE`."""
+    kinds = (f"IF(kind = '{kind}', bigint(strength), NULL) AS {kind}" for kind in ("polar", "intensifier", "negator"))
+    return F.expr(f"struct(word, {', '.join(kinds)})")
 
-def _worth(entry: Column, previous: Column, before_previous: Column) -> Column:
-    def halves(neighbour: Column) -> Column:
-        return F.when(neighbour["kind"] == _NEGATOR, -1).otherwise(2)
 
-    intensified = clip(entry["strength"] * previous["strength"], F.lit(-10_000), F.lit(10_000))
-    return F.when(previous["kind"] == _INTENSIFIER, intensified * halves(before_previous)).otherwise(
-        entry["strength"] * 100 * halves(previous)
-    )
+def _with(name: str, value: str, body: str) -> str:
+    """SQL in which `body` may mention `value` by name any number of times, while it is computed once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def token_worths(entries: Column) -> Column:
-    """Map a text's lexicon entries, one per token and null for unknown words, to worths: null unless polar."""
-    return _using(
-        entries,
-        lambda known: F.transform(
-            known,
-            lambda entry, at: F.when(
-                entry["kind"] == _POLAR, _worth(entry, F.get(known, at - 1), F.get(known, at - 2))
-            ),
-        ),
-    )
+def _polar_uses(entries: str) -> str:
+    use = f"IF(entry.polar IS NULL, NULL, struct(entry.word AS word, {_WORTH} AS worth))"
+    return _with("known", entries, f"array_compact(transform(known, (entry, place) -> {use}))")
 
 
-def mean_worth(worths: Column) -> Column:
-    """A text's sentiment from its token worths; 0 without polar words or without text."""
+def polar_uses(entries: str) -> Column:
+    """The `word` and `worth` of each polar token. The named column has one entry per token, null if it is unknown."""
+    return F.expr(_polar_uses(entries))
 
-    def mean(polar: Column) -> Column:
-        total = F.aggregate(polar, F.lit(0).cast("long"), lambda so_far, worth: so_far + worth)
-        return F.try_divide(total, F.size(polar) * float(UNITS_PER_POINT))
 
-    return F.coalesce(_using(F.array_compact(worths), mean), F.lit(0.0))
+def mean_worth(entries: str) -> Column:
+    """The sentiment of a text from the same column; 0 without polar words or without text."""
+    total = "aggregate(uses.worth, 0L, (so_far, worth) -> so_far + worth)"
+    mean = _with("uses", _polar_uses(entries), f"try_divide({total}, size(uses) * {UNITS_PER_POINT}D)")
+    return F.expr(f"coalesce({mean}, 0D)")

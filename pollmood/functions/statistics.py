@@ -35,10 +35,17 @@ def clip(value: Column, low: Column, high: Column) -> Column:
     return F.greatest(low, F.least(high, value))
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Division of whole numbers without a detour through floating point."""
+    return F.call_function("div", dividend, divisor)
+
+
 def sample_std(count: Column, total: Column, squares: Column) -> Column:
-    """The sample standard deviation from exact decimal sums; null for fewer than two values or only equal ones."""
-    scatter = (count * squares - total * total).cast("double")
-    return F.when(scatter > 0, F.sqrt(F.try_divide(scatter, count.cast("double") * (count - 1))))
+    """The sample standard deviation of whole numbers from their exact sums; null unless two of them differ."""
+    remainder = total % count
+    about_whole_mean = (squares - quotient(total, count) * (total + remainder)).cast("double")
+    scatter = about_whole_mean - F.pow(remainder, 2) / count
+    return F.when(about_whole_mean > 0, F.sqrt(scatter / (count - 1)))
 
 
 def error_metrics(label: Column, prediction: Column) -> list[Column]:

@@ -17,8 +17,8 @@ from pollmood.sources.scratch import materialize
 _MIN_WORD_LENGTH = 3
 _LABEL_WORDS = 6
 
-# Online learning takes a random batch per step. Past this size a larger batch hardly improves the step.
-_BATCH_COMMENTS = 4096
+# The steps of online learning add up to one pass over the comments, or more if that would make a step this small.
+_SMALLEST_STEP = 1000
 
 
 def _vocabulary(comments: DataFrame, lexicon: DataFrame, size: int) -> list[str]:
@@ -62,7 +62,7 @@ class ThemeModel:
             return cls(vocabulary, None)
         # A text that a bot posts over and over must not become a theme by weight of copies.
         corpus = materialize(_with_word_counts(comments.select("body").distinct(), vocabulary).select("_counts"))
-        batch_share = min(1.0, _BATCH_COMMENTS / corpus.count())
+        batch_share = min(1.0, max(1 / steps, _SMALLEST_STEP / corpus.count()))
         lda = LDA(k=themes, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
         return cls(vocabulary, lda.setFeaturesCol("_counts").setTopicDistributionCol("_mixture").fit(corpus))
 
@@ -77,7 +77,7 @@ class ThemeModel:
             self.lda.transform(_with_word_counts(comments, self.vocabulary))
             .withColumn("_shares", vector_to_array("_mixture"))
             .select(*comments.columns, strongest.cast("int").alias("topic_id"))
-            .withColumn("top_words", F.element_at(labels, F.col("topic_id")))
+            .withColumn("top_words", F.get(labels, F.col("topic_id") - 1))
         )
 
 

@@ -1,12 +1,12 @@
 """The people behind the comments: how many they are, where they overlap and whom they answer."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pollmood.functions.dates import utc_date
 from pollmood.operators.engagement import comments_in_communities
 from pollmood.operators.frames import drop_missing, union_tables
-from pollmood.operators.joins import lookup_join
+from pollmood.operators.joins import lookup_join, repeated_lookups
 from pollmood.operators.replies import with_parent
 from pollmood.schemas import DELETED_AUTHOR
 from pollmood.sources.scratch import materialize
@@ -88,23 +88,24 @@ def author_influence(current_comments: DataFrame, iterations: int = 20, damping:
         .agg(F.sum("sent").alias("sent"), F.coalesce(F.sum("received"), F.lit(0)).alias("n_replies_received"))
     )
     n_authors = max(authors.count(), 1)
-    shares = materialize(
-        lookup_join(links, authors.select(F.col("author").alias("source"), "sent"), ["source"], "inner").select(
-            F.col("source").alias("author"), "target", (F.col("n_links") / F.col("sent")).alias("share")
-        )
+    shares = lookup_join(links.withColumnRenamed("source", "author"), authors, ["author"], "inner").select(
+        "author", "target", (damping * F.col("n_links") / F.col("sent")).alias("share")
     )
     # Influence is a base that all authors have alike, plus what each has earned through incoming links.
-    base = 1 / n_authors
-    earned = authors.select("author", F.lit(0.0).alias("earned")).limit(0)
-    for _ in range(iterations):
-        passed_on = damping * F.col("share") * (base + F.coalesce("earned", F.lit(0.0)))
-        flow = Observation()
-        earned = materialize(
-            lookup_join(shares, earned, ["author"])
-            .groupBy(F.col("target").alias("author"))
-            .agg(F.sum(passed_on).alias("earned"))
-            .observe(flow, F.sum("earned").alias("total"))
-        )
-        base = (1 - (flow.get.get("total") or 0.0)) / n_authors
-    influence = (base + F.coalesce("earned", F.lit(0.0))).alias("influence")
-    return authors.join(earned, "author", "left").select("author", "n_replies_received", influence)
+    base, earned = 1 / n_authors, authors.select("author", F.lit(0.0).alias("earned")).limit(0)
+    with repeated_lookups(shares, ["author"]) as shares_with:
+        for _ in range(iterations):
+            flow = Observation()
+            earned = materialize(
+                shares_with(earned)
+                .groupBy(F.col("target").alias("author"))
+                .agg(F.sum(F.col("share") * _influence(base)).alias("earned"))
+                .observe(flow, F.sum("earned").alias("total"))
+            )
+            base = (1 - (flow.get.get("total") or 0.0)) / n_authors
+    ranked = authors.join(earned, "author", "left")
+    return ranked.select("author", "n_replies_received", _influence(base).alias("influence"))
+
+
+def _influence(base: float) -> Column:
+    return base + F.coalesce("earned", F.lit(0.0))

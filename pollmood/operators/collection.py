@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollmood.functions.dates import DAY_SECONDS
 from pollmood.functions.text import parent_comment_id
-from pollmood.operators.frames import stack_sources, union_tables
+from pollmood.operators.frames import drop_missing, stack_sources, union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.operators.ordering import top_per_group
 from pollmood.operators.posts import created_between
@@ -17,6 +17,18 @@ from pollmood.schemas import COMMENT_PREFIX, POST_PREFIX, RUN_KEY
 EXCERPT_LENGTH = 100
 LATE_AFTER_DAYS = 365
 
+_AUDIT_COLUMNS = (
+    "n_rows",
+    "n_no_id",
+    "n_no_time",
+    "n_no_text",
+    "n_repeated",
+    "n_orphan",
+    "n_lost_parent",
+    "n_depth_conflict",
+    "n_late",
+)
+
 
 def comments_for_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """The comment rows that belong to any of these posts, each once however often its post is repeated."""
@@ -79,23 +91,27 @@ def audit_comments(comments: DataFrame, posts: DataFrame) -> DataFrame:
     Ids are looked up across all topics. Mentions of an id are counted before any join, so a busy post or a much
     repeated comment is a single row by then.
     """
-
-    def mentions(identifier: Column) -> DataFrame:
-        return comments.where(identifier.isNotNull()).groupBy(identifier.alias("id"), "search_query").count()
-
-    own_ids = mentions(F.col("comment_id"))
-    repeated_ids = own_ids.groupBy("id").agg(F.sum("count").alias("copies")).where(F.col("copies") > 1)
-    post_ids = posts.select(F.col("post_id").alias("id")).distinct()
-    across_rows = {
-        "n_repeated": own_ids.join(repeated_ids, "id", "left_semi"),
-        "n_orphan": mentions(F.col("post_id")).join(post_ids, "id", "left_anti"),
-        "n_lost_parent": mentions(parent_comment_id(F.col("parent_id"))).join(own_ids, "id", "left_anti"),
-    }
+    mentions = F.posexplode(F.array("comment_id", parent_comment_id(F.col("parent_id")))).alias("as_parent", "id")
+    copies = F.sum("n_own").over(Window.partitionBy("id"))
+    by_comment_id = (
+        comments.select("search_query", mentions)
+        .where(F.col("id").isNotNull())
+        .groupBy("id", "search_query")
+        .agg(F.sum(1 - F.col("as_parent")).alias("n_own"), F.sum("as_parent").alias("n_replies"))
+        .select(
+            "search_query",
+            F.when(copies > 1, F.col("n_own")).alias("n_repeated"),
+            F.when(copies == 0, F.col("n_replies")).alias("n_lost_parent"),
+        )
+    )
+    by_post_id = (
+        drop_missing(comments, ["post_id"])
+        .groupBy("post_id", "search_query")
+        .agg(F.count("*").alias("n_orphan"))
+        .join(posts.select("post_id").distinct(), "post_id", "left_anti")
+    )
     within_rows = comments.groupBy("search_query").agg(
         F.count("*").alias("n_rows"), *(F.count_if(fault).alias(name) for name, fault in _faults_within_a_row().items())
     )
-    tallies = union_tables(
-        within_rows, *(rows.select("search_query", F.col("count").alias(name)) for name, rows in across_rows.items())
-    )
-    columns = ("n_rows", "n_no_id", "n_no_time", "n_no_text", *across_rows, "n_depth_conflict", "n_late")
-    return tallies.groupBy("search_query").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _AUDIT_COLUMNS)
+    return union_tables(within_rows, by_comment_id, by_post_id).groupBy("search_query").agg(*totals)

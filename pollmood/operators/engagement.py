@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from pollmood.functions import measures
 from pollmood.functions.dates import monday_week, utc_date
-from pollmood.functions.statistics import sample_std
+from pollmood.functions.statistics import quotient, sample_std
 from pollmood.operators.frames import drop_missing
 from pollmood.operators.joins import lookup_join
 from pollmood.sources.scratch import materialize
 
+# Sentiment times votes is summed in whole multiples of 1/_SENTIMENT_SCALE. Such sums are exact, so the mean vote can
+# be taken out afterwards without losing digits, and the features are the same to the last bit on every run.
+_SENTIMENT_SCALE = 1e15
+
 
 def post_communities(posts: DataFrame) -> DataFrame:
     """One row per post id with its community, the least by name if runs spelled it differently."""
@@ -68,14 +72,15 @@ def community_week_totals(scored_comments: DataFrame, posts: DataFrame, split_ye
     """
     sentiment, score = F.col("sentiment"), F.col("score")
     exact_score = score.cast("decimal(19,0)")
+    exact_sentiment = F.rint(sentiment * _SENTIMENT_SCALE).cast("long").cast("decimal(19,0)")
     totals = {
         "n_comments": F.count("*"),
         "sentiment_sum": F.sum(sentiment),
         "n_scores": F.count(score),
         "score_sum": F.sum(exact_score),
         "score_squares": F.sum(exact_score * exact_score),
-        "voted_sentiment_sum": F.sum(F.when(score.isNotNull(), sentiment)),
-        "product_sum": F.sum(sentiment * score),
+        "voted_sentiment_sum": F.sum(F.when(score.isNotNull(), exact_sentiment)),
+        "product_sum": F.sum(exact_sentiment * exact_score),
     }
     period = ["week", "year"] if split_years else ["week"]
     return (
@@ -92,8 +97,10 @@ def community_week_totals(scored_comments: DataFrame, posts: DataFrame, split_ye
 def _engagement_sum(peers: WindowSpec) -> Column:
     """The sum of sentiment * (score - mean) / std over a row's comments, by the vote statistics of its peer rows."""
     count, total, squares = (F.sum(name).over(peers) for name in ("n_scores", "score_sum", "score_squares"))
-    mean = F.try_divide(total.cast("double"), count)
-    return (F.col("product_sum") - mean * F.col("voted_sentiment_sum")) / sample_std(count, total, squares)
+    sentiment_sum = F.col("voted_sentiment_sum")
+    about_whole_mean = F.col("product_sum") - quotient(total, count) * sentiment_sum
+    centred = about_whole_mean - (total % count).cast("double") / count * sentiment_sum
+    return centred / _SENTIMENT_SCALE / sample_std(count, total, squares)
 
 
 def weekly_community_sentiment(scored_comments: DataFrame, posts: DataFrame) -> DataFrame:

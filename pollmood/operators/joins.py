@@ -1,55 +1,80 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollmood.execution import fits_broadcast
+from pollmood.execution import cached, fits_broadcast
 
 ROWS_PER_SLICE = 100_000
 _MAX_SLICES = 4096
+_SAMPLES_PER_SLICE = 100
 
 # Any key outside the thousand largest holds under 0.1% of the rows, and joins well as it is.
-_MAX_SLICED_KEYS = 1000
+_MAX_HOT_KEYS = 1000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to at most one each: by broadcast if `lookup` is known to be small, else by `salted_join`."""
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    if facts.isStreaming:
-        return facts.join(lookup, list(on), how)
-    return salted_join(facts, lookup, on, how)
+class HotKeys:
+    """The keys that hold too many of `facts` for one task, and the salt that cuts each into slices.
+
+    They are found at once, from a sample of the key columns. A wrong estimate changes only how evenly a join is
+    spread, never its rows.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE):
+        # Equal keys hash alike only if they are of one type.
+        self._hash = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+        fraction = min(1.0, _SAMPLES_PER_SLICE / rows_per_slice)
+        counts = facts.select(self._hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+        hot = counts.where(F.col("count") > rows_per_slice * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        self._slices = {key: min(math.ceil(count / fraction / rows_per_slice), _MAX_SLICES) for key, count in hot}
+        self.join_columns = [*on, "_salt"] if hot else list(on)
+
+    def sliced(self, facts: DataFrame) -> DataFrame:
+        """Each row in one slice of its key. A retried task has the same partition id, so it picks the same slices."""
+        return self._salted(facts, lambda slices: F.spark_partition_id() % slices)
 
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Each row once for every slice of its key."""
+        return self._salted(lookup, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
 
-def salted_join(
+    def _salted(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if not self._slices:
+            return side
+        hot = side.sparkSession.createDataFrame(pa.table({"_key": [*self._slices], "_slices": [*self._slices.values()]}))
+        with_slices = side.withColumn("_key", self._hash).join(F.broadcast(hot), "_key", "left")
+        return with_slices.withColumn("_salt", salt(F.coalesce("_slices", F.lit(1)))).drop("_key", "_slices")
+
+
+def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """An inner, left, semi or anti shuffle join that cuts each hot key into slices and copies its lookup row to each.
+    """An inner, left, semi or anti join of many rows to a few each, in which no key can overload a task.
 
-    Adaptive execution cannot do this when the lookup side ends in an aggregate, as most of ours do. Finding the hot
-    keys costs one more pass over the key columns of `facts`.
+    A `lookup` that is known to be small is broadcast. Otherwise the `HotKeys` are salted, which adaptive execution
+    cannot do when the lookup side ends in an aggregate, as most of ours do.
     """
-    key = F.xxhash64(*on)
-    hot_keys = F.broadcast(
-        facts.groupBy(key.alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_SLICED_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(_MAX_SLICES)).alias("_slices"))
-    )
-    slices = F.coalesce("_slices", F.lit(1))
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    if facts.isStreaming:
+        return facts.join(lookup, list(on), how)
+    hot = HotKeys(facts, on, rows_per_slice)
+    return hot.sliced(facts).join(hot.copied(lookup), hot.join_columns, how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_slices = side.withColumn("_key", key).join(hot_keys, "_key", "left")
-        return with_slices.withColumn("_salt", salt).drop("_key", "_slices")
 
-    # A retried task has the same partition id, so its rows go to the same slices as before.
-    sliced_facts = salted(facts, F.spark_partition_id() % slices)
-    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced_facts.join(copied_lookup, [*on, "_salt"], how).drop("_salt")
+@contextmanager
+def repeated_lookups(facts: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that left-joins lookups to `facts`, which are salted, shuffled and sorted just once."""
+    hot = HotKeys(facts, on)
+    keys = hot.join_columns
+    with cached(hot.sliced(facts).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        # The optimizer learns how cached rows are partitioned only once they have been computed.
+        placed.count()
+        yield lambda lookup: placed.join(hot.copied(lookup), keys, "left").drop("_salt")
 
 
 def as_of_join(facts: DataFrame, day: Column, readings: DataFrame, date_column: str) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollmood.functions.statistics import quotient
 from pollmood.operators.joins import lookup_join
 from pollmood.sources.scratch import materialize
 
@@ -14,16 +15,12 @@ DEFAULT_SEED = 10
 _BAND_BITS = 12
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def _share_rounded_up(count: Column, share: float) -> Column:
     """In whole numbers, because `ceil(30 * 0.1)` is 4 in floating point."""
     if not 0 <= share <= 1:
         raise ValueError(f"A share must lie from 0 to 1, not {share}")
     exact = Fraction(share).limit_denominator(1_000_000)
-    return _quotient(count * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
+    return quotient(count * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
 
 
 def _draw(
@@ -90,7 +87,7 @@ def stratified_split(
         return (
             strata.withColumn("total", F.sum("stratum_rows").over(all_strata))
             .withColumn("places", _share_rounded_up(total, test_size))
-            .withColumn("quota", _quotient(claim, total))
+            .withColumn("quota", quotient(claim, total))
             .withColumn("quota", F.col("quota") + (turn <= places_left).cast("long"))
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pollmood.functions.dates import day_of_week
 from pollmood.functions.measures import classify_sentiment
-from pollmood.functions.polarity import lexicon_entry, mean_worth, token_worths
+from pollmood.functions.polarity import ENTRY_TYPE, lexicon_entry, mean_worth, polar_uses
 from pollmood.functions.text import tokens
 from pollmood.operators.joins import lookup_join
 
@@ -25,8 +25,8 @@ def _hash_table(words: list[Row]) -> Callable[[Column], Column]:
     for row in words:
         buckets[row.hash % len(buckets)][row.word] = row.entry.asDict()
     as_json = json.dumps([bucket or None for bucket in buckets], separators=(",", ":"))
-    table = F.from_json(F.lit(as_json), "array<map<string, struct<kind: bigint, strength: bigint>>>")
-    return lambda token: table[F.pmod(F.hash(token), len(buckets))][token]
+    table = F.from_json(F.lit(as_json), f"array<map<string, {ENTRY_TYPE}>>")
+    return lambda token: F.try_element_at(F.get(table, F.pmod(F.hash(token), len(buckets))), token)
 
 
 class LexiconScorer:
@@ -37,35 +37,29 @@ class LexiconScorer:
     """
 
     def __init__(self, lexicon: DataFrame, max_embedded_words: int = MAX_EMBEDDED_WORDS):
-        self._entries = lexicon.select("word", lexicon_entry(F.col("kind"), F.col("strength")).alias("entry"))
-        words = self._entries.withColumn("hash", F.hash("word")).take(max_embedded_words + 1)
+        self._lexicon = lexicon.select("word", lexicon_entry().alias("entry"))
+        words = self._lexicon.withColumn("hash", F.hash("word")).take(max_embedded_words + 1)
         self._look_up = _hash_table(words) if len(words) <= max_embedded_words else None
 
     def __call__(self, rows: DataFrame, text_column: str) -> DataFrame:
-        scored = self._with_worths(rows, text_column).withColumn("sentiment", mean_worth(F.col("_worths")))
-        return scored.drop("_worths")
+        return self._with_entries(rows, text_column).withColumn("sentiment", mean_worth("_entries")).drop("_entries")
 
     def polar_tokens(self, rows: DataFrame, text_column: str) -> DataFrame:
         """One row per use of a polar `word`, with its `worth` in `UNITS_PER_POINT`."""
-        uses = F.zip_with(
-            tokens(F.col(text_column)),
-            "_worths",
-            lambda word, worth: F.when(worth.isNotNull(), F.struct(word.alias("word"), worth.alias("worth"))),
-        )
-        return self._with_worths(rows, text_column).select(*rows.columns, F.inline(F.array_compact(uses)))
-
-    def _with_worths(self, rows: DataFrame, text_column: str) -> DataFrame:
+        return self._with_entries(rows, text_column).select(*rows.columns, F.inline(polar_uses("_entries")))
+
+    def _with_entries(self, rows: DataFrame, text_column: str) -> DataFrame:
         words = tokens(F.col(text_column))
         if self._look_up:
-            return rows.withColumn("_worths", token_worths(F.transform(words, self._look_up)))
+            return rows.withColumn("_entries", F.transform(words, self._look_up))
         if rows.isStreaming:
             raise ValueError("A stream can only be scored with an embedded lexicon; raise max_embedded_words")
         keyed = rows.withColumn("_digest", F.unhex(F.sha2(text_column, 256)))
-        placed = keyed.select("_digest", text_column).distinct().select("_digest", F.posexplode(words).alias("at", "word"))
+        texts = keyed.select("_digest", text_column).distinct()
+        placed = lookup_join(texts.select("_digest", F.posexplode(words).alias("at", "word")), self._lexicon, ["word"])
         in_order = F.sort_array(F.collect_list(F.struct("at", "entry")))["entry"]
-        per_text = lookup_join(placed, self._entries, ["word"]).groupBy("_digest").agg(in_order.alias("entries"))
-        worths = per_text.select("_digest", token_worths(F.col("entries")).alias("_worths"))
-        return lookup_join(keyed, worths, ["_digest"]).select(*rows.columns, "_worths")
+        per_text = placed.groupBy("_digest").agg(in_order.alias("_entries"))
+        return lookup_join(keyed, per_text, ["_digest"]).select(*rows.columns, "_entries")
 
 
 class FunctionScorer:

@@ -42,7 +42,7 @@ _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 def _text(value: object) -> str | None:
     if isinstance(value, str):
-        return value if value.isascii() else _LONE_SURROGATE.sub("�", value)
+        return value if value.isascii() else _LONE_SURROGATE.sub("\ufffd", value)
     return None if value is None else json.dumps(value)
 
 

@@ -39,8 +39,11 @@ def load_delivery(landing: LandingFolder, namespace: Namespace, raw_table: str,
     with cached(landing.records(layout)) as parsed:
         empty_files = files.join(parsed.where(F.col("record_no") == 0), "file_path", "left_anti")
         headerless = empty_files.withColumns({"record_no": F.lit(0), "status": F.lit("bad_header")})
-        store(accepted(parsed), raw_table)
-        store(union_tables(rejected(parsed), headerless), names.quarantine_of(raw_table))
+        concurrently(
+            namespace.spark,
+            partial(store, accepted(parsed), raw_table),
+            partial(store, union_tables(rejected(parsed), headerless), names.quarantine_of(raw_table)),
+        )
 
 
 def _manifest(landing: LandingFolder, namespace: Namespace) -> DataFrame:

@@ -1,11 +1,13 @@
 """Loading delivered CSV files. Each query first restores the archived files to a landing folder."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollmood import schemas
+from pollmood.execution import concurrently
 from pollmood.operators.frames import union_tables
 from pollmood.plans import dashboard, ingest, names
 from pollmood.queries.inputs import Inputs
@@ -52,7 +54,7 @@ def append_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     namespace = inputs.empty_namespace()
     number = 1 + sum((F.col("delivered_at") >= start).cast("int") for start in DELIVERY_STARTS)
-    first, second, third = (inputs.landing(COMMENTS_CSV, delivered=number == n) for n in (1, 2, 3))
+    first, second, third = concurrently(spark, *(partial(inputs.landing, COMMENTS_CSV, number == n) for n in (1, 2, 3)))
     for landing in (first, second, third, third):
         ingest.load_delivery(landing, namespace, names.RAW_COMMENTS, append=landing is not first)
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollmood.execution import concurrently
+from pollmood.execution import clustered, concurrently
 from pollmood.functions.dates import parse_run_stamp, run_stamp
 from pollmood.sources.csv_files import COMMENTS_CSV, POSTS_CSV, CsvLayout, read_written_csv, write_csv
 from pollmood.sources.filesystem import Folder
@@ -16,8 +16,7 @@ _RUN_LABELS = ("search_query", "run")
 
 def _export_side(rows: DataFrame, folder: str, layout: CsvLayout, labels: Sequence[str]) -> None:
     if not rows.isEmpty():
-        # Rebalancing gives a small run one file and splits a huge run among many tasks.
-        by_run = rows.withColumn("run", run_stamp(F.col("collected_at"))).hint("rebalance", *labels)
+        by_run = clustered(rows.withColumn("run", run_stamp(F.col("collected_at"))), labels)
         write_csv(by_run, f"{folder}/{layout.folder}", layout, labels)
 
 

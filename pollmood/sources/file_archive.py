@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 from pollmood.sources.filesystem import Folder
 from pollmood.sources.landing import LandingFolder, percent_decode
 
-# What would hide a file from Spark, upset a file system or lead out of the folder, and the escape character itself.
-_UNSAFE = re.compile(r"(?:\A|(?<=/))[._/]|[%:\\*?\[\]{}\x00-\x1f]")
+# Characters that upset file systems or Spark's readers, and the escape character itself.
+_UNSAFE = re.compile(r"[%:\\*?\[\]{}\x00-\x1f]")
+
+# A name that would be hidden from Spark, be empty or lead out of the folder gets a prefix that no name can contain.
+_NEEDS_GUARD = re.compile(r"(?:\A|(?<=/))(?=[._/]|\Z)")
+_GUARD = "%00"
+
+
+def _safe_path(file_path: str) -> str:
+    return _NEEDS_GUARD.sub(_GUARD, _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", file_path))
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
         for file_path, text in zip(batch["file_path"].to_pylist(), batch["file_text"], strict=True):
-            target = f"{root}/" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", file_path)
+            target = f"{root}/{_safe_path(file_path)}"
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(target, compression=None) as stream:
                 stream.write(text.as_buffer())
@@ -42,4 +50,4 @@ def restore_files(archive: DataFrame, root: str) -> LandingFolder:
 
 def with_archived_paths(rows: DataFrame) -> DataFrame:
     """Turn the `file_path` of rows read from a restored folder back into the one that the archive holds."""
-    return rows.withColumn("file_path", percent_decode(F.col("file_path")))
+    return rows.withColumn("file_path", percent_decode(F.replace("file_path", F.lit(_GUARD))))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from pollmood.execution import estimated_bytes
 from pollmood.functions.dates import parse_run_stamp
 from pollmood.sources.csv_files import CsvLayout
 from pollmood.sources.csv_records import parse_records, records_of_files, records_of_lines
@@ -74,8 +75,10 @@ class LandingFolder:
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
         content = (file_path.alias("file_path"), F.col("value").alias("text"))
 
-        small_files = self._text_reader().load(path, wholetext=True).where(wanted & is_small).select(*content)
-        records = records_of_files(small_files, layout)
+        whole_files = self._text_reader().load(path, wholetext=True)
+        # Spark would give every few dozen tiny files a task, and so an output file, of their own.
+        tasks = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(whole_files) // WHOLE_FILE_BYTES)
+        records = records_of_files(whole_files.where(wanted & is_small).select(*content).coalesce(tasks), layout)
         large_files = self._text_reader().load(path, lineSep="\n").where(wanted & ~is_small)
         if not large_files.isEmpty():
             lines = large_files.select(

@@ -22,22 +22,17 @@ class VersionedTable:
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return self.last_version() >= 0
+        return bool(self._changes())
 
-    def last_version(self) -> int:
-        """The number of the latest finished change; -1 before the first."""
-        changes = self._folder.finished_outputs()
-        return int(changes[-1].partition("-")[0]) if changes else -1
-
-    def read(self) -> DataFrame:
-        """The last replacement and whatever was appended since. Before the first change, this needs a schema."""
-        changes = self._folder.finished_outputs()
-        if not changes and not self._schema:
-            raise FileNotFoundError(f"Nothing has been written to {self._folder.location}")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows `before` some version. An empty table needs a declared schema."""
+        changes = [name for version, name in self._changes().items() if before is None or version < before]
         start = max((at for at, name in enumerate(changes) if name.endswith(_FULL)), default=0)
-        location = literal_path(self._folder.location)
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{location}/{name}" for name in changes[start:]))
+        return self._scan(changes[start:])
+
+    def added_by(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        return self._scan([self._changes()[version]])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, unless this version is already stored."""
@@ -47,8 +42,18 @@ class VersionedTable:
         """Add `rows` to the table, unless this version is already stored."""
         self._write(rows, _ADDED, version)
 
+    def _changes(self) -> dict[int, str]:
+        return {int(name.partition("-")[0]): name for name in self._folder.finished_outputs()}
+
+    def _scan(self, changes: list[str]) -> DataFrame:
+        if not changes and not self._schema:
+            raise FileNotFoundError(f"Nothing has been written to {self._folder.location}")
+        location = literal_path(self._folder.location)
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*(f"{location}/{name}" for name in changes))
+
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        last = self.last_version()
+        last = max(self._changes(), default=-1)
         version = last + 1 if version is None else version
         if version > last:
             writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

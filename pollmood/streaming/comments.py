@@ -1,9 +1,12 @@
 """Streams that pass comments on row by row: scored from files, without repeats, or with their community."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pollmood.execution import cached
+from pollmood.execution import cached, concurrently
+from pollmood.operators.frames import drop_missing, stack_sources, union_tables
+from pollmood.operators.joins import lookup_join
 from pollmood.operators.scoring import Scorer, score_comments
 from pollmood.schemas import RUN_KEY
 from pollmood.sources.csv_files import COMMENTS_CSV
@@ -32,8 +35,11 @@ def ingest_comments(job: StreamJob, landing: LandingFolder, scorer: Scorer, file
     def load(new_files: DataFrame, batch: int) -> None:
         paths = [row.file_path for row in new_files.collect()]
         with cached(landing.records(COMMENTS_CSV, only=paths)) as parsed:
-            scored.append(score_comments(accepted(parsed), scorer), version=batch)
-            quarantine.append(rejected(parsed), version=batch)
+            concurrently(
+                landing.spark,
+                lambda: scored.append(score_comments(accepted(parsed), scorer), version=batch),
+                lambda: quarantine.append(rejected(parsed), version=batch),
+            )
 
     job.for_each_batch(landing.arrivals(COMMENTS_CSV, files_per_batch), load)
 
@@ -48,16 +54,39 @@ def dedupe_comments(job: StreamJob, comments: DataFrame) -> None:
     job.append(comments.where(~identified), QUARANTINE)
 
 
-def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame, slices: int = 8) -> None:
+def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame) -> None:
     """Append each comment with the community of its post from the same run, whichever of the two arrives first.
 
-    A thread's comments are spread over `slices` state partitions, each with a copy of the post. Like the number of
-    shuffle partitions, that is fixed by the job's first start.
+    Either side may be years late, so a stream-stream join would have to hold every row in its state, and a busy
+    thread in one partition of it. Instead, what has arrived is kept in tables. A batch matches its comments with
+    all known posts, and its newly known posts with the earlier comments.
     """
-    communities = (
-        posts.select(*RUN_POST, "subreddit")
-        .dropDuplicates()
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    )
-    sliced = comments.select(*ENRICHED_COLUMNS, F.pmod(F.hash(*ENRICHED_COLUMNS), slices).alias("_slice"))
-    job.append(sliced.join(communities, [*RUN_POST, "_slice"]).select(*ENRICHED_COLUMNS, "subreddit"))
+    comments, posts = comments.select(*ENRICHED_COLUMNS), posts.select(*RUN_POST, "subreddit")
+    seen_comments, seen_posts = job.table("seen_comments", comments.schema), job.table("seen_posts", posts.schema)
+    matched = job.table(RESULT, StructType([*comments.schema, posts.schema["subreddit"]]))
+
+    def match(arrived: DataFrame, batch: int) -> None:
+        # Only rows of the same runs can match, and this range lets Parquet skip most of the others unread.
+        same_runs = F.col("collected_at").between(*_run_span(arrived))
+        earlier_comments = seen_comments.read(before=batch).where(same_runs)
+        earlier_posts = seen_posts.read(before=batch).where(same_runs)
+        new_comments = arrived.where(F.col("side") == "comment").select(comments.columns)
+        arrived_posts = arrived.where(F.col("side") == "post").select(posts.columns)
+        seen_posts.append(arrived_posts.distinct().subtract(earlier_posts), version=batch)
+        new_posts = seen_posts.added_by(batch)
+        pairs = union_tables(
+            lookup_join(new_comments, earlier_posts.unionByName(new_posts), RUN_POST, "inner"),
+            lookup_join(earlier_comments, new_posts, RUN_POST, "inner"),
+        )
+        concurrently(
+            arrived.sparkSession,
+            lambda: matched.append(pairs, version=batch),
+            lambda: seen_comments.append(new_comments, version=batch),
+        )
+
+    job.for_each_batch(drop_missing(stack_sources("side", comment=comments, post=posts), RUN_POST), match)
+
+
+def _run_span(rows: DataFrame) -> list[Column]:
+    micros = F.unix_micros("collected_at")
+    return [F.timestamp_micros(F.lit(bound or 0)) for bound in rows.agg(F.min(micros), F.max(micros)).first()]

@@ -1,15 +1,18 @@
 """Backfill: feed stored tables through a streaming job, in several batches."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pollmood.execution import estimated_bytes
+from pollmood.execution import concurrently, estimated_bytes
 from pollmood.session import STATE_STORE_SETTINGS
 from pollmood.sources.filesystem import literal_path
 from pollmood.sources.scratch import scratch_folder
 
 BATCHES = 3
 
-_SMALLEST_TASK_BYTES = 256 << 10
+_SMALLEST_TASK_BYTES = 64 << 10
 _LARGEST_TASK_BYTES = 128 << 20
 _STATE_PARTITION_BYTES = 2 << 20
 _HEAP_STATE_BYTES = 32 << 20
@@ -31,14 +34,16 @@ def _sized_session(spark: SparkSession, size: int) -> SparkSession:
 
 def _stream(session: SparkSession, table: DataFrame, batches: int) -> DataFrame:
     batch_bytes, cores = estimated_bytes(table) // batches, session.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, batch_bytes // _SMALLEST_TASK_BYTES), batch_bytes // _LARGEST_TASK_BYTES)
+    tasks_per_batch = max(1, min(cores, batch_bytes // _SMALLEST_TASK_BYTES), batch_bytes // _LARGEST_TASK_BYTES)
+    rows_per_file = math.ceil(table.count() / (batches * tasks_per_batch))
     folder = scratch_folder(table.sparkSession, "replay")
-    table.repartition(batches * files_per_batch).write.mode("append").parquet(folder)
-    reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = session.read.schema(table.schema).parquet(literal_path(folder)).inputFiles()
+    reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
     return reader.parquet(literal_path(folder))
 
 
 def replay(*tables: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
-    """One stream per table, with all its rows dealt out over the batches regardless of their time."""
+    """One stream per table, which delivers all its rows over the batches as they are stored, not by their time."""
     session = _sized_session(tables[0].sparkSession, sum(map(estimated_bytes, tables)))
-    return [_stream(session, table, batches) for table in tables]
+    return concurrently(session, *(partial(_stream, session, table, batches) for table in tables))

@@ -7,6 +7,7 @@ from pollmood import schemas
 from pollmood.operators.scoring import LexiconScorer
 from pollmood.session import build_session
 from pollmood.sources.catalog import Namespace
+from tests.awkward_tables import write_tables
 from tests.support import LEXICON
 
 
@@ -29,6 +30,16 @@ def generated_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture(scope="session")
 def lexicon(spark):
     return spark.createDataFrame(LEXICON, schemas.LEXICON)

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results. All ids, names and texts in the tests are made up."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -97,8 +99,18 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+@contextmanager
+def running(spark, queries, folder: str):
+    """Start the queries a few at a time, and give the future result of each as an Arrow table."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
+    expected = run_sql(sql, folder)
     zoneless = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in actual.schema]
     assert [(name, kind.id) for name, kind in zoneless] == [(f.name, f.type.id) for f in expected.schema]
     assert_rows(_tuples(actual.cast(pa.schema(zoneless))), _tuples(expected))

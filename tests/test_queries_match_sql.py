@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the columns, types and rows of its SQL, on sound and on awkward tables."""
+"""Every query that SQL can state gives the columns, types and rows of its SQL, whatever the tables hold."""
 
 import pytest
 
@@ -29,7 +29,7 @@ from pollmood.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, running
 
 EQUIVALENT_SQL = {
     archive.collect_topic: archive_sql.TOPIC_COMMENTS,
@@ -162,9 +162,23 @@ EQUIVALENT_SQL = {
     columns.to_percent: columns_sql.PERCENT_SHARES,
 }
 
-each_query = pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["generated_tables", "awkward_tables", "empty_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
-@each_query
-def test_on_generated_tables(spark, generated_tables, query):
-    assert_matches_sql(query(spark, generated_tables), EQUIVALENT_SQL[query], generated_tables)
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables, awkward_tables):
+    """The selected queries, running side by side. On the awkward tables they join as they would join large ones."""
+    session = spark.newSession()
+    if tables == awkward_tables:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with running(session, dict.fromkeys(selected), tables) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(tables, results, query):
+    assert_matches_sql(results[query].result(), EQUIVALENT_SQL[query], tables)
