@@ -17,6 +17,7 @@ from pollmood.schemas import TABLES
 from pollmood.session import build_session
 from pollmood.sources.catalog import MissingInputError, Namespace
 from pollmood.sources.landing import LandingFolder
+from pollmood.sources.tables import read_parquet
 from pollmood.streaming.comments import ingest_comments
 from pollmood.streaming.job import StreamJob
 
@@ -49,7 +50,7 @@ _OPTIONS = {
 
 
 def _table(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(getattr(args, name))
+    return read_parquet(spark, getattr(args, name), TABLES[name])
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
@@ -142,5 +143,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("pollmood").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, MissingInputError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, MissingInputError, ValueError) as problem:
         parser.exit(1, f"pollmood: {problem}\n")

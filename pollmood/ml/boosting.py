@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -48,6 +49,11 @@ def _feature_stages(columns: Sequence[str], keep_incomplete: bool) -> list[Trans
     ]
 
 
+def _examples(training: DataFrame, feature_stages: list[Transformer]) -> DataFrame:
+    rows = PipelineModel(feature_stages).transform(labelled_rows(training).sortWithinPartitions(*ROW_KEY))
+    return rows.select("features", F.round(LABEL, _LABEL_DECIMALS).alias("label"))
+
+
 def assemble_features(training: DataFrame) -> DataFrame:
     """Pack the features of each complete row into the vector `features`. Rows that lack one are skipped."""
     return PipelineModel(_feature_stages(feature_columns(training), keep_incomplete=False)).transform(training)
@@ -66,12 +72,7 @@ class ApprovalModel:
         ensure_checkpoint_dir(training.sparkSession)
         communities = tuple(communities_of(training))
         stages = _feature_stages(feature_columns(training), keep_incomplete)
-        examples = (
-            PipelineModel(stages)
-            .transform(labelled_rows(training).sortWithinPartitions(*ROW_KEY))
-            .select("features", F.round(LABEL, _LABEL_DECIMALS).alias("label"))
-            .checkpoint()
-        )
+        examples = _examples(training, stages).checkpoint()
         if examples.isEmpty():
             return cls(communities, None)
         trees = GBTRegressor(
@@ -102,13 +103,26 @@ class ApprovalModel:
         return cls(tuple(about.communities), PipelineModel.load(f"{path}/pipeline") if about.fitted else None)
 
 
+def _error_reductions(pipeline: PipelineModel, training: DataFrame) -> np.ndarray:
+    """By how much the splits on each model input lowered the mean squared error.
+
+    MLlib's own importances ignore that later trees are scaled down by the learning rate. Here each tree counts by
+    the error that it really removed.
+    """
+    *stages, trees = pipeline.stages
+    examples = _examples(training, stages)
+    errors = [examples.agg(F.var_pop("label")).first()[0], *trees.evaluateEachIteration(examples, "squared")]
+    return np.maximum(-np.diff(errors), 0) @ np.array([tree.featureImportances.toArray() for tree in trees.trees])
+
+
 def feature_importance(training: DataFrame, boosting: Boosting = COMPACT_FIT) -> DataFrame:
     """Fit a model and give each feature its share of the error reduction, counting splits on its absence too."""
     columns = feature_columns(training)
     pipeline = ApprovalModel.fit(training, boosting).pipeline
-    shares = [0.0] * len(columns)
+    reductions = np.zeros(len(columns))
     if pipeline is not None:
-        shares = pipeline.stages[-1].featureImportances.toArray().reshape(len(columns), 2).sum(axis=1).tolist()
+        reductions = _error_reductions(pipeline, training).reshape(len(columns), 2).sum(axis=1)
+    shares = (reductions / (reductions.sum() or 1)).tolist()
     features = (
         F.struct(F.lit(name).alias("feature"), F.count(name).alias("n_present"), F.lit(share).alias("importance"))
         for name, share in zip(columns, shares, strict=True)

@@ -93,13 +93,15 @@ def weekly_approval(daily: DataFrame) -> DataFrame:
 
 def daily_readings(daily: DataFrame) -> DataFrame:
     """Mean approval of each date that has any, over all polls and parties."""
-    return drop_missing(daily, ["poll_date", "approving"]).groupBy("poll_date").agg(F.avg("approving").alias("approving"))
+    by_date = drop_missing(daily, ["poll_date", "approving"]).groupBy("poll_date")
+    return by_date.agg(F.avg("approving").alias("approving"))
 
 
 def approval_as_of(rows: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the latest reading on or before the day of `created_utc`: its `poll_date`, `approving` and `age_days`."""
     day = utc_date(F.col("created_utc"))
-    return as_of_join(rows, day, daily_readings(daily), "poll_date").withColumn("age_days", F.datediff(day, "poll_date"))
+    with_reading = as_of_join(rows, day, daily_readings(daily), "poll_date")
+    return with_reading.withColumn("age_days", F.datediff(day, "poll_date"))
 
 
 def coverage_runs(daily: DataFrame) -> DataFrame:

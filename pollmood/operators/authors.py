@@ -14,6 +14,8 @@ from pollmood.sources.scratch import materialize
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
+_COMMUNITIES_PER_BLOCK = 256
+
 
 def _signed(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("author") != DELETED_AUTHOR)
@@ -30,7 +32,8 @@ def distinct_authors(comments: DataFrame, posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_comments"), F.hll_sketch_agg(F.xxhash64("author"), _SKETCH_BITS).alias("sketch"))
     )
     return months.groupingSets([["subreddit", "month"], ["subreddit"]], "subreddit", "month").agg(
-        F.sum("n_comments").alias("n_comments"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_authors")
+        F.sum("n_comments").alias("n_comments"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_authors"),
     )
 
 
@@ -38,7 +41,7 @@ def community_author_overlap(comments: DataFrame, posts: DataFrame) -> DataFrame
     """For every two communities that share a commenter, how many they share and their Jaccard similarity.
 
     Authors with the same set of communities are counted together, so pairs are formed from the distinct sets, not
-    from authors or comments. Each member of a set finds its partners in a task of its own.
+    from authors or comments. A very large set, such as a bot's, is cut into blocks that many tasks pair up.
     """
     circles = materialize(
         comments_in_communities(_signed(comments), posts)
@@ -49,15 +52,24 @@ def community_author_overlap(comments: DataFrame, posts: DataFrame) -> DataFrame
         .groupBy("communities")
         .agg(F.count("*").alias("n_authors"))
     )
-    members = circles.select("*", F.posexplode("communities").alias("at", "subreddit_a"))
-    later_members = F.slice("communities", F.col("at") + 2, F.size("communities"))
+    last_block = F.ceil(F.size("communities") / _COMMUNITIES_PER_BLOCK).cast("int") - 1
+    blocks = {
+        side: F.slice("communities", F.col(side) * _COMMUNITIES_PER_BLOCK + 1, _COMMUNITIES_PER_BLOCK) for side in "ab"
+    }
     pairs = (
-        members.repartition("subreddit_a", "communities")
-        .select("subreddit_a", "n_authors", F.explode(later_members).alias("subreddit_b"))
+        circles.where(F.size("communities") > 1)
+        .withColumn("a", F.explode(F.sequence(F.lit(0), last_block)))
+        .withColumn("b", F.explode(F.sequence("a", last_block)))
+        .withColumns(blocks)
+        .drop("communities")
+        .repartition(comments.sparkSession.sparkContext.defaultParallelism, "a", "b")
+        .withColumn("subreddit_a", F.explode("a"))
+        .withColumn("subreddit_b", F.explode("b"))
+        .where(F.col("subreddit_a") < F.col("subreddit_b"))
         .groupBy("subreddit_a", "subreddit_b")
         .agg(F.sum("n_authors").alias("n_shared"))
     )
-    sizes = members.groupBy("subreddit_a").agg(F.sum("n_authors"))
+    sizes = circles.select(F.explode("communities").alias("name"), "n_authors").groupBy("name").sum("n_authors")
     for side in "ab":
         pairs = pairs.join(sizes.toDF(f"subreddit_{side}", f"n_authors_{side}"), f"subreddit_{side}")
     either = F.col("n_authors_a") + F.col("n_authors_b") - F.col("n_shared")

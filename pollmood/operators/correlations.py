@@ -98,7 +98,9 @@ def linear_approval_fit(combined: DataFrame) -> DataFrame:
     """
     week_before = Window.orderBy(F.unix_date("week_start_date")).rangeBetween(-7, -7)
     weeks = combined.select(
-        F.col("approving").alias("y"), F.max("approving").over(week_before).alias("p"), F.col("sentiment_index").alias("s")
+        F.col("approving").alias("y"),
+        F.max("approving").over(week_before).alias("p"),
+        F.col("sentiment_index").alias("s"),
     )
     pairs = ("pp", "ps", "ss", "py", "sy", "yy")
     moments = drop_missing(weeks, weeks.columns).agg(

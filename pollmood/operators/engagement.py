@@ -145,7 +145,8 @@ def sentiment_spikes(
     comparable = (F.count(mood).over(history) >= min_weeks) & (std > 1e-9)
     return (
         community_week_totals(scored_comments, posts)
-        .select("subreddit", "week", "n_comments", (F.col("sentiment_sum") / F.col("n_comments")).alias("avg_sentiment"))
+        .withColumn("avg_sentiment", F.col("sentiment_sum") / F.col("n_comments"))
+        .select("subreddit", "week", "n_comments", "avg_sentiment")
         .withColumn("baseline", F.avg(mood).over(history))
         .withColumn("deviation", F.when(comparable, F.try_divide(mood - F.col("baseline"), std)))
         .where(F.abs("deviation") >= threshold)

@@ -45,8 +45,9 @@ class HotKeys:
     def _salted(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if not self._slices:
             return side
-        hot = side.sparkSession.createDataFrame(pa.table({"_key": [*self._slices], "_slices": [*self._slices.values()]}))
-        with_slices = side.withColumn("_key", self._hash).join(F.broadcast(hot), "_key", "left")
+        counts = pa.table({"_key": [*self._slices], "_slices": [*self._slices.values()]})
+        hot = F.broadcast(side.sparkSession.createDataFrame(counts))
+        with_slices = side.withColumn("_key", self._hash).join(hot, "_key", "left")
         return with_slices.withColumn("_salt", salt(F.coalesce("_slices", F.lit(1)))).drop("_key", "_slices")
 
 

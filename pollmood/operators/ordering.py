@@ -21,9 +21,9 @@ def number_rows(df: DataFrame, order: Order, column: str = "row_no") -> DataFram
     """Number all rows from 1 in the given order. Ties take consecutive numbers.
 
     The rows are sorted into ranges and stored with their place in the range; adding the sizes of the earlier ranges
-    gives the number. An extra sort key lets a long run of equal rows span several ranges.
+    gives the number. Breaking ties by input partition lets a long run of equal rows span several ranges.
     """
-    in_order = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie")
+    in_order = df.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie")
     placed = materialize(in_order.select(*df.columns, F.monotonically_increasing_id().alias("_place")))
     placed = placed.withColumn("_range", F.shiftright("_place", _POSITION_BITS))
     earlier_rows = F.sum("count").over(Window.orderBy("_range")) - F.col("count")

@@ -140,8 +140,8 @@ def _sum_around_cycles(links: DataFrame) -> DataFrame:
     trees, _ = _sum_upwards(cut.select(*links.columns))
     trees = materialize(trees.join(members, "comment_id", "left").withColumn("block", F.floor(steps / _CYCLE_BLOCK)))
 
-    # A member that is fewer steps from the least id must go all the way around to reach this one. The greatest reach among
-    # such members is found block by block, so that a long cycle does not end up in one task.
+    # A member that is fewer steps from the least id must go all the way around to reach this one. The greatest reach
+    # among such members is found block by block, so that a long cycle does not end up in one task.
     whole_cycle = Window.partitionBy("cycle")
     earlier_blocks = whole_cycle.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_in_block = Window.partitionBy("cycle", "block").orderBy(steps).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,7 @@ from pollmood import schemas
 from pollmood.functions.dates import PERIODS, in_period, in_range, parse_instant
 from pollmood.functions.text import contains_all, search_terms
 from pollmood.operators.frames import union_tables
+from pollmood.operators.joins import lookup_join
 from pollmood.operators.ordering import number_rows_per_group
 from pollmood.operators.posts import budget_order, normalize_posts, post_text, posts_with_comments
 from pollmood.operators.threads import flatten_threads
@@ -39,8 +40,7 @@ def request_hits(validated: DataFrame, archive_posts: DataFrame) -> DataFrame:
     )
     created, time_filter = F.col("created_utc"), F.col("time_filter")
     return (
-        normalize_posts(archive_posts.withColumn("text", post_text()))
-        .join(wanted, "subreddit")
+        lookup_join(normalize_posts(archive_posts.withColumn("text", post_text())), wanted, ["subreddit"], "inner")
         .where(time_filter.isNull() | in_period(created, time_filter, F.col("collected_at")))
         .where(contains_all(F.col("text"), F.col("terms")))
         .withColumn("in_dates", in_range(created, F.col("start"), F.col("end")))

@@ -17,6 +17,7 @@ from pollmood.operators.collection import top_comments
 from pollmood.plans.reporting import report
 from pollmood.sources.exports import export_collection
 from pollmood.sources.scratch import materialize
+from pollmood.sources.tables import store
 
 
 @dataclass(frozen=True)
@@ -89,5 +90,5 @@ def collect_requests(requests: DataFrame, archive_posts: DataFrame, threads: Dat
 def flatten_archive(threads: DataFrame, report_folder: str) -> DataFrame:
     """Flatten every stored thread, listing the threads and comments that could not be read in `report_folder`."""
     nodes = materialize(thread_ops.thread_nodes(threads))
-    thread_ops.unreadable_nodes(nodes).write.mode("overwrite").parquet(f"{report_folder}/unreadable_nodes")
+    store(thread_ops.unreadable_nodes(nodes), f"{report_folder}/unreadable_nodes")
     return thread_ops.readable_comments(nodes)

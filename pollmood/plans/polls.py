@@ -9,10 +9,11 @@ from pollmood.operators.html_tables import extract_html_table, rejected_pages
 from pollmood.operators.polls import clean_polls, expand_intervals, polls_from_pages
 from pollmood.sources.csv_files import APPROVAL_CSV, write_csv
 from pollmood.sources.scratch import materialize
+from pollmood.sources.tables import store
 
 
 def _flag_rejected_pages(pages: DataFrame, folder: str) -> None:
-    rejected_pages(pages).write.mode("overwrite").parquet(f"{folder}/rejected_pages")
+    store(rejected_pages(pages), f"{folder}/rejected_pages")
 
 
 def extract_page_tables(pages: DataFrame, report_folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def build_daily_approval(pages: DataFrame, terms: DataFrame, folder: str) -> Dat
     concurrently(
         pages.sparkSession,
         lambda: write_csv(daily, f"{folder}/{APPROVAL_CSV.folder}", APPROVAL_CSV),
-        lambda: polls.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{folder}/dropped_polls"),
+        lambda: store(polls.where(F.col("status") != "ok"), f"{folder}/dropped_polls"),
         lambda: _flag_rejected_pages(pages, folder),
     )
     return daily

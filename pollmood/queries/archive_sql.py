@@ -86,7 +86,8 @@ WITH dated AS (
 ), valid AS (
     SELECT * FROM dated
     WHERE regexp_matches(search_query, '\S') AND len(subreddits) > 0
-      AND (time_filter IS NULL OR (start_date IS NULL AND time_filter IN ('hour', 'day', 'week', 'month', 'year', 'all')))
+      AND (time_filter IS NULL
+           OR (start_date IS NULL AND time_filter IN ('hour', 'day', 'week', 'month', 'year', 'all')))
       AND (start_date IS NULL) = (since IS NULL) AND (end_date IS NULL) = (till IS NULL)
 ), hits AS (
     SELECT *, coalesce(created_utc BETWEEN coalesce(since, created_utc) AND coalesce(till, run_at), false) AS in_dates

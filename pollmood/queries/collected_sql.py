@@ -6,7 +6,8 @@ COMMENTS_FOR_POSTS = f"""
 SELECT post_id, comment_id, created_utc, score, body, collected_at FROM ({COMMENTS})
 WHERE post_id IN (
     SELECT post_id FROM forum_posts
-    WHERE subreddit IN ('civicporch', 'bluelantern') AND search_query = 'farm bill' AND num_comments IS DISTINCT FROM 0)"""
+    WHERE subreddit IN ('civicporch', 'bluelantern') AND search_query = 'farm bill'
+      AND num_comments IS DISTINCT FROM 0)"""
 
 _BOTH_SIDES = f"""
 SELECT 'posts' AS side, search_query, collected_at, created_utc, score, selftext AS txt FROM ({POSTS})
@@ -21,8 +22,9 @@ FROM ({_BOTH_SIDES}) GROUP BY search_query"""
 
 TOP_COMMENTS = f"""
 SELECT search_query, collected_at,
-       row_number() OVER (PARTITION BY search_query, collected_at
-                          ORDER BY score DESC NULLS LAST, comment_id NULLS LAST, excerpt NULLS LAST)::INT AS comment_rank,
+       row_number() OVER (
+           PARTITION BY search_query, collected_at
+           ORDER BY score DESC NULLS LAST, comment_id NULLS LAST, excerpt NULLS LAST)::INT AS comment_rank,
        comment_id, score, excerpt
 FROM (SELECT *, left(body, 100) AS excerpt FROM ({COMMENTS}))
 QUALIFY comment_rank <= 5"""

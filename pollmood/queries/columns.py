@@ -76,4 +76,5 @@ def approval_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_percent(spark: SparkSession, folder: str) -> DataFrame:
     """The four weekly shares on the scale of the polls."""
-    return Inputs(spark, folder).weekly.select("week", *(measures.to_percent(F.col(name)).alias(name) for name in SHARES))
+    percentages = (measures.to_percent(F.col(share)).alias(share) for share in SHARES)
+    return Inputs(spark, folder).weekly.select("week", *percentages)

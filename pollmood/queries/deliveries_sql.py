@@ -58,7 +58,8 @@ SELECT post_id, * EXCLUDE (file_path, post_id, run_time),
        CASE WHEN run_time IS NOT NULL THEN regexp_extract(file_path, '^posts/(.+)_posts_', 1) END AS search_query,
        run_time AS collected_at
 FROM (
-    SELECT *, try_strptime(regexp_extract(file_path, '/.+_posts_(\d{{8}}_\d{{6}})\.csv$', 1), '%Y%m%d_%H%M%S') AS run_time
+    SELECT *, try_strptime(regexp_extract(file_path, '/.+_posts_(\d{{8}}_\d{{6}})\.csv$', 1),
+                           '%Y%m%d_%H%M%S') AS run_time
     FROM ({_sound(POSTS_CSV)}))"""
 
 FILE_MANIFEST = f"""

@@ -42,6 +42,11 @@ def training_rows_for_era(spark: SparkSession, folder: str) -> DataFrame:
     return training.filter_era(Inputs(spark, folder).training, "era4")
 
 
+def filter_era(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows of the last completed era."""
+    return training.filter_era(Inputs(spark, folder).training, "era3")
+
+
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Just the columns of the training table that the model may see."""
     table = Inputs(spark, folder).training

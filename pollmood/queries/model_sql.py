@@ -33,6 +33,8 @@ FROM ({TRAINING_TABLE}) GROUP BY era"""
 
 LATEST_ERA_ROWS = f"SELECT * FROM ({TRAINING_TABLE}) WHERE week >= '2025-01-20'"
 
+THIRD_ERA_ROWS = f"SELECT * FROM ({TRAINING_TABLE}) WHERE week BETWEEN '2021-01-20' AND '2025-01-19'"
+
 FEATURE_COLUMNS = f"SELECT {_FEATURES} FROM ({TRAINING_TABLE})"
 
 FEATURE_VECTORS = f"SELECT week, party, [{_FEATURES}] AS features, approving FROM ({TRAINING_TABLE}) WHERE {_COMPLETE}"

@@ -60,7 +60,8 @@ START_DATES_AS_READ = f"SELECT poll_id, start_date AS written, {_read_date('star
 
 CLEANED_POLLS = f"""
 SELECT poll_id, party, first_day AS start_date, last_day AS end_date,
-       CASE WHEN first_day <= last_day THEN last_day - first_day + 1 END::INT AS n_days, approving, disapproving, unsure,
+       CASE WHEN first_day <= last_day THEN last_day - first_day + 1 END::INT AS n_days,
+       approving, disapproving, unsure,
        CASE WHEN polls.start_date IS NULL THEN 'no_start' WHEN first_day IS NULL OR last_day IS NULL THEN 'bad_date'
             WHEN last_day < first_day THEN 'reversed' ELSE 'ok' END AS status
 FROM (SELECT *, {_read_date(_REPAIRED_START)} AS first_day, {_read_date("end_date")} AS last_day FROM poll_rows) polls
@@ -138,6 +139,7 @@ SELECT post_id, created_utc, collected_at, poll_date, approving, (created_utc::D
 FROM ({POSTS}) ASOF LEFT JOIN ({_DAILY_READINGS}) ON created_utc::DATE >= poll_date"""
 
 SENTIMENT_BEFORE_POLLS = f"""
-SELECT poll_id, start_date, end_date, approving, count(sentiment) AS n_comments, avg(sentiment) AS avg_sentiment, {SHARES}
+SELECT poll_id, start_date, end_date, approving,
+       count(sentiment) AS n_comments, avg(sentiment) AS avg_sentiment, {SHARES}
 FROM ({CLEANED_POLLS}) LEFT JOIN ({SCORED_COMMENTS}) ON created_utc::DATE BETWEEN start_date - 7 AND end_date
 WHERE status = 'ok' GROUP BY ALL"""

@@ -68,15 +68,17 @@ WITH metrics AS (
     FROM present a JOIN present b USING (week_start_date) GROUP BY ALL
 )
 SELECT col_a, col_b, coalesce(n, 0) AS n, corr
-FROM (SELECT metric AS col_a, unnest(list(metric) OVER ()) AS col_b FROM metrics) LEFT JOIN pairs USING (col_a, col_b)"""
+FROM (SELECT metric AS col_a, unnest(list(metric) OVER ()) AS col_b FROM metrics)
+LEFT JOIN pairs USING (col_a, col_b)"""
 
 SENTIMENT_METHOD_GAPS = f"""
 WITH present AS (
     UNPIVOT ({_PAIRED_WEEKS}) ON COLUMNS(* EXCLUDE (week_start_date, approving)) INTO NAME measure VALUE x
 )
-SELECT measure, count(x) AS n_weeks, avg(x - approving / 100) AS mean_gap, avg(abs(x - approving / 100)) AS mean_abs_gap,
-       {correlation("x", "approving")} AS corr
-FROM (SELECT unnest(['sentiment_index', 'weighted_sentiment', 'avg_post_sentiment', 'avg_comment_sentiment']) AS measure)
+SELECT measure, count(x) AS n_weeks, avg(x - approving / 100) AS mean_gap,
+       avg(abs(x - approving / 100)) AS mean_abs_gap, {correlation("x", "approving")} AS corr
+FROM (SELECT unnest(['sentiment_index', 'weighted_sentiment',
+                     'avg_post_sentiment', 'avg_comment_sentiment']) AS measure)
 LEFT JOIN present USING (measure) GROUP BY measure"""
 
 LEAD_LAG_CORRELATION = f"""
@@ -100,14 +102,16 @@ GROUP BY this.week_start_date"""
 LINEAR_APPROVAL_FIT = f"""
 WITH weeks AS (
     SELECT this.approving AS y, earlier.approving AS p, this.sentiment_index AS s
-    FROM ({_PAIRED_WEEKS}) this JOIN ({SENTIMENT_VS_APPROVAL}) earlier ON earlier.week_start_date = this.week_start_date - 7
+    FROM ({_PAIRED_WEEKS}) this
+    JOIN ({SENTIMENT_VS_APPROVAL}) earlier ON earlier.week_start_date = this.week_start_date - 7
     WHERE earlier.approving IS NOT NULL
 ), residuals AS (
     SELECT *, s - p * regr_slope(s, p) OVER () AS s_left FROM weeks
 ), partial AS (
     SELECT *, regr_slope(y, s_left) OVER () AS b FROM residuals WHERE isfinite(s_left)
 ), fit AS (
-    SELECT regr_intercept(y - b * s, p) AS intercept, regr_slope(y - b * s, p) AS coef_previous, max(b) AS coef_sentiment,
+    SELECT regr_intercept(y - b * s, p) AS intercept, regr_slope(y - b * s, p) AS coef_previous,
+           max(b) AS coef_sentiment,
            (covar_pop(y, p) ^ 2 / var_pop(p) + covar_pop(y, s_left) ^ 2 / var_pop(s_left)) / var_pop(y) AS r2,
            covar_pop(y, p) ^ 2 / var_pop(p) / var_pop(y) AS r2_without_sentiment
     FROM partial WHERE isfinite(b)

@@ -1,13 +1,17 @@
 """The streaming jobs, each run to its end over a replay of the stored tables."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pollmood.queries.inputs import Inputs
+from pollmood.schemas import TABLES
 from pollmood.sources.csv_files import COMMENTS_CSV
 from pollmood.sources.file_archive import with_archived_paths
 from pollmood.sources.scratch import scratch_folder
+from pollmood.sources.tables import table_path
 from pollmood.streaming import aggregates, comments
 from pollmood.streaming.job import StreamJob
 from pollmood.streaming.replay import BATCHES, replay
@@ -17,6 +21,15 @@ def _new_job(spark: SparkSession) -> StreamJob:
     return StreamJob(spark, scratch_folder(spark, "stream"))
 
 
+def _replay(spark: SparkSession, folder: str, **columns: Sequence[str] | None) -> list[DataFrame]:
+    """Streams of the named input tables, with the listed columns or with all."""
+    schemas = {
+        table_path(folder, name): StructType([TABLES[name][column] for column in wanted or TABLES[name].names])
+        for name, wanted in columns.items()
+    }
+    return replay(spark, schemas)
+
+
 def stream_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The scored records of all comment files, loaded a few files at a time."""
     inputs, job = Inputs(spark, folder), _new_job(spark)
@@ -29,30 +42,30 @@ def stream_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment once, however many runs delivered it."""
     job = _new_job(spark)
-    comments.dedupe_comments(job, *replay(Inputs(spark, folder).comments))
+    comments.dedupe_comments(job, *_replay(spark, folder, forum_comments=None))
     return job.wait().read()
 
 
 def stream_enrich_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming comments with the community of the streaming post from the same run."""
-    inputs, job = Inputs(spark, folder), _new_job(spark)
-    sides = inputs.comments.select(*comments.ENRICHED_COLUMNS), inputs.posts.select(*comments.RUN_POST, "subreddit")
-    comments.enrich_comments(job, *replay(*sides))
+    job = _new_job(spark)
+    columns = {"forum_comments": comments.ENRICHED_COLUMNS, "forum_posts": [*comments.RUN_POST, "subreddit"]}
+    comments.enrich_comments(job, *_replay(spark, folder, **columns))
     return job.wait().read()
 
 
 def stream_weekly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly sentiment measures, kept current from both streams."""
     inputs, job = Inputs(spark, folder), _new_job(spark)
-    sides = inputs.posts.select("created_utc", "score", "title"), inputs.comments.select("created_utc", "score", "body")
-    aggregates.weekly_sentiment(job, *replay(*sides), inputs.scorer)
+    columns = {"forum_posts": ["created_utc", "score", "title"], "forum_comments": ["created_utc", "score", "body"]}
+    aggregates.weekly_sentiment(job, *_replay(spark, folder, **columns), inputs.scorer)
     return job.wait().read()
 
 
 def stream_sliding_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """A seven-day moving view of each topic's comment sentiment."""
     inputs, job = Inputs(spark, folder), _new_job(spark)
-    stream = replay(inputs.comments.select("search_query", "created_utc", "body"))
+    stream = _replay(spark, folder, forum_comments=["search_query", "created_utc", "body"])
     aggregates.sliding_topic_sentiment(job, *stream, inputs.scorer)
     return job.wait().read()
 
@@ -60,12 +73,13 @@ def stream_sliding_topic_sentiment(spark: SparkSession, folder: str) -> DataFram
 def stream_thread_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts of discussion under each post, with their mood."""
     inputs, job = Inputs(spark, folder), _new_job(spark)
-    aggregates.thread_bursts(job, *replay(inputs.comments.select("post_id", "created_utc", "body")), inputs.scorer)
+    stream = _replay(spark, folder, forum_comments=["post_id", "created_utc", "body"])
+    aggregates.thread_bursts(job, *stream, inputs.scorer)
     return job.wait().read().drop("sentiment_sum")
 
 
 def stream_weekly_approval(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly approval per party, kept current as polls are published."""
     inputs, job = Inputs(spark, folder), _new_job(spark)
-    aggregates.weekly_approval(job, *replay(inputs.table("poll_rows")), inputs.table("poll_terms"))
+    aggregates.weekly_approval(job, *_replay(spark, folder, poll_rows=None), inputs.table("poll_terms"))
     return job.wait().read()

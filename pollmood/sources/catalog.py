@@ -27,7 +27,8 @@ class Namespace:
         self.name = name
         self._location = location and Folder(spark, location).location
         self._format = table_format
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+        place = "LOCATION :location" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}", {"location": self._location})
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
@@ -49,7 +50,9 @@ class Namespace:
         """Replace a table's rows and schema, and return the stored table."""
         writer = df.write.format(self._format).mode("overwrite").partitionBy(*partition_by)
         if self._location:
-            writer = writer.option("path", f"{self._location}/{table}")
+            folder = Folder(self.spark, f"{self._location}/{table}")
+            folder.refuse_foreign_files()
+            writer = writer.option("path", folder.location)
         writer.saveAsTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pollmood import schemas
-from pollmood.sources.filesystem import literal_path
+from pollmood.sources.filesystem import Folder, literal_path
 
 # A quote inside quotes is doubled, and a backslash is an ordinary character.
 RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -51,6 +51,8 @@ def write_csv(df: DataFrame, path: str, layout: CsvLayout, partition_by: Sequenc
 
     With `partition_by`, only the subfolders that receive rows are replaced.
     """
+    if not partition_by:
+        Folder(df.sparkSession, path).refuse_foreign_files()
     (
         df.select(*layout.schema.names, *partition_by)
         .withColumnsRenamed(layout.headings)

@@ -97,8 +97,9 @@ def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
         .otherwise("ok")
     )
     record = F.col("record")
+    without_line_end = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     return (
-        records.withColumn("record", F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
+        records.withColumn("record", without_line_end)
         .where((record != "") | (F.col("record_no") == 0))
         # Behind a generator the record is parsed once, however many later filters look at its fields.
         .select("*", F.inline(F.array(fields)))

@@ -1,8 +1,9 @@
 """Folders on any file system that the Spark session can reach."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -10,6 +11,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()`, fetched from the JVM in one call instead of one per file."""
+    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+
+
 class Folder:
     """A folder as Spark's own readers and writers see it, with the session's credentials."""
 
@@ -46,7 +52,14 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def refuse_foreign_files(self) -> None:
+        """Raise unless the folder is absent or holds only Spark's output, so that replacing it costs nobody a file."""
+        if len(self._matching("*")) > len(self._matching("{part-*,_*,.spark-staging-*,*=*}")):
+            raise FileExistsError(f"{self.location} holds files that Spark did not write; choose another folder")
+
     def finished_outputs(self) -> list[str]:
         """The names of the subfolders that a Spark write has completed, in order."""
-        markers = self._fs.globStatus(self._as_path(f"{literal_path(self.location)}/*/_SUCCESS")) or ()
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+        return sorted(marker.getPath().getParent().getName() for marker in self._matching("*/_SUCCESS"))
+
+    def _matching(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._as_path(f"{literal_path(self.location)}/{pattern}")) or ()

@@ -12,7 +12,7 @@ from pollmood.execution import estimated_bytes
 from pollmood.functions.dates import parse_run_stamp
 from pollmood.sources.csv_files import CsvLayout
 from pollmood.sources.csv_records import parse_records, records_of_files, records_of_lines
-from pollmood.sources.filesystem import Folder, literal_path
+from pollmood.sources.filesystem import Folder, input_files, literal_path
 
 WHOLE_FILE_BYTES = 32 << 20
 
@@ -62,7 +62,7 @@ class LandingFolder:
     @cached_property
     def files(self) -> DataFrame:
         """The `file_path` of every file. It comes from Spark's listing, because scans pass over empty files."""
-        uris = pa.array(self._text_reader().load(literal_path(self.root)).inputFiles(), pa.string())
+        uris = pa.array(input_files(self._text_reader().load(literal_path(self.root))), pa.string())
         listing = self.spark.createDataFrame(pa.table({"uri": uris}))
         return listing.select(self._relative_path(F.col("uri")).alias("file_path"))
 

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pollmood.sources.filesystem import Folder
-from pollmood.sources.tables import store
+from pollmood.sources.tables import read_parquet
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -35,4 +35,6 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`. In addition, later steps read only the columns they need, and the
     optimizer sees the true size when it chooses a join.
     """
-    return store(df, scratch_folder(df.sparkSession, "step"), mode="append")
+    path = scratch_folder(df.sparkSession, "step")
+    df.write.mode("append").parquet(path)
+    return read_parquet(df.sparkSession, path, df.schema)

@@ -1,21 +1,28 @@
 """Plain Parquet tables. The inputs are stored as `<folder>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pollmood.schemas import TABLES
-from pollmood.sources.filesystem import literal_path
+from pollmood.sources.filesystem import Folder, literal_path
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan one file, or a folder of files, with a declared schema."""
+    return spark.read.schema(schema).parquet(literal_path(path))
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan an input table, which may be one file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(literal_path(table_path(folder, name)))
+    """Scan an input table by name."""
+    return read_parquet(spark, table_path(folder, name), TABLES[name])
 
 
-def store(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a result and return a scan of what was written."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a job's result in place of the one from an earlier run, and return a scan of it."""
+    Folder(df.sparkSession, path).refuse_foreign_files()
+    df.write.mode("overwrite").parquet(path)
+    return read_parquet(df.sparkSession, path, df.schema)

@@ -1,5 +1,7 @@
 """A Parquet table whose changes are all or nothing."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,7 +15,8 @@ class VersionedTable:
 
     Earlier folders are never touched. A change can thus be computed from the table itself, and a stop halfway
     loses nothing. A writer that numbers its changes, as a stream does with its batches, can repeat one without
-    effect. There is one writer at a time. Folders before the last `full` one are history, free to be expired.
+    effect. There is one writer at a time. Nothing is deleted: unfinished folders, and those before the last `full`
+    one, are left to the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -56,5 +59,5 @@ class VersionedTable:
         last = max(self._changes(), default=-1)
         version = last + 1 if version is None else version
         if version > last:
-            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self._folder.location}/{version:010d}-{kind}")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{self._folder.location}/{version:010d}-{uuid.uuid4().hex[:8]}-{kind}")

@@ -1,5 +1,8 @@
 """Streams that pass comments on row by row: scored from files, without repeats, or with their community."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,13 +47,20 @@ def ingest_comments(job: StreamJob, landing: LandingFolder, scorer: Scorer, file
     job.for_each_batch(landing.arrivals(COMMENTS_CSV, files_per_batch), load)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` shuffles every copy, so a flood of one row would all land in one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def dedupe_comments(job: StreamJob, comments: DataFrame) -> None:
     """Append each comment at its first sighting, and quarantine rows without an id.
 
     A repeat can come years later, so every identity stays in the state. Use the RocksDB state store.
     """
     identified = F.col("comment_id").isNotNull()
-    job.append(comments.where(identified).select(*COMMENT_IDENTITY).dropDuplicates())
+    identities = comments.where(identified).select(*COMMENT_IDENTITY)
+    job.append(identities.mapInArrow(_drop_nearby_copies, identities.schema).dropDuplicates())
     job.append(comments.where(~identified), QUARANTINE)
 
 

@@ -37,7 +37,8 @@ class StreamJob:
     def keep_current(self, aggregate: DataFrame, name: str = RESULT) -> None:
         """Replace a table with the whole aggregate after each batch. A batch that is run again writes the same."""
         table = self.table(name, aggregate.schema)
-        self._start(aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)), name)
+        writer = aggregate.writeStream.outputMode("complete")
+        self._start(writer.foreachBatch(lambda rows, _: table.replace(rows)), name)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str = RESULT) -> None:
         """Hand each batch to a function, which must pass the batch's number on as the version of what it writes."""

@@ -1,21 +1,23 @@
-"""Backfill: feed stored tables through a streaming job, in several batches."""
+"""Backfill: feed stored Parquet tables through a streaming job, in several batches."""
 
 import math
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pollmood.execution import concurrently, estimated_bytes
 from pollmood.session import STATE_STORE_SETTINGS
-from pollmood.sources.filesystem import literal_path
+from pollmood.sources.filesystem import input_files, literal_path
 from pollmood.sources.scratch import scratch_folder
+from pollmood.sources.tables import read_parquet
 
 BATCHES = 3
 
-_SMALLEST_TASK_BYTES = 64 << 10
-_LARGEST_TASK_BYTES = 128 << 20
+_SMALLEST_TASK_BYTES = 256 << 10
 _STATE_PARTITION_BYTES = 2 << 20
-_HEAP_STATE_BYTES = 32 << 20
+_HEAP_STATE_BYTES = 64 << 20
 
 
 def _sized_session(spark: SparkSession, size: int) -> SparkSession:
@@ -24,26 +26,37 @@ def _sized_session(spark: SparkSession, size: int) -> SparkSession:
     Adaptive execution cannot merge state partitions, and every one costs files in every batch. So a small replay
     gets few of them, and a large one all that the cluster is configured for, kept on disk.
     """
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _STATE_PARTITION_BYTES + 1)
-    settings = {"spark.sql.shuffle.partitions": partitions, **(STATE_STORE_SETTINGS if size > _HEAP_STATE_BYTES else {})}
     session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", min(configured, size // _STATE_PARTITION_BYTES + 1))
+    if size > _HEAP_STATE_BYTES:
+        for name, value in STATE_STORE_SETTINGS.items():
+            session.conf.set(name, value)
     return session
 
 
-def _stream(session: SparkSession, table: DataFrame, batches: int) -> DataFrame:
-    batch_bytes, cores = estimated_bytes(table) // batches, session.sparkContext.defaultParallelism
-    tasks_per_batch = max(1, min(cores, batch_bytes // _SMALLEST_TASK_BYTES), batch_bytes // _LARGEST_TASK_BYTES)
-    rows_per_file = math.ceil(table.count() / (batches * tasks_per_batch))
+def _split_into_files(table: DataFrame, batches: int) -> str:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, estimated_bytes(table) // batches // _SMALLEST_TASK_BYTES))
+    rows_per_file = math.ceil(table.count() / (batches * files_per_batch))
     folder = scratch_folder(table.sparkSession, "replay")
     table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = session.read.schema(table.schema).parquet(literal_path(folder)).inputFiles()
-    reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(len(files) / batches))
-    return reader.parquet(literal_path(folder))
+    return folder
 
 
-def replay(*tables: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
-    """One stream per table, which delivers all its rows over the batches as they are stored, not by their time."""
-    session = _sized_session(tables[0].sparkSession, sum(map(estimated_bytes, tables)))
-    return concurrently(session, *(partial(_stream, session, table, batches) for table in tables))
+def _stream(session: SparkSession, path: str, table: DataFrame, batches: int) -> DataFrame:
+    if len(input_files(table)) < max(batches, 2):
+        path = _split_into_files(table, batches)
+    n_files = len(input_files(read_parquet(session, path, table.schema)))
+    reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
+    return reader.parquet(literal_path(path))
+
+
+def replay(spark: SparkSession, tables: Mapping[str, StructType], batches: int = BATCHES) -> list[DataFrame]:
+    """One stream for each path, with the given columns. Rows arrive file by file, whatever their time.
+
+    A table is read where it lies. Only one with fewer files than batches is first copied into smaller files.
+    """
+    scans = {path: read_parquet(spark, path, schema) for path, schema in tables.items()}
+    session = _sized_session(spark, sum(map(estimated_bytes, scans.values())))
+    return concurrently(spark, *(partial(_stream, session, path, scan, batches) for path, scan in scans.items()))

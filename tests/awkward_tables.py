@@ -17,6 +17,7 @@ from tests.support import LEXICON, arrow_table, at
 WORDS = [word for word, _, _ in LEXICON] + ["GOOD", "Isn’t", "NAÏVE", "farm", "BILLboard", "plain", "выборы", "None"]
 GAPS = [" ", " ", ", ", ". ", "! ", "?", "...", "\n", "\r\n", "\r", ' "', "\\", " 🙂 ", "_2", "\t", "\\N"]
 TOPICS = ["farm bill", "Farm Bill", "café/50%=x", ""]
+FILE_NAMES = ["_draft.csv", ".csv", "50%41 [1]:x.csv", "copy.csv.bak", "old/x.csv", "k=v/x.csv", "X.CSV"]
 SUBREDDITS = [*COMMUNITIES, "CivicPorch", "DocksideVoices"]
 
 # Year ends, a 53-week year, era changes, the ends of the study period and a leap day.
@@ -80,7 +81,8 @@ class _Maker(random.Random):
         return {name: self.sometimes(self.randrange(300, 600) / 10) for name in schemas.PERCENTAGES}
 
     def poll_day(self):
-        day = self.choice([date(2009, 1, 1), *(moment.date() for moment in MOMENTS)]) + timedelta(self.randrange(-9, 19))
+        near = self.choice([date(2009, 1, 1), *(moment.date() for moment in MOMENTS)])
+        day = near + timedelta(self.randrange(-9, 19))
         return {"poll_date": day, "party": self.choice("DDDRRd"), **self.percentages()}
 
     def period(self):
@@ -134,7 +136,7 @@ def _records(seed: int) -> dict[str, list]:
     makers = {POSTS_CSV: lambda: make.post(make.randrange(32)), COMMENTS_CSV: make.comment, APPROVAL_CSV: make.poll_day}
     for layout, make_record in makers.items():
         stamped = [f"{query}_{layout.folder}_20250{day}_101500.csv" for query, day in [("a b+c", 131), ("é", 231)]]
-        for name in [*stamped, "_draft.csv", ".csv", "50%41 [1]:x.csv", "copy.csv.bak", "old/x.csv", "k=v/x.csv", "X.CSV"]:
+        for name in stamped + FILE_NAMES:
             files[f"{layout.folder}/{name}"] = make.file(layout, make_record)
     return {
         "forum_posts": posts + posts[:9],

@@ -71,7 +71,7 @@ def values(df: DataFrame, column: str) -> list:
 def evaluate(spark, function, types: str, inputs) -> list:
     """Apply a column function to each input, a value or a tuple of the given types."""
     names = [f"arg{place}" for place, _ in enumerate(types.split(","))]
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip(["place", *names], ["int", *types.split(",")], strict=True))
+    schema = "place int, " + ", ".join(f"{name} {kind}" for name, kind in zip(names, types.split(","), strict=True))
     df = table(spark, schema, [(n, *(given if len(names) > 1 else [given])) for n, given in enumerate(inputs)])
     return [result for _, result in rows(df.select("place", function(*(df[name] for name in names)).alias("result")))]
 

@@ -31,7 +31,8 @@ def test_comments_come_level_by_level_without_placeholders(spark):
 
 
 def test_an_unreadable_comment_takes_no_rank_but_its_replies_do(spark):
-    thread = [node(None, node("a")), node("x", created_utc="60"), node("x", created_utc=True), node("x", parent_id=None)]
+    faults = [{"created_utc": "60"}, {"created_utc": True}, {"parent_id": None}]
+    thread = [node(None, node("a")), *(node("x", **fault) for fault in faults)]
     assert rows(flattened(spark, thread), "bfs_rank", "comment_id") == [(1, "a")]
 
 

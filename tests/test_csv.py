@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pollmood import schemas
 from pollmood.plans import names
 from pollmood.plans.ingest import ingest_raw_tables, load_delivery
-from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV, read_csv, read_csv_folder
+from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV, read_csv, read_csv_folder, write_csv
 from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.exports import export_collection, read_collection
 from pollmood.sources.file_archive import restore_files, with_archived_paths
@@ -49,7 +49,7 @@ def test_delivered_text_arrives_unchanged(landing_of, line_end):
 
 
 def test_each_faulty_record_is_kept_with_its_reason(landing_of):
-    lines = [APPROVAL_CSV.header, "2024-01-01,40,,,D", "", "2024-01-02,40", " ", "2024-01-03,hidden,,,D", ",,,,,", ",,,,"]
+    lines = [APPROVAL_CSV.header, "2024-01-01,40,,,D", "", "2024-01-02,40", " ", ",hidden,,,D", ",,,,,", ",,,,"]
     files = {"approval_ratings/a.csv": "\r\n".join(lines), "approval_ratings/b.csv": "day,value\n2024-01-01,40,,,D"}
     records = landing_of(files).records(APPROVAL_CSV)
     assert rows(accepted(records), "record_no", "approving", "party") == [(1, 40.0, "D"), (7, None, None)]
@@ -118,6 +118,13 @@ def test_the_plain_reader_takes_a_byte_order_mark_and_refuses_a_wrong_header(spa
         read_csv(spark, f"{folder}/b.csv", POSTS_CSV).collect()
 
 
+def test_an_export_never_replaces_files_from_elsewhere(spark, tmp_path):
+    folder = write_files(tmp_path, {"delivered.csv": comment_file("a")})
+    with pytest.raises(FileExistsError):
+        write_csv(table(spark, "forum_comments", []), folder, COMMENTS_CSV)
+    assert (tmp_path / "delivered.csv").exists()
+
+
 def test_an_export_reads_back_exactly(spark, tmp_path):
     queries = ["farm bill", "a/b=c%20", "007", "CAFÉ", ""]
     records = [

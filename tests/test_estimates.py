@@ -50,7 +50,8 @@ def test_a_split_depends_on_the_seed_but_not_on_order_or_partitions(spark):
 def test_a_sample_has_its_exact_size_in_every_stratum(spark):
     sample = rows(stratified_sample(strata(spark, a=7, b=100, c=310, d=311), "era", ["id"], share=0.1, at_least=30))
     assert len(set(sample)) == len(sample)
-    assert Counter((era, size) for _, era, size in sample) == {("a", 7): 7, ("b", 100): 30, ("c", 310): 31, ("d", 311): 32}
+    drawn = Counter((era, size) for _, era, size in sample)
+    assert drawn == {("a", 7): 7, ("b", 100): 30, ("c", 310): 31, ("d", 311): 32}
 
 
 def test_exact_copies_are_sampled_one_by_one(spark, lexicon, tmp_path):
@@ -76,7 +77,8 @@ def test_author_counts_are_close_and_count_a_returning_author_once(spark, posts)
         for time, authors in months.items()
         for author in [*map(str, authors), "None", None]
     ]
-    counted = rows(distinct_authors(table(spark, "forum_comments", [*comments, {"post_id": "p", "author": "x"}]), posts))
+    undated = {"post_id": "p", "author": "x"}
+    counted = rows(distinct_authors(table(spark, "forum_comments", [*comments, undated]), posts))
     assert [(community, month and month.month, n) for community, month, n, _ in counted] == [
         ("Town", None, 60_003),
         ("Town", 1, 30_000),

@@ -46,9 +46,9 @@ def test_a_run_stamp_survives_an_hour_that_the_session_zone_skips(spark):
 
 def test_mixed_dates(spark):
     readable = ["12/1/2021", "12/01/2021", " 2021-12-01  ", "Dec 1, 2021", "DEC 01, 2021"]
-    unreadable = ["12/1/2/021", "12/1/21", "2/30/2021", "012/1/2021", "2021-12-1", "December 1, 2021", "1/1/0000", "", None]
+    unreadable = ["12/1/2/021", "12/1/21", "2/30/2021", "012/1/2021", "2021-12-1", "December 1, 2021", "1/1/0000"]
     assert set(evaluate(spark, dates.parse_mixed_dates, "string", readable)) == {date(2021, 12, 1)}
-    assert set(evaluate(spark, dates.parse_mixed_dates, "string", unreadable)) == {None}
+    assert set(evaluate(spark, dates.parse_mixed_dates, "string", [*unreadable, "", None])) == {None}
 
 
 def test_two_digit_years_are_read_on_request(spark):

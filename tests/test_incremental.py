@@ -37,7 +37,7 @@ def test_a_version_is_written_once_and_a_replacement_starts_afresh(spark, stored
     assert values(stored.read(before=2), "id") == [0, 1]
 
 
-def test_the_remains_of_a_stopped_write_are_neither_read_nor_kept(spark, stored, tmp_path):
+def test_the_remains_of_a_stopped_write_are_never_read(spark, stored, tmp_path):
     stored.replace(spark.range(1))
     write_files(tmp_path, {"table/0000000001-full/part-0.parquet": "made-up remains of a stopped write"})
     assert values(stored.read(), "id") == [0]

@@ -69,7 +69,8 @@ def test_no_test_label_affects_a_prediction(training):
     honest = evaluation.holdout_predictions(training, QUICK)
     is_test = F.col("week").isin(values(honest.where("split = 'test'"), "week"))
     tampered = training.withColumn("approving", F.when(is_test, 0.0).otherwise(F.col("approving")))
-    assert rows(evaluation.holdout_predictions(tampered, QUICK), "week", "prediction") == rows(honest, "week", "prediction")
+    again = evaluation.holdout_predictions(tampered, QUICK)
+    assert rows(again, "week", "prediction") == rows(honest, "week", "prediction")
 
 
 def test_a_saved_model_builds_its_own_features_and_predicts_the_same(training, planted, tmp_path):
@@ -101,7 +102,8 @@ def test_cross_validation_shares_even_folds_and_prefers_the_better_setting(train
     held_out = evaluation.cross_validated_predictions(training, [Boosting(1, 0.1, 1), QUICK])
     folds = rows(held_out.select("week", "fold").distinct().groupBy("fold").count(), "count")
     assert folds == [(63,), (63,), (64,)]
-    assert rows(evaluation.rank_settings(held_out), "max_depth", "n_rows", "is_best") == [(1, 190, False), (3, 190, True)]
+    ranked = rows(evaluation.rank_settings(held_out), "max_depth", "n_rows", "is_best")
+    assert ranked == [(1, 190, False), (3, 190, True)]
 
 
 def test_too_few_rows_give_no_model_rather_than_an_error(training):
@@ -114,7 +116,8 @@ def test_too_few_rows_give_no_model_rather_than_an_error(training):
 def test_the_job_from_files_reports_what_it_wrote(spark, awkward_tables, tmp_path, caplog):
     caplog.set_level("INFO", "pollmood")
     inputs = Inputs(spark, awkward_tables)
-    result = modelling.files_to_model_metrics(inputs.landing(), inputs.scorer, COMMUNITIES, str(tmp_path), QUICK).first()
+    metrics = modelling.files_to_model_metrics(inputs.landing(), inputs.scorer, COMMUNITIES, str(tmp_path), QUICK)
+    result = metrics.first()
     assert result[:2] == tuple(run_sql(sql, awkward_tables).num_rows for sql in (DELIVERED_POSTS, DELIVERED_COMMENTS))
     tested = rows(spark.read.parquet(f"{tmp_path}/predictions").where("split = 'test'"), "approving", "prediction")
     assert len(tested) == result.n_test == math.ceil((result.n_train + result.n_test) / 5)
@@ -162,7 +165,7 @@ def test_the_fitting_queries_survive_empty_tables(spark, empty_tables):
 
 def test_themes_separate_two_planted_subjects(spark, lexicon, scorer):
     choose = random.Random(1)
-    subjects = {"2024-01-01": "wheat barley tractor harvest silo acre", "2024-01-08": "train track signal fare depot tram"}
+    subjects = {"2024-01-01": "wheat barley tractor crop silo acre", "2024-01-08": "train track signal fare depot tram"}
     comments = [
         {"created_utc": at(day), "body": " ".join(["the good", *choose.choices(words.split(), k=8)])}
         for day, words in subjects.items()

@@ -64,7 +64,7 @@ def test_a_poll_gets_the_first_status_that_applies(spark):
         ("", "12/3/2021"): ("bad_date", None),
         ("12/3/2021", "12/1/2021"): ("reversed", None),
     }
-    polls = [{"poll_id": n, "term": "A", "start_date": start, "end_date": end} for n, (start, end) in enumerate(periods)]
+    polls = [(n, "A", *period, None, None, None) for n, period in enumerate(periods)]
     cleaned = clean_polls(table(spark, "poll_rows", polls), table(spark, "poll_terms", [("a", "D")]))
     expected = [(n, *outcome, None) for n, outcome in enumerate(periods.values())]
     assert rows(cleaned, "poll_id", "status", "n_days", "party") == expected

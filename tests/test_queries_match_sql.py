@@ -137,6 +137,7 @@ EQUIVALENT_SQL = {
     model.build_training_table: model_sql.TRAINING_TABLE,
     model.era_counts: model_sql.ERA_COUNTS,
     model.training_rows_for_era: model_sql.LATEST_ERA_ROWS,
+    model.filter_era: model_sql.THIRD_ERA_ROWS,
     model.select_features: model_sql.FEATURE_COLUMNS,
     model.assemble_features: model_sql.FEATURE_VECTORS,
     model.regression_metrics: model_sql.NO_CHANGE_ERRORS,

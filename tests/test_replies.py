@@ -1,7 +1,6 @@
 """Reply trees and the reply graph, against walking the links one by one."""
 
 import random
-from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -56,13 +55,13 @@ def test_thread_roots(comments, parents):
 
 def test_subtrees(comments, parents, monkeypatch):
     monkeypatch.setattr(replies, "_CYCLE_BLOCK", 4)
-    below = defaultdict(dict)
+    below = {name: {} for name in parents}
     for name in parents:
         for distance, ancestor in enumerate(ancestors(parents, name)[0][1:], 1):
             below[ancestor][name] = distance
     expected = [
-        (name, len(found), max(found.values()), fmean(map(mood, found))) if (found := below[name]) else (name, 0, 0, None)
-        for name in parents
+        (name, len(found), max(found.values(), default=0), fmean(map(mood, found)) if found else None)
+        for name, found in below.items()
     ]
     assert_rows(replies.subtree_sentiment(comments), expected)
 

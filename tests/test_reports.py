@@ -116,7 +116,7 @@ def test_a_stopped_job_resumes_at_the_stage_that_failed(landing, namespace, scor
     assert scored == [("bad", -0.7, "negative", "Mon"), ("good", 0.7, "positive", "Mon")]
 
 
-def test_a_rerun_replaces_tables_and_schemas_even_if_the_catalog_forgot_them(spark, landing, namespace, scorer, tmp_path):
+def test_a_rerun_replaces_tables_even_if_the_catalog_forgot_them(spark, landing, namespace, scorer, tmp_path):
     stale = spark.range(3)
     Namespace(spark, f"{namespace.name}_forgotten", str(tmp_path / "tables")).overwrite_table(stale, names.DASHBOARD)
     namespace.overwrite_table(stale, names.COMBINED)

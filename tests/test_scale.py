@@ -1,12 +1,14 @@
 """What must hold for the jobs to scale: balanced joins and sorts, lean plans, and shared scratch space."""
 
 import re
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from pollmood.operators import engagement, ordering
+from pollmood.operators.authors import community_author_overlap
 from pollmood.operators.joins import lookup_join, repeated_lookups
 from pollmood.operators.scoring import score_comments
 from pollmood.queries import archive, collected, model, polls, reports
@@ -83,6 +85,13 @@ def test_a_post_found_twice_doubles_its_comments_only_on_request(spark, dedupe,
     assert enriched == [(None, 0), *((name, 2) for name in communities)]
 
 
+def test_an_author_who_is_everywhere_is_paired_up_across_blocks(spark):
+    names = [f"{number:03}" for number in range(300)]
+    posts = table(spark, "forum_posts", [{"post_id": name, "subreddit": name} for name in names])
+    comments = table(spark, "forum_comments", [{"post_id": name, "author": "bot"} for name in names])
+    assert rows(community_author_overlap(comments, posts)) == [(*pair, 1, 1, 1, 1) for pair in combinations(names, 2)]
+
+
 def test_scoring_needs_no_shuffle(spark, generated_tables):
     inputs = Inputs(spark, generated_tables)
     assert "Exchange" not in plan_of(score_comments(inputs.comments, inputs.scorer))
@@ -101,11 +110,13 @@ def test_filters_reach_the_scan(spark, generated_tables):
 
 
 def test_top_comments_are_cut_down_before_the_shuffle(spark, generated_tables):
-    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(collected.top_comments(spark, generated_tables)))
+    plan = plan_of(collected.top_comments(spark, generated_tables))
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
-    assert all(ensure_checkpoint_dir(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
+    shared = ensure_checkpoint_dir(spark).removeprefix("file:")
+    assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -8,6 +8,7 @@ import pytest
 from pollmood.schemas import TABLES
 from pollmood.sources.csv_files import COMMENTS_CSV
 from pollmood.sources.landing import LandingFolder
+from pollmood.sources.tables import store
 from pollmood.streaming import aggregates, comments
 from pollmood.streaming.job import QUARANTINE, StreamJob
 from pollmood.streaming.replay import replay
@@ -66,7 +67,7 @@ def test_a_repeat_is_suppressed_years_later(feed):
     def start(job):
         comments.dedupe_comments(job, feed.stream("forum_comments"))
 
-    feed.run(start, forum_comments=[{"comment_id": "a", "body": "x", "collected_at": at("2015-01-01")}, {"body": "no id"}])
+    feed.run(start, forum_comments=[{"comment_id": "a", "collected_at": at("2015-01-01")}, {"body": "no id"}])
     later = [RUN | {"comment_id": "a", "body": "edited"}, {"comment_id": "b", "created_utc": at("2001-01-01")}]
     job = feed.run(start, forum_comments=later)
     assert values(job.read(), "comment_id") == ["a", "b"]
@@ -139,8 +140,10 @@ def test_polls_weigh_by_their_days_and_unusable_ones_are_quarantined(spark, feed
     assert values(job.read(QUARANTINE), "poll_id") == [2, 5]
 
 
-def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path):
-    job = StreamJob(spark, str(tmp_path))
-    job.append(*replay(spark.range(100, numPartitions=1), batches=4))
+@pytest.mark.parametrize("files", [1, 20])
+def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, files):
+    numbers = store(spark.range(100, numPartitions=files), f"{tmp_path}/numbers")
+    job = StreamJob(spark, f"{tmp_path}/job")
+    job.append(*replay(spark, {f"{tmp_path}/numbers": numbers.schema}, batches=4))
     assert values(job.wait().read(), "id") == list(range(100))
     assert [batch.numInputRows for batch in job.queries[0].recentProgress] == [25] * 4
