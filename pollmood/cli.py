@@ -112,7 +112,7 @@ def _model(spark: SparkSession, args: Arguments) -> None:
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Score newly delivered comment files, each exactly once."""
     job = StreamJob(spark, args.output, args.interval)
-    ingest_comments(job, LandingFolder(spark, args.landing), _scorer(spark, args))
+    ingest_comments(job, args.landing, _scorer(spark, args))
     job.wait()
 
 

@@ -43,11 +43,17 @@ def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartition(cores, *columns) if cores else df.hint("rebalance", *columns)
 
 
+def run_for_effect(df: DataFrame) -> None:
+    """Compute every row and keep none."""
+    df.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` for the several actions inside the block. Lost partitions are computed again."""
+    """Compute `df` now and keep it for the several actions inside the block. Lost partitions are computed again."""
     try:
-        yield df.persist()
+        run_for_effect(df.persist())
+        yield df
     finally:
         df.unpersist()
 

@@ -73,8 +73,6 @@ def repeated_lookups(facts: DataFrame, on: Sequence[str]) -> Iterator[Callable[[
     hot = HotKeys(facts, on)
     keys = hot.join_columns
     with cached(hot.sliced(facts).repartition(*keys).sortWithinPartitions(*keys)) as placed:
-        # The optimizer learns how cached rows are partitioned only once they have been computed.
-        placed.count()
         yield lambda lookup: placed.join(hot.copied(lookup), keys, "left").drop("_salt")
 
 

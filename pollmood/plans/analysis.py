@@ -27,10 +27,15 @@ def analyze(namespace: Namespace, scorer: Scorer) -> DataFrame:
         lambda: namespace.overwrite_table(score_comments(spread(comments), scorer), names.SCORED_COMMENTS),
     )
     combined = namespace.overwrite_table(sentiment_vs_approval(weekly_sentiment(*scored), daily), names.COMBINED)
+    publish_views(namespace)
+    return combined
+
+
+def publish_views(namespace: Namespace) -> None:
+    """Publish the two views of the combined table that the reporting stage reads."""
     source = namespace.qualified(names.COMBINED)
     for view, columns in _VIEWS.items():
         namespace.publish_view(view, f"SELECT {', '.join(columns)} FROM {source} ORDER BY week_start_date")
-    return combined
 
 
 def analyze_by_poll_day(namespace: Namespace, scorer: Scorer, calendar: Calendar = LEGACY) -> DataFrame:

@@ -7,7 +7,7 @@ from pollmood.operators.correlations import correlation_matrix
 from pollmood.operators.reports import dashboard_table, period_changes_sql
 from pollmood.operators.scoring import Scorer
 from pollmood.plans import names
-from pollmood.plans.analysis import analyze
+from pollmood.plans.analysis import analyze, publish_views
 from pollmood.plans.ingest import ingest_raw_tables
 from pollmood.sources.catalog import Namespace
 from pollmood.sources.landing import LandingFolder
@@ -45,4 +45,7 @@ def files_to_dashboard(
         ingest_raw_tables(landing, namespace)
     if "analyze" in stages:
         analyze(namespace, scorer)
+    elif namespace.has(names.COMBINED):
+        # Unlike tables, views do not outlive a catalog that is not persistent.
+        publish_views(namespace)
     return build_dashboard(namespace)

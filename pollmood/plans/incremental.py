@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from pollmood.execution import concurrently
 from pollmood.operators.frames import fill_missing, union_tables
+from pollmood.operators.joins import lookup_join
 from pollmood.operators.latest import Entity, current_state, merge_state
 from pollmood.operators.scoring import Scorer
 from pollmood.operators.weekly import with_week
 from pollmood.sources.versioned import VersionedTable
 
 
+def _not_yet_in(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    if not table.exists():
+        return rows
+    whole_row = F.struct(*rows.columns).alias("row")
+    stored = table.read().select(whole_row).distinct()
+    return lookup_join(rows.select(whole_row), stored, ["row"], "left_anti").select("row.*")
+
+
 def upsert(
     table: VersionedTable, delivery: DataFrame, entity: Entity, quarantine: VersionedTable | None = None
 ) -> None:
@@ -27,8 +36,7 @@ def upsert(
 
     def set_aside() -> None:
         if quarantine is not None:
-            unidentified = delivery.where(F.col(entity.key).isNull())
-            quarantine.append(unidentified.exceptAll(quarantine.read()) if quarantine.exists() else unidentified)
+            quarantine.append(_not_yet_in(quarantine, delivery.where(F.col(entity.key).isNull())))
 
     concurrently(delivery.sparkSession, merge, set_aside)
 

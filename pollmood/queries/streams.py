@@ -34,7 +34,8 @@ def stream_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The scored records of all comment files, loaded a few files at a time."""
     inputs, job = Inputs(spark, folder), _new_job(spark)
     landing = inputs.landing(COMMENTS_CSV)
-    comments.ingest_comments(job, landing, inputs.scorer, max(1, math.ceil(landing.files.count() / BATCHES)))
+    files_per_batch = min(math.ceil(landing.files.count() / BATCHES), comments.FILES_PER_BATCH) or 1
+    comments.ingest_comments(job, landing.root, inputs.scorer, files_per_batch)
     scored = with_archived_paths(job.wait().read())
     return scored.select("file_path", "comment_id", "created_utc", "score", "sentiment", "sentiment_category")
 

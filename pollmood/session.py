@@ -1,7 +1,9 @@
 """A Spark session with settings that suit these jobs."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Keeps stream state on disk, so it may outgrow the executors' memory.
@@ -29,3 +31,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return the running session or start one. No result depends on these settings, only speed does."""
     builder = SparkSession.builder.appName("pollmood").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like `spark` with some settings changed, which leaves the caller's own as they are."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

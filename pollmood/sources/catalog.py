@@ -16,8 +16,8 @@ class MissingInputError(LookupError):
 class Namespace:
     """A catalog database, created on first use.
 
-    With a `location`, each table lives in a subfolder of it and can be replaced from a later session even if the
-    catalog itself is not persistent. Without one, the catalog manages the storage.
+    With a `location`, each table lives in a subfolder of it, and a later session finds it there even if the catalog
+    itself is not persistent. Without one, the catalog manages the storage.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None, table_format: str = "parquet"):
@@ -29,6 +29,8 @@ class Namespace:
         self._format = table_format
         place = "LOCATION :location" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}", {"location": self._location})
+        if location:
+            self._recover_tables()
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
@@ -67,3 +69,13 @@ class Namespace:
     def publish_view(self, view: str, select_sql: str) -> None:
         """Create or replace a view that every user of the catalog can read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {select_sql}")
+
+    def _recover_tables(self) -> None:
+        """Register the completely written tables of the location that the catalog does not know."""
+        catalog = self.spark.catalog
+        for table in Folder(self.spark, self._location).finished_outputs():
+            if table.isascii() and table.isidentifier() and not self.has(table):
+                name = self.qualified(table)
+                catalog.createTable(name, f"{self._location}/{table}", self._format)
+                if any(column.isPartition for column in catalog.listColumns(name)):
+                    catalog.recoverPartitions(name)

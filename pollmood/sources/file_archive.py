@@ -10,6 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollmood.execution import run_for_effect
 from pollmood.sources.filesystem import Folder
 from pollmood.sources.landing import LandingFolder, percent_decode
 
@@ -43,8 +44,8 @@ def restore_files(archive: DataFrame, root: str) -> LandingFolder:
     """
     folder = Folder(archive.sparkSession, root)
     folder.create()
-    written = archive.select("file_path", "file_text").mapInArrow(partial(_write_files, folder.uri), "file_path string")
-    written.write.format("noop").mode("append").save()
+    files = archive.select("file_path", "file_text")
+    run_for_effect(files.mapInArrow(partial(_write_files, folder.uri), "file_path string"))
     return LandingFolder(archive.sparkSession, root)
 
 

@@ -57,9 +57,9 @@ class Folder:
         if len(self._matching("*")) > len(self._matching("{part-*,_*,.spark-staging-*,*=*}")):
             raise FileExistsError(f"{self.location} holds files that Spark did not write; choose another folder")
 
-    def finished_outputs(self) -> list[str]:
+    def finished_outputs(self, prefix: str = "") -> list[str]:
         """The names of the subfolders that a Spark write has completed, in order."""
-        return sorted(marker.getPath().getParent().getName() for marker in self._matching("*/_SUCCESS"))
+        return sorted(marker.getPath().getParent().getName() for marker in self._matching(f"{prefix}*/_SUCCESS"))
 
     def _matching(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._as_path(f"{literal_path(self.location)}/{pattern}")) or ()

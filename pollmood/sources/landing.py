@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollmood.execution import estimated_bytes
@@ -54,53 +54,55 @@ class LandingFolder:
         self._prefix_length = len(folder.absolute_path.rstrip("/")) + 1
         self._whole_file_bytes = whole_file_bytes
 
-    def _relative_path(self, uri: Column) -> Column:
-        """The path below the root of a file that Spark names by its URI."""
-        absolute = percent_decode(F.regexp_replace(uri, r"\A[^/]+:(//[^/]*)?", ""))
-        return F.substr(absolute, F.lit(self._prefix_length + 1))
-
     @cached_property
     def files(self) -> DataFrame:
         """The `file_path` of every file. It comes from Spark's listing, because scans pass over empty files."""
-        uris = pa.array(input_files(self._text_reader().load(literal_path(self.root))), pa.string())
+        uris = pa.array(input_files(self._read_text([self.root])), pa.string())
         listing = self.spark.createDataFrame(pa.table({"uri": uris}))
-        return listing.select(self._relative_path(F.col("uri")).alias("file_path"))
+        return listing.select(self._relative_path("uri").alias("file_path"))
 
     def records(self, layout: CsvLayout, only: Sequence[str] | None = None) -> DataFrame:
         """Parse the layout's files, or `only` those with the given paths. See `parse_records` for the columns."""
-        subfolder = Folder(self.spark, f"{self.root}/{layout.folder}")
-        path = literal_path(subfolder.location if subfolder.exists() else self.root)
-        file_path = self._relative_path(F.col("_metadata.file_path"))
-        wanted = is_delivery(file_path, layout) & (F.lit(True) if only is None else file_path.isin(list(only)))
+        if only:
+            paths = [f"{self.root}/{file_path}" for file_path in only]
+        else:
+            subfolder = Folder(self.spark, f"{self.root}/{layout.folder}")
+            paths = [subfolder.location if subfolder.exists() else self.root]
+        file_path = self._relative_path("_metadata.file_path")
+        wanted = is_delivery(file_path, layout) if only or only is None else F.lit(False)
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
         content = (file_path.alias("file_path"), F.col("value").alias("text"))
 
-        whole_files = self._text_reader().load(path, wholetext=True)
+        whole_files = self._read_text(paths, wholetext=True)
+        total_bytes = estimated_bytes(whole_files)
         # Spark would give every few dozen tiny files a task, and so an output file, of their own.
-        tasks = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(whole_files) // WHOLE_FILE_BYTES)
+        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
         records = records_of_files(whole_files.where(wanted & is_small).select(*content).coalesce(tasks), layout)
-        large_files = self._text_reader().load(path, lineSep="\n").where(wanted & ~is_small)
-        if not large_files.isEmpty():
-            lines = large_files.select(
-                *content,
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("position"),
-            )
-            records = records.unionByName(records_of_lines(lines, layout))
+        if total_bytes > self._whole_file_bytes:
+            block, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+            large_files = self._read_text(paths, lineSep="\n").where(wanted & ~is_small)
+            lines = large_files.select(*content, block.alias("block"), position.alias("position"))
+            if not lines.isEmpty():
+                records = records.unionByName(records_of_lines(lines, layout))
         return parse_records(records, layout)
 
     def arrivals(self, layout: CsvLayout, files_per_batch: int) -> DataFrame:
         """A stream of the `file_path` of each new non-empty file of the layout. No content is read."""
         watcher = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        # By default Spark overlooks a file that is a week older than the newest it has seen.
         files = watcher.load(
+            # As a pattern, the subfolder need not exist yet.
             f"{literal_path(self.root)}/{{{layout.folder}}}",
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
+            # By default Spark overlooks a file that is a week older than the newest it has seen.
             maxFileAge="36500d",
         )
-        paths = files.select(self._relative_path(F.col("_metadata.file_path")).alias("file_path"))
+        paths = files.select(self._relative_path("_metadata.file_path").alias("file_path"))
         return paths.where(is_delivery(F.col("file_path"), layout))
 
-    def _text_reader(self) -> DataFrameReader:
-        return self.spark.read.format("text").option("recursiveFileLookup", True)
+    def _read_text(self, paths: Sequence[str], **options: str | bool) -> DataFrame:
+        return self.spark.read.text([*map(literal_path, paths)], recursiveFileLookup=True, **options)
+
+    def _relative_path(self, uri_column: str) -> Column:
+        absolute = percent_decode(F.regexp_replace(uri_column, r"\A[^/]+:(//[^/]*)?", ""))
+        return F.substr(absolute, F.lit(self._prefix_length + 1))

@@ -56,8 +56,9 @@ class VersionedTable:
         return reader.parquet(*(f"{location}/{name}" for name in changes))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        last = max(self._changes(), default=-1)
-        version = last + 1 if version is None else version
-        if version > last:
+        if version is None:
+            version = max(self._changes(), default=-1) + 1
+        prefix = f"{version:010d}-"
+        if not self._folder.finished_outputs(prefix):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self._folder.location}/{version:010d}-{uuid.uuid4().hex[:8]}-{kind}")
+            writer.parquet(f"{self._folder.location}/{prefix}{uuid.uuid4().hex[:8]}-{kind}")

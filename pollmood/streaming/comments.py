@@ -12,6 +12,7 @@ from pollmood.operators.frames import drop_missing, stack_sources, union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.operators.scoring import Scorer, score_comments
 from pollmood.schemas import RUN_KEY
+from pollmood.session import derived_session
 from pollmood.sources.csv_files import COMMENTS_CSV
 from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.landing import LandingFolder
@@ -24,13 +25,19 @@ COMMENT_IDENTITY = ("comment_id", "post_id", "parent_id", "created_utc")
 RUN_POST = ("post_id", *RUN_KEY)
 ENRICHED_COLUMNS = ("post_id", "comment_id", *RUN_KEY, "created_utc", "score")
 
+FILES_PER_BATCH = 5000
+_LISTING_TASKS = 8
 
-def ingest_comments(job: StreamJob, landing: LandingFolder, scorer: Scorer, files_per_batch: int = 1000) -> None:
+
+def ingest_comments(job: StreamJob, landing_root: str, scorer: Scorer, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Score each newly delivered comment file once, and quarantine wrong headers and malformed records.
 
     The stream carries only file names. Each batch's files are read as the batch job reads them, so the same rules
     apply and a very large file is still shared among tasks.
     """
+    # Left alone, Spark starts a task for each file of a batch just to look up its size.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _LISTING_TASKS}
+    landing = LandingFolder(derived_session(job.spark, listing_tasks), landing_root)
     nothing = landing.records(COMMENTS_CSV, only=[])
     scored = job.table(RESULT, score_comments(accepted(nothing), scorer).schema)
     quarantine = job.table(QUARANTINE, rejected(nothing).schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollmood.execution import concurrently, estimated_bytes
-from pollmood.session import STATE_STORE_SETTINGS
+from pollmood.session import STATE_STORE_SETTINGS, derived_session
 from pollmood.sources.filesystem import input_files, literal_path
 from pollmood.sources.scratch import scratch_folder
 from pollmood.sources.tables import read_parquet
@@ -21,18 +21,14 @@ _HEAP_STATE_BYTES = 64 << 20
 
 
 def _sized_session(spark: SparkSession, size: int) -> SparkSession:
-    """A session whose stream state suits an input of this size; the caller's session is left as it is.
+    """A session whose stream state suits an input of this size.
 
     Adaptive execution cannot merge state partitions, and every one costs files in every batch. So a small replay
     gets few of them, and a large one all that the cluster is configured for, kept on disk.
     """
-    session = spark.newSession()
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.shuffle.partitions", min(configured, size // _STATE_PARTITION_BYTES + 1))
-    if size > _HEAP_STATE_BYTES:
-        for name, value in STATE_STORE_SETTINGS.items():
-            session.conf.set(name, value)
-    return session
+    partitions = {"spark.sql.shuffle.partitions": min(configured, size // _STATE_PARTITION_BYTES + 1)}
+    return derived_session(spark, partitions | STATE_STORE_SETTINGS if size > _HEAP_STATE_BYTES else partitions)
 
 
 def _split_into_files(table: DataFrame, batches: int) -> str:

@@ -51,8 +51,14 @@ def scorer(lexicon):
 
 
 @pytest.fixture
-def namespace(spark, tmp_path):
-    return Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "tables"))
+def new_catalog(spark, tmp_path):
+    """Open the test's table folder as a later process would: with a catalog that knows nothing of it."""
+    return lambda: Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def namespace(new_catalog):
+    return new_catalog()
 
 
 @pytest.fixture

@@ -102,6 +102,13 @@ def test_a_delivery_that_stopped_halfway_is_completed_not_doubled(spark, namespa
     assert namespace.read_table(names.quarantine_of(names.RAW_COMMENTS)).count() == 1
 
 
+def test_appending_from_a_later_process_keeps_the_earlier_rows(spark, new_catalog, tmp_path):
+    for name in "ab":
+        landing = LandingFolder(spark, write_files(tmp_path / name, {f"comments/{name}.csv": comment_file(name)}))
+        load_delivery(landing, new_catalog(), names.RAW_COMMENTS, append=True)
+    assert values(new_catalog().read_table(names.RAW_COMMENTS), "comment_id") == ["a", "b"]
+
+
 def test_restored_files_stay_inside_their_folder_and_keep_their_names(spark, tmp_path):
     paths = sorted(["../out.csv", "/abs.csv", "comments/_hidden.csv", "comments/a+b %20:[é]*.csv"])
     archive = table(spark, "export_files", [{"file_path": path, "file_text": "x"} for path in paths])

@@ -45,6 +45,11 @@ def test_the_remains_of_a_stopped_write_are_never_read(spark, stored, tmp_path):
     assert values(stored.read(), "id") == [5]
 
 
+def test_a_partitioned_table_is_found_again_by_a_new_catalog(spark, new_catalog):
+    new_catalog().overwrite_table(spark.range(3).selectExpr("id", "id % 2 AS half"), "numbers", partition_by=["half"])
+    assert rows(new_catalog().read_table("numbers")) == [(0, 0), (1, 1), (2, 0)]
+
+
 def test_the_order_of_deliveries_does_not_matter(spark):
     seen = [("a", EARLY, 99, "first"), ("a", LATE, None, "zzz"), ("a", LATE, -1, None)]
     for first, *later in permutations(seen):

@@ -11,8 +11,8 @@ from pollmood.operators.scoring import score_comments, score_posts
 from pollmood.operators.weekly import sentiment_vs_approval, weekly_sentiment
 from pollmood.plans import names
 from pollmood.plans.analysis import analyze
-from pollmood.plans.dashboard import build_dashboard, files_to_dashboard
-from pollmood.sources.catalog import MissingInputError, Namespace
+from pollmood.plans.dashboard import STAGES, build_dashboard, files_to_dashboard
+from pollmood.sources.catalog import MissingInputError
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV
 from pollmood.sources.landing import LandingFolder
 from tests.support import assert_rows, at, rows, table, write_files
@@ -116,14 +116,18 @@ def test_a_stopped_job_resumes_at_the_stage_that_failed(landing, namespace, scor
     assert scored == [("bad", -0.7, "negative", "Mon"), ("good", 0.7, "positive", "Mon")]
 
 
-def test_a_rerun_replaces_tables_even_if_the_catalog_forgot_them(spark, landing, namespace, scorer, tmp_path):
-    stale = spark.range(3)
-    Namespace(spark, f"{namespace.name}_forgotten", str(tmp_path / "tables")).overwrite_table(stale, names.DASHBOARD)
-    namespace.overwrite_table(stale, names.COMBINED)
+def test_a_rerun_replaces_rows_and_schemas(spark, landing, namespace, scorer):
+    for name in (names.RAW_COMMENTS, names.COMBINED, names.DASHBOARD):
+        namespace.overwrite_table(spark.range(3), name)
     for _ in range(2):
         assert_rows(files_to_dashboard(landing, namespace, scorer), DASHBOARD)
 
 
+def test_every_stage_can_be_resumed_with_a_new_catalog(landing, new_catalog, scorer):
+    for stage in ("ingest", *STAGES):
+        assert_rows(files_to_dashboard(landing, new_catalog(), scorer, first_stage=stage), DASHBOARD)
+
+
 def test_a_stage_without_its_inputs_names_them_and_writes_nothing(spark, namespace, scorer):
     namespace.publish_view(names.SENTIMENT_VIEW, "SELECT 1 AS one")
     with pytest.raises(MissingInputError, match=names.COMPARISON_VIEW):

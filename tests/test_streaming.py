@@ -7,7 +7,6 @@ import pytest
 
 from pollmood.schemas import TABLES
 from pollmood.sources.csv_files import COMMENTS_CSV
-from pollmood.sources.landing import LandingFolder
 from pollmood.sources.tables import store
 from pollmood.streaming import aggregates, comments
 from pollmood.streaming.job import QUARANTINE, StreamJob
@@ -49,17 +48,17 @@ def feed(spark, tmp_path, configure):
     return Feed(spark, tmp_path)
 
 
-def test_each_file_is_scored_once_even_if_the_folder_appears_later(spark, feed, scorer, tmp_path):
+def test_each_file_is_scored_once_even_if_the_folder_appears_later(feed, scorer, tmp_path):
     landing = tmp_path / "landing"
     deliveries = [
         {},
-        {"comments/a b.csv": f"{COMMENTS_CSV.header}\np,a,,,1,good,,,,\nshort", "comments/wrong.csv": "x,y\n1,2"},
+        {"comments/a [b].csv": f"{COMMENTS_CSV.header}\np,a,,,1,good,,,,\nshort", "comments/wrong.csv": "x,y\n1,2"},
         {"comments/late.csv": f"{COMMENTS_CSV.header}\np,a,,,1,bad,,,,", "comments/old/x.csv": "not read"},
     ]
     for files in deliveries:
-        root = write_files(landing, files)
-        job = feed.run(lambda job, root=root: comments.ingest_comments(job, LandingFolder(spark, root), scorer))
-    assert rows(job.read(), "file_path", "sentiment") == [("comments/a b.csv", 0.7), ("comments/late.csv", -0.7)]
+        write_files(landing, files)
+        job = feed.run(lambda job: comments.ingest_comments(job, str(landing), scorer))
+    assert rows(job.read(), "file_path", "sentiment") == [("comments/a [b].csv", 0.7), ("comments/late.csv", -0.7)]
     assert rows(job.read(QUARANTINE), "status", "record") == [("bad_header", "x,y"), ("wrong_field_count", "short")]
 
 
