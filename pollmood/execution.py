@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 Result = TypeVar("Result")
@@ -40,7 +41,9 @@ def spread(scan: DataFrame) -> DataFrame:
 def clustered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows for a write partitioned by these columns: a small group in one task, a huge one in many."""
     cores = _cores_to_fill(df)
-    return df.repartition(cores, *columns) if cores else df.hint("rebalance", *columns)
+    if cores:
+        return df.repartitionByRange(cores, *columns, F.spark_partition_id(), F.hash(*df.columns))
+    return df.hint("rebalance", *columns)
 
 
 def run_for_effect(df: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """The people behind the comments: how many they are, where they overlap and whom they answer."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollmood.functions.dates import utc_date
@@ -103,21 +103,17 @@ def author_influence(current_comments: DataFrame, iterations: int = 20, damping:
     shares = lookup_join(links.withColumnRenamed("source", "author"), authors, ["author"], "inner").select(
         "author", "target", (damping * F.col("n_links") / F.col("sent")).alias("share")
     )
-    # Influence is a base that all authors have alike, plus what each has earned through incoming links.
-    base, earned = 1 / n_authors, authors.select("author", F.lit(0.0).alias("earned")).limit(0)
+    # Influence is a base that all authors have alike, plus what each has earned through incoming links. Since it
+    # sums to 1, the base is an equal share of whatever was not earned.
+    earned = authors.select("author", F.lit(0.0).alias("earned")).limit(0)
+
+    def influence() -> Column:
+        unearned = earned.agg(1 - F.coalesce(F.sum("earned"), F.lit(0.0))).scalar()
+        return unearned / n_authors + F.coalesce("earned", F.lit(0.0))
+
     with repeated_lookups(shares, ["author"]) as shares_with:
         for _ in range(iterations):
-            flow = Observation()
-            earned = materialize(
-                shares_with(earned)
-                .groupBy(F.col("target").alias("author"))
-                .agg(F.sum(F.col("share") * _influence(base)).alias("earned"))
-                .observe(flow, F.sum("earned").alias("total"))
-            )
-            base = (1 - (flow.get.get("total") or 0.0)) / n_authors
+            passed_on = shares_with(earned).select("target", F.col("share") * influence()).toDF("author", "earned")
+            earned = materialize(passed_on.groupBy("author").agg(F.sum("earned").alias("earned")))
     ranked = authors.join(earned, "author", "left")
-    return ranked.select("author", "n_replies_received", _influence(base).alias("influence"))
-
-
-def _influence(base: float) -> Column:
-    return base + F.coalesce("earned", F.lit(0.0))
+    return ranked.select("author", "n_replies_received", influence().alias("influence"))

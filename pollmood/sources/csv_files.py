@@ -15,6 +15,9 @@ RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _FILE_OPTIONS = {**RFC_4180, "header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
+# Most readers cannot split a file whose records span lines, so exported files are kept moderate.
+_RECORDS_PER_FILE = 200_000
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -58,7 +61,7 @@ def write_csv(df: DataFrame, path: str, layout: CsvLayout, partition_by: Sequenc
         .withColumnsRenamed(layout.headings)
         .write.mode("overwrite")
         .partitionBy(*partition_by)
-        .options(**_FILE_OPTIONS, partitionOverwriteMode="dynamic")
+        .options(**_FILE_OPTIONS, partitionOverwriteMode="dynamic", maxRecordsPerFile=_RECORDS_PER_FILE)
         .csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
 

@@ -61,15 +61,19 @@ class LandingFolder:
         listing = self.spark.createDataFrame(pa.table({"uri": uris}))
         return listing.select(self._relative_path("uri").alias("file_path"))
 
-    def records(self, layout: CsvLayout, only: Sequence[str] | None = None) -> DataFrame:
-        """Parse the layout's files, or `only` those with the given paths. See `parse_records` for the columns."""
-        if only:
-            paths = [f"{self.root}/{file_path}" for file_path in only]
-        else:
-            subfolder = Folder(self.spark, f"{self.root}/{layout.folder}")
-            paths = [subfolder.location if subfolder.exists() else self.root]
+    def records(self, layout: CsvLayout) -> DataFrame:
+        """Parse all files of the layout. See `parse_records` for the columns."""
+        subfolder = Folder(self.spark, f"{self.root}/{layout.folder}")
+        return self.records_of([layout.folder] if subfolder.exists() else [], layout)
+
+    def records_of(self, relative_paths: Sequence[str], layout: CsvLayout) -> DataFrame:
+        """Parse the files of the layout among these files or folders."""
+        if not relative_paths:
+            no_files = self.spark.sql("SELECT '' AS file_path, '' AS text LIMIT 0")
+            return parse_records(records_of_files(no_files, layout), layout)
+        paths = [f"{self.root}/{path}" for path in relative_paths]
         file_path = self._relative_path("_metadata.file_path")
-        wanted = is_delivery(file_path, layout) if only or only is None else F.lit(False)
+        wanted = is_delivery(file_path, layout)
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
         content = (file_path.alias("file_path"), F.col("value").alias("text"))
 

@@ -38,13 +38,13 @@ def ingest_comments(job: StreamJob, landing_root: str, scorer: Scorer, files_per
     # Left alone, Spark starts a task for each file of a batch just to look up its size.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _LISTING_TASKS}
     landing = LandingFolder(derived_session(job.spark, listing_tasks), landing_root)
-    nothing = landing.records(COMMENTS_CSV, only=[])
+    nothing = landing.records_of([], COMMENTS_CSV)
     scored = job.table(RESULT, score_comments(accepted(nothing), scorer).schema)
     quarantine = job.table(QUARANTINE, rejected(nothing).schema)
 
     def load(new_files: DataFrame, batch: int) -> None:
         paths = [row.file_path for row in new_files.collect()]
-        with cached(landing.records(COMMENTS_CSV, only=paths)) as parsed:
+        with cached(landing.records_of(paths, COMMENTS_CSV)) as parsed:
             concurrently(
                 landing.spark,
                 lambda: scored.append(score_comments(accepted(parsed), scorer), version=batch),
@@ -89,7 +89,7 @@ def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame) -> No
         earlier_posts = seen_posts.read(before=batch).where(same_runs)
         new_comments = arrived.where(F.col("side") == "comment").select(comments.columns)
         arrived_posts = arrived.where(F.col("side") == "post").select(posts.columns)
-        seen_posts.append(arrived_posts.distinct().subtract(earlier_posts), version=batch)
+        seen_posts.append(arrived_posts.subtract(earlier_posts), version=batch)
         new_posts = seen_posts.added_by(batch)
         pairs = union_tables(
             lookup_join(new_comments, earlier_posts.unionByName(new_posts), RUN_POST, "inner"),
