@@ -37,7 +37,7 @@ def split_by_era(training: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def holdout_predictions(training: DataFrame, boosting: Boosting = HOLDOUT_FIT) -> DataFrame:
     """Every labelled row with its `split` and the `prediction` of a model that saw only the 'train' rows."""
-    rows = materialize(split_by_era(training, boosting.seed).hint("rebalance"))
+    rows = split_by_era(training, boosting.seed)
     model = ApprovalModel.fit(rows.where(F.col("split") == "train"), boosting)
     return model.predict(rows).select(*ROW_KEY, "era", LABEL, "split", "prediction")
 

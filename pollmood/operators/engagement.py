@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pollmood.execution import fits_broadcast
 from pollmood.functions import measures
 from pollmood.functions.dates import monday_week, utc_date
 from pollmood.functions.statistics import quotient, sample_std
@@ -67,31 +68,30 @@ def engagement_sentiment(scored_comments: DataFrame, posts: DataFrame) -> DataFr
 def community_week_totals(scored_comments: DataFrame, posts: DataFrame, split_years: bool = False) -> DataFrame:
     """Sums per community and Monday `week`, from which weekly means and vote statistics both follow.
 
-    Comments are summed per post before they meet the posts, so the busiest thread joins as a few rows. With
-    `split_years`, a week that spans a year end has one row for each `year`.
+    Unless the posts are few enough to broadcast, comments are summed per post first, so that the busiest thread
+    joins as a few rows. With `split_years`, a week that spans a year end has one row for each `year`.
     """
-    sentiment, score = F.col("sentiment"), F.col("score")
-    exact_score = score.cast("decimal(19,0)")
-    exact_sentiment = F.rint(sentiment * _SENTIMENT_SCALE).cast("long").cast("decimal(19,0)")
-    totals = {
-        "n_comments": F.count("*"),
-        "sentiment_sum": F.sum(sentiment),
-        "n_scores": F.count(score),
-        "score_sum": F.sum(exact_score),
-        "score_squares": F.sum(exact_score * exact_score),
-        "voted_sentiment_sum": F.sum(F.when(score.isNotNull(), exact_sentiment)),
-        "product_sum": F.sum(exact_sentiment * exact_score),
+    score = F.col("score").cast("decimal(19,0)")
+    sentiment = F.rint(F.col("sentiment") * _SENTIMENT_SCALE).cast("long").cast("decimal(19,0)")
+    terms = {
+        "n_comments": F.lit(1),
+        "sentiment_sum": F.col("sentiment"),
+        "n_scores": score.isNotNull().cast("int"),
+        "score_sum": score,
+        "score_squares": score * score,
+        "voted_sentiment_sum": F.when(score.isNotNull(), sentiment),
+        "product_sum": sentiment * score,
     }
-    period = ["week", "year"] if split_years else ["week"]
-    return (
-        with_year(drop_missing(scored_comments, ["post_id", "created_utc"]))
-        .withColumn("week", monday_week(utc_date(F.col("created_utc"))))
-        .groupBy("post_id", *period)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .join(post_communities(posts), "post_id")
-        .groupBy("subreddit", *period)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+    day = utc_date(F.col("created_utc"))
+    period = {"week": monday_week(day), "year": F.year(day)} if split_years else {"week": monday_week(day)}
+    sums = [F.sum(name).alias(name) for name in terms]
+
+    rows = drop_missing(scored_comments, ["post_id", "created_utc"]).withColumns(period | terms)
+    communities = post_communities(posts).drop("n_post_rows")
+    if not fits_broadcast(communities):
+        rows = rows.groupBy("post_id", *period).agg(*sums)
+    # The windows and aggregates that follow all work within a community, and can share one shuffle of its weeks.
+    return rows.join(communities, "post_id").groupBy("subreddit", *period).agg(*sums).repartition("subreddit")
 
 
 def _engagement_sum(peers: WindowSpec) -> Column:

@@ -23,38 +23,42 @@ def _share_rounded_up(count: Column, share: float) -> Column:
     return quotient(count * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
 
 
-def _draw(
-    rows: DataFrame, stratum: str, keys: Sequence[str], seed: int, with_quota: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add `stratum_rows`, `quota` and `drawn`, which is true for the `quota` rows of a stratum with the least hash.
-
-    Rows are counted per band of the hash range. Bands are drawn whole until the quota runs out, so only that last
-    band, one in 4,096, has to be ranked. `with_quota` adds `quota` to a table of one row per stratum.
-    """
-    ticketed = rows.withColumns({"_stratum": F.struct(stratum), "_ticket": F.xxhash64(F.lit(seed), *keys)})
-    ticketed = ticketed.withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
-    rows_before = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_band")) - F.col("count")
+def _last_bands(tickets: DataFrame, with_quota: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per stratum, the band of tickets in which its quota runs out, and the places left for that band."""
+    rows_before = F.sum("count").over(Window.partitionBy("_stratum").orderBy("band")) - F.col("count")
     strata = (
-        ticketed.groupBy("_stratum", "_band")
+        tickets.groupBy("_stratum", "band")
         .count()
         .withColumn("before", rows_before)
         .groupBy("_stratum")
-        .agg(F.sum("count").alias("stratum_rows"), F.collect_list(F.struct("_band", "before")).alias("bands"))
+        .agg(F.sum("count").alias("stratum_rows"), F.collect_list(F.struct("band", "before")).alias("bands"))
     )
     last = F.array_max(F.filter("bands", lambda band: band["before"] <= F.col("quota")))
-    cuts = with_quota(strata).select(
-        "_stratum",
-        "stratum_rows",
-        "quota",
-        last["_band"].alias("_last_band"),
-        (F.col("quota") - last["before"]).alias("_places_left"),
+    places_left = (F.col("quota") - last["before"]).alias("places_left")
+    return with_quota(strata).select("_stratum", last["band"].alias("band"), "stratum_rows", "quota", places_left)
+
+
+def _draw(
+    rows: DataFrame, stratum: str, keys: Sequence[str], seed: int, with_quota: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add `stratum_rows`, `quota` and `drawn`, which is true for the `quota` rows of a stratum with the least ticket.
+
+    A ticket is a hash of the row's keys. Tickets are counted per band of their range, so that only one band in
+    4,096 has to be sorted to find the last one drawn. `with_quota` adds `quota` to a table of one row per stratum.
+    """
+    # As a struct, a null stratum joins like any other.
+    ticketed = rows.withColumns({"_stratum": F.struct(stratum), "_ticket": F.xxhash64(F.lit(seed), *keys)})
+    tickets = ticketed.select("_stratum", "_ticket", F.shiftright("_ticket", 64 - _BAND_BITS).alias("band"))
+    first_left_out = F.min(F.when(F.col("rank") > F.col("places_left"), F.col("_ticket")))
+    cuts = materialize(
+        lookup_join(tickets, materialize(_last_bands(tickets, with_quota)), ["_stratum", "band"], "inner")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket")))
+        .groupBy("_stratum", "stratum_rows", "quota")
+        .agg(first_left_out.alias("_cut"))
     )
-    with_cut = lookup_join(ticketed, materialize(cuts), ["_stratum"], "inner")
-    band, last_band = F.col("_band"), F.col("_last_band")
-    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket", *keys))
-    whole_bands = with_cut.where(band != last_band).withColumn("drawn", band < last_band)
-    ranked_band = with_cut.where(band == last_band).withColumn("drawn", rank <= F.col("_places_left"))
-    return whole_bands.unionByName(ranked_band).select(*rows.columns, "stratum_rows", "quota", "drawn")
+    drawn = F.col("_cut").isNull() | (F.col("_ticket") < F.col("_cut"))
+    with_cut = lookup_join(ticketed, cuts, ["_stratum"], "inner")
+    return with_cut.select(*rows.columns, "stratum_rows", "quota", drawn.alias("drawn"))
 
 
 def stratified_sample(

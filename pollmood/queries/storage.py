@@ -1,7 +1,6 @@
 """Each source and sink on its own: a whole table goes through it and comes back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pollmood.plans import names
 from pollmood.queries.inputs import Inputs
@@ -37,12 +36,9 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored approval table after a reload that adds a year column and partitions it by party."""
+    """The approval series, stored as a catalog table that is partitioned by party."""
     inputs = Inputs(spark, folder)
-    namespace = inputs.empty_namespace()
-    namespace.overwrite_table(inputs.daily, names.RAW_APPROVAL)
-    with_year = inputs.daily.withColumn("year", F.year("poll_date"))
-    return namespace.overwrite_table(with_year, names.RAW_APPROVAL, partition_by=["party"])
+    return inputs.empty_namespace().overwrite_table(inputs.daily, names.RAW_APPROVAL, partition_by=["party"])
 
 
 def publish_view(spark: SparkSession, folder: str) -> DataFrame:

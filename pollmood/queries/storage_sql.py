@@ -12,6 +12,4 @@ SELECT nullif(subreddit, '') AS subreddit, nullif(post_id, '') AS post_id, nulli
        nullif(permalink, '') AS permalink, is_self, nullif(selftext, '') AS selftext
 FROM ({POSTS})"""
 
-APPROVAL_DAYS_WITH_YEAR = "SELECT * EXCLUDE (party), year(poll_date)::INT AS year, party FROM approval_days"
-
 NET_APPROVAL = "SELECT poll_date, party, approving - disapproving AS net FROM approval_days"

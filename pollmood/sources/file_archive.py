@@ -27,7 +27,7 @@ def _safe_path(file_path: str) -> str:
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(root_uri)
+    file_system, root = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root_uri))
     for batch in batches:
         for file_path, text in zip(batch["file_path"].to_pylist(), batch["file_text"], strict=True):
             target = f"{root}/{_safe_path(file_path)}"

@@ -67,7 +67,7 @@ EQUIVALENT_SQL = {
     storage.read_csv: storage_sql.APPROVAL_DAYS,
     storage.read_csv_folder: storage_sql.POST_RECORDS_WITHOUT_EMPTY_TEXT,
     storage.read_table: inputs_sql.POSTS,
-    storage.overwrite_table: storage_sql.APPROVAL_DAYS_WITH_YEAR,
+    storage.overwrite_table: storage_sql.APPROVAL_DAYS,
     storage.publish_view: storage_sql.NET_APPROVAL,
     polls.extract_html_table: polls_sql.TABLE_CELLS,
     polls.build_daily_approval: polls_sql.DAILY_APPROVAL_OF_PAGES,
