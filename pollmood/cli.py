@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -17,7 +18,7 @@ from pollmood.schemas import TABLES
 from pollmood.session import build_session
 from pollmood.sources.catalog import MissingInputError, Namespace
 from pollmood.sources.landing import LandingFolder
-from pollmood.sources.tables import read_parquet
+from pollmood.sources.tables import read_parquet, store
 from pollmood.streaming.comments import ingest_comments
 from pollmood.streaming.job import StreamJob
 
@@ -32,10 +33,12 @@ _OPTIONS = {
     "poll-terms": {"required": True, "help": "the party of each term of office"},
     "sentiment-lexicon": {"help": "a lexicon table; without it, the ready-made English scorer is used"},
     "landing": {"required": True, "help": "the folder that holds posts/, comments/ and approval_ratings/"},
+    "include-exports": {"action": "store_true", "help": "also read the run folders that collect and requests wrote"},
     "namespace": {"required": True, "help": "the catalog database for tables and views"},
     "location": {"help": "the folder for the namespace's tables, unless the catalog is to choose"},
     "output": {"required": True, "help": "the folder to write to"},
-    "communities": {"required": True, "nargs": "+", "metavar": "NAME"},
+    "communities": {"required": True, "nargs": "+", "metavar": "NAME", "help": "where to search, in order of priority"},
+    "features": {"nargs": "+", "metavar": "NAME", "help": "the communities to predict from, by default all"},
     "query": {"required": True, "help": "terms that a post must all contain"},
     "run-at": {"required": True, "help": "the run's time; give the same one to repeat a run", **_INSTANT},
     "start": {"help": "the earliest post time", **_INSTANT},
@@ -46,6 +49,8 @@ _OPTIONS = {
     "append": {"action": "store_true", "help": "add to the raw tables instead of replacing them"},
     "first-stage": {"choices": dashboard.STAGES, "default": "ingest", "help": "where to resume after a stop"},
     "interval": {"help": 'keep watching, for instance every "1 minute"; by default, stop when caught up'},
+    "name": {"required": True, "help": "a function in pollmood.queries, such as polls.approval_summary_stats"},
+    "tables": {"required": True, "help": "the folder that holds <table>.parquet"},
 }
 
 
@@ -53,6 +58,10 @@ def _table(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
     return read_parquet(spark, getattr(args, name), TABLES[name])
 
 
+def _landing(spark: SparkSession, args: Arguments) -> LandingFolder:
+    return LandingFolder(spark, args.landing, args.include_exports)
+
+
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
     if args.sentiment_lexicon:
         return LexiconScorer(_table(spark, args, "sentiment_lexicon"))
@@ -88,7 +97,7 @@ def _polls(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load delivered CSV files into the raw tables."""
-    landing, namespace = LandingFolder(spark, args.landing), Namespace(spark, args.namespace, args.location)
+    landing, namespace = _landing(spark, args), Namespace(spark, args.namespace, args.location)
     if args.append:
         for raw_table in RAW_LAYOUTS:
             load_delivery(landing, namespace, raw_table, append=True)
@@ -98,24 +107,34 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Go from delivered CSV files to the dashboard table."""
-    landing, namespace = LandingFolder(spark, args.landing), Namespace(spark, args.namespace, args.location)
+    landing, namespace = _landing(spark, args), Namespace(spark, args.namespace, args.location)
     table = dashboard.files_to_dashboard(landing, namespace, _scorer(spark, args), args.first_stage)
     report("The latest weeks", table.orderBy("week_start_date", ascending=False).limit(5))
 
 
 def _model(spark: SparkSession, args: Arguments) -> None:
     """Go from delivered CSV files to the approval model's hold-out metrics."""
-    landing = LandingFolder(spark, args.landing)
-    modelling.files_to_model_metrics(landing, _scorer(spark, args), args.communities, args.output)
+    modelling.files_to_model_metrics(_landing(spark, args), _scorer(spark, args), args.features, args.output)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Score newly delivered comment files, each exactly once."""
     job = StreamJob(spark, args.output, args.interval)
-    ingest_comments(job, args.landing, _scorer(spark, args))
+    ingest_comments(job, _landing(spark, args), _scorer(spark, args))
     job.wait()
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query and store its result as Parquet."""
+    try:
+        query = pkgutil.resolve_name(f"pollmood.queries.{args.name}")
+    except AttributeError:
+        query = None
+    if not callable(query):
+        raise ValueError(f"There is no query named {args.name}")
+    report("The first rows", store(query(spark, args.tables), f"{args.output}/{query.__name__}").limit(20))
+
+
 _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "collect": (
         _collect,
@@ -123,10 +142,11 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     ),
     "requests": (_requests, "search-requests archive-posts archive-threads output"),
     "polls": (_polls, "poll-pages poll-terms output"),
-    "ingest": (_ingest, "landing namespace location append"),
-    "dashboard": (_dashboard, "landing namespace location sentiment-lexicon first-stage"),
-    "model": (_model, "landing communities sentiment-lexicon output"),
-    "watch": (_watch, "landing sentiment-lexicon output interval"),
+    "ingest": (_ingest, "landing include-exports namespace location append"),
+    "dashboard": (_dashboard, "landing include-exports namespace location sentiment-lexicon first-stage"),
+    "model": (_model, "landing include-exports features sentiment-lexicon output"),
+    "watch": (_watch, "landing include-exports sentiment-lexicon output interval"),
+    "query": (_query, "name tables output"),
 }
 
 

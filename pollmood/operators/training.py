@@ -17,11 +17,24 @@ ROW_KEY = ("week", "party")
 MAX_COMMUNITIES = 2000
 
 
+def _column_of(community: str) -> str:
+    return "sentiment_" + re.sub(r"[^a-z0-9]", "_", community.lower())
+
+
+def all_communities(community_weeks: DataFrame) -> list[str]:
+    """Every community in `weekly_community_sentiment`. Of spellings that would share a column, the busiest stays."""
+    by_size = community_weeks.groupBy("subreddit").agg(F.sum("n_comments").alias("size")).orderBy("size", "subreddit")
+    found = [row.subreddit for row in by_size.take(MAX_COMMUNITIES + 1)]
+    if len(found) > MAX_COMMUNITIES:
+        raise ValueError(f"There are more than {MAX_COMMUNITIES} communities; list those that are to be features")
+    return sorted({_column_of(name): name for name in found}.values())
+
+
 def community_columns(communities: Sequence[str]) -> dict[str, str]:
     """The feature column of each community, sorted by community. Names that would share a column are refused."""
     if not 0 < len(communities) <= MAX_COMMUNITIES:
         raise ValueError(f"List from 1 to {MAX_COMMUNITIES} communities as features, not {len(communities)}")
-    columns = {name: "sentiment_" + re.sub(r"[^a-z0-9]", "_", name.lower()) for name in sorted(communities)}
+    columns = {name: _column_of(name) for name in sorted(communities)}
     uses = Counter(columns[name] for name in communities)
     clashing = [name for name, column in columns.items() if uses[column] > 1]
     if clashing:

@@ -13,7 +13,7 @@ from pollmood.plans import names
 from pollmood.sources.catalog import Namespace
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV
 from pollmood.sources.csv_records import accepted, rejected
-from pollmood.sources.landing import LandingFolder, is_delivery
+from pollmood.sources.landing import LandingFolder
 
 RAW_LAYOUTS = {names.RAW_POSTS: POSTS_CSV, names.RAW_COMMENTS: COMMENTS_CSV, names.RAW_APPROVAL: APPROVAL_CSV}
 
@@ -27,7 +27,7 @@ def load_delivery(landing: LandingFolder, namespace: Namespace, raw_table: str,
     of that file, so a delivery can be presented again after a stop at any point.
     """
     layout = RAW_LAYOUTS[raw_table]
-    files = landing.files.where(is_delivery(F.col("file_path"), layout))
+    files = landing.files.where(landing.is_delivery(F.col("file_path"), layout))
 
     def store(rows: DataFrame, table: str) -> None:
         if append and namespace.has(table):
@@ -53,7 +53,7 @@ def _manifest(landing: LandingFolder, namespace: Namespace) -> DataFrame:
         *(namespace.read_table(table).select(file_path, F.lit("ok").alias("status")) for table in RAW_LAYOUTS),
         *(namespace.read_table(names.quarantine_of(table)).select(file_path, status) for table in RAW_LAYOUTS),
     )
-    was_read = reduce(or_, (is_delivery(file_path, layout) for layout in RAW_LAYOUTS.values()))
+    was_read = reduce(or_, (landing.is_delivery(file_path, layout) for layout in RAW_LAYOUTS.values()))
     return events.groupBy(file_path).agg(
         F.when(~was_read, "ignored")
         .when(F.bool_or(status == "bad_header"), "bad_header")

@@ -12,7 +12,7 @@ from pollmood.ml.boosting import HOLDOUT_FIT, ApprovalModel, Boosting
 from pollmood.operators.engagement import weekly_community_sentiment
 from pollmood.operators.frames import drop_missing
 from pollmood.operators.scoring import Scorer
-from pollmood.operators.training import LABEL, ROW_KEY, build_training_table, era_counts
+from pollmood.operators.training import LABEL, ROW_KEY, all_communities, build_training_table, era_counts
 from pollmood.plans.reporting import report
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV, CsvLayout
 from pollmood.sources.csv_records import accepted
@@ -32,9 +32,16 @@ def evaluate_approval_model(training: DataFrame, folder: str, boosting: Boosting
 
 
 def files_to_model_metrics(
-    landing: LandingFolder, scorer: Scorer, communities: Sequence[str], folder: str, boosting: Boosting = HOLDOUT_FIT
+    landing: LandingFolder,
+    scorer: Scorer,
+    communities: Sequence[str] | None,
+    folder: str,
+    boosting: Boosting = HOLDOUT_FIT,
 ) -> DataFrame:
-    """Go from delivered CSV files to one row of counts and hold-out metrics, without the stored raw tables."""
+    """Go from delivered CSV files to one row of counts and hold-out metrics, without the stored raw tables.
+
+    Without a list of `communities`, every community in the files becomes a feature.
+    """
 
     def read(layout: CsvLayout, *columns: str) -> DataFrame:
         return materialize(accepted(landing.records(layout)).select(*columns))
@@ -46,6 +53,8 @@ def files_to_model_metrics(
         partial(read, APPROVAL_CSV, "poll_date", "approving", "party"),
     )
     community_weeks = weekly_community_sentiment(scorer(comments, "body"), drop_missing(posts, posts.columns))
+    if communities is None:
+        communities = all_communities(community_weeks)
     training = materialize(build_training_table(community_weeks, daily, communities))
     report("Training rows per era", era_counts(training).orderBy("era_rank"))
     sizes = {"n_posts": posts, "n_comments": comments, "n_training_rows": training}

@@ -35,7 +35,7 @@ def stream_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
     inputs, job = Inputs(spark, folder), _new_job(spark)
     landing = inputs.landing(COMMENTS_CSV)
     files_per_batch = min(math.ceil(landing.files.count() / BATCHES), comments.FILES_PER_BATCH) or 1
-    comments.ingest_comments(job, landing.root, inputs.scorer, files_per_batch)
+    comments.ingest_comments(job, landing, inputs.scorer, files_per_batch)
     scored = with_archived_paths(job.wait().read())
     return scored.select("file_path", "comment_id", "created_utc", "score", "sentiment", "sentiment_category")
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
@@ -19,11 +20,6 @@ WHOLE_FILE_BYTES = 32 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def is_delivery(file_path: Column, layout: CsvLayout) -> Column:
-    """Whether a relative path names a `.csv` file directly in the layout's folder."""
-    return file_path.rlike(rf"\A{re.escape(layout.folder)}/[^/]*\.csv\z")
-
-
 def percent_decode(text: Column) -> Column:
     """Undo the percent-encoding of a path, in which a plus sign is not a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -38,21 +34,32 @@ def with_run_from_file_name(records: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+@dataclass
 class LandingFolder:
     """Delivered files, named by their path below `root`.
 
-    A file of up to `whole_file_bytes` is read in one piece; a larger one is shared among tasks. As everywhere in
-    Spark, names that start with `_` or `.` mark files still being written, and are not seen.
+    A delivery is a `.csv` file directly in its layout's folder. With `include_exports`, the files in the run folders
+    that the collection jobs write count too. As everywhere in Spark, names that start with `_` or `.` mark files
+    still being written, and are not seen. A file of up to `whole_file_bytes` is read in one piece; a larger one is
+    shared among tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
-        folder = Folder(spark, root)
+    spark: SparkSession
+    root: str
+    include_exports: bool = False
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+
+    def __post_init__(self):
+        folder = Folder(self.spark, self.root)
         if not folder.exists():
-            raise FileNotFoundError(f"The landing folder {root} does not exist")
-        self.spark = spark
+            raise FileNotFoundError(f"The landing folder {self.root} does not exist")
         self.root = folder.location
         self._prefix_length = len(folder.absolute_path.rstrip("/")) + 1
-        self._whole_file_bytes = whole_file_bytes
+
+    def is_delivery(self, file_path: Column, layout: CsvLayout) -> Column:
+        """Whether the file with this relative path is to be read in this layout."""
+        run_folders = "(search_query=[^/]+/run=[^/]+/([^/=]+=[^/]+/)*)?" if self.include_exports else ""
+        return file_path.rlike(rf"\A{re.escape(layout.folder)}/{run_folders}[^/]*\.csv\z")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -73,8 +80,8 @@ class LandingFolder:
             return parse_records(records_of_files(no_files, layout), layout)
         paths = [f"{self.root}/{path}" for path in relative_paths]
         file_path = self._relative_path("_metadata.file_path")
-        wanted = is_delivery(file_path, layout)
-        is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
+        wanted = self.is_delivery(file_path, layout)
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         content = (file_path.alias("file_path"), F.col("value").alias("text"))
 
         whole_files = self._read_text(paths, wholetext=True)
@@ -82,7 +89,7 @@ class LandingFolder:
         # Spark would give every few dozen tiny files a task, and so an output file, of their own.
         tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
         records = records_of_files(whole_files.where(wanted & is_small).select(*content).coalesce(tasks), layout)
-        if total_bytes > self._whole_file_bytes:
+        if total_bytes > self.whole_file_bytes:
             block, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
             large_files = self._read_text(paths, lineSep="\n").where(wanted & ~is_small)
             lines = large_files.select(*content, block.alias("block"), position.alias("position"))
@@ -102,7 +109,7 @@ class LandingFolder:
             maxFileAge="36500d",
         )
         paths = files.select(self._relative_path("_metadata.file_path").alias("file_path"))
-        return paths.where(is_delivery(F.col("file_path"), layout))
+        return paths.where(self.is_delivery(F.col("file_path"), layout))
 
     def _read_text(self, paths: Sequence[str], **options: str | bool) -> DataFrame:
         return self.spark.read.text([*map(literal_path, paths)], recursiveFileLookup=True, **options)

@@ -1,6 +1,7 @@
 """Streams that pass comments on row by row: scored from files, without repeats, or with their community."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,9 @@ FILES_PER_BATCH = 5000
 _LISTING_TASKS = 8
 
 
-def ingest_comments(job: StreamJob, landing_root: str, scorer: Scorer, files_per_batch: int = FILES_PER_BATCH) -> None:
+def ingest_comments(
+    job: StreamJob, landing: LandingFolder, scorer: Scorer, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Score each newly delivered comment file once, and quarantine wrong headers and malformed records.
 
     The stream carries only file names. Each batch's files are read as the batch job reads them, so the same rules
@@ -37,7 +40,7 @@ def ingest_comments(job: StreamJob, landing_root: str, scorer: Scorer, files_per
     """
     # Left alone, Spark starts a task for each file of a batch just to look up its size.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _LISTING_TASKS}
-    landing = LandingFolder(derived_session(job.spark, listing_tasks), landing_root)
+    landing = replace(landing, spark=derived_session(landing.spark, listing_tasks))
     nothing = landing.records_of([], COMMENTS_CSV)
     scored = job.table(RESULT, score_comments(accepted(nothing), scorer).schema)
     quarantine = job.table(QUARANTINE, rejected(nothing).schema)

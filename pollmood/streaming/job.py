@@ -22,7 +22,7 @@ class StreamJob:
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark = spark
+        self._spark = spark
         self._folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
@@ -31,7 +31,7 @@ class StreamJob:
     def append(self, stream: DataFrame, name: str = RESULT) -> None:
         """Append the stream to a table through Spark's file sink, whose log hides the files of unfinished batches."""
         path = f"{self._folder}/{name}"
-        self._readers[name] = lambda: self.spark.read.schema(stream.schema).parquet(literal_path(path))
+        self._readers[name] = lambda: self._spark.read.schema(stream.schema).parquet(literal_path(path))
         self._start(stream.writeStream.format("parquet").option("path", path), name)
 
     def keep_current(self, aggregate: DataFrame, name: str = RESULT) -> None:
@@ -46,7 +46,7 @@ class StreamJob:
 
     def table(self, name: str, schema: StructType) -> VersionedTable:
         """A table of this job that batches write to themselves."""
-        table = VersionedTable(self.spark, f"{self._folder}/{name}", schema)
+        table = VersionedTable(self._spark, f"{self._folder}/{name}", schema)
         self._readers[name] = table.read
         return table
 

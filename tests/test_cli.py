@@ -9,6 +9,7 @@ from pollmood.plans import names
 from pollmood.queries.inputs import Inputs
 from pollmood.queries.polls_sql import DAILY_APPROVAL_OF_PAGES
 from pollmood.sources.csv_files import COMMENTS_CSV
+from pollmood.sources.exports import read_collection
 from pollmood.sources.versioned import VersionedTable
 from tests.support import run_sql, values, write_files
 
@@ -22,10 +23,15 @@ def run(spark, awkward_tables):
     return run_job
 
 
-def test_collect_labels_its_export(run, tmp_path):
-    command = f"collect --output {tmp_path} --communities civicporch --query 'farm bill' --run-at 2025-04-16T10:30"
+def test_a_collected_export_is_labelled_and_ingested_on_request(run, namespace, tmp_path):
+    command = f"collect --output {tmp_path}/in --communities civicporch --query 'farm bill' --run-at 2025-04-16T10:30"
     run(command, "archive_posts", "archive_threads")
-    assert list(tmp_path.glob("posts/search_query=farm bill/run=20250416_103000/*.csv"))
+    assert list(tmp_path.glob("in/posts/search_query=farm bill/run=20250416_103000/*.csv"))
+    exported = values(read_collection(namespace.spark, f"{tmp_path}/in", COMMENTS_CSV), "comment_id")
+    assert exported
+    for option, expected in {"": [], "--include-exports": exported}.items():
+        run(f"ingest --landing {tmp_path}/in --namespace {namespace.name} --location {tmp_path}/tables {option}")
+        assert values(namespace.read_table(names.RAW_COMMENTS), "comment_id") == expected
 
 
 def test_requests_reports_why_one_is_invalid(run, tmp_path, caplog):
@@ -45,7 +51,7 @@ def test_exported_polls_are_ingested_and_reach_the_dashboard(run, namespace, awk
 
 def test_model_reports_even_without_training_rows(spark, run, awkward_tables, tmp_path, caplog):
     landing = Inputs(spark, awkward_tables).landing().root
-    run(f"model --landing {landing} --communities nowhere --output {tmp_path}", "sentiment_lexicon")
+    run(f"model --landing {landing} --features nowhere --output {tmp_path}", "sentiment_lexicon")
     assert "n_train=0, n_test=0, mse=None" in caplog.text
 
 
@@ -55,6 +61,14 @@ def test_watch_scores_what_has_arrived_and_stops(spark, run, tmp_path):
     assert values(VersionedTable(spark, f"{tmp_path}/job/result").read(), "sentiment") == [0.7]
 
 
+def test_a_ready_made_query_runs_by_name(spark, run, awkward_tables, tmp_path, capsys):
+    run(f"query --name polls.approval_by_party --tables {awkward_tables} --output {tmp_path}")
+    assert values(spark.read.parquet(f"{tmp_path}/approval_by_party"), "party") == ["D", "R", "d"]
+    with pytest.raises(SystemExit):
+        run(f"query --name polls.unknown --tables {awkward_tables} --output {tmp_path}")
+    assert "no query named" in capsys.readouterr().err
+
+
 def test_a_missing_folder_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run(f"ingest --landing {tmp_path}/nowhere --namespace unused")

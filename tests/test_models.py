@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pollmood.ml import evaluation
 from pollmood.ml.boosting import ApprovalModel, Boosting, feature_importance
 from pollmood.ml.themes import ThemeModel, weekly_themes
-from pollmood.operators.training import build_training_table, communities_of, community_columns
+from pollmood.operators.training import all_communities, build_training_table, communities_of, community_columns
 from pollmood.plans import modelling
 from pollmood.queries import discussion, model
 from pollmood.queries.deliveries_sql import DELIVERED_COMMENTS, DELIVERED_POSTS
@@ -54,6 +54,11 @@ def test_communities_without_a_column_of_their_own_are_refused(communities):
         community_columns(communities)
 
 
+def test_without_a_list_each_community_takes_its_busiest_spelling(spark):
+    weeks = table(spark, "subreddit string, n_comments int", [("town", 3), ("Town", 2), ("Town", 2), ("port", 1)])
+    assert all_communities(weeks) == ["Town", "port"]
+
+
 def test_the_model_finds_the_signal_in_weeks_it_has_not_seen(training, tmp_path, caplog):
     caplog.set_level("INFO", "pollmood")
     predictions = modelling.evaluate_approval_model(training, str(tmp_path), QUICK)

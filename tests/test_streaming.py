@@ -7,6 +7,7 @@ import pytest
 
 from pollmood.schemas import TABLES
 from pollmood.sources.csv_files import COMMENTS_CSV
+from pollmood.sources.landing import LandingFolder
 from pollmood.sources.tables import store
 from pollmood.streaming import aggregates, comments
 from pollmood.streaming.job import QUARANTINE, StreamJob
@@ -57,7 +58,7 @@ def test_each_file_is_scored_once_even_if_the_folder_appears_later(feed, scorer,
     ]
     for files in deliveries:
         write_files(landing, files)
-        job = feed.run(lambda job: comments.ingest_comments(job, str(landing), scorer))
+        job = feed.run(lambda job: comments.ingest_comments(job, LandingFolder(feed.spark, str(landing)), scorer))
     assert rows(job.read(), "file_path", "sentiment") == [("comments/a [b].csv", 0.7), ("comments/late.csv", -0.7)]
     assert rows(job.read(QUARANTINE), "status", "record") == [("bad_header", "x,y"), ("wrong_field_count", "short")]
 
