@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no table names or paths."""
+"""Transformations from DataFrames to DataFrames. They know no table names or paths.
+
+Most only build a plan. Those that iterate, or that use an intermediate result twice, compute it at once into scratch
+space.
+"""

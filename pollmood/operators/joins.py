@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollmood.execution import cached, fits_broadcast
+from pollmood.execution import cached, estimated_bytes, fits_broadcast
 
 ROWS_PER_SLICE = 100_000
 _MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 100
+_FAR_SMALLER = 4
 
 # Any key outside the thousand largest holds under 0.1% of the rows, and joins well as it is.
 _MAX_HOT_KEYS = 1000
@@ -57,12 +58,16 @@ def lookup_join(
     """An inner, left, semi or anti join of many rows to a few each, in which no key can overload a task.
 
     A `lookup` that is known to be small is broadcast. Otherwise the `HotKeys` are salted, which adaptive execution
-    cannot do when the lookup side ends in an aggregate, as most of ours do.
+    cannot do when the lookup side ends in an aggregate, as most of ours do. If it is `facts` that is small, only the
+    lookup rows that it needs are shuffled.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     if facts.isStreaming:
         return facts.join(lookup, list(on), how)
+    wanted_keys = facts.select(*on).distinct()
+    if fits_broadcast(wanted_keys) and estimated_bytes(facts) * _FAR_SMALLER < estimated_bytes(lookup):
+        lookup = lookup.join(F.broadcast(wanted_keys), list(on), "left_semi")
     hot = HotKeys(facts, on, rows_per_slice)
     return hot.sliced(facts).join(hot.copied(lookup), hot.join_columns, how).drop("_salt")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollmood.functions.dates import utc_date
+from pollmood.functions.dates import monday_week, utc_date
 from pollmood.functions.measures import category_share
 from pollmood.operators import latest
 from pollmood.operators.engagement import comments_in_communities, with_year
@@ -84,19 +84,31 @@ def sampled_yearly_sentiment(
     )
 
 
-def deduplicated_weekly_sentiment(comments: DataFrame, scorer: Scorer) -> DataFrame:
-    """Weekly sentiment over all collected rows, beside the same with each comment counted once in its latest state."""
-    rows = stack_sources(
-        "version",
-        collected=comments.select("created_utc", "body"),
-        current=latest.current_state(comments, latest.COMMENTS).select("created_utc", "body"),
+def deduplicated_weekly_sentiment(scored_comments: DataFrame) -> DataFrame:
+    """Weekly sentiment over all collected rows, beside the same with each comment counted once in its latest state.
+
+    One aggregate groups the rows both by week and by comment, so each text is scored once.
+    """
+    groups = (
+        scored_comments.withColumn("week", monday_week(utc_date(F.col("created_utc"))))
+        .groupingSets([["week"], ["comment_id"]], "week", "comment_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("sentiment").alias("avg_all"),
+            F.max(F.struct(*latest.COMMENTS.precedence, "sentiment")).alias("latest"),
+        )
+    )
+    is_week = F.col("week").isNotNull()
+    figures = groups.select(
+        "latest.created_utc",
+        *(F.when(is_week, F.col(name)).alias(name) for name in ("n_rows", "avg_all")),
+        F.when(F.col("comment_id").isNotNull(), F.col("latest.sentiment")).alias("current"),
     )
-    collected, current = (F.when(F.col("version") == name, F.col("sentiment")) for name in ("collected", "current"))
-    return scorer(with_week(rows), "body").groupBy("week").agg(
-        F.count(collected).alias("n_rows"),
-        F.avg(collected).alias("avg_all"),
-        F.count(current).alias("n_current"),
-        F.avg(current).alias("avg_current"),
+    return with_week(figures).groupBy("week").agg(
+        F.max("n_rows").alias("n_rows"),
+        F.max("avg_all").alias("avg_all"),
+        F.count("current").alias("n_current"),
+        F.avg("current").alias("avg_current"),
     )
 
 

@@ -88,8 +88,7 @@ def weekly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_weekly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """How much repeated collection distorts weekly comment sentiment."""
-    inputs = Inputs(spark, folder)
-    return profiles.deduplicated_weekly_sentiment(spread(inputs.comments), inputs.scorer)
+    return profiles.deduplicated_weekly_sentiment(Inputs(spark, folder).scored_comments)
 
 
 def weekday_sentiment(spark: SparkSession, folder: str) -> DataFrame:

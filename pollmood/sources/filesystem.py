@@ -23,6 +23,7 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._as_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(self._as_path(path))
+        self._made_here = False
 
     @property
     def location(self) -> str:
@@ -45,12 +46,21 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_until_exit(self) -> None:
-        """Make a new folder that is removed when the application ends. An existing one is refused."""
+    def create_new(self) -> None:
+        """Make a folder that did not exist. Only such a folder can be removed again."""
         if self.exists():
             raise FileExistsError(self.location)
         self.create()
-        self._fs.deleteOnExit(self._path)
+        self._made_here = True
+
+    def remove(self, at_exit: bool = False) -> None:
+        """Remove the folder that `create_new` made, now or when the application ends."""
+        if not self._made_here:
+            raise PermissionError(f"{self.location} was not made by this run")
+        if at_exit:
+            self._fs.deleteOnExit(self._path)
+        else:
+            self._fs.delete(self._path, True)
 
     def refuse_foreign_files(self) -> None:
         """Raise unless the folder is absent or holds only Spark's output, so that replacing it costs nobody a file."""

@@ -25,7 +25,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the application ends."""
     folder = Folder(spark, f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    folder.create_new()
+    folder.remove(at_exit=True)
     return folder.location
 
 

@@ -9,20 +9,25 @@ from pollmood.sources.filesystem import Folder, literal_path
 
 _FULL, _ADDED = "full", "added"
 
+# Readers may still be at work on a recent version, so several are kept.
+KEPT_REPLACEMENTS = 5
+
 
 class VersionedTable:
     """One numbered folder per change, which counts only once Spark has marked its write as finished.
 
-    Earlier folders are never touched. A change can thus be computed from the table itself, and a stop halfway
-    loses nothing. A writer that numbers its changes, as a stream does with its batches, can repeat one without
-    effect. There is one writer at a time. Nothing is deleted: unfinished folders, and those before the last `full`
-    one, are left to the storage's retention policy.
+    A change never alters an earlier folder. It can thus be computed from the table itself, and a stop halfway loses
+    nothing. A writer that numbers its changes, as a stream does with its batches, can repeat one without effect.
+
+    There is one writer at a time. It removes its own outdated replacements, so that a long-running stream does not
+    fill the storage. Whatever earlier runs left is for a retention policy to expire.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self._spark = spark
         self._schema = schema
         self._folder = Folder(spark, path)
+        self._own_replacements: list[Folder] = []
 
     def exists(self) -> bool:
         return bool(self._changes())
@@ -59,6 +64,13 @@ class VersionedTable:
         if version is None:
             version = max(self._changes(), default=-1) + 1
         prefix = f"{version:010d}-"
-        if not self._folder.finished_outputs(prefix):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self._folder.location}/{prefix}{uuid.uuid4().hex[:8]}-{kind}")
+        if self._folder.finished_outputs(prefix):
+            return
+        change = Folder(self._spark, f"{self._folder.location}/{prefix}{uuid.uuid4().hex[:8]}-{kind}")
+        change.create_new()
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(change.location)
+        if kind == _FULL:
+            self._own_replacements.append(change)
+            if len(self._own_replacements) > KEPT_REPLACEMENTS:
+                self._own_replacements.pop(0).remove()

@@ -67,6 +67,13 @@ def test_a_stray_quote_does_not_swallow_the_next_record(landing_of):
     assert values(accepted(records), "comment_id") == ['5" nail', "b"]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 30])
+def test_a_field_of_megabytes_arrives_whole(spark, tmp_path, whole_file_bytes):
+    root = write_files(tmp_path, {"comments/a.csv": comment_file('"' + 'say ""so"",\n' * 200_000 + '"')})
+    records = LandingFolder(spark, root, whole_file_bytes=whole_file_bytes).records(COMMENTS_CSV)
+    assert values(accepted(records), "comment_id") == ['say "so",\n' * 200_000]
+
+
 def test_a_missing_landing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         LandingFolder(spark, f"{tmp_path}/nowhere")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pollmood.operators.latest import COMMENTS, current_state, merge_state
 from pollmood.operators.scoring import FunctionScorer
 from pollmood.plans.incremental import refresh_weekly_sentiment, upsert
-from pollmood.sources.versioned import VersionedTable
+from pollmood.sources.filesystem import Folder
+from pollmood.sources.versioned import KEPT_REPLACEMENTS, VersionedTable
 from tests.support import assert_rows, at, rows, table, values, write_files
 
 
@@ -37,6 +38,16 @@ def test_a_version_is_written_once_and_a_replacement_starts_afresh(spark, stored
     assert values(stored.read(before=2), "id") == [0, 1]
 
 
+def test_a_writer_removes_only_its_own_outdated_versions(spark, stored, tmp_path):
+    VersionedTable(spark, f"{tmp_path}/table").replace(spark.range(1))
+    for number in range(1, KEPT_REPLACEMENTS + 3):
+        stored.replace(spark.range(number, number + 1))
+    kept = sorted(int(folder.name.partition("-")[0]) for folder in (tmp_path / "table").iterdir())
+    assert kept == [0, *range(3, KEPT_REPLACEMENTS + 3)] and values(stored.read(), "id") == kept[-1:]
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove()
+
+
 def test_the_remains_of_a_stopped_write_are_never_read(spark, stored, tmp_path):
     stored.replace(spark.range(1))
     write_files(tmp_path, {"table/0000000001-full/part-0.parquet": "made-up remains of a stopped write"})

@@ -30,6 +30,7 @@ def test_cell_text_is_what_a_reader_would_see(spark):
         "&amp;lt; &lt;b&gt; &copy; &#39;&quot;": "&lt; <b> &copy; '\"",
         '<a title="a > b" href=O\'Neil>link</a>': "link",
         "n < 900 colspan=2 > 5": "n < 900 colspan=2 > 5",
+        "<b>x</b>" * 100_000: "x" * 100_000,
         "<track><!-- <td>hidden</td> --> ": None,
     }
     page = "<table><tr><th>H</th></tr>" + "".join(f"<tr><td>{cell}</td></tr>" for cell in cells) + "</table>"

@@ -41,6 +41,15 @@ def test_salting_spreads_a_hot_key(spark, skewed):
     assert largest_partition(lookup_join(skewed, lookup, ["key"], rows_per_slice=250)) < 4000
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_filter_a_large_lookup_before_it_is_shuffled(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    facts, lookup = table(spark, "id bigint", [(1,), (1,), (-1,), (None,)]), spark.range(9000).selectExpr("id", "-id")
+    joined = lookup_join(facts, lookup, ["id"], how)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
+    assert rows(joined) == rows(facts.join(lookup, "id", how))
+
+
 def test_repeated_lookups_shuffle_only_the_lookup(spark, skewed):
     with repeated_lookups(skewed, ["key"]) as joined_with:
         joined = joined_with(spark.range(10).selectExpr("int(id) AS key", "id AS value"))
