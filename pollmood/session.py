@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from contextlib import suppress
 
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -15,22 +16,36 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **STATE_STORE_SETTINGS,
 }
 
+_CLUSTER_PARTITIONS_PER_CORE = 16
+_LEAST_CLUSTER_PARTITIONS = 2000
+
+
+def _shuffle_partitions(context: SparkContext) -> int:
+    """Generous on a cluster, because adaptive execution merges small partitions but cannot split an aggregate's."""
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(_LEAST_CLUSTER_PARTITIONS, _CLUSTER_PARTITIONS_PER_CORE * context.defaultParallelism)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. No result depends on these settings, only speed does."""
-    builder = SparkSession.builder.appName("pollmood").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return the running session or start one. No result depends on these settings, only speed does.
+
+    The shuffle partitions and the state store are chosen here only if the cluster's configuration leaves them open.
+    """
+    builder = SparkSession.builder.appName("pollmood").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    defaults = {"spark.sql.shuffle.partitions": _shuffle_partitions(spark.sparkContext), **STATE_STORE_SETTINGS}
+    for name in defaults.keys() - configured.keys():
+        spark.conf.set(name, defaults[name])
+    return spark
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:

@@ -15,19 +15,24 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\n?"
 
 # An odd run of quotes at the start or the end of a field opens or closes it.
-_QUOTE_EDGE = r'(?:\A|,)"(?:"")*+(?!")|(?<!")"(?:"")*+(?=,|\r?\z)'
+_ODD_RUN_AT_START = r'(?<![^,]")(?:"")*+(?!")'
+_ODD_RUN_AT_END = r'(?<!"")(?:"")*+(?=,|\r?\z)'
+_QUOTE_EDGE = f'"(?:{_ODD_RUN_AT_START}|{_ODD_RUN_AT_END})'
 
 
 def _is_header(first_line: Column, layout: CsvLayout) -> Column:
-    return first_line.isin([mark + layout.header + end for mark in ("", "\ufeff") for end in ("", "\r")])
+    return first_line.isin(layout.header, layout.header + "\r")
 
 
 def records_of_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Cut whole files (`file_path`, `text`) into numbered records, without a shuffle. The header is record 0."""
     first_line = F.substring_index("text", "\n", 1)
     records = F.when(F.col("header_ok"), F.regexp_extract_all("text", F.lit(_RECORD), 1)).otherwise(F.array(first_line))
-    return files.withColumn("header_ok", _is_header(first_line, layout)).select(
-        "file_path", "header_ok", F.posexplode(records).alias("record_no", "record")
+    return (
+        # Spark drops a byte-order mark when it reads lines, but not when it reads whole files.
+        files.withColumn("text", F.regexp_replace("text", r"\A\uFEFF", ""))
+        .withColumn("header_ok", _is_header(first_line, layout))
+        .select("file_path", "header_ok", F.posexplode(records).alias("record_no", "record"))
     )
 
 

@@ -32,15 +32,19 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._changes())
 
+    def next_version(self) -> int:
+        """The number after that of the latest finished change."""
+        return max(self._changes(), default=-1) + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows `before` some version. An empty table needs a declared schema."""
         changes = [name for version, name in self._changes().items() if before is None or version < before]
         start = max((at for at, name in enumerate(changes) if name.endswith(_FULL)), default=0)
         return self._scan(changes[start:])
 
-    def added_by(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        return self._scan([self._changes()[version]])
+    def written_since(self, first_version: int) -> DataFrame:
+        """The rows that this version and the later ones wrote."""
+        return self._scan([name for version, name in self._changes().items() if version >= first_version])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, unless this version is already stored."""
@@ -61,9 +65,7 @@ class VersionedTable:
         return reader.parquet(*(f"{location}/{name}" for name in changes))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        if version is None:
-            version = max(self._changes(), default=-1) + 1
-        prefix = f"{version:010d}-"
+        prefix = f"{self.next_version() if version is None else version:010d}-"
         if self._folder.finished_outputs(prefix):
             return
         change = Folder(self._spark, f"{self._folder.location}/{prefix}{uuid.uuid4().hex[:8]}-{kind}")

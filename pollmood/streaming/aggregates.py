@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollmood.execution import cached
+from pollmood.execution import estimated_bytes
 from pollmood.functions.dates import utc_date
 from pollmood.functions.measures import category_share
 from pollmood.operators.bursts import activity_slots, extend_bursts
@@ -14,10 +14,7 @@ from pollmood.operators.scoring import Scorer, score_comments, score_posts
 from pollmood.operators.weekly import side_measures, with_indices, with_week
 from pollmood.streaming.job import QUARANTINE, RESULT, StreamJob
 
-_BURST_SCHEMA = (
-    "post_id string, first_at timestamp, last_at timestamp, n_comments bigint, "
-    "sentiment_sum double, avg_sentiment double"
-)
+_STRETCH_SCHEMA = "post_id string, first_at timestamp, last_at timestamp, n_comments bigint, sentiment_sum double"
 
 
 def weekly_sentiment(job: StreamJob, posts: DataFrame, comments: DataFrame, scorer: Scorer) -> None:
@@ -75,17 +72,30 @@ def weekly_approval(job: StreamJob, polls: DataFrame, terms: DataFrame) -> None:
     job.append(cleaned.where(~usable), QUARANTINE)
 
 
-def thread_bursts(job: StreamJob, comments: DataFrame, scorer: Scorer) -> None:
+def thread_bursts(job: StreamJob, comments: DataFrame, scorer: Scorer, merge_at: float = 0.1) -> None:
     """Keep the bursts of discussion under every post, with their size and mean sentiment.
 
     Spark's session windows would sort all of a busy post's comments in one task and, without a watermark, hold
-    every burst in the state. Here the table is the state, and each batch is summed into slots before it is merged.
+    every burst in the state. Here each batch is summed into slots. These are merged into the stored bursts once
+    they reach the fraction `merge_at` of their size, so that a small batch does not rewrite a large table. Reading
+    the result merges whatever slots are still waiting.
     """
-    table = job.table(RESULT, StructType.fromDDL(_BURST_SCHEMA))
+    slots, bursts = (job.table(name, StructType.fromDDL(_STRETCH_SCHEMA)) for name in ("slots", "bursts"))
 
-    def merge(new_comments: DataFrame, batch: int) -> None:
-        with cached(activity_slots(scorer(new_comments, "body"))) as slots:
-            bursts = extend_bursts(table.read().drop("avg_sentiment"), slots)
-            table.replace(bursts.withColumn("avg_sentiment", F.col("sentiment_sum") / F.col("n_comments")), batch)
+    def merged_and_waiting() -> tuple[DataFrame, DataFrame]:
+        first_waiting = bursts.next_version()
+        return bursts.read(before=first_waiting), slots.written_since(first_waiting)
 
-    job.for_each_batch(comments.select("post_id", "created_utc", "body"), merge)
+    def absorb(new_comments: DataFrame, batch: int) -> None:
+        slots.append(activity_slots(scorer(new_comments, "body")), version=batch)
+        merged, waiting = merged_and_waiting()
+        if estimated_bytes(waiting) >= merge_at * estimated_bytes(merged):
+            bursts.replace(extend_bursts(merged, waiting), version=batch)
+
+    def current() -> DataFrame:
+        merged, waiting = merged_and_waiting()
+        rows = extend_bursts(merged, waiting) if estimated_bytes(waiting) else merged
+        return rows.withColumn("avg_sentiment", F.col("sentiment_sum") / F.col("n_comments")).drop("sentiment_sum")
+
+    job.view(RESULT, current)
+    job.for_each_batch(comments.select("post_id", "created_utc", "body"), absorb)

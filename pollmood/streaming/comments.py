@@ -93,7 +93,7 @@ def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame) -> No
         new_comments = arrived.where(F.col("side") == "comment").select(comments.columns)
         arrived_posts = arrived.where(F.col("side") == "post").select(posts.columns)
         seen_posts.append(arrived_posts.subtract(earlier_posts), version=batch)
-        new_posts = seen_posts.added_by(batch)
+        new_posts = seen_posts.written_since(batch)
         pairs = union_tables(
             lookup_join(new_comments, earlier_posts.unionByName(new_posts), RUN_POST, "inner"),
             lookup_join(earlier_comments, new_posts, RUN_POST, "inner"),

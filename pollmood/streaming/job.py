@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pollmood.sources.filesystem import literal_path
+from pollmood.sources.tables import read_parquet
 from pollmood.sources.versioned import VersionedTable
 
 RESULT = "result"
@@ -31,7 +31,7 @@ class StreamJob:
     def append(self, stream: DataFrame, name: str = RESULT) -> None:
         """Append the stream to a table through Spark's file sink, whose log hides the files of unfinished batches."""
         path = f"{self._folder}/{name}"
-        self._readers[name] = lambda: self._spark.read.schema(stream.schema).parquet(literal_path(path))
+        self._readers[name] = lambda: read_parquet(self._spark, path, stream.schema)
         self._start(stream.writeStream.format("parquet").option("path", path), name)
 
     def keep_current(self, aggregate: DataFrame, name: str = RESULT) -> None:
@@ -50,6 +50,10 @@ class StreamJob:
         self._readers[name] = table.read
         return table
 
+    def view(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Offer a result that is put together from the job's tables when it is read."""
+        self._readers[name] = read
+
     def read(self, name: str = RESULT) -> DataFrame:
         """One of the job's tables, as of its last finished batch."""
         return self._readers[name]()

@@ -99,6 +99,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return _tuples(run_sql(sql, folder))
+
+
 @contextmanager
 def running(spark, queries, folder: str):
     """Start the queries a few at a time, and give the future result of each as an Arrow table."""

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pollmood import schemas
 from pollmood.plans import names
 from pollmood.plans.ingest import ingest_raw_tables, load_delivery
+from pollmood.queries.inputs import Inputs
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV, read_csv, read_csv_folder, write_csv
 from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.exports import export_collection, read_collection
@@ -74,6 +76,14 @@ def test_a_field_of_megabytes_arrives_whole(spark, tmp_path, whole_file_bytes):
     assert values(accepted(records), "comment_id") == ['say "so",\n' * 200_000]
 
 
+@pytest.mark.parametrize("block_bytes", [97, 1000])
+def test_blocks_give_the_same_records_as_whole_files(spark, awkward_tables, configure, block_bytes):
+    landing = Inputs(spark, awkward_tables).landing()
+    expected = rows(landing.records(POSTS_CSV))
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    assert rows(replace(landing, whole_file_bytes=0).records(POSTS_CSV)) == expected
+
+
 def test_a_missing_landing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         LandingFolder(spark, f"{tmp_path}/nowhere")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pollmood.operators.authors import distinct_authors
 from pollmood.operators.profiles import QUANTILES, score_quantiles
 from pollmood.operators.sampling import stratified_sample, stratified_split
+from pollmood.queries import communities
+from pollmood.queries.inputs_sql import COMMENTS, POST_COMMUNITIES
 from pollmood.queries.sentiment import sampled_yearly_sentiment
-from tests.support import at, rows, table, values
+from tests.support import assert_rows, at, rows, sql_rows, table, values
 
 
 def strata(spark, **sizes):
@@ -106,3 +108,24 @@ def test_quantiles_are_real_scores_close_to_their_rank(spark, posts):
         for estimate, quantile in zip(estimates, QUANTILES.values(), strict=True):
             first, last, slack = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate), 0.002 * count + 1
             assert first <= last and first - slack <= quantile * count <= last + slack
+
+
+def test_the_estimating_queries_count_awkward_rows_exactly(spark, awkward_tables):
+    placed = f"({COMMENTS}) JOIN ({POST_COMMUNITIES}) USING (post_id) WHERE created_utc IS NOT NULL"
+    exact_parts = [
+        (
+            communities.approx_distinct_authors(spark, awkward_tables).where("month IS NULL").drop("month"),
+            f"SELECT subreddit, count(*), count(DISTINCT author) FROM {placed} AND author <> 'None' GROUP BY ALL",
+        ),
+        (
+            communities.approx_score_quantiles(spark, awkward_tables).drop(*QUANTILES),
+            f"""SELECT subreddit, year(created_utc), count(*), min(score), max(score)
+                FROM {placed} AND score IS NOT NULL GROUP BY ALL""",
+        ),
+        (
+            sampled_yearly_sentiment(spark, awkward_tables).select("year", "n_comments"),
+            f"SELECT year(created_utc), count(*) FROM ({COMMENTS}) WHERE created_utc IS NOT NULL GROUP BY ALL",
+        ),
+    ]
+    for result, sql in exact_parts:
+        assert_rows(result, sql_rows(sql, awkward_tables))

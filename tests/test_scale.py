@@ -13,6 +13,7 @@ from pollmood.operators.joins import lookup_join, repeated_lookups
 from pollmood.operators.scoring import score_comments
 from pollmood.queries import archive, collected, model, polls, reports
 from pollmood.queries.inputs import Inputs
+from pollmood.session import build_session, derived_session
 from pollmood.sources.scratch import ensure_checkpoint_dir, materialize
 from tests.support import assert_rows, at, plan_of, rows, table, values
 
@@ -132,3 +133,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(cluster)
+
+
+def test_sessions_keep_what_the_user_has_configured(spark, configure):
+    configure("spark.sql.shuffle.partitions", 37)
+    assert build_session().conf.get("spark.sql.shuffle.partitions") == "37"
+    derived = derived_session(spark, {"spark.sql.files.maxRecordsPerFile": 5})
+    assert derived.conf.get("spark.sql.shuffle.partitions") == "37"
+    assert [session.conf.get("spark.sql.files.maxRecordsPerFile") for session in (derived, spark)] == ["5", "0"]

@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 from pollmood import schemas
 from pollmood.operators.english import compare_scorers, english_lexicon, ready_made_scorer
 from pollmood.operators.scoring import FunctionScorer, LexiconScorer, score_comments, score_posts
+from pollmood.queries.inputs_sql import SCORED_COMMENTS, SCORED_POSTS
+from pollmood.queries.sentiment import score_with_pretrained_scorer
 from tests.awkward_tables import GAPS, WORDS
-from tests.support import LEXICON, assert_rows, rows, table, values
+from tests.support import LEXICON, assert_rows, rows, sql_rows, table, values
 
 EXAMPLES = {
     "good": 0.7,
@@ -116,3 +118,10 @@ def test_comparing_two_scorers(spark, scorer):
     other = FunctionScorer({"good": 0.5, "bad": 0.1}.get)
     expected = [("posts", 1, 0.0, 0.0, 0.0, None, 1.0), ("comments", 2, 0.0, 0.3, 0.5, 1.0, 0.5)]
     assert_rows(compare_scorers(posts, comments, scorer, other), expected)
+
+
+def test_the_comparison_with_the_ready_made_scorer_covers_every_text(spark, awkward_tables):
+    sides = {"posts": SCORED_POSTS, "comments": SCORED_COMMENTS}
+    sql = " UNION ALL ".join(f"SELECT '{side}', count(*), avg(sentiment) FROM ({sides[side]})" for side in sides)
+    comparison = score_with_pretrained_scorer(spark, awkward_tables)
+    assert_rows(comparison.select("side", "n_texts", "avg_sentiment"), sql_rows(sql, awkward_tables))

@@ -110,9 +110,10 @@ def test_a_comment_lies_in_seven_windows(feed, scorer):
     assert rows(job.read(), "window_start", "n_comments", "pct_negative") == expected
 
 
-def test_a_late_comment_unites_two_bursts(feed, scorer):
+@pytest.mark.parametrize(("merge_at", "rewrites"), [(0.1, 2), (100, 1)], ids=["merged", "waiting"])
+def test_a_late_comment_unites_two_bursts(feed, scorer, merge_at, rewrites):
     def start(job):
-        aggregates.thread_bursts(job, feed.stream("forum_comments"), scorer)
+        aggregates.thread_bursts(job, feed.stream("forum_comments"), scorer, merge_at)
 
     def written(post_id, *times):
         return [{"post_id": post_id, "created_utc": at(f"2024-01-01 {time}"), "body": "good"} for time in times]
@@ -125,6 +126,7 @@ def test_a_late_comment_unites_two_bursts(feed, scorer):
         ("p", at("2024-01-01 18:00:01"), at("2024-01-01 18:00:01"), 1),
         ("quiet", at("2024-01-01 01:00"), at("2024-01-01 01:00"), 1),
     ]
+    assert len(list(feed.root.glob("job/bursts/*"))) == rewrites
 
 
 def test_polls_weigh_by_their_days_and_unusable_ones_are_quarantined(spark, feed):
