@@ -46,7 +46,7 @@ _OPTIONS = {
     "time-filter": {"choices": PERIODS, "help": "a trailing period, instead of a start"},
     "post-limit": {"type": int, "help": "the overall budget, filled from the communities in order"},
     "comment-limit": {"type": int, "help": "comments per post, breadth-first"},
-    "append": {"action": "store_true", "help": "add to the raw tables instead of replacing them"},
+    "append": {"action": "store_true", "help": "add files not yet loaded under their path, instead of replacing all"},
     "first-stage": {"choices": dashboard.STAGES, "default": "ingest", "help": "where to resume after a stop"},
     "interval": {"help": 'keep watching, for instance every "1 minute"; by default, stop when caught up'},
     "name": {"required": True, "help": "a function in pollmood.queries, such as polls.approval_summary_stats"},

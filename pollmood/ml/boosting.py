@@ -99,6 +99,7 @@ class ApprovalModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a folder that `save` wrote."""
         about = spark.read.json(literal_path(f"{path}/about"), "communities array<string>, fitted boolean").first()
         return cls(tuple(about.communities), PipelineModel.load(f"{path}/pipeline") if about.fitted else None)
 

@@ -57,6 +57,7 @@ class ThemeModel:
         steps: int = 20,
         seed: int = DEFAULT_SEED,
     ) -> Self:
+        """Learn so many themes from the distinct comment texts."""
         vocabulary = _vocabulary(comments, lexicon, vocabulary_size)
         if not vocabulary:
             return cls(vocabulary, None)

@@ -88,6 +88,12 @@ def reply_graph(current_comments: DataFrame) -> DataFrame:
     )
 
 
+def _influence(earned: DataFrame, n_authors: int) -> Column:
+    """What an author has earned through incoming links, plus an equal share of the rest, so that all sum to 1."""
+    unearned = earned.agg(1 - F.coalesce(F.sum("earned"), F.lit(0.0))).scalar()
+    return F.coalesce("earned", F.lit(0.0)) + unearned / n_authors
+
+
 def author_influence(current_comments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the `reply_graph`. An author who answers nobody passes their standing on to everybody."""
     links = materialize(reply_graph(current_comments))
@@ -103,17 +109,11 @@ def author_influence(current_comments: DataFrame, iterations: int = 20, damping:
     shares = lookup_join(links.withColumnRenamed("source", "author"), authors, ["author"], "inner").select(
         "author", "target", (damping * F.col("n_links") / F.col("sent")).alias("share")
     )
-    # Influence is a base that all authors have alike, plus what each has earned through incoming links. Since it
-    # sums to 1, the base is an equal share of whatever was not earned.
     earned = authors.select("author", F.lit(0.0).alias("earned")).limit(0)
-
-    def influence() -> Column:
-        unearned = earned.agg(1 - F.coalesce(F.sum("earned"), F.lit(0.0))).scalar()
-        return unearned / n_authors + F.coalesce("earned", F.lit(0.0))
-
     with repeated_lookups(shares, ["author"]) as shares_with:
         for _ in range(iterations):
-            passed_on = shares_with(earned).select("target", F.col("share") * influence()).toDF("author", "earned")
-            earned = materialize(passed_on.groupBy("author").agg(F.sum("earned").alias("earned")))
+            amount = F.col("share") * _influence(earned, n_authors)
+            passed_on = shares_with(earned).select(F.col("target").alias("author"), amount.alias("amount"))
+            earned = materialize(passed_on.groupBy("author").agg(F.sum("amount").alias("earned")))
     ranked = authors.join(earned, "author", "left")
-    return ranked.select("author", "n_replies_received", influence().alias("influence"))
+    return ranked.select("author", "n_replies_received", _influence(earned, n_authors).alias("influence"))

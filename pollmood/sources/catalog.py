@@ -46,6 +46,7 @@ class Namespace:
         return [self.spark.table(self.qualified(table)) for table in tables]
 
     def read_table(self, table: str) -> DataFrame:
+        """Scan one table or view that must exist."""
         return self.read_tables(table)[0]
 
     def overwrite_table(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:

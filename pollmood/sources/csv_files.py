@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout, **options: str)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, layout: CsvLayout, **options: str) -> DataFrame:
-    """Read every `*.csv` file of a folder as one table, keeping repeated rows."""
+    """Read every `*.csv` file of a folder, or of its partition folders, as one table. Repeated rows stay."""
     return read_csv(spark, folder, layout, pathGlobFilter="*.csv", **options)
 
 
