@@ -6,12 +6,11 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollmood.execution import run_for_effect
-from pollmood.sources.filesystem import Folder
+from pollmood.sources.filesystem import Folder, arrow_file_system
 from pollmood.sources.landing import LandingFolder, percent_decode
 
 # Characters that upset file systems or Spark's readers, and the escape character itself.
@@ -27,7 +26,7 @@ def _safe_path(file_path: str) -> str:
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root_uri))
+    file_system, root = arrow_file_system(root_uri)
     for batch in batches:
         for file_path, text in zip(batch["file_path"].to_pylist(), batch["file_text"], strict=True):
             target = f"{root}/{_safe_path(file_path)}"

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +17,11 @@ def input_files(scan: DataFrame) -> list[str]:
     return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
 
 
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task's Python code reaches what Spark calls `uri`."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 class Folder:
     """A folder as Spark's own readers and writers see it, with the session's credentials."""
 

@@ -22,20 +22,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> Folder:
     folder = Folder(spark, f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}")
     folder.create_new()
     folder.remove(at_exit=True)
-    return folder.location
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder that lasts until the application ends."""
+    return _new_folder(spark, label).location
+
+
+class ScratchTable:
+    """A result that is computed at once into a new shared folder. A `with` block gives its rows and then frees it."""
+
+    def __init__(self, df: DataFrame):
+        self._folder = _new_folder(df.sparkSession, "step")
+        df.write.mode("append").parquet(self._folder.location)
+        self.rows = read_parquet(df.sparkSession, self._folder.location, df.schema)
+
+    def free(self) -> None:
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.free()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table and read it from there.
+    """Compute `df` once into a scratch table that lasts until the application ends, and read it from there.
 
     This cuts the lineage like `checkpoint()`. In addition, later steps read only the columns they need, and the
     optimizer sees the true size when it chooses a join.
     """
-    path = scratch_folder(df.sparkSession, "step")
-    df.write.mode("append").parquet(path)
-    return read_parquet(df.sparkSession, path, df.schema)
+    return ScratchTable(df).rows
