@@ -1,0 +1,62 @@
+"""Tokenize each distinct word once. Byte-level tokenizers never join a word to the space after it."""
+
+import os
+from collections.abc import Callable
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+
+from pollmood.llm.batches import cut_bytes, flat_bytes
+
+# Ids end to end, and the offsets at which each text's ids start and end.
+TokenIds = tuple[np.ndarray, np.ndarray]
+
+ID_TYPE = np.dtype("<u4")
+
+# Whether a byte can be the last one of a white space character in UTF-8. None lies beyond U+3000.
+_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    """The JSON of a tokenizer file in `folder` or `$TOKENIZER_DIR`. It travels with the tasks that need it."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def joined_ids(parts: pa.Array, chosen: pa.Array, bounds: np.ndarray) -> TokenIds:
+    """Concatenate the `chosen` of some packed id lists, into one run between each two `bounds`."""
+    data, offsets = flat_bytes(parts.take(chosen))
+    return data.view(ID_TYPE), offsets[bounds] // ID_TYPE.itemsize
+
+
+class WordCache:
+    """Encodes texts through `encode_words`, which sees only words that are not among the remembered ones."""
+
+    def __init__(self, encode_words: Callable[[list[str]], TokenIds], max_bytes: int = 96 << 20):
+        self._encode_words = encode_words
+        self._max_bytes = max_bytes
+        self._known: dict[bytes, bytes] = {}
+        self._bytes = 0
+
+    def encode(self, texts: pa.Array) -> TokenIds:
+        data, offsets = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[1:] == ord(" "))
+        is_cut[spaces[~_MAY_END_SPACE[data[spaces]]] + 1] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        return joined_ids(self._look_up(words.dictionary), words.indices, np.searchsorted(cuts, offsets))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._bytes > self._max_bytes:
+            self._known, self._bytes = {}, 0
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        if new := [word for word in words if word not in self._known]:
+            ids, offsets = self._encode_words([word.decode() for word in new])
+            packed = ids.astype(ID_TYPE).tobytes()
+            parts = (packed[start:end] for start, end in pairwise((offsets * ID_TYPE.itemsize).tolist()))
+            self._known.update(zip(new, parts, strict=True))
+            # An entry costs about 130 bytes besides its contents.
+            self._bytes += 130 * len(new) + sum(map(len, new)) + len(packed)
+        return pa.array(list(map(self._known.get, words)), pa.large_binary())
