@@ -53,7 +53,7 @@ class Corpus:
 
     @property
     def texts(self) -> DataFrame:
-        return spread(self.table("documents").select("doc_id", "text"))
+        return spread(self.table("documents")).select("doc_id", "text")
 
     def language_model(self) -> LanguageModel:
         return LanguageModel.fit(spread(self.table("documents").where(~held_out_from_language())))
