@@ -7,8 +7,10 @@ of the `tokenizers` library, from which only the file's normalizer, pre-tokenize
 
 import heapq
 import json
-import re
+import os
 from functools import cached_property
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pollmood.llm.batches import cut_bytes, flat_bytes, map_blocks, offsets_of, ranges, whole_text
-from pollmood.llm.word_cache import ID_TYPE, TokenIds, WordCache, joined_ids
+from pollmood.llm.pre_tokens import DROPPED, LAST, byte_roles, normalized, split_words
+
+ID_TYPE = np.dtype("<u4")
+
+# Each distinct word of a block is encoded once, so larger blocks do less work per byte.
+ENCODING_BLOCK_BYTES = 6 << 20
 
 # Fragments up to this many bytes are merged side by side as rows of a matrix; longer ones one by one with a heap.
 _WIDEST_ROW = 48
@@ -27,11 +34,25 @@ _WIDEST_ROW = 48
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+_PROBE = "It's one of the  2,048 ÉTÉ tokens\n\tin CamelCase, isn't it? 日本語 "
+
 
-def _byte_alphabet() -> list[str]:
-    """The letters that stand for bytes in a byte-level vocabulary: printable bytes, and then code points from 256."""
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    """The JSON of a tokenizer file in `folder` or `$TOKENIZER_DIR`. It travels with the tasks that need it."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """The letters that stand for bytes in a vocabulary: a printable byte is itself, and the others count from 256."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return [chr(code) for code in [*printable, *range(256, 512 - len(printable))]]
+    others = enumerate(sorted(set(range(256)) - set(printable)), 256)
+    return {chr(byte): byte for byte in printable} | {chr(code): byte for code, byte in others}
+
+
+def _concatenated(parts: pa.Array, chosen: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Join the `chosen` of some packed id lists, into one such list between each two `bounds`."""
+    data, offsets = flat_bytes(parts.take(chosen))
+    return cut_bytes(data, offsets[bounds])
 
 
 class _Merges:
@@ -92,59 +113,49 @@ class _Merges:
         return [token for token in ids if token != gone]
 
 
-class _WordEncoder:
-    """Spells words as one symbol per byte, cuts them at the forced boundaries and merges the fragments.
+class _Encoder:
+    """Spells words as symbols, cuts them at the forced boundaries and merges the fragments.
 
-    A symbol is a byte, a byte with the end-of-word mark, or a special token.
+    A symbol is a byte, plus 256 if it ends a pre-token. No token goes on after such a symbol.
     """
 
-    def __init__(self, tokenizer_json: str):
-        definition, library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    def __init__(self, definition: dict, library: Tokenizer):
         vocabulary, end_mark = definition["model"]["vocab"], definition["model"].get("end_of_word_suffix") or ""
-        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._normalize = library.normalizer.normalize_str if library.normalizer else str
-        self._split = library.pre_tokenizer.pre_tokenize_str
+        self._library = library
         self._merges = _Merges(vocabulary, definition["model"]["merges"])
-
-        # A special token is spelled as one letter beyond the alphabet. A letter's symbol is twice its code point, plus
-        # one at the end of a word.
-        self._special_letters = {content: chr(512 + place) for place, content in enumerate(special)}
-        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-        self._split_special = re.compile(f"({longest_first or '(?!)'})").split
-        self._symbol_ids = np.zeros(2 * (512 + len(special)), ID_TYPE)
-        self._symbol_ids[1024:] = np.repeat(list(special.values()), 2)
-        for letter in _byte_alphabet():
-            self._symbol_ids[2 * ord(letter) : 2 * ord(letter) + 2] = vocabulary[letter], vocabulary[letter + end_mark]
-
-        self._joinable = np.zeros((len(self._symbol_ids),) * 2, bool)
-        for token in vocabulary:
-            for left, right in zip(token, token[1:], strict=False):
-                self._joinable[2 * ord(left), 2 * ord(right)] = True
-            if token.endswith(end_mark) and len(stem := token.removesuffix(end_mark)) > 1:
-                self._joinable[2 * ord(stem[-2]), 2 * ord(stem[-1]) + 1] = True
-
-    def __call__(self, words: list[str]) -> TokenIds:
-        pieces, first_pieces = self._pre_tokenize(words)
-        piece_offsets = offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        symbols = 2 * np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
-        symbols[piece_offsets[1:] - 1] += 1
+        self._special_tokens = [token["content"].encode() for token in definition["added_tokens"]]
+        special_ids = np.array([token["id"] for token in definition["added_tokens"]], ID_TYPE)
+        self._special_ids = cut_bytes(special_ids, np.arange(len(special_ids) + 1) * ID_TYPE.itemsize)
+
+        byte_of = _byte_alphabet()
+        letters = sorted(byte_of, key=byte_of.get)
+        self._symbol_ids = np.array([vocabulary[one + mark] for mark in ("", end_mark) for one in letters], ID_TYPE)
+        self._joinable = np.zeros((512, 512), bool)
+        for left, right in {pair for token in vocabulary for pair in pairwise(token)}:
+            self._joinable[byte_of[left], byte_of[right]] = True
+        for ending in {token.removesuffix(end_mark)[-2:] for token in vocabulary if token.endswith(end_mark)}:
+            if len(ending) == 2:
+                self._joinable[byte_of[ending[0]], byte_of[ending[1]] + 256] = True
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        words, bounds = split_words(texts, self._special_tokens)
+        words = words.dictionary_encode()
+        special = pc.index_in(words.dictionary, pa.array(self._special_tokens, pa.large_binary()))
+        ids = pc.coalesce(self._special_ids.take(special), self._encode_words(words.dictionary))
+        return _concatenated(ids, words.indices, bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = normalized(words, self._library)
+        (data, offsets), roles = flat_bytes(words), byte_roles(words, self._library)
+        kept = np.flatnonzero(roles != DROPPED)
+        symbols = (data + np.uint16(256) * (roles == LAST))[kept]
         is_cut = np.ones(len(symbols) + 1, bool)
         is_cut[1:-1] = ~self._joinable[symbols[:-1], symbols[1:]]
         cuts = np.flatnonzero(is_cut)
         fragments = cut_bytes(self._symbol_ids[symbols], cuts * ID_TYPE.itemsize).dictionary_encode()
-        first_fragments = np.searchsorted(cuts, piece_offsets[first_pieces])
-        return joined_ids(self._merges.apply(fragments.dictionary), fragments.indices, first_fragments)
-
-    def _pre_tokenize(self, words: list[str]) -> tuple[list[str], list[int]]:
-        pieces, first_pieces = [], [0]
-        for word in words:
-            for part in self._split_special(word):
-                if part in self._special_letters:
-                    pieces.append(self._special_letters[part])
-                else:
-                    pieces += [piece for piece, _ in self._split(self._normalize(part))]
-            first_pieces.append(len(pieces))
-        return pieces, first_pieces
+        bounds = np.searchsorted(cuts, np.searchsorted(kept, offsets))
+        return _concatenated(self._merges.apply(fragments.dictionary), fragments.indices, bounds)
 
 
 class BpeCodec:
@@ -168,20 +179,31 @@ class BpeCodec:
         return {"_json": self._json}
 
     @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(_WordEncoder(self._json))
+    def _encoder(self) -> _Encoder:
+        encoder = _Encoder(json.loads(self._json), self._library)
+        expected = np.array(self._library.encode(_PROBE, add_special_tokens=False).ids, ID_TYPE)
+        if encoder(pa.array([_PROBE]))[0].as_py() != expected.tobytes():
+            raise ValueError("This tokenizer is not supported, because it does not treat each word on its own")
+        return encoder
 
     @cached_property
     def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self._json)
+        library = Tokenizer.from_str(self._json)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
     @cached_property
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._library.id_to_token, range(max(self._library.get_vocab().values()) + 1)))
 
+    def encode_packed(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as the bytes of an `ID_TYPE` array."""
+        return self._encoder(texts)
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self._words.encode(texts)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+        data, offsets = flat_bytes(self.encode_packed(texts))
+        return pa.ListArray.from_arrays((offsets // ID_TYPE.itemsize).astype(np.int32), data.view("<i4"))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -196,7 +218,7 @@ class BpeCodec:
 
 def encode_texts(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add `ids`, the tokens of each whole `text`, without a shuffle. A null text is empty, and has none."""
-    return docs.withColumn("ids", map_blocks(codec.encode, whole_text("text"), "array<int>"))
+    return docs.withColumn("ids", map_blocks(codec.encode, whole_text("text"), "array<int>", ENCODING_BLOCK_BYTES))
 
 
 def decode_ids(encoded: DataFrame, codec: BpeCodec) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollmood.execution import spread
-from pollmood.llm.bpe import BpeCodec
+from pollmood.llm.bpe import BpeCodec, read_tokenizer
 from pollmood.llm.language import LanguageModel
 from pollmood.llm.packing import pack_documents
 from pollmood.llm.pii.examples import invented_examples
 from pollmood.llm.pii.model import PiiModel
 from pollmood.llm.quality import QualityModel
-from pollmood.llm.word_cache import read_tokenizer
 from pollmood.sources.filesystem import literal_path
 from pollmood.sources.tables import table_path
 

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pollmood.llm.batches import blocks, whole_text
-from pollmood.llm.bpe import BpeCodec
-from pollmood.llm.word_cache import ID_TYPE
+from pollmood.llm.bpe import ENCODING_BLOCK_BYTES, ID_TYPE, BpeCodec
 from pollmood.sources.scratch import materialize
 
 _PARTITIONS_PER_MERGE = 64
@@ -144,11 +143,10 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                encoded = codec.encode(batch["text"][block])
-                ids, offsets = encoded.values.to_numpy().astype(ID_TYPE), encoded.offsets.to_pylist()
-                for doc_id, start, end in zip(batch["doc_id"][block].to_pylist(), offsets, offsets[1:], strict=False):
-                    yield _Piece(doc_id, end - start + 1, 0, ids[start:end].tobytes() + end_mark)
+            for block in blocks(batch["text"], ENCODING_BLOCK_BYTES):
+                encoded = codec.encode_packed(batch["text"][block])
+                for doc_id, ids in zip(batch["doc_id"][block].to_pylist(), encoded.to_pylist(), strict=True):
+                    yield _Piece(doc_id, len(ids) // ID_TYPE.itemsize + 1, 0, ids + end_mark)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollmood.execution import spread
-from pollmood.llm.bpe import BpeCodec, decode_ids, encode_texts
+from pollmood.llm.bpe import BpeCodec, decode_ids, encode_texts, read_tokenizer
 from pollmood.llm.corpus import Corpus, held_out_from_language, held_out_from_quality, training_sequences
 from pollmood.llm.language import identify_language
 from pollmood.llm.neighbours import nearest_neighbours
@@ -16,7 +16,6 @@ from pollmood.llm.quality import score_quality
 from pollmood.llm.sharding import assign_shards
 from pollmood.llm.simhash import near_duplicate_groups
 from pollmood.llm.warc import index_pages, read_archives, write_archives
-from pollmood.llm.word_cache import read_tokenizer
 from pollmood.sources.scratch import scratch_folder
 
 

@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from pollmood.llm.word_cache import read_tokenizer
+from pollmood.llm.bpe import read_tokenizer
 
 
 @pytest.fixture(scope="session")

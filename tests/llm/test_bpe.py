@@ -8,8 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pollmood.llm import queries
-from pollmood.llm.bpe import BpeCodec, decode_ids, encode_texts
-from pollmood.llm.word_cache import read_tokenizer
+from pollmood.llm.bpe import BpeCodec, decode_ids, encode_texts, read_tokenizer
 from tests.llm.texts import DOCUMENTS, odd_records, prose
 from tests.support import plan_of, rows, table
 
