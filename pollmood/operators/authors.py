@@ -1,6 +1,6 @@
 """The people behind the comments: how many they are, where they overlap and whom they answer."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollmood.functions.dates import utc_date
@@ -8,8 +8,9 @@ from pollmood.operators.engagement import comments_in_communities
 from pollmood.operators.frames import drop_missing, union_tables
 from pollmood.operators.joins import lookup_join, repeated_lookups
 from pollmood.operators.replies import with_parent
+from pollmood.operators.weekly import with_week
 from pollmood.schemas import DELETED_AUTHOR
-from pollmood.sources.scratch import materialize
+from pollmood.sources.scratch import ScratchTable, materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -77,9 +78,32 @@ def community_author_overlap(comments: DataFrame, posts: DataFrame) -> DataFrame
     return pairs.select("subreddit_a", "subreddit_b", "n_authors_a", "n_authors_b", "n_shared", jaccard)
 
 
+def panel_shift(scored_current_comments: DataFrame) -> DataFrame:
+    """Split each week's change of mood into that of returning authors and the rest, which is due to turnover.
+
+    An author's tone is their mean sentiment in a week, and every author weighs the same. The calendar bounds both
+    windows: one holds an author's weeks, the other all weeks.
+    """
+    week_before = Window.orderBy(F.unix_date("week")).rangeBetween(-7, -7)
+    tones = with_week(_signed(scored_current_comments)).groupBy("author", "week").agg(F.avg("sentiment").alias("tone"))
+    total_change = F.col("avg_tone") - F.max("avg_tone").over(week_before)
+    return (
+        tones.withColumn("change", F.col("tone") - F.max("tone").over(week_before.partitionBy("author")))
+        .groupBy("week")
+        .agg(
+            F.count("*").alias("n_authors"),
+            F.avg("tone").alias("avg_tone"),
+            F.count("change").alias("n_returning"),
+            F.avg("change").alias("opinion_change"),
+        )
+        .select("week", "n_authors", "avg_tone", "n_returning", total_change.alias("total_change"), "opinion_change")
+        .withColumn("turnover_change", F.col("total_change") - F.col("opinion_change"))
+    )
+
+
 def reply_graph(current_comments: DataFrame) -> DataFrame:
     """How often each `source` author answered each other `target` author, as `n_links`."""
-    signed = materialize(_signed(current_comments).select("comment_id", "parent_id", "author"))
+    signed = _signed(current_comments).select("comment_id", "parent_id", "author")
     return (
         with_parent(signed, author="target")
         .where(F.col("author") != F.col("target"))
@@ -109,11 +133,12 @@ def author_influence(current_comments: DataFrame, iterations: int = 20, damping:
     shares = lookup_join(links.withColumnRenamed("source", "author"), authors, ["author"], "inner").select(
         "author", "target", (damping * F.col("n_links") / F.col("sent")).alias("share")
     )
-    earned = authors.select("author", F.lit(0.0).alias("earned")).limit(0)
+    earned, stored = authors.select("author", F.lit(0.0).alias("earned")).limit(0), None
     with repeated_lookups(shares, ["author"]) as shares_with:
         for _ in range(iterations):
             amount = F.col("share") * _influence(earned, n_authors)
             passed_on = shares_with(earned).select(F.col("target").alias("author"), amount.alias("amount"))
-            earned = materialize(passed_on.groupBy("author").agg(F.sum("amount").alias("earned")))
+            stored = ScratchTable(passed_on.groupBy("author").agg(F.sum("amount").alias("earned")), replacing=stored)
+            earned = stored.rows
     ranked = authors.join(earned, "author", "left")
     return ranked.select("author", "n_replies_received", _influence(earned, n_authors).alias("influence"))

@@ -1,11 +1,14 @@
 """The current state of posts and comments that several collection runs have seen."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollmood.execution import fits_broadcast
+from pollmood.operators.joins import lookup_join
+from pollmood.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,35 @@ def current_state(rows: DataFrame, entity: Entity) -> DataFrame:
     return _reduce(_sightings(rows, entity), entity)
 
 
-def merge_state(stored: DataFrame, delivery: DataFrame, entity: Entity) -> DataFrame:
-    """Fold more collected rows into a `current_state`. Neither their order nor repeats affect the result.
+def current_values(
+    rows: DataFrame, entity: Entity, columns: Sequence[str], narrow_rows: DataFrame | None = None
+) -> DataFrame:
+    """The id and just these columns of each latest sighting, without shuffling the text that could break a tie.
 
-    When the delivery is small, stored rows that it does not touch pass through without a shuffle.
+    Sightings are first compared by run time and votes alone. Only the ids whose best ones tie, yet differ in a wanted
+    column, are looked at in full. `narrow_rows` may offer a cheaper copy of `rows` for the first step.
     """
-    sightings = _sightings(delivery, entity)
-    ids = sightings.select(entity.key)
+    wanted, leading = F.struct(*columns).alias("wanted"), entity.precedence[:2]
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    identified = (narrow_rows or rows).where(F.col(entity.key).isNotNull())
+    # Among tied sightings these two pick the opposite ends, so they agree only if all do.
+    one, other = (F.max(F.struct(*leading, end, wanted))["wanted"] for end in (digest, F.bitwise_not(digest)))
+    best = materialize(identified.groupBy(entity.key).agg(one.alias("wanted"), (one == other).alias("is_settled")))
+    settled, contested = best.where("is_settled").drop("is_settled"), best.where("NOT is_settled").select(entity.key)
+    if not contested.isEmpty():
+        sightings = lookup_join(rows, materialize(contested), [entity.key], "left_semi")
+        latest = F.max(F.struct(*entity.precedence, wanted))["wanted"].alias("wanted")
+        settled = settled.union(materialize(sightings.groupBy(entity.key).agg(latest)))
+    return settled.select(entity.key, "wanted.*")
+
+
+def merge_state(stored: DataFrame, newer: DataFrame, entity: Entity) -> DataFrame:
+    """Fold the rows of further `current_state`s into one. Neither their order nor repeats affect the result.
+
+    When these are few, stored rows that they do not touch pass through without a shuffle.
+    """
+    ids = newer.select(entity.key)
     if not fits_broadcast(ids):
-        return _reduce(stored.unionByName(sightings), entity)
+        return _reduce(stored.unionByName(newer), entity)
     touched, untouched = (stored.join(F.broadcast(ids), entity.key, how) for how in ("left_semi", "left_anti"))
-    return untouched.unionByName(_reduce(touched.unionByName(sightings), entity))
+    return untouched.unionByName(_reduce(touched.unionByName(newer), entity))

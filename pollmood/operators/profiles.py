@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollmood.functions.dates import monday_week, utc_date
+from pollmood.functions.dates import utc_date
 from pollmood.functions.measures import category_share
 from pollmood.operators import latest
 from pollmood.operators.engagement import comments_in_communities, with_year
-from pollmood.operators.frames import drop_missing, fill_missing, stack_sources
+from pollmood.operators.frames import drop_missing, fill_missing, stack_sources, union_tables
 from pollmood.operators.joins import as_of_join
 from pollmood.operators.sampling import stratified_sample
 from pollmood.operators.scoring import Scorer, score_comments, score_posts
@@ -87,26 +87,15 @@ def sampled_yearly_sentiment(
 def deduplicated_weekly_sentiment(scored_comments: DataFrame) -> DataFrame:
     """Weekly sentiment over all collected rows, beside the same with each comment counted once in its latest state.
 
-    One aggregate groups the rows both by week and by comment, so each text is scored once.
+    Texts are scored where they are read, and only their scores go on.
     """
-    groups = (
-        scored_comments.withColumn("week", monday_week(utc_date(F.col("created_utc"))))
-        .groupingSets([["week"], ["comment_id"]], "week", "comment_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("sentiment").alias("avg_all"),
-            F.max(F.struct(*latest.COMMENTS.precedence, "sentiment")).alias("latest"),
-        )
-    )
-    is_week = F.col("week").isNotNull()
-    figures = groups.select(
-        "latest.created_utc",
-        *(F.when(is_week, F.col(name)).alias(name) for name in ("n_rows", "avg_all")),
-        F.when(F.col("comment_id").isNotNull(), F.col("latest.sentiment")).alias("current"),
-    )
-    return with_week(figures).groupBy("week").agg(
-        F.max("n_rows").alias("n_rows"),
-        F.max("avg_all").alias("avg_all"),
+    columns = ["created_utc", "sentiment"]
+    scores = materialize(scored_comments.select("comment_id", "collected_at", "score", *columns))
+    current = latest.current_values(scored_comments, latest.COMMENTS, columns, narrow_rows=scores)
+    both = union_tables(scores, current.withColumnRenamed("sentiment", "current"))
+    return with_week(both).groupBy("week").agg(
+        F.count("sentiment").alias("n_rows"),
+        F.avg("sentiment").alias("avg_all"),
         F.count("current").alias("n_current"),
         F.avg("current").alias("avg_current"),
     )

@@ -5,6 +5,8 @@ about log2(d) passes, and no pass holds more rows than there are comments. Colle
 so neither the stored depth nor the absence of cycles is relied on.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from pollmood.functions.text import parent_comment_id
 from pollmood.operators.frames import union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.schemas import POST_PREFIX
-from pollmood.sources.scratch import materialize
+from pollmood.sources.scratch import ScratchTable, materialize
 
 _CYCLE_BLOCK = 65_536
 
@@ -28,7 +30,7 @@ def with_parent(current_comments: DataFrame, **parent_columns: str) -> DataFrame
 
 def sentiment_transitions(scored_current_comments: DataFrame) -> DataFrame:
     """How often a comment of each category draws a reply of each category, and how those replies are voted."""
-    tones = materialize(scored_current_comments.select("comment_id", "parent_id", "score", "sentiment_category"))
+    tones = scored_current_comments.select("comment_id", "parent_id", "score", "sentiment_category")
     share = F.col("n_replies") / F.sum("n_replies").over(Window.partitionBy("parent_category"))
     return (
         with_parent(tones, sentiment_category="parent_category")
@@ -44,9 +46,9 @@ def _with_row_above(climbers: DataFrame, rows: DataFrame, *columns: str) -> Data
     return lookup_join(climbers, targets, ["jump"])
 
 
-def _split(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(passes: ExitStack, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store a pass's result, and divide it into the rows that have reached the top and those still climbing."""
-    stored = materialize(state)
+    stored = passes.enter_context(ScratchTable(state))
     return stored.where(F.col("jump").isNull()), stored.where(F.col("jump").isNotNull())
 
 
@@ -55,27 +57,34 @@ def resolve_thread_roots(current_comments: DataFrame) -> DataFrame:
 
     A chain that runs into a cycle has no top.
     """
+    with ExitStack() as passes:
+        return materialize(_climb(current_comments, passes))
+
+
+def _climb(current_comments: DataFrame, passes: ExitStack) -> DataFrame:
     parent_id, above = F.col("parent_id"), F.col("above")
     settled, climbing = _split(
+        passes,
         current_comments.select(
             "comment_id",
             F.col("comment_id").alias("top_id"),
             F.lit(0).cast("long").alias("hops"),
             F.coalesce(parent_id.startswith(POST_PREFIX), F.lit(False)).alias("reaches_post"),
             parent_comment_id(parent_id).alias("jump"),
-        )
+        ),
     )
     # Every pass settles some row unless only chains into cycles are left.
     before, remaining = None, climbing.count()
     while remaining and remaining != before:
         arrived, climbing = _split(
+            passes,
             _with_row_above(climbing, settled.unionByName(climbing), "top_id", "hops", "reaches_post", "jump").select(
                 "comment_id",
                 F.coalesce(above["top_id"], "top_id").alias("top_id"),
                 (F.col("hops") + F.coalesce(above["hops"] + 1, F.lit(0))).alias("hops"),
                 F.coalesce(above["reaches_post"], F.lit(False)).alias("reaches_post"),
                 above["jump"].alias("jump"),
-            )
+            ),
         )
         settled = settled.unionByName(arrived)
         before, remaining = remaining, climbing.count()
@@ -83,7 +92,7 @@ def resolve_thread_roots(current_comments: DataFrame) -> DataFrame:
     return union_tables(settled.drop("jump"), circling).withColumn("hops", F.col("hops").cast("int"))
 
 
-def _sum_upwards(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _sum_upwards(links: DataFrame, passes: ExitStack) -> tuple[DataFrame, DataFrame | None]:
     """Total the descendants of each of `links` (`comment_id`, `jump` to the parent, `sentiment`).
 
     Before a pass, a row covers its descendants fewer than `span` links down, and `jump` is its ancestor exactly
@@ -98,7 +107,7 @@ def _sum_upwards(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         )
 
     zero = F.lit(0).cast("long")
-    settled, climbing = _split(links.withColumns({"levels": zero, "n_below": zero, "sum_below": F.lit(0.0)}))
+    settled, climbing = _split(passes, links.withColumns({"levels": zero, "n_below": zero, "sum_below": F.lit(0.0)}))
     span, before, remaining = 1, None, climbing.count()
     while remaining and remaining != before:
         moved = _with_row_above(climbing, climbing, "jump").withColumn("jump", F.col("above.jump")).drop("above")
@@ -108,7 +117,7 @@ def _sum_upwards(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             (F.col("n_below") + 1).alias("n_below"),
             (F.col("sum_below") + F.col("sentiment")).alias("sum_below"),
         )
-        arrived, climbing = _split(totalled(union_tables(moved, sent)))
+        arrived, climbing = _split(passes, totalled(union_tables(moved, sent)))
         settled = settled.unionByName(arrived)
         span, before, remaining = 2 * span, remaining, climbing.count()
     # Totals that were sent to a parent that was never collected meet no sentiment.
@@ -119,25 +128,25 @@ def _sum_upwards(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 def _cycle_members(links: DataFrame) -> DataFrame:
     """The comments on the cycles that all `links` run into, each with its cycle's least id and its `steps` up to it."""
     start = F.struct(F.col("comment_id").alias("cycle"), F.lit(0).cast("long").alias("steps"))
-    walks = materialize(links.select("comment_id", "jump", start.alias("least")))
-    for doubling in range(walks.count().bit_length()):
+    walks = ScratchTable(links.select("comment_id", "jump", start.alias("least")))
+    for doubling in range(walks.rows.count().bit_length()):
         further = F.col("above.least").withField("steps", F.col("above.least.steps") + 2**doubling)
-        walks = materialize(
-            _with_row_above(walks, walks, "jump", "least").select(
-                "comment_id", F.col("above.jump").alias("jump"), F.least("least", further).alias("least")
-            )
+        doubled = _with_row_above(walks.rows, walks.rows, "jump", "least").select(
+            "comment_id", F.col("above.jump").alias("jump"), F.least("least", further).alias("least")
         )
-    # A walk longer than any chain ends on a cycle, and some walk ends on each of its members.
-    ends = walks.select(F.col("jump").alias("comment_id")).distinct()
-    return materialize(walks.join(ends, "comment_id", "left_semi").select("comment_id", "least.*"))
+        walks = ScratchTable(doubled, replacing=walks)
+    with walks as longest:
+        # A walk longer than any chain ends on a cycle, and some walk ends on each of its members.
+        ends = longest.select(F.col("jump").alias("comment_id")).distinct()
+        return materialize(longest.join(ends, "comment_id", "left_semi").select("comment_id", "least.*"))
 
 
-def _sum_around_cycles(links: DataFrame) -> DataFrame:
+def _sum_around_cycles(links: DataFrame, passes: ExitStack) -> DataFrame:
     """`_sum_upwards` for chains that run into cycles. Everything that reaches a cycle descends from all its members."""
     members = _cycle_members(links)
     on_cycle, steps, reach = F.col("cycle").isNotNull(), F.col("steps"), F.col("levels") + F.col("steps")
     cut = links.join(members, "comment_id", "left").withColumn("jump", F.when(~on_cycle, F.col("jump")))
-    trees, _ = _sum_upwards(cut.select(*links.columns))
+    trees, _ = _sum_upwards(cut.select(*links.columns), passes)
     trees = materialize(trees.join(members, "comment_id", "left").withColumn("block", F.floor(steps / _CYCLE_BLOCK)))
 
     # A member that is fewer steps from the least id must go all the way around to reach this one. The greatest reach
@@ -170,9 +179,12 @@ def subtree_sentiment(scored_current_comments: DataFrame) -> DataFrame:
     """The size, depth and mean sentiment of the discussion below each comment, not counting the comment itself."""
     parent = parent_comment_id(F.col("parent_id")).alias("jump")
     links = scored_current_comments.select("comment_id", parent, "sentiment")
-    totals, circling = _sum_upwards(links)
-    if circling is not None:
-        totals = union_tables(totals, _sum_around_cycles(materialize(links.join(circling, "comment_id", "left_semi"))))
+    with ExitStack() as passes:
+        totals, circling = _sum_upwards(links, passes)
+        if circling is not None:
+            circling_links = passes.enter_context(ScratchTable(links.join(circling, "comment_id", "left_semi")))
+            totals = union_tables(totals, _sum_around_cycles(circling_links, passes))
+        totals = materialize(totals)
     return totals.select(
         "comment_id",
         F.col("n_below").alias("n_descendants"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollmood.execution import concurrently
+from pollmood.execution import concurrently, estimated_bytes
 from pollmood.operators.frames import fill_missing, union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.operators.latest import Entity, current_state, merge_state
@@ -13,26 +13,39 @@ from pollmood.sources.versioned import VersionedTable
 
 
 def _not_yet_in(table: VersionedTable, rows: DataFrame) -> DataFrame:
-    if not table.exists():
+    if not table.exists() or rows.isEmpty():
         return rows
     whole_row = F.struct(*rows.columns).alias("row")
     stored = table.read().select(whole_row).distinct()
     return lookup_join(rows.select(whole_row), stored, ["row"], "left_anti").select("row.*")
 
 
+def read_current(table: VersionedTable, entity: Entity) -> DataFrame:
+    """One row per post or comment of a table that `upsert` keeps, with the deliveries that wait to be merged."""
+    merged, waiting = table.replaced_and_added()
+    return merged if waiting is None else merge_state(merged, waiting, entity)
+
+
 def upsert(
-    table: VersionedTable, delivery: DataFrame, entity: Entity, quarantine: VersionedTable | None = None
+    table: VersionedTable,
+    delivery: DataFrame,
+    entity: Entity,
+    quarantine: VersionedTable | None = None,
+    merge_at: float = 0.25,
 ) -> None:
     """Insert new posts or comments and update known ones; rows without an id go to `quarantine`, if one is given.
 
-    An older row never replaces a newer one, and presenting a delivery again changes neither table.
+    The delivery is reduced and appended, without a look at the stored rows. These are rewritten only once the waiting
+    deliveries reach the fraction `merge_at` of their size. An older row never replaces a newer one, and presenting a
+    delivery again changes neither `read_current` nor the quarantine.
     """
 
     def merge() -> None:
-        if table.exists():
-            table.replace(merge_state(table.read(), delivery, entity))
-        else:
-            table.replace(current_state(delivery, entity))
+        store = table.append if table.exists() else table.replace
+        store(current_state(delivery, entity))
+        merged, waiting = table.replaced_and_added()
+        if waiting is not None and estimated_bytes(waiting) >= merge_at * estimated_bytes(merged):
+            table.replace(merge_state(merged, waiting, entity))
 
     def set_aside() -> None:
         if quarantine is not None:
@@ -41,30 +54,19 @@ def upsert(
     concurrently(delivery.sparkSession, merge, set_aside)
 
 
-def refresh_weekly_sentiment(table: VersionedTable, comments: DataFrame, scorer: Scorer) -> DataFrame:
-    """Update stored weekly sentiment from all comments collected so far, and return each week before and after.
+def refresh_weekly_sentiment(table: VersionedTable, delivery: DataFrame, number: int, scorer: Scorer) -> DataFrame:
+    """Add newly collected comments to the stored weekly sentiment, and return each week before and after.
 
-    Collected rows are only ever added, so a week is stale exactly when its row count has changed. Counting needs
-    just the time column, and only the stale weeks are scored again. No row is too late.
+    The table keeps each week's count and sum, so only the delivery is read and scored, however late its rows are.
+    Deliveries carry rising numbers, and presenting one again changes nothing.
     """
-
-    def figures(rows: DataFrame) -> DataFrame:
-        by_week = scorer(rows, "body").groupBy("week")
-        return by_week.agg(F.count("*").alias("n_comments"), F.avg("sentiment").alias("avg_sentiment"))
-
-    dated = with_week(comments)
-    if table.exists():
-        before = table.read()
-        counts = dated.groupBy("week").agg(F.count("*").alias("n_comments"))
-        # One row per week, so the calendar bounds its size.
-        stale = F.broadcast(counts.join(before, ["week", "n_comments"], "left_anti").select("week"))
-        table.replace(
-            union_tables(before.join(stale, "week", "left_anti"), figures(dated.join(stale, "week", "left_semi")))
-        )
-    else:
-        table.replace(figures(dated))
-        before = table.read().limit(0)
-    return _compare_weeks(before, table.read())
+    rows = scorer(with_week(delivery), "body")
+    added = rows.select("week", F.lit(1).cast("long").alias("n_comments"), F.col("sentiment").alias("sentiment_sum"))
+    before = table.read(before=number) if table.exists(before=number) else added.limit(0)
+    totals = union_tables(before, added).groupBy("week").agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
+    mean = (F.col("sentiment_sum") / F.col("n_comments")).alias("avg_sentiment")
+    table.replace(totals.select("*", mean), version=number)
+    return _compare_weeks(*(weeks.select("week", "n_comments", mean) for weeks in (before, table.read(number + 1))))
 
 
 def _compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
     table = VersionedTable(spark, scratch_folder(spark, "posts"))
     for delivery in _deliveries(Inputs(spark, folder).posts):
         incremental.upsert(table, delivery, latest.POSTS)
-    return table.read()
+    return incremental.read_current(table, latest.POSTS)
 
 
 def upsert_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +87,12 @@ def upsert_comments(spark: SparkSession, folder: str) -> DataFrame:
     table, quarantine = (VersionedTable(spark, scratch_folder(spark, name)) for name in ("comments", "quarantine"))
     for delivery in _deliveries(Inputs(spark, folder).comments):
         incremental.upsert(table, delivery, latest.COMMENTS, quarantine)
-    return table.read()
+    return incremental.read_current(table, latest.COMMENTS)
 
 
 def refresh_weekly_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly comment sentiment as first stored, and as refreshed after the later deliveries."""
     inputs, table = Inputs(spark, folder), VersionedTable(spark, scratch_folder(spark, "weekly"))
-    comments = spread(inputs.comments)
-    incremental.refresh_weekly_sentiment(table, comments.where(F.col("collected_at") < SECOND_LOAD), inputs.scorer)
-    return incremental.refresh_weekly_sentiment(table, comments, inputs.scorer)
+    first, later, _ = map(spread, _deliveries(inputs.comments))
+    incremental.refresh_weekly_sentiment(table, first, 1, inputs.scorer)
+    return incremental.refresh_weekly_sentiment(table, later, 2, inputs.scorer)

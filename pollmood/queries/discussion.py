@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pollmood.execution import spread
 from pollmood.ml.themes import ThemeModel, weekly_themes
 from pollmood.operators import authors, profiles, replies
-from pollmood.operators.scoring import score_comments
+from pollmood.operators.latest import COMMENTS, current_values
 from pollmood.queries.inputs import Inputs
 
 
@@ -17,27 +17,33 @@ def post_reception(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_sentiment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How the tone of a reply depends on the tone of the comment it answers."""
-    inputs = Inputs(spark, folder)
-    return replies.sentiment_transitions(score_comments(inputs.current_comments, inputs.scorer))
+    columns = ["parent_id", "score", "sentiment_category"]
+    return replies.sentiment_transitions(current_values(Inputs(spark, folder).scored_comments, COMMENTS, columns))
 
 
 def resolve_thread_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment's top ancestor and its distance from it."""
-    return replies.resolve_thread_roots(Inputs(spark, folder).current_comments)
+    return replies.resolve_thread_roots(current_values(Inputs(spark, folder).comments, COMMENTS, ["parent_id"]))
 
 
 def subtree_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The size, depth and mood of the discussion that each comment set off."""
-    inputs = Inputs(spark, folder)
-    return replies.subtree_sentiment(inputs.scorer(inputs.current_comments, "body"))
+    scored = Inputs(spark, folder).scored_comments
+    return replies.subtree_sentiment(current_values(scored, COMMENTS, ["parent_id", "sentiment"]))
 
 
 def author_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Commenters' PageRank in the graph of who answers whom."""
-    return authors.author_influence(Inputs(spark, folder).current_comments)
+    return authors.author_influence(current_values(Inputs(spark, folder).comments, COMMENTS, ["parent_id", "author"]))
+
+
+def author_panel_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each week's change of mood comes from the same people, and how much from different ones."""
+    scored = Inputs(spark, folder).scored_comments
+    return authors.panel_shift(current_values(scored, COMMENTS, ["author", "created_utc", "sentiment"]))
 
 
 def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Eight themes learned from the comments, with each one's weekly volume and sentiment."""
     inputs = Inputs(spark, folder)
-    return weekly_themes(inputs.scored_comments, ThemeModel.fit(spread(inputs.comments), inputs.lexicon))
+    return weekly_themes(inputs.scored_comments, ThemeModel.fit(spread(inputs.comments), inputs.scorer))

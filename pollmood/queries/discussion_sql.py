@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in `discussion`."""
 
-from pollmood.queries.inputs_sql import CURRENT_COMMENTS, CURRENT_POSTS, SCORED_CURRENT_COMMENTS, SHARES, scored
+from pollmood.queries.inputs_sql import CURRENT_COMMENTS, CURRENT_POSTS, SCORED_CURRENT_COMMENTS, SHARES, monday, scored
 
 # Every comment with each of its ancestors, itself included. A walk stops before it would repeat a comment.
 _ANCESTORS = f"""
@@ -62,3 +62,15 @@ WITH RECURSIVE nodes AS (SELECT * FROM ({CURRENT_COMMENTS}) WHERE author <> 'Non
 )
 SELECT author, count(target) AS n_replies_received, influence
 FROM ranks LEFT JOIN links ON target = author WHERE step = 20 GROUP BY ALL"""
+
+AUTHOR_PANEL_SHIFT = f"""
+WITH tones AS (
+    SELECT author, {monday("created_utc")} AS week, avg(sentiment) AS tone FROM ({SCORED_CURRENT_COMMENTS})
+    WHERE author <> 'None' AND created_utc IS NOT NULL GROUP BY ALL
+)
+SELECT this.week, count(*) AS n_authors, avg(this.tone) AS avg_tone, count(earlier.tone) AS n_returning,
+       avg(this.tone) - (SELECT avg(tone) FROM tones WHERE week = this.week - 7) AS total_change,
+       avg(this.tone - earlier.tone) AS opinion_change,
+       avg(this.tone) - (SELECT avg(tone) FROM tones WHERE week = this.week - 7) - opinion_change AS turnover_change
+FROM tones this LEFT JOIN tones earlier ON earlier.author = this.author AND earlier.week = this.week - 7
+GROUP BY this.week"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from pollmood.execution import spread
 from pollmood.operators.engagement import weekly_community_sentiment
-from pollmood.operators.latest import COMMENTS, current_state
 from pollmood.operators.scoring import LexiconScorer, score_comments, score_posts
 from pollmood.operators.training import build_training_table
 from pollmood.operators.weekly import sentiment_vs_approval, weekly_sentiment
@@ -69,10 +68,6 @@ class Inputs:
     def scored_comments(self) -> DataFrame:
         return score_comments(spread(self.comments), self.scorer)
 
-    @property
-    def current_comments(self) -> DataFrame:
-        return current_state(self.comments, COMMENTS)
-
     @property
     def weekly(self) -> DataFrame:
         return weekly_sentiment(self.scored_posts, self.scored_comments)

@@ -35,12 +35,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 class ScratchTable:
-    """A result that is computed at once into a new shared folder. A `with` block gives its rows and then frees it."""
+    """A result that is computed at once into a new shared folder. A `with` block gives its rows and then frees it.
 
-    def __init__(self, df: DataFrame):
+    The table that it is `replacing` is freed as soon as the new one stands.
+    """
+
+    def __init__(self, df: DataFrame, replacing: "ScratchTable | None" = None):
         self._folder = _new_folder(df.sparkSession, "step")
         df.write.mode("append").parquet(self._folder.location)
         self.rows = read_parquet(df.sparkSession, self._folder.location, df.schema)
+        if replacing:
+            replacing.free()
 
     def free(self) -> None:
         self._folder.remove()

@@ -1,10 +1,14 @@
 """A Parquet table whose changes are all or nothing."""
 
+import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pollmood.execution import clustered
 from pollmood.sources.filesystem import Folder, literal_path
 
 _FULL, _ADDED = "full", "added"
@@ -28,9 +32,11 @@ class VersionedTable:
         self._schema = schema
         self._folder = Folder(spark, path)
         self._own_replacements: list[Folder] = []
+        # The one writer lists the folder once, and knows all later changes because they are its own.
+        self._known_changes: dict[int, str] | None = None
 
-    def exists(self) -> bool:
-        return bool(self._changes())
+    def exists(self, before: int | None = None) -> bool:
+        return bool(self._in_force(before))
 
     def next_version(self) -> int:
         """The number after that of the latest finished change."""
@@ -38,9 +44,17 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows `before` some version. An empty table needs a declared schema."""
-        changes = [name for version, name in self._changes().items() if before is None or version < before]
-        start = max((at for at, name in enumerate(changes) if name.endswith(_FULL)), default=0)
-        return self._scan(changes[start:])
+        return self._scan(self._in_force(before))
+
+    def read_shelves(self, shelves: Iterable[str], before: int | None = None) -> DataFrame:
+        """Like `read`, but only the files that were appended to these shelves are opened."""
+        on_shelves = rf"/shelf=(?:{'|'.join(map(re.escape, shelves))})/[^/]+\z"
+        return self.read(before).where(F.col("_metadata.file_path").rlike(on_shelves))
+
+    def replaced_and_added(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the latest replacement, and those added since, if there was any such change."""
+        replacement, *additions = self._in_force(None)
+        return self._scan([replacement]), self._scan(additions) if additions else None
 
     def written_since(self, first_version: int) -> DataFrame:
         """The rows that this version and the later ones wrote."""
@@ -50,28 +64,41 @@ class VersionedTable:
         """Make `rows` the whole table, unless this version is already stored."""
         self._write(rows, _FULL, version)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add `rows` to the table, unless this version is already stored."""
-        self._write(rows, _ADDED, version)
+    def append(self, rows: DataFrame, version: int | None = None, shelf: Column | None = None) -> None:
+        """Add `rows` to the table, unless this version is already stored. Each value of `shelf` gets its own files."""
+        self._write(rows, _ADDED, version, shelf)
 
     def _changes(self) -> dict[int, str]:
+        if self._known_changes is not None:
+            return self._known_changes
         return {int(name.partition("-")[0]): name for name in self._folder.finished_outputs()}
 
+    def _in_force(self, before: int | None) -> list[str]:
+        changes = sorted(name for version, name in self._changes().items() if before is None or version < before)
+        return changes[max((at for at, name in enumerate(changes) if name.endswith(_FULL)), default=0) :]
+
     def _scan(self, changes: list[str]) -> DataFrame:
         if not changes and not self._schema:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.location}")
         location = literal_path(self._folder.location)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{location}/{name}" for name in changes))
+        return reader.parquet(*(f"{location}/{name}" for name in changes), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        prefix = f"{self.next_version() if version is None else version:010d}-"
-        if self._folder.finished_outputs(prefix):
+    def _write(self, rows: DataFrame, kind: str, version: int | None, shelf: Column | None = None) -> None:
+        changes = self._known_changes = self._changes()
+        version = self.next_version() if version is None else version
+        if version in changes:
             return
-        change = Folder(self._spark, f"{self._folder.location}/{prefix}{uuid.uuid4().hex[:8]}-{kind}")
+        if version < self.next_version():
+            raise ValueError(f"Version {version} is too late for {self._folder.location}, which has a later one")
+        name = f"{version:010d}-{uuid.uuid4().hex[:8]}-{kind}"
+        change = Folder(self._spark, f"{self._folder.location}/{name}")
         change.create_new()
-        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(change.location)
+        writer = rows.write
+        if shelf is not None:
+            writer = clustered(rows.withColumn("shelf", shelf), ["shelf"]).write.partitionBy("shelf")
+        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(change.location)
+        self._known_changes, self._schema = changes | {version: name}, self._schema or rows.schema
         if kind == _FULL:
             self._own_replacements.append(change)
             if len(self._own_replacements) > KEPT_REPLACEMENTS:

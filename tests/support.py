@@ -129,5 +129,17 @@ def write_files(root: Path, files: dict[str, str]) -> str:
     return str(root)
 
 
+@contextmanager
+def unreadable(files):
+    """Deliberately blank out some files for a while, so that any attempt to read them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

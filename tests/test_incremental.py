@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pollmood.operators.latest import COMMENTS, current_state, merge_state
+from pollmood.operators.latest import COMMENTS, current_state, current_values, merge_state
 from pollmood.operators.scoring import FunctionScorer
-from pollmood.plans.incremental import refresh_weekly_sentiment, upsert
+from pollmood.plans.incremental import read_current, refresh_weekly_sentiment, upsert
 from pollmood.sources.filesystem import Folder
 from pollmood.sources.versioned import KEPT_REPLACEMENTS, VersionedTable
-from tests.support import assert_rows, at, rows, table, values, write_files
+from tests.support import assert_rows, at, rows, table, unreadable, values, write_files
 
 
 def sightings(spark, *seen):
@@ -64,7 +64,7 @@ def test_a_partitioned_table_is_found_again_by_a_new_catalog(spark, new_catalog)
 def test_the_order_of_deliveries_does_not_matter(spark):
     seen = [("a", EARLY, 99, "first"), ("a", LATE, None, "zzz"), ("a", LATE, -1, None)]
     for first, *later in permutations(seen):
-        merged = merge_state(current_state(sightings(spark, first), COMMENTS), sightings(spark, *later), COMMENTS)
+        merged = merge_state(*(current_state(sightings(spark, *some), COMMENTS) for some in ([first], later)), COMMENTS)
         assert rows(merged, "collected_at", "score", "body", "first_collected_at") == [(LATE, -1, None, EARLY)]
 
 
@@ -73,33 +73,50 @@ def test_a_repeated_delivery_changes_neither_table_nor_quarantine(spark, stored,
     first = sightings(spark, ("a", EARLY, 1, "old"), ("b", EARLY, 1, "kept"), *[(None, EARLY, 1, "no id")] * 2)
     for delivery in (first, sightings(spark, ("a", LATE, 1, "[deleted]"), ("c", LATE, 1, "new")), first):
         upsert(stored, delivery, COMMENTS, quarantine)
-    assert rows(stored.read(), "comment_id", "body") == [("a", "[deleted]"), ("b", "kept"), ("c", "new")]
+    current = rows(read_current(stored, COMMENTS), "comment_id", "body")
+    assert current == [("a", "[deleted]"), ("b", "kept"), ("c", "new")]
     assert values(quarantine.read(), "body") == ["no id"] * 2
 
 
+def test_a_body_still_breaks_ties_when_it_is_not_wanted(spark):
+    seen = [("a", 1, "x", "p2"), ("a", 1, "y", "p1"), ("a", 0, "z", "p3"), ("b", 1, None, "p1"), ("b", 1, "", None)]
+    schema = "comment_id string, score long, body string, parent_id string"
+    collected = table(spark, "forum_comments", []).unionByName(table(spark, schema, [*seen, ("c", 1, "x", "p")]), True)
+    assert rows(current_values(collected, COMMENTS, ["parent_id"])) == [("a", "p1"), ("b", None), ("c", "p")]
+
+
+def test_a_small_delivery_neither_rereads_nor_rewrites_the_history(spark, stored, tmp_path):
+    upsert(stored, sightings(spark, *((str(n), EARLY, n, str(n**5)) for n in range(5000))), COMMENTS)
+    with unreadable(tmp_path.glob("table/*/*.parquet")):
+        upsert(stored, sightings(spark, ("7", LATE, 1, "edited"), ("8", EARLY, 0, "outvoted")), COMMENTS)
+    assert len(list(tmp_path.glob("table/*-full"))) == 1
+    bodies = dict(rows(read_current(stored, COMMENTS), "comment_id", "body"))
+    assert bodies == {str(n): str(n**5) for n in range(5000)} | {"7": "edited"}
+
+
 def test_a_merge_that_fails_loses_nothing(spark, stored):
     upsert(stored, sightings(spark, ("a", EARLY, 1, "old")), COMMENTS)
     delivery = sightings(spark, ("a", LATE, 1, "new"))
     with pytest.raises(PySparkException):
         upsert(stored, delivery.repartition(2).withColumn("body", F.raise_error("stop").cast("string")), COMMENTS)
-    assert values(stored.read(), "body") == ["old"]
+    assert values(read_current(stored, COMMENTS), "body") == ["old"]
     upsert(stored, delivery, COMMENTS)
-    assert values(stored.read(), "body") == ["new"]
+    assert values(read_current(stored, COMMENTS), "body") == ["new"]
 
 
-def test_a_refresh_scores_only_stale_weeks_and_can_be_repeated(spark, stored, scorer):
+def test_a_refresh_scores_only_the_delivery_and_can_be_repeated(spark, stored, scorer):
     def comments(*days):
         return table(spark, "forum_comments", [{"created_utc": day and at(day), "body": "good"} for day in days])
 
-    refresh_weekly_sentiment(stored, comments("2024-01-01", "2024-01-08"), scorer)
-    everything = comments("2024-01-01", "2024-01-08", "2024-01-09", "2015-01-05", None)
-    changes = refresh_weekly_sentiment(stored, everything, FunctionScorer(lambda text: -1))
+    refresh_weekly_sentiment(stored, comments("2024-01-01", "2024-01-08"), 1, scorer)
+    late_rows = comments("2024-01-09", "2015-01-05", None)
+    changes = refresh_weekly_sentiment(stored, late_rows, 2, FunctionScorer(lambda text: -1))
     expected = [
         (date(2015, 1, 5), 0, None, 1, -1.0, "new"),
         (date(2024, 1, 1), 1, 0.7, 1, 0.7, "unchanged"),
-        (date(2024, 1, 8), 1, 0.7, 2, -1.0, "revised"),
+        (date(2024, 1, 8), 1, 0.7, 2, -0.15, "revised"),
     ]
     assert_rows(changes, expected)
     refreshed = rows(stored.read())
-    assert set(values(refresh_weekly_sentiment(stored, everything, scorer), "status")) == {"unchanged"}
+    assert_rows(refresh_weekly_sentiment(stored, late_rows, 2, scorer), expected)
     assert rows(stored.read()) == refreshed
