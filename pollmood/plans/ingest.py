@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollmood.execution import cached, concurrently
+from pollmood.execution import concurrently
 from pollmood.operators.frames import union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.plans import names
@@ -14,6 +14,7 @@ from pollmood.sources.catalog import Namespace
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV
 from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.landing import LandingFolder
+from pollmood.sources.scratch import ScratchTable
 
 RAW_LAYOUTS = {names.RAW_POSTS: POSTS_CSV, names.RAW_COMMENTS: COMMENTS_CSV, names.RAW_APPROVAL: APPROVAL_CSV}
 
@@ -36,13 +37,12 @@ def load_delivery(landing: LandingFolder, namespace: Namespace, raw_table: str,
         else:
             namespace.overwrite_table(rows, table)
 
-    with cached(landing.records(layout)) as parsed:
-        empty_files = files.join(parsed.where(F.col("record_no") == 0), "file_path", "left_anti")
-        headerless = empty_files.withColumns({"record_no": F.lit(0), "status": F.lit("bad_header")})
+    with ScratchTable(landing.records(layout)) as parsed:
+        passed_over = landing.passed_over(layout, parsed.where(F.col("record_no") == 0))
         concurrently(
             namespace.spark,
             partial(store, accepted(parsed), raw_table),
-            partial(store, union_tables(rejected(parsed), headerless), names.quarantine_of(raw_table)),
+            partial(store, union_tables(rejected(parsed), passed_over), names.quarantine_of(raw_table)),
         )
 
 
@@ -54,21 +54,19 @@ def _manifest(landing: LandingFolder, namespace: Namespace) -> DataFrame:
         *(namespace.read_table(names.quarantine_of(table)).select(file_path, status) for table in RAW_LAYOUTS),
     )
     was_read = reduce(or_, (landing.is_delivery(file_path, layout) for layout in RAW_LAYOUTS.values()))
+    is_file_fault = status.isin("bad_header", "hidden_name")
     return events.groupBy(file_path).agg(
-        F.when(~was_read, "ignored")
-        .when(F.bool_or(status == "bad_header"), "bad_header")
-        .otherwise("loaded")
-        .alias("status"),
+        F.coalesce(F.when(~was_read, "ignored"), F.max(F.when(is_file_fault, status)), F.lit("loaded")).alias("status"),
         F.count_if(status == "ok").alias("n_loaded"),
-        F.count_if(~status.isin("ok", "bad_header")).alias("n_rejected"),
+        F.count_if((status != "ok") & ~is_file_fault).alias("n_rejected"),
     )
 
 
 def ingest_raw_tables(landing: LandingFolder, namespace: Namespace) -> DataFrame:
     """Replace the three raw tables and their quarantines, and return the stored manifest.
 
-    The manifest accounts for every file as 'loaded', 'bad_header' or 'ignored'. Its counts are taken from the
-    tables as written.
+    The manifest accounts for every file as 'loaded', 'bad_header', 'hidden_name' or 'ignored'. Its counts are taken
+    from the tables as written.
     """
     concurrently(namespace.spark, *(partial(load_delivery, landing, namespace, table) for table in RAW_LAYOUTS))
     return namespace.overwrite_table(_manifest(landing, namespace), names.INGEST_MANIFEST)

@@ -4,20 +4,33 @@ Spark's multi-line CSV reader cannot split a large file, fails a whole scan on o
 ends inside quotes. So records are cut out of the text here, and `from_csv` reads their fields.
 """
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pollmood.functions.text import parse_value
+from pollmood.operators.frames import union_tables
 from pollmood.sources.csv_files import RFC_4180, CsvLayout
+from pollmood.sources.scratch import materialize
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,\n]*+'
+# A quote opens a field only at its start. What follows the closing quote, up to the next comma, is plain text.
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"?)?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\n?"
+_ENDS_OPEN = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
+
+# No task could hold a much longer record. In practice it is the work of a quote that was never closed.
+LONGEST_RECORD_BYTES = 256 << 20
 
-# An odd run of quotes at the start or the end of a field opens or closes it.
-_ODD_RUN_AT_START = r'(?<![^,]")(?:"")*+(?!")'
-_ODD_RUN_AT_END = r'(?<!"")(?:"")*+(?=,|\r?\z)'
-_QUOTE_EDGE = f'"(?:{_ODD_RUN_AT_START}|{_ODD_RUN_AT_END})'
+# Arrays have one value for each way in which the block may begin: outside a quoted field, and inside one.
+_PIECES = """file_path string, block bigint, position bigint, text string, surely_whole boolean,
+    begins_open array<boolean>, ends_open array<boolean>, starts_so_far array<bigint>"""
 
 
 def _is_header(first_line: Column, layout: CsvLayout) -> Column:
@@ -29,65 +42,102 @@ def records_of_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
     first_line = F.substring_index("text", "\n", 1)
     records = F.when(F.col("header_ok"), F.regexp_extract_all("text", F.lit(_RECORD), 1)).otherwise(F.array(first_line))
     return (
-        # Spark drops a byte-order mark when it reads lines, but not when it reads whole files.
-        files.withColumn("text", F.regexp_replace("text", r"\A\uFEFF", ""))
+        # Spark drops a byte-order mark and the last line end when it reads lines, but not when it reads whole files.
+        files.withColumn("text", F.regexp_replace("text", r"\A\uFEFF|\n\z", ""))
         .withColumn("header_ok", _is_header(first_line, layout))
         .select("file_path", "header_ok", F.posexplode(records).alias("record_no", "record"))
     )
 
 
-def records_of_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The same records from the lines (`file_path`, `block`, `position`, `text`) of files too large for one task.
-
-    A line starts a record unless a quoted field is open. Each block of a file counts its record starts for both
-    cases, that it begins inside such a field or outside. One summary row per block then settles which case holds.
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines that belong to one record whichever way their block begins."""
+    current, state, starts = None, None, None
+    for batch in batches:
+        files, blocks = batch["file_path"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
+        edges = [0, *np.flatnonzero(np.diff(files) | np.diff(blocks)) + 1, len(batch)]
+        for lines in (batch[first:end] for first, end in zip(edges, edges[1:], strict=False) if first < end):
+            if current != (current := (lines["file_path"][0], lines["block"][0])):
+                state, starts = (False, True), 0
+            outcomes = list(zip(lines["opens"].to_pylist(), lines["stays_open"].to_pylist(), strict=True))
+            is_open = np.array([[*accumulate(outcomes, lambda now, line: line[now], initial=s)] for s in state]).T
+            counts = starts + np.cumsum(~is_open[:-1], axis=0)
+            cuts = np.r_[0, np.flatnonzero(~is_open[1:-1].all(axis=1)) + 1, len(lines)]
+            firsts, ends = cuts[:-1], cuts[1:]
+            pairs = {"begins_open": is_open[firsts], "ends_open": is_open[ends], "starts_so_far": counts[firsts]}
+            joined = pc.binary_join(pa.ListArray.from_arrays(cuts, lines["text"].cast(pa.string())), "\n")
+            yield pa.record_batch(
+                {name: lines[name].take(firsts) for name in ("file_path", "block", "position")}
+                | {"text": joined, "surely_whole": ~(is_open[firsts] | is_open[ends]).any(axis=1)}
+                | {name: pa.array(pair.tolist()) for name, pair in pairs.items()}
+            )
+            state, starts = is_open[-1].tolist(), counts[-1]
+
+
+def _settled_blocks(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
+    """For each block, the `case` that holds, the records that start before it, and whether its file's header is right.
+
+    A block either ends in one state however it began, or keeps or flips the state. So it is enough to count the flips
+    since the last block of the first kind.
     """
-    so_far = Window.partitionBy("file_path", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     whole_file = Window.partitionBy("file_path")
-    earlier_blocks = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.when(F.col("begins_inside"), F.col("starts_if_inside")).otherwise(F.col("starts_if_outside"))
-    is_first_line = (F.col("block") == 0) & (F.count("*").over(so_far) == 1)
-
-    counted = (
-        lines.withColumn("edges", F.regexp_count("text", F.lit(_QUOTE_EDGE)))
-        .withColumn("is_header", is_first_line & _is_header(F.col("text"), layout))
-        .withColumn("flipped", (F.sum("edges").over(so_far) - F.col("edges")) % 2)
-        .withColumn("starts_if_inside", F.sum("flipped").over(so_far))
-        .withColumn("starts_if_outside", F.sum(1 - F.col("flipped")).over(so_far))
-    )
-    blocks = (
-        counted.groupBy("file_path", "block")
-        .agg(
-            F.sum("edges").alias("edges"),
-            *(F.max(name).alias(name) for name in ("is_header", "starts_if_inside", "starts_if_outside")),
-        )
-        .withColumn("begins_inside", F.coalesce(F.sum("edges").over(earlier_blocks), F.lit(0)) % 2 == 1)
-        .select(
-            "file_path",
-            "block",
-            "begins_inside",
-            F.coalesce(F.sum(starts).over(earlier_blocks), F.lit(0)).alias("earlier_starts"),
-            F.max("is_header").over(whole_file).alias("header_ok"),
-        )
+    earlier = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    is_header = (F.col("block") == 0) & _is_header(F.col("text"), layout)
+    blocks = pieces.groupBy("file_path", "block").agg(
+        F.min_by(is_header, "position").alias("is_header"),
+        F.array(*(F.max_by(F.col("ends_open")[case].cast("int"), "position") for case in (0, 1))).alias("ends"),
+        F.array(*(F.max(F.col("starts_so_far")[case]) for case in (0, 1))).alias("starts"),
     )
-    lines_in_order = F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"]
+    from_outside, from_inside, zero = F.col("ends")[0], F.col("ends")[1], F.lit(0)
+    last_sure = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), True).over(earlier)
     return (
-        counted.join(blocks, ["file_path", "block"])
-        .withColumn("record_no", F.col("earlier_starts") + starts - 1)
+        blocks.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+        .withColumn("case", ((F.coalesce(last_sure, zero) + F.col("flips")) % 2).cast("int"))
+        .withColumn("earlier_starts", F.coalesce(F.sum(F.col("starts")[F.col("case")]).over(earlier), zero))
+        .select("file_path", "block", "case", "earlier_starts", F.max("is_header").over(whole_file).alias("header_ok"))
+    )
+
+
+def records_of_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The same records from a scan of the lines (`file_path`, `block`, `position`, `text`) of large files.
+
+    The files are read once. A block cannot tell whether it begins inside a quoted field, so it follows both cases,
+    which as a rule agree from its first quoted field on. Only records that span lines before that point, or cross an
+    edge, are shuffled to be put together. A record beyond `LONGEST_RECORD_BYTES` comes without its text.
+    """
+    opens, stays_open = F.col("text").rlike(_ENDS_OPEN), F.concat(F.lit('"'), "text").rlike(_ENDS_OPEN)
+    pieces = materialize(lines.withColumns({"opens": opens, "stays_open": stays_open}).mapInArrow(_join_lines, _PIECES))
+    case, key = F.col("case"), ["file_path", "header_ok", "record_no"]
+    numbered = (
+        # One row per block, so no more than the scan has splits.
+        pieces.join(F.broadcast(materialize(_settled_blocks(pieces, layout))), ["file_path", "block"])
+        .withColumn("record_no", F.col("earlier_starts") + F.col("starts_so_far")[case] - 1)
         .where(F.col("header_ok") | (F.col("record_no") == 0))
-        .groupBy("file_path", "header_ok", "record_no")
-        .agg(F.array_join(lines_in_order, "\n").alias("record"))
+    )
+    is_part = ~F.col("surely_whole") & (F.col("begins_open")[case] | F.col("ends_open")[case])
+    parts = numbered.where(is_part & F.col("header_ok"))
+    sizes = parts.groupBy(key).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    too_long = materialize(sizes.where(F.col("bytes") > LONGEST_RECORD_BYTES).select(key))
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"], "\n")
+    first_line = F.substring_index("text", "\n", 1)
+    return union_tables(
+        numbered.where(~is_part & F.col("header_ok")).select(*key, F.col("text").alias("record")),
+        numbered.where(~F.col("header_ok") & ~F.col("begins_open")[case]).select(*key, first_line.alias("record")),
+        parts.join(too_long, key, "left_anti").groupBy(key).agg(in_order.alias("record")),
+        too_long,
     )
 
 
 def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """Type the fields of each record. Empty lines are skipped, empty fields are null and text is never trimmed.
 
-    `status` is 'header' or 'bad_header' on record 0, and 'ok', 'wrong_field_count' or 'bad_value' on the others.
-    `record` keeps the original text of every row that is not 'ok'.
+    `status` is 'header' or 'bad_header' on record 0, and 'ok', 'wrong_field_count', 'bad_value' or 'too_long' on the
+    others. `record` keeps the original text of every row that is not 'ok'.
     """
     text_fields = ", ".join(f"{name} string" for name in (*layout.schema.names, "_misfit"))
-    fields = F.from_csv("record", text_fields, {**RFC_4180, "columnNameOfCorruptRecord": "_misfit"})
+    # The parser fails on a record with very many fields, so it never gets one with a field too many.
+    too_wide = F.col("record").rlike(rf"\A(?:{_FIELD},){{{len(layout.schema)}}}")
+    parseable = F.when(too_wide, "," * len(layout.schema)).otherwise(F.col("record"))
+    fields = F.from_csv(parseable, text_fields, {**RFC_4180, "columnNameOfCorruptRecord": "_misfit"})
     typed = {field.name: parse_value(F.col(field.name), field.dataType) for field in layout.schema}
     unfit = [
         F.col(field.name).isNotNull() & typed[field.name].isNull()
@@ -97,6 +147,7 @@ def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     status = (
         F.when(~F.col("header_ok"), "bad_header")
         .when(F.col("record_no") == 0, "header")
+        .when(F.col("record").isNull(), "too_long")
         .when(F.col("_misfit").isNotNull(), "wrong_field_count")
         .when(F.array_contains(F.array(F.lit(False), *unfit), True), "bad_value")
         .otherwise("ok")
@@ -105,7 +156,7 @@ def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     without_line_end = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     return (
         records.withColumn("record", without_line_end)
-        .where((record != "") | (F.col("record_no") == 0))
+        .where(~record.eqNullSafe("") | (F.col("record_no") == 0))
         # Behind a generator the record is parsed once, however many later filters look at its fields.
         .select("*", F.inline(F.array(fields)))
         .withColumns({**typed, "status": status})

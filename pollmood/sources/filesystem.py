@@ -1,7 +1,7 @@
 """Folders on any file system that the Spark session can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()`, fetched from the JVM in one call instead of one per file."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+def count_input_files(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a column `uri`. The names stay in the JVM, which has listed them for the scan anyway."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).toDF("uri")
 
 
 def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -26,6 +33,7 @@ class Folder:
     """A folder as Spark's own readers and writers see it, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._as_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(self._as_path(path))
@@ -46,6 +54,12 @@ class Folder:
         """The location without scheme and host."""
         return self._path.toUri().getPath()
 
+    def partition(self, values: Mapping[str, object]) -> "Folder":
+        """The subfolder in which a partitioned write puts the rows with these values."""
+        naming = self._spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        texts = ("" if value is None else str(value) for value in values.values())
+        return Folder(self._spark, "/".join([self.location, *map(naming.getPartitionPathString, values, texts)]))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -77,5 +91,9 @@ class Folder:
         """The names of the subfolders that a Spark write has completed, in order."""
         return sorted(marker.getPath().getParent().getName() for marker in self._matching(f"{prefix}*/_SUCCESS"))
 
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match the pattern, also those that Spark's readers take for hidden."""
+        return [found.getPath().toString().removeprefix(self.location).lstrip("/") for found in self._matching(pattern)]
+
     def _matching(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._as_path(f"{literal_path(self.location)}/{pattern}")) or ()

@@ -39,9 +39,9 @@ class LandingFolder:
     """Delivered files, named by their path below `root`.
 
     A delivery is a `.csv` file directly in its layout's folder. With `include_exports`, the files in the run folders
-    that the collection jobs write count too. As everywhere in Spark, names that start with `_` or `.` mark files
-    still being written, and are not seen. A file of up to `whole_file_bytes` is read in one piece; a larger one is
-    shared among tasks.
+    that the collection jobs write count too. Spark cannot read a file whose name starts with `_` or `.`, so such a
+    delivery is reported as 'hidden_name' and has to be renamed. A file of up to `whole_file_bytes` is read in one
+    piece; a larger one is shared among tasks, with the same result.
     """
 
     spark: SparkSession
@@ -63,10 +63,21 @@ class LandingFolder:
 
     @cached_property
     def files(self) -> DataFrame:
-        """The `file_path` of every file. It comes from Spark's listing, because scans pass over empty files."""
-        uris = pa.array(input_files(self._read_text([self.root])), pa.string())
-        listing = self.spark.createDataFrame(pa.table({"uri": uris}))
-        return listing.select(self._relative_path("uri").alias("file_path"))
+        """The `file_path` of every file. It comes from listings, because scans pass over empty and hidden files."""
+        visible = input_files(self._read_text([self.root])).select(self._relative_path("uri").alias("file_path"))
+        hidden = Folder(self.spark, self.root).find("*/[._]*.csv")
+        return visible.union(self.spark.createDataFrame(pa.table({"file_path": hidden}))) if hidden else visible
+
+    def passed_over(self, layout: CsvLayout, scanned: DataFrame | None = None) -> DataFrame:
+        """Rejections for the layout's empty and hidden files: those that are not among the paths that a scan gave."""
+        if scanned is None:
+            scan = self.spark.read.load(literal_path(self.root), "binaryFile", recursiveFileLookup=True)
+            scanned = scan.select(self._relative_path("_metadata.file_path").alias("file_path"))
+        file_path = F.col("file_path")
+        status = F.when(file_path.rlike(r"/[._][^/]*\z"), "hidden_name").otherwise("bad_header")
+        missed = self.files.where(self.is_delivery(file_path, layout)).join(scanned, "file_path", "left_anti")
+        place = {"record_no": F.lit(0).cast("long"), "status": status, "record": F.lit(None).cast("string")}
+        return missed.withColumns(place)
 
     def records(self, layout: CsvLayout) -> DataFrame:
         """Parse all files of the layout. See `parse_records` for the columns."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pollmood.execution import concurrently, estimated_bytes
 from pollmood.session import STATE_STORE_SETTINGS, derived_session
-from pollmood.sources.filesystem import input_files, literal_path
+from pollmood.sources.filesystem import count_input_files, literal_path
 from pollmood.sources.scratch import scratch_folder
 from pollmood.sources.tables import read_parquet
 
@@ -41,9 +41,9 @@ def _split_into_files(table: DataFrame, batches: int) -> str:
 
 
 def _stream(session: SparkSession, path: str, table: DataFrame, batches: int) -> DataFrame:
-    if len(input_files(table)) < max(batches, 2):
+    if count_input_files(table) < max(batches, 2):
         path = _split_into_files(table, batches)
-    n_files = len(input_files(read_parquet(session, path, table.schema)))
+    n_files = count_input_files(read_parquet(session, path, table.schema))
     reader = session.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
     return reader.parquet(literal_path(path))
 

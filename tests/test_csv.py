@@ -12,6 +12,7 @@ from pollmood import schemas
 from pollmood.plans import names
 from pollmood.plans.ingest import ingest_raw_tables, load_delivery
 from pollmood.queries.inputs import Inputs
+from pollmood.sources import csv_records
 from pollmood.sources.csv_files import APPROVAL_CSV, COMMENTS_CSV, POSTS_CSV, read_csv, read_csv_folder, write_csv
 from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.exports import export_collection, read_collection
@@ -64,9 +65,36 @@ def test_each_faulty_record_is_kept_with_its_reason(landing_of):
     ]
 
 
-def test_a_stray_quote_does_not_swallow_the_next_record(landing_of):
-    records = landing_of({"comments/a.csv": comment_file('5" nail', "b")}).records(COMMENTS_CSV)
-    assert values(accepted(records), "comment_id") == ['5" nail', "b"]
+def test_a_stray_quote_does_not_swallow_the_next_records(landing_of):
+    comment_ids = ['5" nail', 'a nail of 5"', *["b"] * 100]
+    records = landing_of({"comments/a.csv": comment_file(*comment_ids)}).records(COMMENTS_CSV)
+    assert values(accepted(records), "comment_id") == comment_ids
+
+
+def test_a_record_of_very_many_fields_is_one_rejection(landing_of):
+    records = landing_of({"comments/a.csv": comment_file("a", "x," * 21_000, "b")}).records(COMMENTS_CSV)
+    assert rows(records, "record_no", "status") == [*enumerate(["header", "ok", "wrong_field_count", "ok"])]
+
+
+@pytest.mark.parametrize("block_bytes", [151, 1 << 20])
+def test_any_misuse_of_quotes_is_read_alike_whole_and_in_blocks(spark, tmp_path, configure, block_bytes):
+    choose = random.Random(block_bytes)
+    pieces = ['"', '""', ',"', '",', ",", "a", "\n", "\n", "\r\n", "\np,c,,,1,text,,,True,0\n"]
+    starts = [COMMENTS_CSV.header + "\n"] * 5 + ['"', "", COMMENTS_CSV.header + "\r\n"]
+    texts = (starts[n % 8] + "".join(choose.choices(pieces, k=choose.randrange(1, 150))) for n in range(12))
+    root = write_files(tmp_path, {f"comments/{n}.csv": text for n, text in enumerate(texts)})
+    expected = rows(LandingFolder(spark, root).records(COMMENTS_CSV))
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    assert rows(LandingFolder(spark, root, whole_file_bytes=0).records(COMMENTS_CSV)) == expected
+
+
+def test_a_record_that_no_task_could_hold_is_rejected_unread(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD_BYTES", 1000)
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    root = write_files(tmp_path, {"comments/a.csv": comment_file("a", '"' + "line\n" * 400 + '"', "b")})
+    records = LandingFolder(spark, root, whole_file_bytes=0).records(COMMENTS_CSV)
+    assert rows(records, "record_no", "status") == [*enumerate(["header", "ok", "too_long", "ok"])]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 30])
@@ -91,6 +119,8 @@ def test_a_missing_landing_folder_is_named(spark, tmp_path):
 
 def test_ingest_accounts_for_every_file_and_can_be_repeated(spark, namespace, tmp_path):
     files = {
+        "comments/.net %20.csv": comment_file("x"),
+        "comments/_a.csv": comment_file("x"),
         "comments/a b.csv": comment_file("a", "a", "too,many"),
         "comments/empty.csv": "",
         "comments/header.csv": comment_file(),
@@ -100,12 +130,13 @@ def test_ingest_accounts_for_every_file_and_can_be_repeated(spark, namespace, tm
     landing = LandingFolder(spark, write_files(tmp_path / "landing", files))
     for _ in range(2):
         manifest = ingest_raw_tables(landing, namespace)
-    outcomes = [("loaded", 2, 1), ("bad_header", 0, 0), ("loaded", 0, 0), ("ignored", 0, 0), ("bad_header", 0, 0)]
+    outcomes = [("hidden_name", 0, 0)] * 2
+    outcomes += [("loaded", 2, 1), ("bad_header", 0, 0), ("loaded", 0, 0), ("ignored", 0, 0), ("bad_header", 0, 0)]
     assert rows(manifest) == [(name, *outcome) for name, outcome in zip(files, outcomes, strict=True)]
     assert values(namespace.read_table(names.RAW_COMMENTS), "comment_id") == ["a", "a"]
     assert namespace.read_table(names.RAW_APPROVAL).isEmpty()
     quarantined = values(namespace.read_table(names.quarantine_of(names.RAW_COMMENTS)), "file_path")
-    assert quarantined == ["comments/a b.csv", "comments/empty.csv"]
+    assert quarantined == list(files)[:4]
 
 
 def test_a_delivery_that_stopped_halfway_is_completed_not_doubled(spark, namespace, tmp_path):
@@ -150,9 +181,9 @@ def test_an_export_never_replaces_files_from_elsewhere(spark, tmp_path):
 
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
-    queries = ["farm bill", "a/b=c%20", "007", "CAFÉ", ""]
+    queries = ["farm bill", "a/b=c%20", "007", "CAFÉ", "", "/" * 80, "é" * 200 + "a", "é" * 200 + "b"]
     records = [
-        {"body": text, "post_id": text, "subreddit": text, "selftext": text, "search_query": queries[n % 5]}
+        {"body": text, "post_id": text, "subreddit": text, "selftext": text, "search_query": queries[n % 8]}
         | {"created_utc": at("2025-09-28 03:00"), "collected_at": at("2025-09-28 03:00"), "upvote_ratio": 1e-5}
         for n, text in enumerate([None, *awkward_texts(400)])
     ]
