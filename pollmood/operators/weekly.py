@@ -23,12 +23,9 @@ SIDE_MEASURES = (*_measure_names("post"), *_measure_names("comment"))
 MEASURES = (*SIDE_MEASURES, "weighted_sentiment", "sentiment_index")
 
 
-def side_measures(side: Side, only: Column | None = None) -> list[Column]:
-    """Aggregates over scored rows, or `only` some: mean sentiment, mean votes, and the positive and negative shares."""
-    sentiment, score, category = (
-        F.col(name) if only is None else F.when(only, F.col(name))
-        for name in ("sentiment", "score", "sentiment_category")
-    )
+def side_measures(side: Side) -> list[Column]:
+    """Aggregates over scored rows: mean sentiment, mean votes, and the positive and negative shares."""
+    sentiment, score, category = map(F.col, ("sentiment", "score", "sentiment_category"))
     values = F.avg(sentiment), F.avg(score), category_share(category, "positive"), category_share(category, "negative")
     return [value.alias(name) for value, name in zip(values, _measure_names(side), strict=True)]
 

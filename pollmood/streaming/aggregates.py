@@ -1,58 +1,111 @@
 """Streams that keep a summary table current. A row counts where it belongs, however late it arrives."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollmood.execution import estimated_bytes
 from pollmood.functions.dates import utc_date
-from pollmood.functions.measures import category_share
+from pollmood.functions.measures import classify_sentiment
 from pollmood.operators.bursts import activity_slots, extend_bursts
-from pollmood.operators.frames import stack_sources
+from pollmood.operators.frames import drop_missing, stack_sources
 from pollmood.operators.polls import clean_polls, expand_to_weeks
-from pollmood.operators.scoring import Scorer, score_comments, score_posts
-from pollmood.operators.weekly import side_measures, with_indices, with_week
+from pollmood.operators.scoring import Scorer
+from pollmood.operators.weekly import MEASURES, with_indices, with_week
 from pollmood.streaming.job import QUARANTINE, RESULT, StreamJob
 
 _STRETCH_SCHEMA = "post_id string, first_at timestamp, last_at timestamp, n_comments bigint, sentiment_sum double"
 
 
+def _tallies(side: str, only: Column) -> dict[str, Column]:
+    """What `only` some scored rows add to the sums from which the measures of a side follow."""
+    category, score = classify_sentiment(F.col("sentiment")), F.col("score")
+    terms = {
+        f"n_{side}s": F.lit(1),
+        f"{side}_sentiment_sum": F.col("sentiment"),
+        f"{side}_score_sum": score.cast("double"),
+        f"n_voted_{side}s": score.isNotNull().cast("int"),
+        f"n_positive_{side}s": (category == "positive").cast("int"),
+        f"n_negative_{side}s": (category == "negative").cast("int"),
+    }
+    return {name: F.when(only, term).otherwise(0) for name, term in terms.items()}
+
+
+def _side_measures(side: str) -> dict[str, Column]:
+    return {
+        f"avg_{side}_sentiment": F.try_divide(f"{side}_sentiment_sum", f"n_{side}s"),
+        f"avg_{side}_score": F.try_divide(f"{side}_score_sum", f"n_voted_{side}s"),
+        f"pct_positive_{side}s": F.try_divide(f"n_positive_{side}s", f"n_{side}s"),
+        f"pct_negative_{side}s": F.try_divide(f"n_negative_{side}s", f"n_{side}s"),
+    }
+
+
+def _keep_sums(
+    job: StreamJob,
+    stream: DataFrame,
+    tally: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    with_measures: Callable[[DataFrame], DataFrame],
+    shown: Sequence[str],
+) -> None:
+    """Keep one row per key with the sums of what `tally` makes of each batch, and the measures that follow from them.
+
+    A batch is a plain table, so any scorer can be applied to it, also one that joins a large lexicon.
+    """
+    nothing = tally(stream.sparkSession.createDataFrame([], stream.schema).limit(0))
+
+    def summed(tallies: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in nothing.columns if name not in keys)
+        return with_measures(tallies.groupBy(*keys).agg(*sums))
+
+    def absorb(arrived: DataFrame, batch: int) -> None:
+        so_far = table.read(before=batch).select(nothing.columns)
+        table.replace(summed(so_far.union(tally(arrived))), version=batch)
+
+    table = job.table(RESULT, summed(nothing).schema)
+    job.view(RESULT, lambda: table.read().select(*keys, *shown))
+    job.for_each_batch(stream, absorb)
+
+
 def weekly_sentiment(job: StreamJob, posts: DataFrame, comments: DataFrame, scorer: Scorer) -> None:
-    """Keep the row counts and the ten sentiment measures of every week. The state is one row per week."""
-    columns = ("created_utc", "score", "sentiment", "sentiment_category")
-    rows = stack_sources(
+    """Keep the row counts and the ten sentiment measures of every week."""
+    texts = stack_sources(
         "side",
-        post=score_posts(posts, scorer).select(*columns),
-        comment=score_comments(comments, scorer).select(*columns),
-    )
-    is_post = F.col("side") == "post"
-    weeks = (
-        with_week(rows)
-        .groupBy("week")
-        .agg(
-            F.count_if(is_post).alias("n_posts"),
-            F.count_if(~is_post).alias("n_comments"),
-            *side_measures("post", is_post),
-            *side_measures("comment", ~is_post),
-        )
+        post=posts.select("created_utc", "score", F.col("title").alias("text")),
+        comment=comments.select("created_utc", "score", F.col("body").alias("text")),
     )
-    job.keep_current(with_indices(weeks))
+    tallies = _tallies("post", F.col("side") == "post") | _tallies("comment", F.col("side") == "comment")
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return scorer(with_week(rows), "text").withColumns(tallies).select("week", *tallies)
+
+    def with_measures(sums: DataFrame) -> DataFrame:
+        return with_indices(sums.withColumns(_side_measures("post") | _side_measures("comment")))
+
+    _keep_sums(job, texts, tally, ["week"], with_measures, ["n_posts", "n_comments", *MEASURES])
 
 
 def sliding_topic_sentiment(job: StreamJob, comments: DataFrame, scorer: Scorer, days: int = 7) -> None:
     """Keep each topic's comment sentiment over windows of so many days, one starting at every midnight UTC."""
-    windows = (
-        score_comments(comments, scorer)
-        .groupBy("search_query", F.window("created_utc", f"{days} days", "1 day"))
-        .agg(
+    measures = {
+        "avg_sentiment": F.col("sentiment_sum") / F.col("n_comments"),
+        "pct_negative": F.col("n_negative") / F.col("n_comments"),
+    }
+
+    def tally(rows: DataFrame) -> DataFrame:
+        scored = scorer(drop_missing(rows, ["created_utc"]), "body")
+        daily = scored.groupBy("search_query", utc_date(F.col("created_utc")).alias("day")).agg(
             F.count("*").alias("n_comments"),
-            F.avg("sentiment").alias("avg_sentiment"),
-            category_share(F.col("sentiment_category"), "negative").alias("pct_negative"),
+            F.sum("sentiment").alias("sentiment_sum"),
+            F.count_if(classify_sentiment(F.col("sentiment")) == "negative").alias("n_negative"),
         )
-    )
-    job.keep_current(
-        windows.withColumn("window", utc_date(F.col("window.start"))).withColumnRenamed("window", "window_start")
-    )
+        return daily.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", days - 1), "day"))).drop("day")
+
+    keys, shown = ["search_query", "window_start"], ["n_comments", *measures]
+    texts = comments.select("search_query", "created_utc", "body")
+    _keep_sums(job, texts, tally, keys, lambda sums: sums.withColumns(measures), shown)
 
 
 def weekly_approval(job: StreamJob, polls: DataFrame, terms: DataFrame) -> None:

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollmood.execution import cached, concurrently
+from pollmood.functions.dates import utc_date
 from pollmood.operators.frames import drop_missing, stack_sources, union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.operators.scoring import Scorer, score_comments
@@ -36,7 +37,8 @@ def ingest_comments(
     """Score each newly delivered comment file once, and quarantine wrong headers and malformed records.
 
     The stream carries only file names. Each batch's files are read as the batch job reads them, so the same rules
-    apply and a very large file is still shared among tasks.
+    apply and a very large file is still shared among tasks. Empty and hidden files, which no stream carries, are
+    quarantined by the first batch that finds them in the folder.
     """
     # Left alone, Spark starts a task for each file of a batch just to look up its size.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _LISTING_TASKS}
@@ -47,11 +49,13 @@ def ingest_comments(
 
     def load(new_files: DataFrame, batch: int) -> None:
         paths = [row.file_path for row in new_files.collect()]
+        reported = quarantine.read(before=batch).where(F.col("record_no") == 0)
+        passed_over = replace(landing).passed_over(COMMENTS_CSV).join(reported, "file_path", "left_anti")
         with cached(landing.records_of(paths, COMMENTS_CSV)) as parsed:
             concurrently(
                 landing.spark,
                 lambda: scored.append(score_comments(accepted(parsed), scorer), version=batch),
-                lambda: quarantine.append(rejected(parsed), version=batch),
+                lambda: quarantine.append(rejected(parsed).unionByName(passed_over), version=batch),
             )
 
     job.for_each_batch(landing.arrivals(COMMENTS_CSV, files_per_batch), load)
@@ -79,20 +83,21 @@ def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame) -> No
 
     Either side may be years late, so a stream-stream join would have to hold every row in its state, and a busy
     thread in one partition of it. Instead, what has arrived is kept in tables. A batch matches its comments with
-    all known posts, and its newly known posts with the earlier comments.
+    the known posts, and its newly known posts with the earlier comments. Only rows of one run can match, so these
+    tables are shelved by the month of the run, and a batch reads just the months that occur in it.
     """
     comments, posts = comments.select(*ENRICHED_COLUMNS), posts.select(*RUN_POST, "subreddit")
     seen_comments, seen_posts = job.table("seen_comments", comments.schema), job.table("seen_posts", posts.schema)
     matched = job.table(RESULT, StructType([*comments.schema, posts.schema["subreddit"]]))
+    run_month, is_post = F.trunc(utc_date(F.col("collected_at")), "month").cast("string"), F.col("side") == "post"
 
     def match(arrived: DataFrame, batch: int) -> None:
-        # Only rows of the same runs can match, and this range lets Parquet skip most of the others unread.
-        same_runs = F.col("collected_at").between(*_run_span(arrived))
-        earlier_comments = seen_comments.read(before=batch).where(same_runs)
-        earlier_posts = seen_posts.read(before=batch).where(same_runs)
-        new_comments = arrived.where(F.col("side") == "comment").select(comments.columns)
-        arrived_posts = arrived.where(F.col("side") == "post").select(posts.columns)
-        seen_posts.append(arrived_posts.subtract(earlier_posts), version=batch)
+        has_posts = dict(arrived.groupBy(run_month).agg(F.bool_or(is_post)).collect())
+        earlier_comments = seen_comments.read_shelves(filter(has_posts.get, has_posts), before=batch)
+        earlier_posts = seen_posts.read_shelves(has_posts, before=batch)
+        new_comments = arrived.where(~is_post).select(comments.columns)
+        arrived_posts = arrived.where(is_post).select(posts.columns)
+        seen_posts.append(arrived_posts.subtract(earlier_posts), version=batch, shelf=run_month)
         new_posts = seen_posts.written_since(batch)
         pairs = union_tables(
             lookup_join(new_comments, earlier_posts.unionByName(new_posts), RUN_POST, "inner"),
@@ -101,12 +106,7 @@ def enrich_comments(job: StreamJob, comments: DataFrame, posts: DataFrame) -> No
         concurrently(
             arrived.sparkSession,
             lambda: matched.append(pairs, version=batch),
-            lambda: seen_comments.append(new_comments, version=batch),
+            lambda: seen_comments.append(new_comments, version=batch, shelf=run_month),
         )
 
     job.for_each_batch(drop_missing(stack_sources("side", comment=comments, post=posts), RUN_POST), match)
-
-
-def _run_span(rows: DataFrame) -> list[Column]:
-    micros = F.unix_micros("collected_at")
-    return [F.timestamp_micros(F.lit(bound or 0)) for bound in rows.agg(F.min(micros), F.max(micros)).first()]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from pollmood.operators.scoring import MAX_EMBEDDED_WORDS, LexiconScorer
 from pollmood.schemas import TABLES
 from pollmood.sources.csv_files import COMMENTS_CSV
 from pollmood.sources.landing import LandingFolder
@@ -12,7 +13,7 @@ from pollmood.sources.tables import store
 from pollmood.streaming import aggregates, comments
 from pollmood.streaming.job import QUARANTINE, StreamJob
 from pollmood.streaming.replay import replay
-from tests.support import assert_rows, at, rows, table, values, write_files
+from tests.support import LEXICON, assert_rows, at, rows, table, unreadable, values, write_files
 
 RUN = {"search_query": "q", "collected_at": at("2025-01-01")}
 
@@ -55,12 +56,19 @@ def test_each_file_is_scored_once_even_if_the_folder_appears_later(feed, scorer,
         {},
         {"comments/a [b].csv": f"{COMMENTS_CSV.header}\np,a,,,1,good,,,,\nshort", "comments/wrong.csv": "x,y\n1,2"},
         {"comments/late.csv": f"{COMMENTS_CSV.header}\np,a,,,1,bad,,,,", "comments/old/x.csv": "not read"},
+        {"comments/empty.csv": "", "comments/_hidden.csv": COMMENTS_CSV.header},
+        {"comments/header.csv": COMMENTS_CSV.header},
     ]
     for files in deliveries:
         write_files(landing, files)
         job = feed.run(lambda job: comments.ingest_comments(job, LandingFolder(feed.spark, str(landing)), scorer))
     assert rows(job.read(), "file_path", "sentiment") == [("comments/a [b].csv", 0.7), ("comments/late.csv", -0.7)]
-    assert rows(job.read(QUARANTINE), "status", "record") == [("bad_header", "x,y"), ("wrong_field_count", "short")]
+    assert rows(job.read(QUARANTINE), "file_path", "status", "record") == [
+        ("comments/_hidden.csv", "hidden_name", None),
+        ("comments/a [b].csv", "wrong_field_count", "short"),
+        ("comments/empty.csv", "bad_header", None),
+        ("comments/wrong.csv", "bad_header", "x,y"),
+    ]
 
 
 def test_a_repeat_is_suppressed_years_later(feed):
@@ -89,9 +97,30 @@ def test_a_comment_meets_its_post_whichever_comes_first(feed):
     assert_rows(job.read().select("comment_id", "subreddit"), expected)
 
 
-def test_a_late_row_counts_in_its_own_week(feed, scorer):
+def test_a_late_row_does_not_open_the_months_in_between(feed):
+    def start(job):
+        comments.enrich_comments(job, feed.stream("forum_comments"), feed.stream("forum_posts"))
+
+    def seen(*years):
+        return [RUN | {"post_id": "p", "subreddit": "one", "collected_at": at(f"{year}-01-01")} for year in years]
+
+    feed.run(start, forum_comments=seen(2015, 2020, 2025), forum_posts=seen(2020))
+    with unreadable(feed.root.glob("job/seen_comments/*/shelf=2020-*/*.parquet")):
+        job = feed.run(start, forum_posts=seen(2015, 2025))
+    assert job.read().count() == 3
+
+
+@pytest.fixture(params=["embedded", "joined"])
+def any_scorer(request, spark, scorer):
+    if request.param == "embedded":
+        return scorer
+    fillers = [(f"filler{number}", "polar", 1) for number in range(MAX_EMBEDDED_WORDS)]
+    return LexiconScorer(table(spark, "sentiment_lexicon", [*LEXICON, *fillers]))
+
+
+def test_a_late_row_counts_in_its_own_week(feed, any_scorer):
     def start(job):
-        aggregates.weekly_sentiment(job, feed.stream("forum_posts"), feed.stream("forum_comments"), scorer)
+        aggregates.weekly_sentiment(job, feed.stream("forum_posts"), feed.stream("forum_comments"), any_scorer)
 
     old, new = {"created_utc": at("2015-01-05")}, {"created_utc": at("2025-01-06")}
     feed.run(start, forum_comments=[old | {"body": "good"}, new | {"body": "bad"}, {"body": "undated"}])
@@ -100,9 +129,9 @@ def test_a_late_row_counts_in_its_own_week(feed, scorer):
     assert_rows(weeks, [(date(2015, 1, 5), 1, 1, 0.75), (date(2025, 1, 6), 0, 1, -0.35)])
 
 
-def test_a_comment_lies_in_seven_windows(feed, scorer):
+def test_a_comment_lies_in_seven_windows(feed, any_scorer):
     def start(job):
-        aggregates.sliding_topic_sentiment(job, feed.stream("forum_comments"), scorer)
+        aggregates.sliding_topic_sentiment(job, feed.stream("forum_comments"), any_scorer)
 
     feed.run(start, forum_comments=[RUN | {"created_utc": at("2024-01-08"), "body": "bad"}])
     job = feed.run(start, forum_comments=[RUN | {"created_utc": at("2024-01-07 23:59:59")}])
