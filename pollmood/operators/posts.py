@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from pollmood.functions.dates import PERIODS, from_epoch_seconds, in_period, in_range, instant
+from pollmood.functions.dates import PERIODS, from_epoch_seconds, in_period, in_range, instant, period_start
 from pollmood.functions.text import contains_all, search_terms, searchable_text
 from pollmood.operators.ordering import Order, first_rows
 
@@ -44,16 +45,29 @@ def created_between(start: datetime | None, end: datetime) -> Column:
     return in_range(F.col("created_utc"), instant(start) if start else F.lit(None), instant(end))
 
 
+def _created_within(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    created = F.col("created_utc")
+    if isinstance(rows.schema["created_utc"].dataType, NumericType):
+        # Only a comparison of the stored seconds themselves reaches the file scan. It leaves room for their rounding.
+        rows = rows.where(in_range(created, start.cast("double") - 1, end.cast("double") + 1))
+        created = from_epoch_seconds(created)
+    return rows.where(in_range(created, start, end))
+
+
 def filter_date_range(rows: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
-    """Keep the rows created from `start`, if given, to `end`. Undated rows go."""
-    return rows.where(created_between(start, end))
+    """Keep the rows created from `start`, if given, to `end`. Undated rows go.
+
+    `created_utc` may be a timestamp or epoch seconds. Filter the archive before normalizing it, so that the scan can
+    skip what lies outside the bounds.
+    """
+    return _created_within(rows, instant(start) if start else F.lit(None), instant(end))
 
 
 def filter_recent(rows: DataFrame, period: str, as_of: datetime) -> DataFrame:
     """Keep the rows created in the trailing hour, day, week, month or year, or at 'all' times, up to `as_of`."""
     if period not in PERIODS:
         raise ValueError(f"The period must be one of {', '.join(PERIODS)}, not {period!r}")
-    return rows.where(in_period(F.col("created_utc"), F.lit(period), instant(as_of)))
+    return _created_within(rows, period_start(F.lit(period), instant(as_of)), instant(as_of))
 
 
 def posts_with_comments(posts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pollmood.operators.frames import union_tables
 from pollmood.operators.joins import lookup_join
 from pollmood.operators.ordering import number_rows_per_group
 from pollmood.operators.posts import budget_order, normalize_posts, post_text, posts_with_comments
-from pollmood.operators.threads import flatten_threads
+from pollmood.operators.threads import cap_comments_per_post
 
 _CARRIED = ("request_id", *schemas.RUN_KEY, "comment_limit")
 
@@ -59,8 +59,7 @@ def requested_posts(hits: DataFrame) -> DataFrame:
 def requested_comments(posts: DataFrame, threads: DataFrame) -> DataFrame:
     """The comments of `requested_posts`, up to each request's limit per post."""
     wanted_threads = threads.join(posts_with_comments(posts).select("post_id", *_CARRIED), "post_id")
-    limit = F.col("comment_limit")
-    return flatten_threads(wanted_threads).where(limit.isNull() | (F.col("bfs_rank") <= limit))
+    return cap_comments_per_post(wanted_threads, F.col("comment_limit"))
 
 
 def request_outcomes(validated: DataFrame, hits: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ small helper walks each thread once, inside the task that scanned it, and nothin
 import json
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,23 +21,17 @@ from pollmood import schemas
 from pollmood.functions.dates import from_epoch_seconds
 from pollmood.operators.posts import FORUM_URL
 
-_NODE = pa.struct(
-    {
-        "status": pa.string(),
-        "bfs_rank": pa.int32(),
-        "comment_id": pa.string(),
-        "author": pa.string(),
-        "created_utc": pa.float64(),
-        "score": pa.int64(),
-        "body": pa.string(),
-        "permalink": pa.string(),
-        "parent_id": pa.string(),
-        "depth": pa.int32(),
-    }
-)
+_ESSENTIALS = {
+    "status": pa.string(),
+    "bfs_rank": pa.int32(),
+    "comment_id": pa.string(),
+    "parent_id": pa.string(),
+    "created_utc": pa.float64(),
+}
 _NODES_PER_BATCH = 10_000
 _YEAR_1, _YEAR_10000 = -62_135_596_800, 253_402_300_800
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
 
 
 def _text(value: object) -> str | None:
@@ -55,81 +49,124 @@ def _seconds(value: object) -> float | None:
     return float(value) if type(value) in (int, float) and _YEAR_1 <= value < _YEAR_10000 else None
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+# The fields that a comment can do without, each with its type and its conversion.
+_DETAILS: dict[str, tuple[pa.DataType, Callable]] = {
+    "author": (pa.string(), _text),
+    "score": (pa.int64(), partial(_integer, bits=64)),
+    "body": (pa.string(), _text),
+    "permalink": (pa.string(), _text),
+    "depth": (pa.int32(), partial(_integer, bits=32)),
+}
+DETAILS = tuple(_DETAILS)
+
+
+def _loads(text: str, inner_values: deque) -> object:
+    """Parse JSON in which `NaN` stands for the next inner value. Beyond those, it is refused as JSON demands."""
+
+    def next_inner(constant: str) -> object:
+        if not inner_values:
+            raise ValueError(f"{constant} is not JSON")
+        return inner_values.popleft()
 
+    return json.loads(text, parse_constant=next_inner)
 
-def _breadth_first(thread_json: str | None) -> Iterator[tuple]:
-    """One `_NODE` per comment, level by level, or a single one that marks the whole thread as unreadable."""
+
+def _loads_inside_out(text: str) -> object:
+    """Parse each array or object when it closes, with those inside it already parsed, so that nothing recurses."""
+    unclosed, done = [([], deque())], 0
+    for mark in _STRING_OR_BRACKET.finditer(text):
+        if mark[0] in ("[", "{"):
+            unclosed[-1][0].append(text[done : mark.start()] + " NaN ")
+            unclosed.append(([], deque()))
+            done = mark.start()
+        elif mark[0] in ("]", "}") and len(unclosed) > 1:
+            parts, inner_values = unclosed.pop()
+            unclosed[-1][1].append(_loads("".join(parts) + text[done : mark.end()], inner_values))
+            done = mark.end()
+    parts, inner_values = unclosed.pop()
+    return _loads("".join(parts) + text[done:], inner_values)
+
+
+def _parse_thread(text: str) -> object:
     try:
-        roots = json.loads(thread_json or "", parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        return _loads(text, deque())
+    except RecursionError:
+        return _loads_inside_out(text)
+
+
+def _breadth_first(thread_json: str | None, limit: int | None, details: Sequence[str]) -> Iterator[tuple]:
+    """The fields of each comment, level by level, or a single row that marks the whole thread as unreadable."""
+    try:
+        roots = _parse_thread(thread_json or "")
+    except ValueError:
         roots = None
     if not isinstance(roots, list):
-        yield ("unreadable_thread", *[None] * (len(_NODE) - 1))
+        yield ("unreadable_thread", *[None] * (len(_ESSENTIALS) + len(details) - 1))
         return
+    conversions = [(name, _DETAILS[name][1]) for name in details]
     waiting, rank = deque(roots), 0
-    while waiting:
+    while waiting and (limit is None or rank < limit):
         node = waiting.popleft()
         if not isinstance(node, dict) or node.get("kind") != "comment":
             continue
         if isinstance(node.get("replies"), list):
             waiting.extend(node["replies"])
-        comment_id, parent_id = _text(node.get("comment_id")), _text(node.get("parent_id"))
-        created = _seconds(node.get("created_utc"))
-        readable = None not in (comment_id, parent_id, created)
-        rank += readable
-        yield (
-            "ok" if readable else "unreadable_comment",
-            rank if readable else None,
-            comment_id,
-            _text(node.get("author")),
-            created,
-            _integer(node.get("score"), 64),
-            _text(node.get("body")),
-            _text(node.get("permalink")),
-            parent_id,
-            _integer(node.get("depth"), 32),
-        )
-
-
-def _walk_batches(json_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        needed = _text(node.get("comment_id")), _text(node.get("parent_id")), _seconds(node.get("created_utc"))
+        rank += None not in needed
+        verdict = ("unreadable_comment", None) if None in needed else ("ok", rank)
+        yield (*verdict, *needed, *[convert(node.get(name)) for name, convert in conversions])
+
+
+def _node_type(details: Sequence[str]) -> pa.StructType:
+    return pa.struct(_ESSENTIALS | {name: _DETAILS[name][0] for name in details})
+
+
+def _walk_batches(details: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    node_type = _node_type(details)
     for batch in batches:
-        carried = batch.drop_columns([json_column])
-        found = ((row, node) for row, text in enumerate(batch[json_column]) for node in _breadth_first(text.as_py()))
+        carried = batch.drop_columns(["_json", "_limit"])
+        threads = enumerate(zip(batch["_json"], batch["_limit"].to_pylist(), strict=True))
+        found = ((row, node) for row, (text, limit) in threads for node in _breadth_first(text.as_py(), limit, details))
         while chunk := list(islice(found, _NODES_PER_BATCH)):
             rows, nodes = zip(*chunk, strict=True)
-            columns = carried.take(pa.array(rows)).columns + pa.array(nodes, _NODE).flatten()
-            yield pa.record_batch(columns, names=carried.schema.names + _NODE.names)
+            columns = carried.take(pa.array(rows)).columns + pa.array(nodes, node_type).flatten()
+            yield pa.record_batch(columns, names=carried.schema.names + node_type.names)
 
 
 def normalize_comments(raw_comments: DataFrame, base_url: str = FORUM_URL) -> DataFrame:
     """Comments as the forum serves them, as collected records: a timestamp, an absolute link, `is_root` and a depth."""
-    return raw_comments.withColumns(
-        {
-            "created_utc": from_epoch_seconds(F.col("created_utc")),
-            "permalink": F.concat(F.lit(base_url), "permalink"),
-            "is_root": F.col("parent_id").startswith(schemas.POST_PREFIX),
-            "depth": F.coalesce("depth", F.lit(0)),
-        }
-    )
+    rewritten = {
+        "created_utc": from_epoch_seconds(F.col("created_utc")),
+        "permalink": F.concat(F.lit(base_url), "permalink"),
+        "depth": F.coalesce("depth", F.lit(0)),
+    }
+    present = {name: value for name, value in rewritten.items() if name in raw_comments.columns}
+    return raw_comments.withColumns(present | {"is_root": F.col("parent_id").startswith(schemas.POST_PREFIX)})
 
 
-def thread_nodes(threads: DataFrame, json_column: str = "comments_json") -> DataFrame:
+def thread_nodes(
+    threads: DataFrame,
+    json_column: str = "comments_json",
+    limit: Column | int | None = None,
+    details: Sequence[str] = DETAILS,
+) -> DataFrame:
     """One row per comment node as stored, beside the thread's other columns. Placeholders go, with their contents.
 
     `status` is 'ok', 'unreadable_comment' for a node without an id, a parent or a numeric time (its replies still
     count), or 'unreadable_thread' on the only row of a thread that is no JSON array. `bfs_rank` numbers the 'ok'
-    rows of a thread from 1, by nesting level and then by order in the document.
+    rows of a thread from 1, by nesting level and then by order in the document. The walk ends when that number
+    reaches `limit`, unless this is null. Of the optional fields, only the given `details` are read.
     """
-    schema = StructType([*threads.drop(json_column).schema, *from_arrow_schema(pa.schema(_NODE))])
-    return threads.mapInArrow(partial(_walk_batches, json_column), schema)
+    given = threads.withColumn("_limit", F.lit(limit).cast("long")).withColumnRenamed(json_column, "_json")
+    schema = StructType([*threads.drop(json_column).schema, *from_arrow_schema(pa.schema(_node_type(details)))])
+    return given.mapInArrow(partial(_walk_batches, details), schema)
 
 
 def readable_comments(nodes: DataFrame, base_url: str = FORUM_URL) -> DataFrame:
     """The comment records among `thread_nodes`, followed by their other columns."""
     comments = normalize_comments(nodes.where(F.col("status") == "ok").drop("status"), base_url)
-    return comments.select(*dict.fromkeys([*schemas.COMMENT.names, *comments.columns]))
+    record = [name for name in schemas.COMMENT.names if name in comments.columns]
+    return comments.select(*dict.fromkeys([*record, *comments.columns]))
 
 
 def unreadable_nodes(nodes: DataFrame) -> DataFrame:
@@ -142,6 +179,8 @@ def flatten_threads(threads: DataFrame, json_column: str = "comments_json", base
     return readable_comments(thread_nodes(threads, json_column), base_url)
 
 
-def cap_comments_per_post(comments: DataFrame, limit: int | None) -> DataFrame:
-    """The first flattened comments of each post in breadth-first order; all of them without a limit."""
-    return comments if limit is None else comments.where(F.col("bfs_rank") <= limit)
+def cap_comments_per_post(
+    threads: DataFrame, limit: Column | int | None, details: Sequence[str] = DETAILS
+) -> DataFrame:
+    """The first comments of each thread in breadth-first order; all of them without a limit."""
+    return readable_comments(thread_nodes(threads, limit=limit, details=details))

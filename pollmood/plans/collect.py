@@ -50,10 +50,10 @@ class Collection(NamedTuple):
 
 
 def _select_posts(archive_posts: DataFrame, search: TopicSearch) -> DataFrame:
-    posts = post_ops.normalize_posts(post_ops.search_posts(archive_posts, search.communities, search.query))
+    posts = post_ops.search_posts(archive_posts, search.communities, search.query)
     if search.time_filter:
         posts = post_ops.filter_recent(posts, search.time_filter, search.run_at)
-    posts = post_ops.filter_date_range(posts, search.start, search.end or search.run_at)
+    posts = post_ops.normalize_posts(post_ops.filter_date_range(posts, search.start, search.end or search.run_at))
     if search.post_limit is not None:
         posts = post_ops.cap_posts(posts, search.communities, search.post_limit)
     return posts.select(schemas.POST.names)
@@ -67,15 +67,15 @@ def collect_topic(archive_posts: DataFrame, threads: DataFrame, search: TopicSea
     run = {"search_query": F.lit(search.query), "collected_at": instant(search.run_at)}
     posts = materialize(_select_posts(archive_posts, search)).withColumns(run)
     wanted = threads.join(post_ops.posts_with_comments(posts).select("post_id", "subreddit"), "post_id")
-    flattened = thread_ops.cap_comments_per_post(thread_ops.flatten_threads(wanted), search.comment_limit)
+    flattened = thread_ops.cap_comments_per_post(wanted, search.comment_limit)
     comments = materialize(flattened.select("subreddit", *schemas.COMMENT.names).withColumns(run))
-    export_collection(posts, comments, folder)
+    export_collection(posts, comments, folder, runs=posts.sparkSession.range(1, numPartitions=1).withColumns(run))
     report("Highest-scoring comments", top_comments(comments).drop(*schemas.RUN_KEY).orderBy("comment_rank"))
     return Collection(posts.drop(*run), comments.drop(*run))
 
 
 def collect_requests(requests: DataFrame, archive_posts: DataFrame, threads: DataFrame, folder: str) -> DataFrame:
-    """Run all valid stored requests at once, and return the outcome of every request.
+    """Run all valid stored requests at once, and return the outcome of every request, stored in `_index/outcomes`.
 
     Each is exported below its query and run time, in a folder of its own in case another shares both.
     """
@@ -83,12 +83,16 @@ def collect_requests(requests: DataFrame, archive_posts: DataFrame, threads: Dat
     hits = materialize(request_ops.request_hits(validated, archive_posts))
     posts = materialize(request_ops.requested_posts(hits))
     comments = materialize(request_ops.requested_comments(posts, threads))
-    export_collection(posts, comments, folder, more_labels=["request_id"])
-    return request_ops.request_outcomes(validated, hits, posts, comments)
+    runs = validated.where(F.col("problem").isNull()).withColumnRenamed("run_at", "collected_at")
+    export_collection(posts, comments, folder, more_labels=["request_id"], runs=runs)
+    return store(request_ops.request_outcomes(validated, hits, posts, comments), f"{folder}/_index/outcomes")
 
 
-def flatten_archive(threads: DataFrame, report_folder: str) -> DataFrame:
-    """Flatten every stored thread, listing the threads and comments that could not be read in `report_folder`."""
-    nodes = materialize(thread_ops.thread_nodes(threads))
-    store(thread_ops.unreadable_nodes(nodes), f"{report_folder}/unreadable_nodes")
+def flatten_archive(threads: DataFrame, folder: str) -> DataFrame:
+    """Flatten every stored thread into the table `nodes`, and return the comments in it.
+
+    Each thread is parsed once. What could not be read is also listed apart, in `unreadable_nodes`.
+    """
+    nodes = store(thread_ops.thread_nodes(threads), f"{folder}/nodes")
+    store(thread_ops.unreadable_nodes(nodes), f"{folder}/unreadable_nodes")
     return thread_ops.readable_comments(nodes)

@@ -10,6 +10,9 @@ _MAX_LINES = 100
 
 
 def report(title: str, rows: DataFrame) -> None:
-    """Log a summary of a few rows, such as a top five or a set of metrics."""
-    lines = (", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in rows.take(_MAX_LINES))
+    """Log a summary of a few rows, such as a top five or a set of metrics. The log says so if there are too many."""
+    first = rows.take(_MAX_LINES + 1)
+    lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in first[:_MAX_LINES]]
+    if len(first) > _MAX_LINES:
+        lines.append(f"... and {rows.count() - _MAX_LINES} more rows")
     logger.info("\n  ".join([title, *lines]))

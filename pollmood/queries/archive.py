@@ -45,12 +45,13 @@ def search_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """The archive posts created in the study period."""
-    return posts.filter_date_range(normalize_posts(spark, folder), STUDY_START, STUDY_END)
+    archive = load_table(spark, folder, "archive_posts")
+    return posts.normalize_posts(posts.filter_date_range(archive, STUDY_START, STUDY_END))
 
 
 def filter_recent(spark: SparkSession, folder: str) -> DataFrame:
     """The archive posts of the year up to the end of the study period."""
-    return posts.filter_recent(normalize_posts(spark, folder), "year", STUDY_END)
+    return posts.normalize_posts(posts.filter_recent(load_table(spark, folder, "archive_posts"), "year", STUDY_END))
 
 
 def posts_with_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def cap_posts(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_threads(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable comment of every stored thread, with its breadth-first rank."""
     stored = spread(load_table(spark, folder, "archive_threads"))
-    return collect.flatten_archive(stored, scratch_folder(spark, "report"))
+    return collect.flatten_archive(stored, scratch_folder(spark, "flattened"))
 
 
 def normalize_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +83,8 @@ def normalize_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_comments_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """The first five comments of each stored thread in breadth-first order."""
-    comments = threads.flatten_threads(spread(load_table(spark, folder, "archive_threads")))
-    return threads.cap_comments_per_post(comments, 5).select("post_id", "bfs_rank", "comment_id", "parent_id", "score")
+    first = threads.cap_comments_per_post(spread(load_table(spark, folder, "archive_threads")), 5, details=["score"])
+    return first.select("post_id", "bfs_rank", "comment_id", "parent_id", "score")
 
 
 def union_post_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,36 +1,79 @@
-"""Collected posts and comments as CSV, in `<folder>/<side>/search_query=<query>/run=<yyyyMMdd_HHmmss>/`."""
+"""Collected posts and comments as CSV, in `<folder>/<side>/search_query=<query>/run=<yyyyMMdd_HHmmss>/`.
+
+A query that is too long for a folder name is labelled by its start and its digest, and is kept in full below
+`<folder>/_index/queries/`.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pollmood.execution import clustered, concurrently
 from pollmood.functions.dates import parse_run_stamp, run_stamp
+from pollmood.operators.frames import union_tables
+from pollmood.operators.joins import lookup_join
+from pollmood.schemas import RUN_KEY
 from pollmood.sources.csv_files import COMMENTS_CSV, POSTS_CSV, CsvLayout, read_written_csv, write_csv
 from pollmood.sources.filesystem import Folder
+from pollmood.sources.tables import read_parquet
 
 _RUN_LABELS = ("search_query", "run")
+_LONG_QUERIES = "_index/queries"
+
+# A folder name holds 255 bytes, and escaping can triple those of a query.
+_LONGEST_PLAIN_LABEL = 80
+
+
+def _is_long(query: str) -> Column:
+    return F.octet_length(query) > _LONGEST_PLAIN_LABEL
+
+
+def _label(query: str) -> Column:
+    """The label of a long query has 81 bytes, so it never equals a short query."""
+    start = F.left(F.regexp_replace(query, "[^A-Za-z0-9]", "_"), F.lit(16))
+    return F.when(_is_long(query), F.concat_ws("-", start, F.sha2(query, 256))).otherwise(F.col(query))
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"search_query": _label("search_query"), "run": run_stamp(F.col("collected_at"))})
+
+
+def _keep_long_queries(runs: DataFrame, folder: str) -> None:
+    long_ones = runs.where(_is_long("search_query")).select(F.col("search_query").alias("full_query")).distinct()
+    if not long_ones.isEmpty():
+        writer = long_ones.withColumn("search_query", _label("full_query")).write.partitionBy("search_query")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{_LONG_QUERIES}", "overwrite")
 
 
-def _export_side(rows: DataFrame, folder: str, layout: CsvLayout, labels: Sequence[str]) -> None:
+def _export_side(rows: DataFrame, runs: DataFrame, folder: str, layout: CsvLayout, labels: Sequence[str]) -> None:
+    side = Folder(rows.sparkSession, f"{folder}/{layout.folder}")
+    if side.exists():
+        for run in _labelled(runs).select(*labels).subtract(_labelled(rows).select(*labels)).toLocalIterator():
+            if (earlier := side.partition(run.asDict())).exists():
+                write_csv(rows.limit(0), earlier.location, layout)
     if not rows.isEmpty():
-        by_run = clustered(rows.withColumn("run", run_stamp(F.col("collected_at"))), labels)
-        write_csv(by_run, f"{folder}/{layout.folder}", layout, labels)
+        write_csv(clustered(_labelled(rows), labels), side.location, layout, labels)
 
 
-def export_collection(posts: DataFrame, comments: DataFrame, folder: str, more_labels: Sequence[str] = ()) -> None:
+def export_collection(
+    posts: DataFrame, comments: DataFrame, folder: str, more_labels: Sequence[str] = (), runs: DataFrame | None = None
+) -> None:
     """Write rows to one folder per side and run; the columns `search_query` and `collected_at` name a row's run.
 
-    Exporting a run again replaces its folders and leaves other runs alone. An empty side writes nothing.
+    Exporting a run again replaces both its sides and leaves other runs alone. An empty side gets no folder, and one
+    that it had before is left with just a header. List the `runs` if some of them may have found nothing at all.
     `more_labels` names columns that divide a run's folder further.
     """
     labels = (*_RUN_LABELS, *more_labels)
+    runs = (runs or union_tables(posts, comments)).select(*RUN_KEY, *more_labels)
+    _keep_long_queries(runs, folder)
     concurrently(
         posts.sparkSession,
-        partial(_export_side, posts, folder, POSTS_CSV, labels),
-        partial(_export_side, comments, folder, COMMENTS_CSV, labels),
+        partial(_export_side, posts, runs, folder, POSTS_CSV, labels),
+        partial(_export_side, comments, runs, folder, COMMENTS_CSV, labels),
     )
 
 
@@ -41,6 +84,10 @@ def read_collection(spark: SparkSession, folder: str, layout: CsvLayout, more_la
         rows = read_written_csv(spark, path, layout, labels)
     else:
         rows = spark.createDataFrame([], layout.schema).withColumns(dict.fromkeys(labels, F.lit("")))
+    if (index := Folder(spark, f"{folder}/{_LONG_QUERIES}")).exists():
+        long_ones = read_parquet(spark, index.location, StructType.fromDDL("full_query string, search_query string"))
+        with_long_ones = lookup_join(rows, long_ones, ["search_query"])
+        rows = with_long_ones.withColumn("search_query", F.coalesce("full_query", "search_query"))
     return rows.select(
         *layout.schema.names,
         # Spark gives the folder of an empty label back as null.

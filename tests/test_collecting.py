@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from pollmood import schemas
-from pollmood.operators.threads import flatten_threads
+from pollmood.operators.threads import flatten_threads, thread_nodes
 from pollmood.plans.collect import TopicSearch, collect_requests, collect_topic, flatten_archive
 from pollmood.sources.csv_files import COMMENTS_CSV, POSTS_CSV
 from pollmood.sources.exports import read_collection
@@ -49,8 +49,20 @@ def test_values_that_no_column_can_hold_do_not_stop_the_job(spark):
 
 
 def test_nesting_deeper_than_python_recurses(spark):
-    opening = json.dumps(node("a")).removesuffix("]}")
-    assert flattened(spark, "[" + opening * 1500 + "]}" * 1500 + "]").count() == 1500
+    opening = "[" + json.dumps(node('a "]} NaN')).removesuffix("]}") * 20_000
+    closing = "]}" * 20_000 + "]"
+    assert values(flattened(spark, opening + closing), "comment_id") == ['a "]} NaN'] * 20_000
+    # Made-up damage: a missing bracket, a surplus one, and a value that JSON does not know.
+    broken = [opening + closing[:-1], opening + closing + "]", opening + "NaN, []" + closing]
+    nodes = thread_nodes(table(spark, "archive_threads", [("p", text) for text in broken]))
+    assert values(nodes, "status") == ["unreadable_thread"] * 3
+
+
+def test_the_walk_stops_at_the_limit_and_reads_only_the_wanted_fields(spark):
+    thread = json.dumps([node("a", node(None), body="text", score=3), node("b"), node(None)])
+    nodes = thread_nodes(table(spark, "archive_threads", [("p", thread)]), limit=2, details=["score"])
+    assert rows(nodes, "status", "comment_id", "score") == [("ok", "a", 3), ("ok", "b", None)]
+    assert "body" not in nodes.columns
 
 
 def test_ranks_run_on_through_a_thread_larger_than_one_batch(spark):
@@ -106,6 +118,26 @@ def test_a_budget_goes_to_the_first_community_and_an_empty_side_is_not_written(a
     assert [folder.name for folder in tmp_path.iterdir()] == ["posts"]
 
 
+def test_a_rerun_that_finds_less_leaves_no_stale_rows(spark, archive, tmp_path):
+    def exported(layout):
+        return values(read_collection(spark, str(tmp_path), layout), "search_query")
+
+    for search in (SEARCH, replace(SEARCH, query="farmland"), replace(SEARCH, comment_limit=0)):
+        collect_topic(*archive, search, str(tmp_path))
+    assert exported(COMMENTS_CSV) == ["farmland"] * 3 and exported(POSTS_CSV) == ["bill FARM"] * 2 + ["farmland"]
+    collect_topic(*archive, replace(SEARCH, post_limit=0), str(tmp_path))
+    assert exported(COMMENTS_CSV) == ["farmland"] * 3 and exported(POSTS_CSV) == ["farmland"]
+
+
+def test_a_very_long_query_is_exported_beside_other_requests(spark, archive, tmp_path):
+    queries = ["farm bill", "farm " * 50]
+    shared = {"subreddits": ["second"], "run_at": NOW}
+    asked = [shared | {"request_id": number, "search_query": query} for number, query in enumerate(queries)]
+    collect_requests(table(spark, "search_requests", asked), *archive, str(tmp_path))
+    assert values(read_collection(spark, str(tmp_path), POSTS_CSV, ["request_id"]), "search_query") == queries
+    assert values(spark.read.parquet(f"{tmp_path}/_index/outcomes"), "n_posts") == [1, 1]
+
+
 def test_a_time_filter_with_a_comment_limit(archive, tmp_path):
     search = replace(SEARCH, run_at=datetime(2025, 4, 16), time_filter="week", comment_limit=2)
     posts, comments = collect_topic(*archive, search, str(tmp_path))

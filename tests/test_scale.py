@@ -2,6 +2,7 @@
 
 import re
 from itertools import combinations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +12,10 @@ from pollmood.operators import engagement, ordering
 from pollmood.operators.authors import community_author_overlap
 from pollmood.operators.joins import lookup_join, repeated_lookups
 from pollmood.operators.scoring import score_comments
-from pollmood.queries import archive, collected, model, polls, reports
+from pollmood.queries import archive, collected, discussion, model, polls, reports, sentiment
 from pollmood.queries.inputs import Inputs
 from pollmood.session import build_session, derived_session
-from pollmood.sources.scratch import ensure_checkpoint_dir, materialize
+from pollmood.sources.scratch import ScratchTable, ensure_checkpoint_dir, materialize
 from tests.support import assert_rows, at, plan_of, rows, table, values
 
 
@@ -119,6 +120,42 @@ def test_filters_reach_the_scan(spark, generated_tables):
     assert "GreaterThan(poll_date,2009-01-01)" in plan_of(polls.filter_after(spark, generated_tables))
 
 
+@pytest.fixture
+def plans_of(spark, generated_tables, configure, monkeypatch):
+    """The plans of all intermediate tables that a query writes, and then that of its result."""
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    plans, store = [], ScratchTable.__init__
+
+    def record(self, df, replacing=None):
+        plans.append(df._jdf.queryExecution())
+        store(self, df, replacing)
+
+    monkeypatch.setattr(ScratchTable, "__init__", record)
+
+    def run(query):
+        result = query(spark, generated_tables)
+        return [*plans, result._jdf.queryExecution()]
+
+    return run
+
+
+@pytest.mark.parametrize("query", [archive.filter_date_range, archive.filter_recent, archive.collect_topic])
+def test_both_date_bounds_reach_the_scan(plans_of, query):
+    pushed = re.search(r"PushedFilters: (.*?), ReadSchema", plans_of(query)[0].executedPlan().toString())[1]
+    assert "GreaterThanOrEqual(created_utc" in pushed and "LessThanOrEqual(created_utc" in pushed
+
+
+@pytest.mark.parametrize(
+    "query", [sentiment.deduplicated_weekly_sentiment, discussion.resolve_thread_roots, discussion.author_influence]
+)
+def test_bodies_are_reduced_only_for_contested_ids_and_old_passes_are_freed(spark, plans_of, query):
+    scratch = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    tables_before = set(scratch.rglob("step-*"))
+    for plan in (execution.optimizedPlan().toString() for execution in plans_of(query)):
+        assert not re.search(r"Aggregate.*body#", plan) or "LeftSemi" in plan
+    assert len(set(scratch.rglob("step-*")) - tables_before) <= 6
+
+
 def test_top_comments_are_cut_down_before_the_shuffle(spark, generated_tables):
     plan = plan_of(collected.top_comments(spark, generated_tables))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
