@@ -1,85 +1,89 @@
-"""Themes of the discussion, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Themes of the discussion, by spherical k-means over hashed TF-IDF vectors (Dhillon and Modha, 2001).
+
+Every text takes part in every pass. MLlib's online topic model would sample them, even at a rate of 1.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollmood.functions.text import tokens
 from pollmood.operators.sampling import DEFAULT_SEED
+from pollmood.operators.scoring import LexiconScorer
 from pollmood.operators.weekly import with_week
-from pollmood.sources.scratch import materialize
+from pollmood.sources.scratch import ScratchTable
 
 _MIN_WORD_LENGTH = 3
 _LABEL_WORDS = 6
 
-# The steps of online learning add up to one pass over the comments, or more if that would make a step this small.
-_SMALLEST_STEP = 1000
-
 
-def _vocabulary(comments: DataFrame, lexicon: DataFrame, size: int) -> list[str]:
-    """The words in the most comments. Stop words say nothing of a theme, and lexicon words only its mood."""
-    word = F.col("word")
-    commonest = (
-        comments.select(F.explode(F.array_distinct(tokens(F.col("body")))).alias("word"))
-        .where((F.length(word) >= _MIN_WORD_LENGTH) & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .groupBy(word)
-        .count()
-        .join(lexicon, "word", "left_anti")
-        .orderBy(F.desc("count"), word)
-    )
-    return [row.word for row in commonest.take(size)]
+def _with_usable_words(comments: DataFrame, lexicon: LexiconScorer) -> DataFrame:
+    """Stop words say nothing of a theme, and lexicon words only its mood."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    usable = F.filter("_words", lambda word: (F.length(word) >= _MIN_WORD_LENGTH) & ~word.isin(stop_words))
+    return lexicon.with_unlisted_tokens(comments, "body", "_words").withColumn("_words", F.coalesce(usable, F.array()))
 
 
-def _with_word_counts(comments: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_counts")
-    return counter.transform(comments.withColumn("_tokens", tokens(F.coalesce("body", F.lit("")))))
+def _labels(centres: list[np.ndarray], hashing: HashingTF, texts: DataFrame) -> list[str]:
+    """Each theme's heaviest features, each named by the commonest word that hashes to it."""
+    heaviest = [[int(at) for at in np.argsort(-centre)[:_LABEL_WORDS] if centre[at] > 0] for centre in centres]
+    words = texts.select(F.explode("_words").alias("word")).groupBy("word").count()
+    feature = F.unwrap_udt("_counts")["indices"][0]
+    wanted = hashing.transform(words.withColumn("_words", F.array("word"))).where(feature.isin(sum(heaviest, [])))
+    names = dict(wanted.groupBy(feature).agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(map(names.get, features)) for features in heaviest]
 
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """Word distributions of the themes. Comments without a single usable word give no `lda`."""
+    """The way from words to a theme, and a label for each. Comments without a single usable word give no `stages`."""
 
-    vocabulary: list[str]
-    lda: LDAModel | None
+    lexicon: LexiconScorer
+    stages: PipelineModel | None
+    labels: list[str]
 
     @classmethod
     def fit(
         cls,
         comments: DataFrame,
-        lexicon: DataFrame,
+        lexicon: LexiconScorer,
         themes: int = 8,
-        vocabulary_size: int = 2000,
-        steps: int = 20,
+        features: int = 1 << 16,
+        passes: int = 20,
         seed: int = DEFAULT_SEED,
     ) -> Self:
-        """Learn so many themes from the distinct comment texts."""
-        vocabulary = _vocabulary(comments, lexicon, vocabulary_size)
-        if not vocabulary:
-            return cls(vocabulary, None)
+        """Learn so many themes in up to `passes` over all distinct texts. Each word is hashed to one of `features`."""
+        worded = _with_usable_words(comments.select("body"), lexicon).select("_words")
         # A text that a bot posts over and over must not become a theme by weight of copies.
-        corpus = materialize(_with_word_counts(comments.select("body").distinct(), vocabulary).select("_counts"))
-        batch_share = min(1.0, max(1 / steps, _SMALLEST_STEP / corpus.count()))
-        lda = LDA(k=themes, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-        return cls(vocabulary, lda.setFeaturesCol("_counts").setTopicDistributionCol("_mixture").fit(corpus))
+        with ScratchTable(worded.distinct().sortWithinPartitions("_words")) as stored:
+            texts = stored.where(F.size("_words") > 0)
+            if texts.isEmpty():
+                return cls(lexicon, None, [])
+            hashing = HashingTF(numFeatures=features, inputCol="_words", outputCol="_counts")
+            rarity = IDF(inputCol="_counts").fit(hashing.transform(texts)).idf
+            # Adding 1 leaves some weight to a word that is in every text.
+            weighting = ElementwiseProduct(scalingVec=rarity + 1, inputCol="_counts", outputCol="_weights")
+            k_means = KMeans(k=themes, maxIter=passes, distanceMeasure="cosine", seed=seed)
+            k_means.setFeaturesCol("_weights").setPredictionCol("_theme")
+            centres = k_means.fit(weighting.transform(hashing.transform(texts)))
+            labels = _labels(centres.clusterCenters(), hashing, texts)
+        return cls(lexicon, PipelineModel([hashing, weighting, centres]), labels)
 
     def assign(self, comments: DataFrame) -> DataFrame:
-        """Add each comment's strongest `topic_id` and that theme's `top_words`; null without a vocabulary word."""
-        if self.lda is None:
+        """Add each comment's nearest `topic_id` and that theme's `top_words`; null without a usable word."""
+        if self.stages is None:
             return comments.withColumns({"topic_id": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")})
-        described = sorted(self.lda.describeTopics(_LABEL_WORDS).collect())
-        labels = F.lit([" ".join(self.vocabulary[at] for at in theme.termIndices) for theme in described])
-        strongest = F.when(F.array_max("_shares") > 0, F.array_position("_shares", F.array_max("_shares")))
-        return (
-            self.lda.transform(_with_word_counts(comments, self.vocabulary))
-            .withColumn("_shares", vector_to_array("_mixture"))
-            .select(*comments.columns, strongest.cast("int").alias("topic_id"))
-            .withColumn("top_words", F.get(labels, F.col("topic_id") - 1))
-        )
+        # There is no cosine without a word, so such comments pass through the stages with an empty one.
+        worded = _with_usable_words(comments, self.lexicon)
+        padded = worded.withColumn("_words", F.when(F.size("_words") > 0, F.col("_words")).otherwise(F.lit([""])))
+        topic_id = F.when(F.col("_words")[0] != "", F.col("_theme") + 1).alias("topic_id")
+        themed = self.stages.transform(padded).select(*comments.columns, topic_id)
+        return themed.withColumn("top_words", F.get(F.lit(self.labels), F.col("topic_id") - 1))
 
 
 def weekly_themes(scored_comments: DataFrame, model: ThemeModel) -> DataFrame:

@@ -48,12 +48,17 @@ class LexiconScorer:
         """One row per use of a polar `word`, with its `worth` in `UNITS_PER_POINT`."""
         return self._with_entries(rows, text_column).select(*rows.columns, F.inline(polar_uses("_entries")))
 
+    def with_unlisted_tokens(self, rows: DataFrame, text_column: str, column: str) -> DataFrame:
+        """Add an array of the text's tokens that the lexicon does not hold."""
+        unlisted = F.zip_with(tokens(F.col(text_column)), "_entries", lambda word, entry: F.when(entry.isNull(), word))
+        return self._with_entries(rows, text_column).withColumn(column, F.array_compact(unlisted)).drop("_entries")
+
     def _with_entries(self, rows: DataFrame, text_column: str) -> DataFrame:
         words = tokens(F.col(text_column))
         if self._look_up:
             return rows.withColumn("_entries", F.transform(words, self._look_up))
         if rows.isStreaming:
-            raise ValueError("A stream can only be scored with an embedded lexicon; raise max_embedded_words")
+            raise ValueError("A lexicon this large is joined, so score each batch of the stream in foreachBatch")
         keyed = rows.withColumn("_digest", F.unhex(F.sha2(text_column, 256)))
         texts = keyed.select("_digest", text_column).distinct()
         placed = lookup_join(texts.select("_digest", F.posexplode(words).alias("at", "word")), self._lexicon, ["word"])

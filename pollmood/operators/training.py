@@ -1,5 +1,6 @@
 """The training table: one row per week and party, with one sentiment column per community."""
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -22,24 +23,25 @@ def _column_of(community: str) -> str:
 
 
 def all_communities(community_weeks: DataFrame) -> list[str]:
-    """Every community in `weekly_community_sentiment`. Of spellings that would share a column, the busiest stays."""
-    by_size = community_weeks.groupBy("subreddit").agg(F.sum("n_comments").alias("size")).orderBy("size", "subreddit")
-    found = [row.subreddit for row in by_size.take(MAX_COMMUNITIES + 1)]
+    """Every community in `weekly_community_sentiment`, in each of its spellings."""
+    found = [row.subreddit for row in community_weeks.select("subreddit").distinct().take(MAX_COMMUNITIES + 1)]
     if len(found) > MAX_COMMUNITIES:
         raise ValueError(f"There are more than {MAX_COMMUNITIES} communities; list those that are to be features")
-    return sorted({_column_of(name): name for name in found}.values())
+    return sorted(found)
 
 
 def community_columns(communities: Sequence[str]) -> dict[str, str]:
-    """The feature column of each community, sorted by community. Names that would share a column are refused."""
-    if not 0 < len(communities) <= MAX_COMMUNITIES:
-        raise ValueError(f"List from 1 to {MAX_COMMUNITIES} communities as features, not {len(communities)}")
-    columns = {name: _column_of(name) for name in sorted(communities)}
-    uses = Counter(columns[name] for name in communities)
-    clashing = [name for name, column in columns.items() if uses[column] > 1]
-    if clashing:
-        raise ValueError(f"These communities would share a feature column: {', '.join(clashing)}")
-    return columns
+    """The feature column of each community, sorted by community. Names that would share one get a digest appended."""
+    if not 0 < len(communities) <= MAX_COMMUNITIES or len(set(communities)) < len(communities):
+        raise ValueError(f"List from 1 to {MAX_COMMUNITIES} communities as features, each of them once")
+    uses = Counter(map(_column_of, communities))
+
+    def own_column(name: str) -> str:
+        column = _column_of(name)
+        is_clear = uses[column] == 1 or column == f"sentiment_{name}"
+        return column if is_clear else f"{column}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
+    return {name: own_column(name) for name in sorted(communities)}
 
 
 def pivot_communities(community_weeks: DataFrame, communities: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollmood.ml import boosting, evaluation
-from pollmood.ml.boosting import COMPACT_FIT, FULL_FIT, ApprovalModel
+from pollmood.ml.boosting import FULL_FIT, HOLDOUT_FIT, ApprovalModel
 from pollmood.operators import approval, training
 from pollmood.operators.frames import drop_missing
 from pollmood.operators.training import LABEL, ROW_KEY
@@ -74,8 +74,8 @@ def fit_boosted_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_boosted_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out weeks as the compact model predicts them, for comparison with the full one."""
-    predictions = evaluation.holdout_predictions(Inputs(spark, folder).stored_training(), COMPACT_FIT)
+    """The held-out weeks as 100 trees of depth 6, learned from the other weeks, predict them."""
+    predictions = evaluation.holdout_predictions(Inputs(spark, folder).stored_training(), HOLDOUT_FIT)
     return predictions.where(F.col("split") == "test").drop("split")
 
 

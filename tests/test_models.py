@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import product
 from statistics import fmean, pvariance
 
 import pytest
@@ -12,12 +13,19 @@ from pyspark.sql import functions as F
 from pollmood.ml import evaluation
 from pollmood.ml.boosting import ApprovalModel, Boosting, feature_importance
 from pollmood.ml.themes import ThemeModel, weekly_themes
-from pollmood.operators.training import all_communities, build_training_table, communities_of, community_columns
+from pollmood.operators.training import (
+    all_communities,
+    build_training_table,
+    communities_of,
+    community_columns,
+    pivot_communities,
+)
 from pollmood.plans import modelling
 from pollmood.queries import discussion, model
 from pollmood.queries.deliveries_sql import DELIVERED_COMMENTS, DELIVERED_POSTS
 from pollmood.queries.inputs import COMMUNITIES, Inputs
 from pollmood.queries.model_sql import TRAINING_TABLE
+from pollmood.queries.sentiment_sql import DEDUPLICATED_WEEKLY_SENTIMENT
 from pollmood.sources.scratch import materialize
 from tests.support import assert_rows, at, rows, run_sql, running, table, values
 
@@ -48,15 +56,19 @@ def test_a_stored_table_keeps_its_community_list(training):
     assert training.columns[1] == "sentiment_absent_1"
 
 
-@pytest.mark.parametrize("communities", [["town", "Town"], ["a-b", "a.b"], ["same", "same"], []])
-def test_communities_without_a_column_of_their_own_are_refused(communities):
+@pytest.mark.parametrize("communities", [["same", "same"], []])
+def test_a_faulty_list_of_communities_is_refused(communities):
     with pytest.raises(ValueError):
         community_columns(communities)
 
 
-def test_without_a_list_each_community_takes_its_busiest_spelling(spark):
-    weeks = table(spark, "subreddit string, n_comments int", [("town", 3), ("Town", 2), ("Town", 2), ("port", 1)])
-    assert all_communities(weeks) == ["Town", "port"]
+def test_every_spelling_gets_a_column_of_its_own(spark):
+    names = ["Town", "ask-town", "ask_town", "town", "東京", "大阪"]
+    moods = [(WEEKS[0], name, float(number)) for number, name in enumerate(sorted(names))]
+    weeks = table(spark, "week date, subreddit string, avg_engagement double", moods)
+    features = pivot_communities(weeks, all_communities(weeks))
+    assert rows(features, *features.columns) == [(WEEKS[0], 0, 1, 2, 3, 4, 5)]
+    assert communities_of(features) == sorted(names) and "sentiment_town" in features.columns
 
 
 def test_the_model_finds_the_signal_in_weeks_it_has_not_seen(training, tmp_path, caplog):
@@ -145,7 +157,7 @@ FITTING_QUERIES = (
 
 def test_the_fitting_queries_agree_with_the_training_table(spark, awkward_tables):
     with running(spark, FITTING_QUERIES, awkward_tables) as futures:
-        fitted, evaluated, tuned, saved, backtest, held_out, predicted, split, _ = (
+        fitted, evaluated, tuned, saved, backtest, held_out, predicted, split, themes = (
             future.result().to_pandas() for future in futures.values()
         )
     weeks = run_sql(TRAINING_TABLE, awkward_tables).to_pandas()
@@ -154,6 +166,9 @@ def test_the_fitting_queries_agree_with_the_training_table(spark, awkward_tables
     assert fmean((fitted.prediction - fitted.approving) ** 2) < pvariance(fitted.approving) / 2
     assert len(evaluated) == len(split) == len(labelled)
     assert sorted(tested.week) == sorted(held_out.week) == sorted(split[split.split == "test"].week)
+    assert sorted(held_out.prediction) == pytest.approx(sorted(tested.prediction))
+    dated = run_sql(f"SELECT week, n_rows FROM ({DEDUPLICATED_WEEKLY_SENTIMENT})", awkward_tables).to_pandas()
+    assert dict(themes.groupby("week").n_comments.sum()) == dict(dated.values)
     assert list(evaluated.mse.unique()) == [pytest.approx(fmean((tested.prediction - tested.approving) ** 2))]
     assert list(tuned.n_rows) == [len(labelled)] * 4 and list(tuned[tuned.is_best].cv_rmse) == [tuned.cv_rmse.min()]
     assert len(saved) == len(weeks) and list(saved.prediction) == list(saved.loaded_prediction)
@@ -168,7 +183,7 @@ def test_the_fitting_queries_survive_empty_tables(spark, empty_tables):
     assert rows(model.files_to_model_metrics(spark, empty_tables)) == [(0, 0, 0, 0, 0, None, None, None, None)]
 
 
-def test_themes_separate_two_planted_subjects(spark, lexicon, scorer):
+def test_themes_separate_two_planted_subjects(spark, scorer):
     choose = random.Random(1)
     subjects = {"2024-01-01": "wheat barley tractor crop silo acre", "2024-01-08": "train track signal fare depot tram"}
     comments = [
@@ -177,9 +192,24 @@ def test_themes_separate_two_planted_subjects(spark, lexicon, scorer):
         for _ in range(60)
     ]
     collected = table(spark, "forum_comments", [*comments, {"created_utc": at("2024-01-15")}, {"body": "undated"}])
-    themes = ThemeModel.fit(collected, lexicon, themes=2, steps=10)
+    themes = ThemeModel.fit(collected, scorer, themes=2)
     found = rows(weekly_themes(scorer(collected, "body"), themes), "week", "top_words", "n_comments", "avg_sentiment")
     assert [(set((words or "").split()), count, pytest.approx(mood)) for _, words, count, mood in found] == [
         *((set(words.split()), 60, 0.7) for words in subjects.values()),
         (set(), 1, 0),
     ]
+
+
+def test_a_theme_is_found_in_words_rarer_than_thousands_of_others(spark, scorer):
+    choose = random.Random(2)
+    common = ["qu" + "".join(letters) for letters in product("abcdefghijklm", repeat=3)]
+    rare = "wheat barley tractor crop silo acre".split()
+    bodies = {
+        "2024-01-01": [choose.sample(common, 1500) for _ in range(60)],
+        "2024-01-08": [choose.choices(rare, k=30) for _ in range(15)],
+    }
+    comments = [{"created_utc": at(day), "body": " ".join(words)} for day in bodies for words in bodies[day]]
+    collected = table(spark, "forum_comments", comments)
+    found = weekly_themes(scorer(collected, "body"), ThemeModel.fit(collected, scorer, themes=2))
+    [(words, count)] = rows(found.where("week = '2024-01-08'"), "top_words", "n_comments")
+    assert (set(words.split()), count) == (set(rare), 15)
