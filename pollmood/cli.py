@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pollmood.functions.dates import PERIODS
-from pollmood.operators.english import ready_made_scorer
+from pollmood.operators.english import english_lexicon
 from pollmood.operators.scoring import LexiconScorer, Scorer
-from pollmood.plans import collect, dashboard, modelling, polls
+from pollmood.plans import analysis, collect, dashboard, modelling, polls, study
 from pollmood.plans.ingest import RAW_LAYOUTS, ingest_raw_tables, load_delivery
 from pollmood.plans.reporting import report
 from pollmood.schemas import TABLES
@@ -31,11 +31,14 @@ _OPTIONS = {
     "search-requests": {"required": True, "help": "stored search requests"},
     "poll-pages": {"required": True, "help": "stored web pages of poll results"},
     "poll-terms": {"required": True, "help": "the party of each term of office"},
-    "sentiment-lexicon": {"help": "a lexicon table; without it, the ready-made English scorer is used"},
+    "sentiment-lexicon": {"help": "a lexicon table; without it, a small built-in English word list is used"},
     "landing": {"required": True, "help": "the folder that holds posts/, comments/ and approval_ratings/"},
     "include-exports": {"action": "store_true", "help": "also read the run folders that collect and requests wrote"},
     "namespace": {"required": True, "help": "the catalog database for tables and views"},
     "location": {"help": "the folder for the namespace's tables, unless the catalog is to choose"},
+    "table-format": {"default": "parquet", "help": "any table format that the session knows, such as orc or delta"},
+    "by-poll-day": {"action": "store_true", "help": "also combine and publish per poll day, in numbered weeks"},
+    "repeated-posts": {"action": "store_true", "help": "count a comment once for every delivered row of its post"},
     "output": {"required": True, "help": "the folder to write to"},
     "communities": {"required": True, "nargs": "+", "metavar": "NAME", "help": "where to search, in order of priority"},
     "features": {"nargs": "+", "metavar": "NAME", "help": "the communities to predict from, by default all"},
@@ -62,10 +65,14 @@ def _landing(spark: SparkSession, args: Arguments) -> LandingFolder:
     return LandingFolder(spark, args.landing, args.include_exports)
 
 
+def _namespace(spark: SparkSession, args: Arguments) -> Namespace:
+    return Namespace(spark, args.namespace, args.location, args.table_format)
+
+
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
     if args.sentiment_lexicon:
         return LexiconScorer(_table(spark, args, "sentiment_lexicon"))
-    return ready_made_scorer(spark)[1]
+    return LexiconScorer(english_lexicon(spark))
 
 
 def _collect(spark: SparkSession, args: Arguments) -> None:
@@ -97,7 +104,7 @@ def _polls(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load delivered CSV files into the raw tables."""
-    landing, namespace = _landing(spark, args), Namespace(spark, args.namespace, args.location)
+    landing, namespace = _landing(spark, args), _namespace(spark, args)
     if args.append:
         for raw_table in RAW_LAYOUTS:
             load_delivery(landing, namespace, raw_table, append=True)
@@ -107,14 +114,24 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Go from delivered CSV files to the dashboard table."""
-    landing, namespace = _landing(spark, args), Namespace(spark, args.namespace, args.location)
+    landing, namespace = _landing(spark, args), _namespace(spark, args)
     table = dashboard.files_to_dashboard(landing, namespace, _scorer(spark, args), args.first_stage)
+    if args.by_poll_day:
+        analysis.analyze_by_poll_day(namespace)
+    report("The latest weeks", table.orderBy("week_start_date", ascending=False).limit(5))
+
+
+def _study(spark: SparkSession, args: Arguments) -> None:
+    """Go from the archive, the stored requests and the poll pages to the dashboard table."""
+    sources = study.Sources(*(_table(spark, args, name) for name in study.Sources._fields))
+    table = study.collect_and_report(sources, args.output, _namespace(spark, args), _scorer(spark, args))
     report("The latest weeks", table.orderBy("week_start_date", ascending=False).limit(5))
 
 
 def _model(spark: SparkSession, args: Arguments) -> None:
     """Go from delivered CSV files to the approval model's hold-out metrics."""
-    modelling.files_to_model_metrics(_landing(spark, args), _scorer(spark, args), args.features, args.output)
+    landing, scorer = _landing(spark, args), _scorer(spark, args)
+    modelling.files_to_model_metrics(landing, scorer, args.features, args.output, dedupe=not args.repeated_posts)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
@@ -142,9 +159,17 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     ),
     "requests": (_requests, "search-requests archive-posts archive-threads output"),
     "polls": (_polls, "poll-pages poll-terms output"),
-    "ingest": (_ingest, "landing include-exports namespace location append"),
-    "dashboard": (_dashboard, "landing include-exports namespace location sentiment-lexicon first-stage"),
-    "model": (_model, "landing include-exports features sentiment-lexicon output"),
+    "ingest": (_ingest, "landing include-exports namespace location table-format append"),
+    "dashboard": (
+        _dashboard,
+        "landing include-exports namespace location table-format sentiment-lexicon first-stage by-poll-day",
+    ),
+    "study": (
+        _study,
+        "search-requests archive-posts archive-threads poll-pages poll-terms sentiment-lexicon output namespace "
+        "location table-format",
+    ),
+    "model": (_model, "landing include-exports features sentiment-lexicon repeated-posts output"),
     "watch": (_watch, "landing include-exports sentiment-lexicon output interval"),
     "query": (_query, "name tables output"),
 }

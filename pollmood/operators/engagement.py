@@ -65,11 +65,14 @@ def engagement_sentiment(scored_comments: DataFrame, posts: DataFrame) -> DataFr
     return standardized.withColumn("engagement", measures.engagement_sentiment(F.col("sentiment"), F.col("score_z")))
 
 
-def community_week_totals(scored_comments: DataFrame, posts: DataFrame, split_years: bool = False) -> DataFrame:
+def community_week_totals(
+    scored_comments: DataFrame, posts: DataFrame, split_years: bool = False, dedupe: bool = True
+) -> DataFrame:
     """Sums per community and Monday `week`, from which weekly means and vote statistics both follow.
 
     Unless the posts are few enough to broadcast, comments are summed per post first, so that the busiest thread
-    joins as a few rows. With `split_years`, a week that spans a year end has one row for each `year`.
+    joins as a few rows. With `split_years`, a week that spans a year end has one row for each `year`. With
+    `dedupe=False` a comment counts once for every row of its post, under that row's community.
     """
     score = F.col("score").cast("decimal(19,0)")
     sentiment = F.rint(F.col("sentiment") * _SENTIMENT_SCALE).cast("long").cast("decimal(19,0)")
@@ -87,7 +90,7 @@ def community_week_totals(scored_comments: DataFrame, posts: DataFrame, split_ye
     sums = [F.sum(name).alias(name) for name in terms]
 
     rows = drop_missing(scored_comments, ["post_id", "created_utc"]).withColumns(period | terms)
-    communities = post_communities(posts).drop("n_post_rows")
+    communities = (post_communities(posts) if dedupe else posts).select("post_id", "subreddit")
     if not fits_broadcast(communities):
         rows = rows.groupBy("post_id", *period).agg(*sums)
     # The windows and aggregates that follow all work within a community, and can share one shuffle of its weeks.
@@ -103,13 +106,14 @@ def _engagement_sum(peers: WindowSpec) -> Column:
     return centred / _SENTIMENT_SCALE / sample_std(count, total, squares)
 
 
-def weekly_community_sentiment(scored_comments: DataFrame, posts: DataFrame) -> DataFrame:
+def weekly_community_sentiment(scored_comments: DataFrame, posts: DataFrame, dedupe: bool = True) -> DataFrame:
     """The mean `engagement_sentiment` per community and week, in one pass over the comments.
 
-    `week` is the Monday after the comments were written: the week of the polls that they may foreshadow.
+    `week` is the Monday after the comments were written: the week of the polls that they may foreshadow. For
+    `dedupe`, see `community_week_totals`.
     """
     return (
-        community_week_totals(scored_comments, posts, split_years=True)
+        community_week_totals(scored_comments, posts, split_years=True, dedupe=dedupe)
         .withColumn("engagement_sum", _engagement_sum(Window.partitionBy("subreddit", "year")))
         .withColumn("n_weighted", F.when(F.col("engagement_sum").isNotNull(), F.col("n_scores")))
         .groupBy(F.date_add("week", 7).alias("week"), "subreddit")

@@ -1,17 +1,8 @@
-"""Ready-made scoring of English, for users who have no lexicon of their own or want a second opinion."""
-
-import logging
+"""A small English lexicon, for users who have none of their own."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pollmood import schemas
-from pollmood.functions.measures import classify_sentiment
-from pollmood.functions.statistics import pearson
-from pollmood.operators.frames import stack_sources
-from pollmood.operators.scoring import FunctionScorer, LexiconScorer, Scorer
-
-logger = logging.getLogger(__name__)
 
 # A small general-purpose word list, by kind and strength in hundredths.
 _WORDS = {
@@ -36,30 +27,3 @@ def english_lexicon(spark: SparkSession) -> DataFrame:
     """The built-in word list as a lexicon table."""
     rows = [(word, kind, strength) for (kind, strength), words in _WORDS.items() for word in words.split()]
     return spark.createDataFrame(rows, schemas.LEXICON).coalesce(1)
-
-
-def ready_made_scorer(spark: SparkSession) -> tuple[str, Scorer]:
-    """A name and a scorer: 'textblob' where that package is installed, otherwise 'builtin_english'."""
-    try:
-        from textblob import TextBlob
-    except ImportError:
-        logger.warning("textblob is not installed; scoring with the built-in English word list instead")
-        return "builtin_english", LexiconScorer(english_lexicon(spark))
-    return "textblob", FunctionScorer(lambda text: TextBlob(text).polarity)
-
-
-def compare_scorers(posts: DataFrame, comments: DataFrame, scorer: Scorer, other: Scorer) -> DataFrame:
-    """For titles and for bodies, how closely another scorer agrees with the usual one, text by text."""
-    texts = stack_sources(
-        "side", posts=posts.select(F.col("title").alias("text")), comments=comments.select(F.col("body").alias("text"))
-    )
-    both = scorer(other(texts, "text").withColumnRenamed("sentiment", "other_sentiment"), "text")
-    ours, theirs = F.col("sentiment"), F.col("other_sentiment")
-    return both.groupBy("side").agg(
-        F.count("*").alias("n_texts"),
-        F.avg(ours).alias("avg_sentiment"),
-        F.avg(theirs).alias("avg_other_sentiment"),
-        F.avg(F.abs(ours - theirs)).alias("mean_abs_diff"),
-        pearson(ours, theirs).alias("corr"),
-        F.avg((classify_sentiment(ours) == classify_sentiment(theirs)).cast("int")).alias("category_agreement"),
-    )

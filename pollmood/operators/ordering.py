@@ -17,14 +17,18 @@ TOP_K_LIMIT = 10_000
 _POSITION_BITS = 33
 
 
+def sort_rows(df: DataFrame, keys: Order) -> DataFrame:
+    """All rows in the order of the keys. Breaking ties by input partition lets a run of equal keys span many tasks."""
+    return df.withColumn("_tie", F.spark_partition_id()).orderBy(*keys, "_tie").drop("_tie")
+
+
 def number_rows(df: DataFrame, order: Order, column: str = "row_no") -> DataFrame:
     """Number all rows from 1 in the given order. Ties take consecutive numbers.
 
     The rows are sorted into ranges and stored with their place in the range; adding the sizes of the earlier ranges
-    gives the number. Breaking ties by input partition lets a long run of equal rows span several ranges.
+    gives the number.
     """
-    in_order = df.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie")
-    placed = materialize(in_order.select(*df.columns, F.monotonically_increasing_id().alias("_place")))
+    placed = materialize(sort_rows(df, order).withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", _POSITION_BITS))
     earlier_rows = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     # One row per partition of the sort.

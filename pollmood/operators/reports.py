@@ -39,20 +39,24 @@ _HAS_CHANGE = "prev_approving IS NOT NULL"
 
 
 def sentiment_approval_view(combined: DataFrame) -> DataFrame:
-    """Approval with both mean sentiments, both indices, the four shares and the gap."""
-    return combined.select(*SENTIMENT_APPROVAL_COLUMNS)
+    """Approval with both mean sentiments, both indices, the four shares and the gap, in date order."""
+    return combined.select(*SENTIMENT_APPROVAL_COLUMNS).orderBy("week_start_date")
 
 
 def method_comparison_view(combined: DataFrame) -> DataFrame:
-    """Approval with the plain and the weighted index side by side."""
-    return combined.select(*METHOD_COMPARISON_COLUMNS)
+    """Approval with the plain and the weighted index side by side, in date order."""
+    return combined.select(*METHOD_COMPARISON_COLUMNS).orderBy("week_start_date")
 
 
 def dashboard_table(sentiment_view: DataFrame, comparison_view: DataFrame) -> DataFrame:
-    """The index and the shares on the polls' 0 to 100 scale, for weeks in both views. Rows are never multiplied."""
+    """The index and the shares on the polls' 0 to 100 scale, for weeks in both views, in date order.
+
+    Rows are never multiplied.
+    """
     # One row per week, so the calendar bounds its size.
     compared_weeks = F.broadcast(comparison_view.select("week_start_date").distinct())
-    return sentiment_view.join(compared_weeks, "week_start_date", "left_semi").select(
+    in_both = sentiment_view.join(compared_weeks, "week_start_date", "left_semi")
+    return in_both.orderBy("week_start_date").select(
         "week_start_date",
         "approving",
         to_percent(F.col("sentiment_index")).alias("sentiment_score"),
@@ -72,11 +76,12 @@ def lag_features(view: DataFrame, columns: Sequence[str] = _LAGGED, grain: Grain
 
 
 def period_changes(view: DataFrame, grain: Grain = "week") -> DataFrame:
-    """How approval and the index moved since the row before, for rows whose predecessor has an approval."""
-    return lag_features(view, _LAGGED, grain).where(_HAS_CHANGE).selectExpr(*_CHANGE_COLUMNS)
+    """How approval and the index moved since the row before, if that has an approval. Rows are in date order."""
+    return lag_features(view, _LAGGED, grain).where(_HAS_CHANGE).selectExpr(*_CHANGE_COLUMNS).orderBy("week_start_date")
 
 
 def period_changes_sql(weekly_view: str) -> str:
     """`period_changes` of a named weekly view, as the text of another view."""
     lags = ", ".join(f"lag({name}) OVER (ORDER BY week_start_date) AS prev_{name}" for name in _LAGGED)
-    return f"SELECT {', '.join(_CHANGE_COLUMNS)} FROM (SELECT *, {lags} FROM {weekly_view}) WHERE {_HAS_CHANGE}"
+    lagged = f"SELECT *, {lags} FROM {weekly_view}"
+    return f"SELECT {', '.join(_CHANGE_COLUMNS)} FROM ({lagged}) WHERE {_HAS_CHANGE} ORDER BY week_start_date"

@@ -1,14 +1,16 @@
-"""Which words move the scores, and which the lexicon is missing."""
+"""Which words move the scores, which the lexicon is missing, and which follow the polls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollmood.functions.polarity import UNITS_PER_POINT
+from pollmood.functions.statistics import clip, varies
 from pollmood.functions.text import tokens
+from pollmood.operators.frames import drop_missing
 from pollmood.operators.joins import lookup_join
 from pollmood.operators.ordering import top_per_group
 from pollmood.operators.scoring import LexiconScorer
-from pollmood.operators.weekly import with_week
+from pollmood.operators.weekly import approval_by_week, with_week
 from pollmood.sources.scratch import materialize
 
 
@@ -37,3 +39,34 @@ def unscored_words(comments: DataFrame, lexicon: DataFrame, one_in: int = 500) -
     totals = counts.groupBy("search_query").agg(F.sum("n_uses").alias("n_tokens"))
     frequent = lookup_join(counts, totals, ["search_query"]).where(F.col("n_uses") * one_in >= F.col("n_tokens"))
     return frequent.select("search_query", "word", "n_tokens", "n_uses")
+
+
+def words_tracking_approval(comments: DataFrame, daily: DataFrame) -> DataFrame:
+    """For every word, how the share of a week's comments that contain it correlates with the next week's approval.
+
+    Only weeks that have comments and are followed by a poll count. Those in which a word is absent count as a share
+    of 0, yet need no row, since they add nothing to its sums.
+    """
+    dated, all_weeks, approving, share = with_week(comments), Window.partitionBy(), F.col("approving"), F.col("share")
+    polled = drop_missing(approval_by_week(daily), ["approving"]).withColumn("week", F.date_sub("week", 7))
+    paired = dated.groupBy("week").count().join(polled, "week").select(
+        "week",
+        F.col("count").alias("week_comments"),
+        F.count("*").over(all_weeks).alias("n_weeks"),
+        (approving - F.avg(approving).over(all_weeks)).alias("deviation"),
+        F.when(varies(approving, all_weeks), F.var_pop(approving).over(all_weeks)).alias("variance"),
+    )
+    uses = dated.select("week", F.explode(F.array_distinct(tokens(F.col("body")))).alias("word"))
+    n_weeks, n_used, variance = F.max("n_weeks"), F.count("*"), F.max("variance")
+    scatter = n_used * (F.var_pop(share) + F.avg(share) ** 2 * (n_weeks - n_used) / n_weeks)
+    ratio = F.try_divide(F.sum(share * F.col("deviation")), F.sqrt(scatter * n_weeks * variance))
+    corr = F.when(variance.isNotNull() & ((n_used < n_weeks) | varies(share)), clip(ratio, F.lit(-1.0), F.lit(1.0)))
+    return (
+        uses.groupBy("word", "week")
+        .count()
+        # One row per week, so the calendar bounds its size.
+        .join(F.broadcast(materialize(paired)), "week")
+        .withColumn("share", F.col("count") / F.col("week_comments"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("n_comments"), n_used.alias("n_weeks_used"), corr.alias("corr"))
+    )

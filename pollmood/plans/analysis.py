@@ -31,15 +31,24 @@ def analyze(namespace: Namespace, scorer: Scorer) -> DataFrame:
     return combined
 
 
-def publish_views(namespace: Namespace) -> None:
-    """Publish the two views of the combined table that the reporting stage reads."""
-    source = namespace.qualified(names.COMBINED)
+def publish_views(namespace: Namespace, suffix: str = "") -> None:
+    """Publish the two views of a combined table, in date order."""
+    source = namespace.qualified(names.COMBINED + suffix)
     for view, columns in _VIEWS.items():
-        namespace.publish_view(view, f"SELECT {', '.join(columns)} FROM {source} ORDER BY week_start_date")
+        namespace.publish_view(view + suffix, f"SELECT {', '.join(columns)} FROM {source} ORDER BY week_start_date")
 
 
-def analyze_by_poll_day(namespace: Namespace, scorer: Scorer, calendar: Calendar = LEGACY) -> DataFrame:
-    """Store and return the combined table with one row per poll day, by default in numbered weeks."""
-    posts, comments, daily = namespace.read_tables(*_INPUTS)
-    weekly = weekly_sentiment(score_posts(spread(posts), scorer), score_comments(spread(comments), scorer), calendar)
-    return namespace.overwrite_table(sentiment_vs_approval(weekly, daily, calendar, "day"), names.COMBINED_BY_POLL_DAY)
+def analyze_by_poll_day(namespace: Namespace, scorer: Scorer | None = None, calendar: Calendar = LEGACY) -> DataFrame:
+    """Store and return the combined table with one row per poll day, by default in numbered weeks, with both views.
+
+    Without a `scorer`, it takes the scores that `analyze` has stored.
+    """
+    if scorer:
+        posts, comments, daily = namespace.read_tables(*_INPUTS)
+        posts, comments = score_posts(spread(posts), scorer), score_comments(spread(comments), scorer)
+    else:
+        posts, comments, daily = namespace.read_tables(names.SCORED_POSTS, names.SCORED_COMMENTS, names.RAW_APPROVAL)
+    by_day = sentiment_vs_approval(weekly_sentiment(posts, comments, calendar), daily, calendar, "day")
+    combined = namespace.overwrite_table(by_day, names.COMBINED + names.BY_POLL_DAY)
+    publish_views(namespace, names.BY_POLL_DAY)
+    return combined

@@ -37,10 +37,12 @@ def files_to_model_metrics(
     communities: Sequence[str] | None,
     folder: str,
     boosting: Boosting = HOLDOUT_FIT,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Go from delivered CSV files to one row of counts and hold-out metrics, without the stored raw tables.
 
-    Without a list of `communities`, every community in the files becomes a feature.
+    Without a list of `communities`, every community in the files becomes a feature. With `dedupe=False`, a post that
+    was delivered twice doubles its comments.
     """
 
     def read(layout: CsvLayout, *columns: str) -> DataFrame:
@@ -52,7 +54,7 @@ def files_to_model_metrics(
         partial(read, COMMENTS_CSV, "post_id", "created_utc", "score", "body"),
         partial(read, APPROVAL_CSV, "poll_date", "approving", "party"),
     )
-    community_weeks = weekly_community_sentiment(scorer(comments, "body"), drop_missing(posts, posts.columns))
+    community_weeks = weekly_community_sentiment(scorer(comments, "body"), drop_missing(posts, posts.columns), dedupe)
     if communities is None:
         communities = all_communities(community_weeks)
     training = materialize(build_training_table(community_weeks, daily, communities))

@@ -8,9 +8,10 @@ INGEST_MANIFEST = "ingest_manifest"
 SCORED_POSTS = "scored_posts"
 SCORED_COMMENTS = "scored_comments"
 COMBINED = "sentiment_vs_approval"
-COMBINED_BY_POLL_DAY = "sentiment_vs_approval_by_poll_day"
 SENTIMENT_VIEW = "sentiment_approval_view"
 COMPARISON_VIEW = "method_comparison_view"
+# The combined table and its two views exist under this suffix with one row per poll day.
+BY_POLL_DAY = "_by_poll_day"
 
 DASHBOARD = "dashboard"
 CHANGES_VIEW = "period_changes"

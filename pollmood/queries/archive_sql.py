@@ -77,7 +77,7 @@ JOIN (
       AND {_matches("'farm bill'")} AND {_IN_STUDY_PERIOD} AND num_comments IS DISTINCT FROM 0
 ) USING (post_id)"""
 
-REQUEST_OUTCOMES = rf"""
+_REQUEST_STEPS = rf"""
 WITH dated AS (
     SELECT * REPLACE (make_timestamp(epoch_us(run_at)) AS run_at),
            TRY_CAST(regexp_extract(start_date, '^\d{{4}}-\d\d-\d\d$') AS TIMESTAMP) AS since,
@@ -98,9 +98,15 @@ WITH dated AS (
     QUALIFY post_limit IS NULL OR post_limit >= row_number() OVER (
         PARTITION BY request_id ORDER BY list_position(subreddits, subreddit), created_utc DESC, post_id)
 ), fetched AS (
-    SELECT request_id FROM kept JOIN ({FLATTENED_THREADS}) USING (post_id)
+    SELECT request_id, c.* FROM kept JOIN ({FLATTENED_THREADS}) c USING (post_id)
     WHERE num_comments IS DISTINCT FROM 0 AND (comment_limit IS NULL OR bfs_rank <= comment_limit)
-)
+)"""
+
+REQUESTED_POSTS = f"{_REQUEST_STEPS} SELECT title, created_utc, score FROM kept"
+
+REQUESTED_COMMENTS = f"{_REQUEST_STEPS} SELECT body, created_utc, score FROM fetched"
+
+REQUEST_OUTCOMES = f"""{_REQUEST_STEPS}
 SELECT request_id, 'ok' AS status,
        (SELECT count(*) FROM kept WHERE request_id = v.request_id) AS n_posts,
        (SELECT count(*) FROM fetched WHERE request_id = v.request_id) AS n_comments,

@@ -26,14 +26,25 @@ FROM ({COMMENTS}) LEFT JOIN ({POST_COMMUNITIES}) USING (post_id)"""
 
 POST_SCORE_Z = f"SELECT post_id, subreddit, year(created_utc)::INT AS year, score, {_SCORE_Z} FROM ({POSTS}) {_PEERS}"
 
-COMMENT_ENGAGEMENT = f"""
-SELECT post_id, comment_id, created_utc, collected_at, score, subreddit, sentiment, {_SCORE_Z},
-       sentiment * score_z AS engagement
-FROM ({SCORED_COMMENTS}) LEFT JOIN ({POST_COMMUNITIES}) USING (post_id) {_PEERS}"""
-
-WEEKLY_COMMUNITY_SENTIMENT = f"""
-SELECT {monday("created_utc")} + 7 AS week, subreddit, count(*) AS n_comments, avg(engagement) AS avg_engagement
-FROM ({COMMENT_ENGAGEMENT}) WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL GROUP BY ALL"""
+
+def _engagement(post_communities: str) -> str:
+    return f"""
+    SELECT post_id, comment_id, created_utc, collected_at, score, subreddit, sentiment, {_SCORE_Z},
+           sentiment * score_z AS engagement
+    FROM ({SCORED_COMMENTS}) LEFT JOIN ({post_communities}) USING (post_id) {_PEERS}"""
+
+
+def _weekly(engagement: str) -> str:
+    return f"""
+    SELECT {monday("created_utc")} + 7 AS week, subreddit, count(*) AS n_comments, avg(engagement) AS avg_engagement
+    FROM ({engagement}) WHERE subreddit IS NOT NULL AND created_utc IS NOT NULL GROUP BY ALL"""
+
+
+COMMENT_ENGAGEMENT = _engagement(POST_COMMUNITIES)
+
+WEEKLY_COMMUNITY_SENTIMENT = _weekly(COMMENT_ENGAGEMENT)
+
+WEEKLY_COMMUNITY_SENTIMENT_PER_POST_ROW = _weekly(_engagement("SELECT post_id, subreddit FROM forum_posts"))
 
 PAST_ONLY_ENGAGEMENT = f"""
 SELECT own_week + 7 AS week, subreddit, count(*) AS n_comments, max(n_history) AS n_history,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollmood import schemas
 from pollmood.execution import spread
 from pollmood.functions import dates
-from pollmood.operators import approval, frames, polls, profiles
+from pollmood.operators import approval, frames, ordering, polls, profiles
 from pollmood.operators.approval import SUMMARY_CUTOFF
 from pollmood.plans import polls as poll_jobs
 from pollmood.queries.inputs import Inputs
@@ -68,7 +68,7 @@ def filter_after(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The daily series in order of party and date."""
-    return Inputs(spark, folder).daily.orderBy("party", "poll_date")
+    return ordering.sort_rows(Inputs(spark, folder).daily, ["party", "poll_date"])
 
 
 def approval_summary_stats(spark: SparkSession, folder: str) -> DataFrame:

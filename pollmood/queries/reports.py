@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pollmood.operators import correlations, reports, weekly
-from pollmood.plans import analysis, dashboard
-from pollmood.queries.inputs import Inputs
+from pollmood.plans import analysis, dashboard, study
+from pollmood.queries.inputs import COMMUNITIES, Inputs
+from pollmood.sources.scratch import scratch_folder
 
 
 def sentiment_vs_approval(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +28,19 @@ def build_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.build_dashboard(namespace)
 
 
+def collect_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard table of all stored requests and poll pages, by way of exported and ingested CSV files."""
+    inputs = Inputs(spark, folder)
+    sources = study.Sources(*map(inputs.table, study.Sources._fields))
+    return study.collect_and_report(sources, scratch_folder(spark, "study"), inputs.empty_namespace(), inputs.scorer)
+
+
+def original_settings_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far numbered weeks, poll-day weights and repeated posts move each correlation with approval."""
+    inputs = Inputs(spark, folder)
+    return study.compare_settings(inputs.raw_namespace(), inputs.scorer, COMMUNITIES)
+
+
 def join_lagged_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every poll day with the sentiment measures of the Monday week before."""
     inputs = Inputs(spark, folder)

@@ -1,7 +1,11 @@
 """DuckDB SQL for the queries in `reports`."""
 
-from pollmood.queries.inputs_sql import correlation, monday, varying
-from pollmood.queries.sentiment_sql import NUMBERED_WEEK_SENTIMENT, WEEKLY_SENTIMENT
+from pollmood.queries.archive_sql import REQUESTED_COMMENTS, REQUESTED_POSTS
+from pollmood.queries.communities_sql import WEEKLY_COMMUNITY_SENTIMENT, WEEKLY_COMMUNITY_SENTIMENT_PER_POST_ROW
+from pollmood.queries.inputs import COMMUNITIES
+from pollmood.queries.inputs_sql import correlation, monday, scored, varying
+from pollmood.queries.polls_sql import DAILY_APPROVAL_OF_PAGES, WEEKLY_APPROVAL
+from pollmood.queries.sentiment_sql import NUMBERED_WEEK_SENTIMENT, WEEKLY_SENTIMENT, weekly
 
 
 def combined(weekly_sentiment: str, poll_days: str) -> str:
@@ -37,6 +41,32 @@ LEFT JOIN (SELECT * REPLACE (week + 7 AS week) FROM ({WEEKLY_SENTIMENT})) USING
 
 DASHBOARD = dashboard(SENTIMENT_VS_APPROVAL)
 
+DASHBOARD_OF_REQUESTS = dashboard(
+    combined(weekly(scored(REQUESTED_POSTS, "title"), scored(REQUESTED_COMMENTS, "body")), DAILY_APPROVAL_OF_PAGES)
+)
+
+
+def _findings(combined_rows: str, community_weeks: str) -> str:
+    return f"""
+    SELECT measure, count(*) AS n, {correlation("x", "approving")} AS corr
+    FROM (
+        SELECT measure, x, approving
+        FROM (UNPIVOT ({combined_rows}) ON COLUMNS('^(sentiment_index|pct_)') INTO NAME measure VALUE x)
+        UNION ALL
+        SELECT 'sentiment_' || subreddit, avg_engagement, approving
+        FROM ({community_weeks}) JOIN ({WEEKLY_APPROVAL}) USING (week) WHERE party IN ('D', 'R')
+    ) WHERE x IS NOT NULL AND approving IS NOT NULL GROUP BY measure"""
+
+
+SETTINGS_IMPACT = f"""
+SELECT measure, coalesce(original.n, 0) AS n_original, original.corr AS corr_original,
+       coalesce(corrected.n, 0) AS n_corrected, corrected.corr AS corr_corrected
+FROM (SELECT unnest(['sentiment_index', 'pct_positive_posts', 'pct_negative_posts', 'pct_positive_comments',
+                     'pct_negative_comments'] || {[f"sentiment_{name}" for name in COMMUNITIES]}) AS measure)
+LEFT JOIN ({_findings(SENTIMENT_VS_APPROVAL_BY_POLL_DAY, WEEKLY_COMMUNITY_SENTIMENT_PER_POST_ROW)}) original
+    USING (measure)
+LEFT JOIN ({_findings(SENTIMENT_VS_APPROVAL, WEEKLY_COMMUNITY_SENTIMENT)}) corrected USING (measure)"""
+
 SENTIMENT_APPROVAL_VIEW = f"""
 SELECT week_start_date, approving, COLUMNS('^avg_.*_sentiment$'), sentiment_index, weighted_sentiment,
        COLUMNS('^pct_'), approval_diff

@@ -3,11 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pollmood.execution import spread
 from pollmood.functions.calendars import LEGACY
-from pollmood.operators import english, frames, profiles, weekly, words
+from pollmood.operators import frames, profiles, weekly, words
 from pollmood.operators.scoring import FunctionScorer
 from pollmood.queries.inputs import Inputs
 
@@ -51,14 +50,6 @@ def score_with_udf(spark: SparkSession, folder: str) -> DataFrame:
     return FunctionScorer(emphasis)(Inputs(spark, folder).posts, "title").select("post_id", "collected_at", "sentiment")
 
 
-def score_with_pretrained_scorer(spark: SparkSession, folder: str) -> DataFrame:
-    """How the ready-made English scorer, named in `other_scorer`, agrees with the lexicon on titles and bodies."""
-    inputs = Inputs(spark, folder)
-    name, other = english.ready_made_scorer(spark)
-    comparison = english.compare_scorers(spread(inputs.posts), spread(inputs.comments), inputs.scorer, other)
-    return comparison.withColumn("other_scorer", F.lit(name))
-
-
 def weekly_post_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Title sentiment, votes and category shares per week."""
     return weekly.weekly_stats(Inputs(spark, folder).scored_posts, "post")
@@ -114,3 +105,9 @@ def unscored_words(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's frequent words that the lexicon lacks, as candidates for extending it."""
     inputs = Inputs(spark, folder)
     return words.unscored_words(spread(inputs.comments), inputs.lexicon).withColumnRenamed("n_uses", "approx_count")
+
+
+def words_tracking_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the weekly use of every word, in the lexicon or not, tracks the following week's approval."""
+    inputs = Inputs(spark, folder)
+    return words.words_tracking_approval(spread(inputs.comments), inputs.daily)

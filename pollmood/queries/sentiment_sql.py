@@ -7,6 +7,7 @@ from pollmood.queries.inputs_sql import (
     SCORED_CURRENT_COMMENTS,
     SCORED_POSTS,
     SHARES,
+    correlation,
     monday,
     polar_uses,
     scored,
@@ -89,3 +90,23 @@ FROM (SELECT search_query, unnest(regexp_extract_all(lower(replace(body, '’',
       FROM forum_comments)
 ANTI JOIN sentiment_lexicon USING (word)
 GROUP BY search_query, word QUALIFY approx_count >= 0.002 * n_tokens"""
+
+WORDS_TRACKING_APPROVAL = rf"""
+WITH dated AS (
+    SELECT {monday("created_utc")} AS week, lower(replace(body, '’', '''')) AS body FROM ({COMMENTS})
+), paired AS (
+    SELECT * FROM (SELECT week, count(*) AS total FROM dated GROUP BY ALL)
+    JOIN (SELECT {monday("poll_date")} - 7 AS week, avg(approving) AS approving FROM approval_days GROUP BY ALL)
+        USING (week)
+    WHERE approving IS NOT NULL
+), uses AS (
+    SELECT week, word, count(*) AS n
+    FROM (SELECT week, unnest(list_distinct(regexp_extract_all(body, '[\p{{L}}'']+'))) AS word
+          FROM dated SEMI JOIN paired USING (week))
+    GROUP BY ALL
+)
+SELECT word, sum(n)::BIGINT AS n_comments, count(n) AS n_weeks_used,
+       {correlation("coalesce(n, 0) / total", "approving")} AS corr
+FROM (SELECT word, unnest((SELECT list(week) FROM paired)) AS week FROM (SELECT DISTINCT word FROM uses))
+JOIN paired USING (week) LEFT JOIN uses USING (week, word)
+GROUP BY word"""

@@ -49,6 +49,17 @@ def test_exported_polls_are_ingested_and_reach_the_dashboard(run, namespace, awk
     assert not namespace.read_table(names.DASHBOARD).isEmpty()
 
 
+def test_the_dashboard_can_be_built_per_poll_day_in_another_format(run, namespace, awkward_tables, tmp_path):
+    landing = Inputs(namespace.spark, awkward_tables).landing().root
+    places = f"--landing {landing} --namespace {namespace.name} --location {tmp_path}/tables"
+    run(f"dashboard {places} --table-format orc --by-poll-day", "sentiment_lexicon")
+    assert list(tmp_path.glob("tables/dashboard/*.orc")) and not list(tmp_path.glob("tables/*/*.parquet"))
+    poll_days = namespace.read_table(names.RAW_APPROVAL).where("poll_date IS NOT NULL").count()
+    for view in (names.SENTIMENT_VIEW, names.COMPARISON_VIEW):
+        weeks = [row.week_start_date for row in namespace.read_table(view + names.BY_POLL_DAY).collect()]
+        assert len(weeks) >= poll_days > 0 and weeks == sorted(weeks)
+
+
 def test_model_reports_even_without_training_rows(spark, run, awkward_tables, tmp_path, caplog):
     landing = Inputs(spark, awkward_tables).landing().root
     run(f"model --landing {landing} --features nowhere --output {tmp_path}", "sentiment_lexicon")

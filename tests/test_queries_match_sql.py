@@ -104,6 +104,9 @@ EQUIVALENT_SQL = {
     sentiment.weekday_sentiment: sentiment_sql.WEEKDAY_SENTIMENT,
     sentiment.weekly_top_words: sentiment_sql.WEEKLY_TOP_WORDS,
     sentiment.unscored_words: sentiment_sql.UNSCORED_WORDS,
+    sentiment.words_tracking_approval: sentiment_sql.WORDS_TRACKING_APPROVAL,
+    reports.collect_and_report: reports_sql.DASHBOARD_OF_REQUESTS,
+    reports.original_settings_impact: reports_sql.SETTINGS_IMPACT,
     reports.sentiment_vs_approval: reports_sql.SENTIMENT_VS_APPROVAL,
     reports.sentiment_vs_approval_by_poll_day: reports_sql.SENTIMENT_VS_APPROVAL_BY_POLL_DAY,
     reports.build_dashboard: reports_sql.DASHBOARD,
@@ -132,6 +135,7 @@ EQUIVALENT_SQL = {
     discussion.resolve_thread_roots: discussion_sql.THREAD_ROOTS,
     discussion.subtree_sentiment: discussion_sql.SUBTREE_SENTIMENT,
     discussion.author_influence: discussion_sql.AUTHOR_INFLUENCE,
+    discussion.author_panel_shift: discussion_sql.AUTHOR_PANEL_SHIFT,
     model.pivot_communities: model_sql.COMMUNITY_FEATURES,
     model.join_features_labels: model_sql.FEATURES_WITH_LABELS,
     model.build_training_table: model_sql.TRAINING_TABLE,

@@ -1,8 +1,6 @@
 """The scorers, against worked examples and a plain Python version of the rule."""
 
 import math
-import sys
-import types
 from fractions import Fraction
 from itertools import groupby
 
@@ -11,12 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pollmood import schemas
-from pollmood.operators.english import compare_scorers, english_lexicon, ready_made_scorer
+from pollmood.operators.english import english_lexicon
 from pollmood.operators.scoring import FunctionScorer, LexiconScorer, score_comments, score_posts
-from pollmood.queries.inputs_sql import SCORED_COMMENTS, SCORED_POSTS
-from pollmood.queries.sentiment import score_with_pretrained_scorer
 from tests.awkward_tables import GAPS, WORDS
-from tests.support import LEXICON, assert_rows, rows, sql_rows, table, values
+from tests.support import LEXICON, rows, table, values
 
 EXAMPLES = {
     "good": 0.7,
@@ -96,32 +92,7 @@ def test_a_failing_function_affects_only_its_own_row(spark):
     assert scores(spark, scorer, [*outcomes, "raises", "", None]) == [0.25, 3.0, 0, 0, 0, 0, 0, 0]
 
 
-def test_the_built_in_word_list_stands_in_for_a_missing_package(spark, monkeypatch, caplog):
-    monkeypatch.setitem(sys.modules, "textblob", None)
-    name, scorer = ready_made_scorer(spark)
-    assert name == "builtin_english" and "not installed" in caplog.text
-    assert scores(spark, scorer, ["An excellent plan", "It isn't honest"]) == [0.9, -0.3]
+def test_the_built_in_word_list_scores_plain_english(spark):
+    assert scores(spark, LexiconScorer(english_lexicon(spark)), ["An excellent plan", "It isn't honest"]) == [0.9, -0.3]
     words = values(english_lexicon(spark), "word")
     assert len(words) == len(set(words))
-
-
-def test_the_package_is_preferred_where_it_is_installed(spark, monkeypatch):
-    stand_in = types.SimpleNamespace(TextBlob=lambda text: types.SimpleNamespace(polarity=len(text) / 10))
-    monkeypatch.setitem(sys.modules, "textblob", stand_in)
-    name, scorer = ready_made_scorer(spark)
-    assert name == "textblob" and scores(spark, scorer, ["four", None]) == [0.4, 0.0]
-
-
-def test_comparing_two_scorers(spark, scorer):
-    posts = table(spark, "forum_posts", [{"title": None}])
-    comments = table(spark, "forum_comments", [{"body": "good"}, {"body": "bad"}])
-    other = FunctionScorer({"good": 0.5, "bad": 0.1}.get)
-    expected = [("posts", 1, 0.0, 0.0, 0.0, None, 1.0), ("comments", 2, 0.0, 0.3, 0.5, 1.0, 0.5)]
-    assert_rows(compare_scorers(posts, comments, scorer, other), expected)
-
-
-def test_the_comparison_with_the_ready_made_scorer_covers_every_text(spark, awkward_tables):
-    sides = {"posts": SCORED_POSTS, "comments": SCORED_COMMENTS}
-    sql = " UNION ALL ".join(f"SELECT '{side}', count(*), avg(sentiment) FROM ({sides[side]})" for side in sides)
-    comparison = score_with_pretrained_scorer(spark, awkward_tables)
-    assert_rows(comparison.select("side", "n_texts", "avg_sentiment"), sql_rows(sql, awkward_tables))
