@@ -1,5 +1,6 @@
 """Operators that turn a crawl into training data for language models.
 
 A document is a row with a `doc_id` and a `text`. An operator that adds columns keeps the others, and replaces any of
-the same name. Nothing else in the library depends on this subpackage.
+the same name; one that returns a table of its own ignores them. An empty table gives an empty result, and texts of any
+length are processed whole. Nothing else in the library depends on this subpackage.
 """

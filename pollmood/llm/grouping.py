@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pollmood.llm.components import connected_components
 from pollmood.operators.joins import lookup_join
@@ -58,13 +59,25 @@ def _link_tiles(nearness: Nearness, bundle: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[linked], "other": nodes[roots[linked]]})
 
 
-def _links(members: DataFrame, shared_cells: DataFrame, nearness: Nearness) -> DataFrame:
+def _memberships(nodes: DataFrame, nearness: Nearness) -> DataFrame:
+    return nodes.select("node", "fingerprint", F.explode(F.array(*nearness.cells(F.col("fingerprint")))).alias("cell"))
+
+
+def _members_of(shared_cells: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
+    """Most cells have one member and drop out. A fingerprint wider than a number is fetched only for the others."""
+    memberships, slices = _memberships(nodes, nearness), shared_cells.select("cell", "slices")
+    if nodes.schema["fingerprint"].dataType == LongType():
+        return lookup_join(memberships, slices, ["cell"], "inner")
+    return lookup_join(memberships.drop("fingerprint"), slices, ["cell"], "inner").join(nodes, "node")
+
+
+def _links(nodes: DataFrame, shared_cells: DataFrame, nearness: Nearness) -> DataFrame:
     """Links that connect all near members of each shared cell. Small tiles travel in bundles of bounded size."""
     rows = shared_cells.agg(F.sum(F.col("count") * F.col("slices"))).first()[0] or 0
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bundles = max(rows // _BUNDLE_ROWS, _LEAST_BUNDLES_PER_PARTITION * partitions)
 
-    sliced = lookup_join(members, shared_cells.select("cell", "slices"), ["cell"], "inner")
+    sliced = _members_of(shared_cells, nodes, nearness)
     own, other = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other_slice")
     tiles = sliced.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
         "node",
@@ -87,11 +100,9 @@ def group_near_fingerprints(prints: DataFrame, nearness: Nearness, slice_rows: i
     prints = materialize(prints)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     with ScratchTable(distinct.withColumn("node", F.monotonically_increasing_id())) as nodes:
-        cell = F.explode(F.array(*nearness.cells(F.col("fingerprint")))).alias("cell")
-        members = nodes.select("node", "fingerprint", cell)
-        sizes = members.groupBy("cell").count().where(F.col("count") > 1)
+        sizes = _memberships(nodes, nearness).groupBy("cell").count().where(F.col("count") > 1)
         with ScratchTable(sizes.withColumn("slices", F.ceil(F.col("count") / slice_rows))) as shared_cells:
-            roots = connected_components(_links(members, shared_cells, nearness))
+            roots = connected_components(_links(nodes, shared_cells, nearness))
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         least_ids = nodes.join(roots, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
         with ScratchTable(least_ids) as names:
@@ -107,19 +118,15 @@ def keep_one_per_group(docs: DataFrame, fingerprint: Column, nearness: Nearness)
     """
     # Ids may be null or repeated, so a row is known by its id together with its text.
     identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
-    key = "_" + max(docs.columns, key=len)
-    prints = docs.select("doc_id", identity.alias(key), fingerprint.alias("fingerprint"))
-    grouped = group_near_fingerprints(prints.withColumn("doc_id", _ranking(key)), nearness)
-    counted = grouped.groupBy(key, (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
-    exceptions = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
+    ranking = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", identity.alias("identity"))
+    grouped = group_near_fingerprints(docs.select(ranking.alias("doc_id"), fingerprint.alias("fingerprint")), nearness)
 
-    keyed = docs.withColumn(key, identity)
+    key = "identity".ljust(max(map(len, docs.columns)) + 1, "_")
+    stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
+    counted = grouped.groupBy(F.col("doc_id.identity").alias(key), stays).count()
+    exceptions = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
+    keyed, repeated = docs.withColumn(key, identity), exceptions.where("stays").select(key)
     kept = lookup_join(keyed, exceptions.select(key), [key], "left_anti")
-    repeated = exceptions.where("stays").select(key)
     if not repeated.isEmpty():
         kept = kept.union(lookup_join(keyed, repeated, [key], "left_semi").dropDuplicates([key]))
     return kept.drop(key)
-
-
-def _ranking(key: str) -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("identity"))

@@ -36,8 +36,9 @@ _PLAIN_FORMATS = {
         *("DD DD DD", "ND ND ND ND ND ND", "1D.D.1DDDD.NDD", "3DD.4DD.DD.D", "978-D-DD-DDDDDD-D", "978DDDDDDDDDD"),
         *("NDDDDDDDDDDDDDDDDDDDDD", "DDDDDDDDDDDD DDDDDDDDDDDD", "NDDDD-DDDD", "+N.DDDDD", "+ND DDD", "LULL@2x.png"),
         *("HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH", "HHaDDDDDDDDDDDDDDDDfHH", "HHHcDDDDDDDDDDeHH", "LLL/DDDDDDDDDD/"),
-        *("DDDDDDDDDDDDDDDDbHHH", "HHHdDDDDDDDDDDDDDDDD", "LLLL=DDDDDDDDDDDDDDDD", "DDDDDDDD-DDDD-4DDD-9DDD-HHHHHHHHHHHH"),
-        *("NDD DDD DDD EUR", "+N (DDD) DDD-DDDD DDD.DDD.DDD.DDD", "N DDDDDDDDDDDDDDDDDDDD", "NDD-DDDD DD"),
+        *("DDDDDDDDDDDDDDDDbHHH", "HHHdDDDDDDDDDDDDDDDD", "LLLL=DDDDDDDDDDDDDDDD"),
+        *("DDDDDDDD-DDDD-4DDD-9DDD-HHHHHHHHHHHH", "NDD DDD DDD EUR", "+N (DDD) DDD-DDDD DDD.DDD.DDD.DDD"),
+        *("N DDDDDDDDDDDDDDDDDDDD", "NDD-DDDD DD"),
     ),
 }
 

@@ -13,8 +13,8 @@ from tests.llm.texts import DOCUMENTS, odd_records, prose
 from tests.support import plan_of, rows, table
 
 TRICKY = (
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", " ", "  ", "\n", "\xa0", "　", "\x1c", "\x85"),
-    *("'s", "'LL", "don't", "ΟΔΟΣ", "İ", "é", "́", "ß", "à", "12", "the", "aaa", "...", "😀", "한글"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", " ", "  ", "\n", "\xa0", "\u3000", "\x1c", "\x85"),
+    *("'s", "'LL", "don't", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "ß", "à", "12", "the", "aaa", "...", "😀", "한글"),
 )
 
 

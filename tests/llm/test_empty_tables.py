@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from pollmood.llm import queries
 from pollmood.llm.edit_fingerprints import compare_texts, edited_copy_groups
 from pollmood.llm.simhash import drop_near_duplicates
@@ -17,6 +18,7 @@ QUERIES = (
     queries.personal_data,
     queries.near_duplicates,
     queries.archived_pages,
+    corpus_pipeline.run,
 )
 
 

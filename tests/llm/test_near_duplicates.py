@@ -12,7 +12,7 @@ from pollmood.llm.components import connected_components
 from pollmood.llm.edit_fingerprints import EditEmbedding, compare_texts, edited_copy_groups
 from pollmood.llm.grouping import group_near_fingerprints
 from pollmood.llm.simhash import PivotTable, drop_near_duplicates, near_duplicate_groups
-from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, least_reachable, odd_records, prose
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, least_reachable, odd_records, prose
 from tests.support import assert_rows, rows, table
 
 

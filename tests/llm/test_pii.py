@@ -91,8 +91,8 @@ def test_unseen_examples_are_judged_well(spark, model):
 
 
 def test_overlapping_spans_share_a_tag_and_odd_characters_survive(spark, model):
-    texts = ["﻿😀 10.0.0.1@example.org﻿ é 10.0.0.2", "a@b.cd", None]
-    assert redacted(spark, model, texts) == ["﻿😀 [EMAIL]﻿ é [IP]", "[EMAIL]", None]
+    texts = ["\ufeff😀 10.0.0.1@example.org\ufeff é 10.0.0.2", "a@b.cd", None]
+    assert redacted(spark, model, texts) == ["\ufeff😀 [EMAIL]\ufeff é [IP]", "[EMAIL]", None]
 
 
 def test_very_long_runs_and_very_many_spans(spark, model):

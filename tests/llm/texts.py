@@ -13,7 +13,7 @@ SYLLABLES = {
     "cc": ("ción", "ñ", "ado", "os", "que", "ra", "í"),
 }
 
-ODD_TEXTS = (None, "", " \t\n", "x", "123 456", "\x00﻿", "😀 𝔘 日本語 テキスト", "é" * 300, "one\r\ntwo\x0bthree")
+ODD_TEXTS = (None, "", " \t\n", "x", "123 456", "\x00\ufeff", "😀 𝔘 日本語 テキスト", "é" * 300, "one\r\ntwo\x0bthree")
 
 
 def prose(seed: int, words: int = 60, language: str = "aa") -> str:
