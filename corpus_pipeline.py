@@ -60,9 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take `documents` through all stages. Each result is written as Parquet, and freed once the next one stands."""
     docs, stored = Corpus(spark, sf_dir).table("documents"), None
     for _, stage in STAGES:
-        consumed, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
-        if consumed:
-            consumed.free()
+        stored = ScratchTable(stage(spark, docs, sf_dir), replacing=stored)
         docs = stored.rows
     return docs
 
