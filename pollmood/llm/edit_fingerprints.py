@@ -61,8 +61,8 @@ class EditEmbedding:
         shared = (mine == theirs for mine, theirs in zip(self._bands(left), self._bands(right), strict=True))
         return reduce(or_, shared) & (self.likeness(left, right) >= self.min_likeness)
 
-    def cells(self, fingerprint: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(number), band) for number, band in enumerate(self._bands(fingerprint))]
+    def cells(self, fingerprint: Column) -> Column:
+        return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(self._bands(fingerprint))))
 
     def pair_test(self, fingerprints: pa.Array) -> PairTest:
         samples = self._by_walk(fingerprints)

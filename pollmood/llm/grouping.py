@@ -1,12 +1,14 @@
 """Group documents whose fingerprints are near, for any kind of fingerprint.
 
 Equal fingerprints are merged first, so exact copies cost nothing. Each distinct one is sent to a few cells, chosen so
-that near fingerprints share a cell. A crowded cell is cut into slices, and every two slices meet in a tile of their
-own. Tasks compare within tiles and emit only enough links to connect what they found.
+that near fingerprints share a cell. A large cell is cut into slices, and every two slices meet in a tile of their
+own. Where that would take more copies than sending its members to finer cells, they go there instead. Tasks compare
+within tiles and emit only enough links to connect what they found.
 """
 
 from collections.abc import Callable
-from typing import Protocol
+from contextlib import ExitStack
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,21 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Nearness(Protocol):
-    def cells(self, fingerprint: Column) -> list[Column]:
-        """The 64-bit keys of the cells in which to look for a fingerprint's neighbours."""
+    def cells(self, fingerprint: Column) -> Column:
+        """An array with the 64-bit keys of the cells in which to look for a fingerprint's neighbours."""
 
     def pair_test(self, fingerprints: pa.Array) -> PairTest:
         """Prepare to compare these fingerprints with each other."""
 
 
+@runtime_checkable
+class Refinable(Protocol):
+    finer_cell_count: float
+
+    def finer(self) -> Nearness:
+        """The same nearness with smaller cells, of which each fingerprint joins `finer_cell_count`."""
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each left and right member. `roots` names the least member of each one's set."""
     while (roots[left] != roots[right]).any():
@@ -60,7 +70,7 @@ def _link_tiles(nearness: Nearness, bundle: pa.Table) -> pa.Table:
 
 
 def _memberships(nodes: DataFrame, nearness: Nearness) -> DataFrame:
-    return nodes.select("node", "fingerprint", F.explode(F.array(*nearness.cells(F.col("fingerprint")))).alias("cell"))
+    return nodes.select("node", "fingerprint", F.explode(nearness.cells(F.col("fingerprint"))).alias("cell"))
 
 
 def _members_of(shared_cells: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
@@ -71,7 +81,7 @@ def _members_of(shared_cells: DataFrame, nodes: DataFrame, nearness: Nearness) -
     return lookup_join(memberships.drop("fingerprint"), slices, ["cell"], "inner").join(nodes, "node")
 
 
-def _links(nodes: DataFrame, shared_cells: DataFrame, nearness: Nearness) -> DataFrame:
+def _links_in_tiles(nodes: DataFrame, shared_cells: DataFrame, nearness: Nearness) -> DataFrame:
     """Links that connect all near members of each shared cell. Small tiles travel in bundles of bounded size."""
     rows = shared_cells.agg(F.sum(F.col("count") * F.col("slices"))).first()[0] or 0
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,6 +101,17 @@ def _links(nodes: DataFrame, shared_cells: DataFrame, nearness: Nearness) -> Dat
     return bundled.applyInArrow(lambda bundle: _link_tiles(nearness, bundle), "node long, other long")
 
 
+def _links(nodes: DataFrame, nearness: Nearness, slice_rows: int, steps: ExitStack) -> DataFrame:
+    sizes = _memberships(nodes, nearness).groupBy("cell").count().where(F.col("count") > 1)
+    shared_cells = steps.enter_context(ScratchTable(sizes.withColumn("slices", F.ceil(F.col("count") / slice_rows))))
+    is_crowded = F.col("slices") > nearness.finer_cell_count if isinstance(nearness, Refinable) else F.lit(False)
+    links = _links_in_tiles(nodes, shared_cells.where(~is_crowded), nearness)
+    if (crowded := shared_cells.where(is_crowded)).isEmpty():
+        return links
+    crowd = steps.enter_context(ScratchTable(_members_of(crowded, nodes, nearness).drop("cell", "slices").distinct()))
+    return links.union(_links(crowd, nearness.finer(), slice_rows, steps))
+
+
 def group_near_fingerprints(prints: DataFrame, nearness: Nearness, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add `component_id` to rows with a `doc_id` and a `fingerprint`: the least id within reach by near fingerprints.
 
@@ -100,9 +121,8 @@ def group_near_fingerprints(prints: DataFrame, nearness: Nearness, slice_rows: i
     prints = materialize(prints)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     with ScratchTable(distinct.withColumn("node", F.monotonically_increasing_id())) as nodes:
-        sizes = _memberships(nodes, nearness).groupBy("cell").count().where(F.col("count") > 1)
-        with ScratchTable(sizes.withColumn("slices", F.ceil(F.col("count") / slice_rows))) as shared_cells:
-            roots = connected_components(_links(nodes, shared_cells, nearness))
+        with ExitStack() as steps:
+            roots = connected_components(_links(nodes, nearness, slice_rows, steps))
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         least_ids = nodes.join(roots, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
         with ScratchTable(least_ids) as names:

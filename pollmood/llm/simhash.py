@@ -9,6 +9,8 @@ its own part of the 64. Fingerprints that agree in that part have the same dista
 zero pivot. The parts are chosen so that near fingerprints always agree in one, hence no link is missed.
 """
 
+import json
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, count, islice, repeat
@@ -27,6 +29,9 @@ HASH_SEED = 42
 _SHINGLES_PER_VOTE = (1 << 16) - 1
 _CHANCE_ROWS_PER_CELL = 256
 
+# Further pivots would discard hardly any more pairs.
+_FILTERING_PIVOTS = 64
+
 
 def _shingles(text: bytes, shingle_words: int) -> Iterator[bytes]:
     words = text.lower().split()
@@ -56,32 +61,41 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 class PivotTable:
-    """Finds all fingerprints within `max_distance` bits. `rows` and `seed` affect only the work that this takes."""
-
-    def __init__(self, max_distance: int, rows: int, seed: int = 0):
-        if not 0 <= max_distance <= 16:
-            raise ValueError("max_distance must be from 0 to 16")
-        self.max_distance = max_distance
-        # The differing bits touch at most `max_distance` blocks, and a part is any choice of all other blocks. More
-        # rows need more blocks: that gives more families, but wider parts, so few rows share a cell by chance.
-        needed_bits = (rows // _CHANCE_ROWS_PER_CELL).bit_length()
-        blocks = next(n for n in count(max_distance + 1) if 64 * (n - max_distance) // n >= needed_bits)
+    """Finds all fingerprints within `max_distance` bits. `blocks` and `seed` affect only the work that this takes.
+
+    The differing bits touch at most `max_distance` of the blocks, and a part is any choice of all other blocks. More
+    blocks thus give more families, but wider parts and smaller cells.
+    """
+
+    def __init__(self, max_distance: int, blocks: int, seed: int = 0):
+        self.max_distance, self._finer_blocks = max_distance, min(2 * blocks, 64)
+        self.finer_cell_count = math.comb(self._finer_blocks, max_distance) if blocks < 64 else math.inf
         block_masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
         random = np.random.default_rng(seed)
         self._families = [
-            (random.integers(0, 1 << 64, part.bit_count() // 2, np.uint64) & np.uint64(part)).view(np.int64)
+            (random.integers(0, 1 << 64, part.bit_count() // 2, np.uint64) & np.uint64(part)).view(np.int64).tolist()
             for part in map(sum, combinations(block_masks, blocks - max_distance))
         ]
-        self.pivots = np.concatenate([[0], *self._families])
+        self.pivots = random.permutation(np.concatenate([[0], *self._families]))[:_FILTERING_PIVOTS]
 
-    def cells(self, fingerprint: Column) -> list[Column]:
-        def relative_distance(pivot: int) -> Column:
-            return F.bit_count(fingerprint.bitwiseXOR(F.lit(pivot).cast("long"))) - F.bit_count(fingerprint)
+    @classmethod
+    def for_rows(cls, rows: int, max_distance: int) -> "PivotTable":
+        """The table with the fewest blocks that keeps so many unrelated fingerprints from crowding its cells."""
+        if not 0 <= max_distance <= 8:
+            raise ValueError("max_distance must be from 0 to 8")
+        needed_bits = (rows // _CHANCE_ROWS_PER_CELL).bit_length()
+        blocks = next(n for n in count(max_distance + 1) if 64 * (n - max_distance) // n >= needed_bits)
+        return cls(max_distance, blocks)
 
-        return [
-            F.xxhash64(F.lit(number), *map(relative_distance, family.tolist()))
-            for number, family in enumerate(self._families)
-        ]
+    def finer(self) -> "PivotTable":
+        return PivotTable(self.max_distance, self._finer_blocks)
+
+    def cells(self, fingerprint: Column) -> Column:
+        def relative_distance(pivot: Column) -> Column:
+            return F.bit_count(fingerprint.bitwiseXOR(pivot)) - F.bit_count(fingerprint)
+
+        families = F.from_json(F.lit(json.dumps(self._families)), "array<array<bigint>>")
+        return F.transform(families, lambda pivots, number: F.xxhash64(number, F.transform(pivots, relative_distance)))
 
     def pair_test(self, fingerprints: pa.Array) -> PairTest:
         bits = fingerprints.to_numpy().view(np.uint64)
@@ -102,9 +116,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     lead to. Texts without words thus form one group. Null ids take part, but never name a group that has another id.
     """
     prints = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    return group_near_fingerprints(prints, PivotTable(max_distance, docs.count()))
+    return group_near_fingerprints(prints, PivotTable.for_rows(docs.count(), max_distance))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the row with the least id: just once, even if it is repeated."""
-    return keep_one_per_group(docs, simhash("text", shingle_words), PivotTable(max_distance, docs.count()))
+    return keep_one_per_group(docs, simhash("text", shingle_words), PivotTable.for_rows(docs.count(), max_distance))

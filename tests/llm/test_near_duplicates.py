@@ -55,10 +55,20 @@ def test_no_link_is_lost_to_pivots_or_slices(spark, no_broadcast, max_distance,
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 7))))
     ids = draw.sample(range(1000), len(prints))
     given = table(spark, "doc_id long, fingerprint long", zip(ids, map(signed, prints)))
-    grouped = group_near_fingerprints(given, PivotTable(max_distance, expected_rows), slice_rows)
+    grouped = group_near_fingerprints(given, PivotTable.for_rows(expected_rows, max_distance), slice_rows)
     assert_rows(grouped, plain_groups(ids, prints, max_distance))
 
 
+def test_a_crowded_cell_is_searched_in_finer_ones(spark, monkeypatch):
+    draw, refined, finer = random.Random(0), [], PivotTable.finer
+    monkeypatch.setattr(PivotTable, "finer", lambda pivots: refined.append(1) or finer(pivots))
+    outside_one_block = [bit for bit in range(40) if bit % 4]
+    prints = [sum(1 << bit for bit in draw.sample(outside_one_block, draw.randint(4, 6))) for _ in range(300)]
+    given = table(spark, "doc_id long, fingerprint long", enumerate(prints))
+    assert_rows(group_near_fingerprints(given, PivotTable(3, 4), slice_rows=5), plain_groups([*range(300)], prints))
+    assert refined
+
+
 def test_simhash_groups_of_odd_rows(spark):
     cased = ["ÉA b", "Éa B", "éa b", "a\xa0b c\x1cd e", "a b c d", "a b a b a b a"]
     records = [*odd_records(), *enumerate([*cased, prose(7, 70_000), prose(7, 70_001), prose(3)], 30)]
