@@ -58,7 +58,7 @@ def refresh_weekly_sentiment(table: VersionedTable, delivery: DataFrame, number:
     """Add newly collected comments to the stored weekly sentiment, and return each week before and after.
 
     The table keeps each week's count and sum, so only the delivery is read and scored, however late its rows are.
-    Deliveries carry rising numbers, and presenting one again changes nothing.
+    Deliveries carry rising numbers, and repeating the refresh of a recent one changes nothing.
     """
     rows = scorer(with_week(delivery), "body")
     added = rows.select("week", F.lit(1).cast("long").alias("n_comments"), F.col("sentiment").alias("sentiment_sum"))

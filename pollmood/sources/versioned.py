@@ -31,7 +31,7 @@ class VersionedTable:
         self._spark = spark
         self._schema = schema
         self._folder = Folder(spark, path)
-        self._own_replacements: list[Folder] = []
+        self._own_replacements: dict[int, Folder] = {}
         # The one writer lists the folder once, and knows all later changes because they are its own.
         self._known_changes: dict[int, str] | None = None
 
@@ -100,6 +100,8 @@ class VersionedTable:
         writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(change.location)
         self._known_changes, self._schema = changes | {version: name}, self._schema or rows.schema
         if kind == _FULL:
-            self._own_replacements.append(change)
+            self._own_replacements[version] = change
             if len(self._own_replacements) > KEPT_REPLACEMENTS:
-                self._own_replacements.pop(0).remove()
+                outdated = min(self._own_replacements)
+                del self._known_changes[outdated]
+                self._own_replacements.pop(outdated).remove()
