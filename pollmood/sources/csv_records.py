@@ -133,10 +133,11 @@ def parse_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     `status` is 'header' or 'bad_header' on record 0, and 'ok', 'wrong_field_count', 'bad_value' or 'too_long' on the
     others. `record` keeps the original text of every row that is not 'ok'.
     """
-    text_fields = ", ".join(f"{name} string" for name in (*layout.schema.names, "_misfit"))
+    text_fields = ", ".join(f"{name} string" for name in ("_lead", *layout.schema.names, "_misfit"))
     # The parser fails on a record with very many fields, so it never gets one with a field too many.
     too_wide = F.col("record").rlike(rf"\A(?:{_FIELD},){{{len(layout.schema)}}}")
-    parseable = F.when(too_wide, "," * len(layout.schema)).otherwise(F.col("record"))
+    # It would also take U+FEFF at the start of a task's first record for a byte-order mark, so an empty field leads.
+    parseable = F.concat(F.lit(","), F.when(too_wide, "," * len(layout.schema)).otherwise(F.col("record")))
     fields = F.from_csv(parseable, text_fields, {**RFC_4180, "columnNameOfCorruptRecord": "_misfit"})
     typed = {field.name: parse_value(F.col(field.name), field.dataType) for field in layout.schema}
     unfit = [

@@ -32,6 +32,14 @@ def comment_file(*comment_ids: str) -> str:
     return "\n".join([COMMENTS_CSV.header, *(f"p,{name},,,1,text,,,True,0" for name in comment_ids)])
 
 
+@pytest.fixture(autouse=True)
+def few_tasks(spark):
+    """Tiny blocks share tasks, which is quicker and also puts the edges of blocks and files inside a task."""
+    spark.conf.set("spark.sql.files.maxPartitionNum", 5)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+
+
 @pytest.fixture(params=["whole", "in blocks"])
 def landing_of(request, spark, tmp_path, configure):
     """Files are read in one piece, or cut into many blocks as very large ones are."""
