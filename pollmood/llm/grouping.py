@@ -24,6 +24,12 @@ SLICE_ROWS = 1024
 _BUNDLE_ROWS = 1 << 15
 _LEAST_BUNDLES_PER_PARTITION = 4
 
+# The Bloom filter is a table of 64-bit words. It errs on 1% of the keys at this load, and on half when overloaded.
+_MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_FILTER_WORD = 4
+_FILTER_PROBES = 3
+_FILTER_OVERLOAD = 8
+
 # Given two equally long arrays of row numbers, which of these pairs are near.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -131,10 +137,25 @@ def group_near_fingerprints(prints: DataFrame, nearness: Nearness, slice_rows: i
     return lookup_join(prints, groups, ["fingerprint"]).select(*prints.columns, "component_id")
 
 
+def _sift(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is surely not listed, and the others. A list too long for the filter clears no row."""
+    words = listed.count() // _KEYS_PER_FILTER_WORD + 1
+    if words > _FILTER_OVERLOAD * _MAX_FILTER_WORDS:
+        return rows.limit(0), rows
+    word = F.pmod(F.xxhash64(key), F.lit(min(words, _MAX_FILTER_WORDS)))
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {probe}))" for probe in range(_FILTER_PROBES)))
+    word_name, bits_name = f"{key}word", f"{key}bits"
+    bloom_filter = materialize(listed.groupBy(word.alias(word_name)).agg(F.bit_or(mask).alias(bits_name)))
+    probed = rows.withColumn(word_name, word).join(F.broadcast(bloom_filter), word_name, "left")
+    is_suspect = F.col(bits_name).bitwiseAND(mask).eqNullSafe(mask)
+    cleared, suspects = (probed.where(chosen).drop(word_name, bits_name) for chosen in (~is_suspect, is_suspect))
+    return cleared, materialize(suspects)
+
+
 def keep_one_per_group(docs: DataFrame, fingerprint: Column, nearness: Nearness) -> DataFrame:
     """Exactly one row of `docs` for each group of near fingerprints: that with the least id, null ids last.
 
-    Texts are shuffled only if the list of rows to drop is too large to broadcast.
+    A Bloom filter of the rows to drop lets nearly all others pass without a shuffle.
     """
     # Ids may be null or repeated, so a row is known by its id together with its text.
     identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
@@ -145,8 +166,8 @@ def keep_one_per_group(docs: DataFrame, fingerprint: Column, nearness: Nearness)
     stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
     counted = grouped.groupBy(F.col("doc_id.identity").alias(key), stays).count()
     exceptions = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
-    keyed, repeated = docs.withColumn(key, identity), exceptions.where("stays").select(key)
-    kept = lookup_join(keyed, exceptions.select(key), [key], "left_anti")
-    if not repeated.isEmpty():
-        kept = kept.union(lookup_join(keyed, repeated, [key], "left_semi").dropDuplicates([key]))
+    cleared, suspects = _sift(docs.withColumn(key, identity), exceptions, key)
+    kept = cleared.unionByName(lookup_join(suspects, exceptions.select(key), [key], "left_anti"))
+    if not (repeated := exceptions.where("stays").select(key)).isEmpty():
+        kept = kept.unionByName(lookup_join(suspects, repeated, [key], "left_semi").dropDuplicates([key]))
     return kept.drop(key)
