@@ -7,8 +7,6 @@ from pollmood.execution import spread
 from pollmood.llm.bpe import BpeCodec, read_tokenizer
 from pollmood.llm.language import LanguageModel
 from pollmood.llm.packing import pack_documents
-from pollmood.llm.pii.examples import invented_examples
-from pollmood.llm.pii.model import PiiModel
 from pollmood.llm.quality import QualityModel
 from pollmood.sources.filesystem import literal_path
 from pollmood.sources.tables import table_path
@@ -60,7 +58,3 @@ class Corpus:
     def quality_model(self) -> QualityModel:
         labels = self.table("labels").where(~held_out_from_quality()).select("doc_id", F.col("quality").alias("label"))
         return QualityModel.fit(self.table("documents"), labels)
-
-    def pii_model(self) -> PiiModel:
-        """The tables mark no personal data, so the trees learn from made-up examples."""
-        return PiiModel.fit(invented_examples(self.spark))

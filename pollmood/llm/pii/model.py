@@ -1,9 +1,12 @@
 """Boosted trees that judge uncertain candidates. MLlib fits them, and they are applied as a SQL expression."""
 
+import json
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from importlib import resources
+from pathlib import Path
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -41,13 +44,12 @@ def _tree_sql(lines: Iterator[str]) -> str:
     if split := re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line):
         low, _else, high = _tree_sql(lines), next(lines), _tree_sql(lines)
         return f"if(x[{split[1]}] <= {split[2]}D, {low}, {high})"
-    return f"{float(line.removeprefix('Predict: '))}D"
+    return f"{float(line.removeprefix('Predict: ')):.4g}D"
 
 
-def _margin_sql(fitted: GBTClassificationModel) -> str:
+def _votes_sql(fitted: GBTClassificationModel) -> list[str]:
     trees = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted.trees)
-    weighted = ", ".join(f"{weight}D * {tree}" for weight, tree in zip(fitted.treeWeights, trees, strict=True))
-    return f"aggregate(array({weighted}), 0D, (total, vote) -> total + vote)"
+    return [f"{weight}D * {tree}" for weight, tree in zip(fitted.treeWeights, trees, strict=True)]
 
 
 def _calibrated_thresholds(scored: DataFrame, miss_cost: float) -> dict[str, float]:
@@ -64,9 +66,9 @@ def _calibrated_thresholds(scored: DataFrame, miss_cost: float) -> dict[str, flo
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The trees' summed vote as SQL over the feature array `x`, and the vote from which each kind is redacted."""
+    """Each tree's vote as SQL over the feature array `x`, and the sum of votes from which each kind is redacted."""
 
-    margin_sql: str
+    votes: list[str]
     thresholds: dict[str, float]
 
     @classmethod
@@ -83,14 +85,23 @@ class PiiModel:
             calibrating = F.col("draw") % _CALIBRATION_FOLDS == 0
             training = labelled.where(~calibrating).withColumn("features", array_to_vector("features"))
             if training.select("label").distinct().count() < 2:
-                return cls("0D", dict.fromkeys(KINDS, math.inf))
+                return cls(["0D"], dict.fromkeys(KINDS, math.inf))
             booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, checkpointInterval=-1, seed=0)
-            model = cls(_margin_sql(booster.fit(training)), dict.fromkeys(KINDS, 0.0))
+            model = cls(_votes_sql(booster.fit(training)), dict.fromkeys(KINDS, 0.0))
             scored = labelled.where(calibrating).withColumn("margin", model.margin(F.col("features")))
             return replace(model, thresholds=model.thresholds | _calibrated_thresholds(scored, miss_cost))
 
+    @classmethod
+    def load(cls, file: Path | None = None) -> "PiiModel":
+        """A saved model. The ready-made one, which is the default, was fitted to `invented_examples` by `train`."""
+        return cls(**json.loads((file or resources.files(__package__) / "ready_made.json").read_text()))
+
+    def save(self, file: Path) -> None:
+        file.write_text(json.dumps(asdict(self), indent=2) + "\n")
+
     def margin(self, feature_array: Column) -> Column:
-        return F.call_function("transform", F.array(feature_array), F.expr(f"x -> {self.margin_sql}"))[0]
+        total = F.expr(f"x -> aggregate(array({', '.join(self.votes)}), 0D, (total, vote) -> total + vote)")
+        return F.call_function("transform", F.array(feature_array), total)[0]
 
     def accepts(self, candidate: Column) -> Column:
         threshold = F.coalesce(*(F.when(candidate["kind"] == kind, cut) for kind, cut in self.thresholds.items()))

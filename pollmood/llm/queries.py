@@ -11,6 +11,7 @@ from pollmood.llm.corpus import Corpus, held_out_from_language, held_out_from_qu
 from pollmood.llm.language import identify_language
 from pollmood.llm.neighbours import nearest_neighbours
 from pollmood.llm.pii.candidates import KINDS
+from pollmood.llm.pii.model import PiiModel
 from pollmood.llm.pii.redaction import find_personal_data
 from pollmood.llm.quality import score_quality
 from pollmood.llm.sharding import assign_shards
@@ -72,9 +73,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def counted(spans: Column, kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    corpus = Corpus(spark, folder)
     certain = F.filter("spans", lambda span: span.certain)
-    return find_personal_data(corpus.texts, corpus.pii_model()).select(
+    return find_personal_data(Corpus(spark, folder).texts, PiiModel.load()).select(
         "doc_id",
         *(counted(certain, kind) for kind in KINDS),
         F.sha2(listed(certain), 256).alias("base_sha256"),

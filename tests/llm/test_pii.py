@@ -41,8 +41,8 @@ def strict_spans(text: str | None) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return PiiModel.fit(invented_examples(spark))
+def model():
+    return PiiModel.load()
 
 
 def redacted(spark, model, texts) -> list[str]:
@@ -82,6 +82,12 @@ def test_look_alikes_are_left_alone(spark, model):
     assert redacted(spark, model, clean) == clean
 
 
+def test_the_ready_made_model_is_what_training_gives(spark, model, tmp_path):
+    PiiModel.fit(invented_examples(spark)).save(tmp_path / "model.json")
+    fitted = PiiModel.load(tmp_path / "model.json")
+    assert fitted.votes == model.votes and fitted.thresholds == pytest.approx(model.thresholds)
+
+
 def test_unseen_examples_are_judged_well(spark, model):
     unseen = invented_examples(spark, 2000, seed=1).withColumnRenamed("spans", "true")
     judged = find_personal_data(unseen, model).select("true", "spans").collect()
