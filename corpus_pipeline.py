@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pollmood.execution import spread
 from pollmood.llm.corpus import Corpus, training_sequences
 from pollmood.llm.language import keep_identified
+from pollmood.llm.pii.model import PiiModel
 from pollmood.llm.pii.redaction import redact_personal_data
 from pollmood.llm.quality import keep_good
 from pollmood.llm.simhash import drop_near_duplicates
@@ -36,7 +37,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring `n_chars` up to date. A null text stays null and keeps its count."""
-    redacted = redact_personal_data(spread(docs), Corpus(spark, sf_dir).pii_model())
+    redacted = redact_personal_data(spread(docs), PiiModel.load())
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
