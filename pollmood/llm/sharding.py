@@ -62,14 +62,16 @@ def _cut(laid: DataFrame, shards: int) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, overhead: int = 16, carry: list[Column | str] | None = None
+    docs: DataFrame, shards: int, overhead: int = 16, carry: list[Column | str] | None = None, by: Column | None = None
 ) -> DataFrame:
     """The columns of `carry`, by default all, with `size`, `shard` from 0 and the gapless `slot` in that shard.
 
-    A document's size is its text's UTF-8 bytes, none if it is null, plus `overhead`. Documents are ordered by the
-    digest of their text and then by id. That mixes the sources, and puts equal texts side by side; a cut parts them
-    only if together they outweigh the largest document. No shard differs from the mean by more than that document's
-    size, so with few or huge documents a shard may be empty. Repeated rows and null ids get slots like any other.
+    A document's size is its text's UTF-8 bytes, none if it is null, plus `overhead`. Shards are contiguous in the
+    order of `by` and then of the id. The default is the digest of the text, which mixes the sources and puts equal
+    texts side by side. A cut parts rows with one value of `by` only if together they outweigh the largest document.
+
+    No shard differs from the mean by more than that document's size, so with few or huge documents a shard may be
+    empty. Repeated rows and null ids get slots like any other.
     """
     if shards < 1 or overhead < 0:
         raise ValueError("shards must be positive, and overhead must not be negative")
@@ -77,7 +79,7 @@ def assign_shards(
     rows = docs.select(
         F.struct(*(carry or ["*"])).alias("carried"),
         "doc_id",
-        F.unhex(F.md5(text)).alias("group"),
+        (F.unhex(F.md5(text)) if by is None else F.struct(by.alias("value"))).alias("group"),
         (F.octet_length(text).cast("long") + overhead).alias("size"),
     )
     cut = _cut(_laid_end_to_end(rows, ["group", "doc_id"]), shards)

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollmood.llm import queries
 from pollmood.llm.sharding import assign_shards, write_shards
@@ -35,6 +36,11 @@ def test_shards_equal_a_plain_running_sum(spark, many_partitions):
     assert [(shard, text) for shard, _, text in sharded] == expected
 
 
+def test_shards_can_be_ranges_of_ids(spark):
+    sharded = assign_shards(documents(spark, ["a" * size for size in (6, 1, 2, 3, 3, 3)]), 3, 0, by=F.col("doc_id"))
+    assert rows(sharded, "doc_id", "shard") == [*enumerate([0, 1, 1, 1, 2, 2])]
+
+
 def test_copies_stay_together_unless_they_would_unbalance_the_shards(spark, many_partitions):
     texts = [prose(n % 100, 5) for n in range(800)] + [prose(500, 80)] + ["hot"] * 1500
     sharded = assign_shards(documents(spark, texts), 20)
