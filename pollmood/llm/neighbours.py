@@ -1,184 +1,137 @@
-"""Approximate nearest neighbours by cosine, from a kd-tree over random projections (after Sun et al., 2014).
+"""Approximate nearest neighbours by cosine, from a distributed kd-tree over random projections.
 
-Unit vectors are projected onto a few Gaussian directions. Gaussians are 2-stable, so a pair's squared distance after
-projection is its true squared distance times a chi-square variable. A query takes its projected neighbours from the
-tree in widening rings and verifies them on the original vectors. It stops once the rings are so wide that any vector
-as near as its k-th best would, by the chi-square law, have turned up with the wanted confidence.
+The top of the tree divides the projected space into cells, and tasks build the rest of it below each cell. A query
+first searches its own cell. The k-th best score there sets the radius of its chi-square stopping test, and it then
+visits only the cells within that radius. See `projected_search` for the test.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pollmood.llm.projected_search import KdTree, ProjectedSearch
 from pollmood.operators.ordering import top_per_group
-from pollmood.sources.scratch import materialize
-
-_LEAF_ROWS = 128
-_PAIRS_PER_PASS = 1024
-_RING_GROWTH = 2
-
-# Squared distances below this are rounding noise.
-_NOISE = 1e-9
-
-
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """The value that a chi-square variable stays below with this probability, by bisection on the gamma series."""
-    low, high = 0.0, 10.0 * degrees + 100
-    for _ in range(60):
-        middle = (low + high) / 2
-        powers = (degrees / 2 + term for term in range(int(middle) + 100))
-        below = sum(math.exp(power * math.log(middle / 2) - middle / 2 - math.lgamma(power + 1)) for power in powers)
-        low, high = (middle, high) if below < probability else (low, middle)
-    return high
-
-
-class KdTree:
-    """The bounding box of some `rows` of points, split at the median of its longest side until few rows are left."""
-
-    def __init__(self, points: np.ndarray, rows: np.ndarray):
-        self.rows = rows
-        self._low, self._high = points[rows].min(axis=0), points[rows].max(axis=0)
-        self._halves = []
-        if len(rows) > _LEAF_ROWS:
-            along_side = rows[np.argsort(points[rows, np.argmax(self._high - self._low)])]
-            self._halves = [KdTree(points, half) for half in np.array_split(along_side, 2)]
-
-    def leaves_within(
-        self, centres: np.ndarray, squared_radii: np.ndarray, balls: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each leaf that some of the numbered `balls` reach: these balls, and the leaf's rows."""
-        outside = centres[balls] - centres[balls].clip(self._low, self._high)
-        balls = balls[_row_products(outside, outside) <= squared_radii[balls]]
-        if len(balls) and not self._halves:
-            yield balls, self.rows
-        elif len(balls):
-            for half in self._halves:
-                yield from half.leaves_within(centres, squared_radii, balls)
-
-
-def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row rather than as a matrix product, so that equal vectors give equal results to the last bit."""
-    return np.einsum("ij,ij->i", left, right)
-
-
-class _Vectors:
-    def __init__(self, rows: pa.Table, projections: int, seed: int):
-        self.ids = rows["vec_id"].to_numpy()
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)
-        # Scaling by a power of two is exact, and keeps squares from overflowing or vanishing.
-        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norms = np.sqrt(_row_products(self.values, self.values))
-        directions = np.random.default_rng(seed).standard_normal((values.shape[1], projections))
-        self.projected = self.values @ directions / self.norms[:, None]
-        self.projected_squares = _row_products(self.projected, self.projected)
-
-
-class _Best:
-    """The `k` best candidates that each query has verified so far."""
-
-    def __init__(self, queries: _Vectors, candidates: _Vectors, k: int):
-        self._queries, self._candidates = queries, candidates
-        self.scores, self.ids = np.full((len(queries.ids), k), -np.inf), np.zeros((len(queries.ids), k), np.int64)
-
-    def verify(self, asking: np.ndarray, found: np.ndarray) -> None:
-        queries, candidates, k = self._queries, self._candidates, self.scores.shape[1]
-        products = _row_products(queries.values.take(asking, 0), candidates.values.take(found, 0))
-        scores, ids = products / (queries.norms[asking] * candidates.norms[found]), candidates.ids[found]
-        good = (scores >= self.scores[asking, -1]) & (ids != queries.ids[asking])
-        if good.any():
-            improved = np.unique(asking[good])
-            owners = np.append(np.repeat(improved, k), asking[good])
-            scores, ids = np.append(self.scores[improved], scores[good]), np.append(self.ids[improved], ids[good])
-            order = np.lexsort((ids, -scores, owners))
-            best = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(k)]
-            self.scores[improved], self.ids[improved] = scores[best], ids[best]
-
-    def as_table(self) -> pa.Table:
-        found = np.isfinite(self.scores)
-        query_ids = self._queries.ids[np.nonzero(found)[0]]
-        return pa.table({"query_id": query_ids, "vec_id": self.ids[found], "score": self.scores[found]})
-
-
-@dataclass(frozen=True)
-class ProjectedSearch:
-    """Each true neighbour is found with a probability of at least `confidence`."""
-
-    projections: int = 12
-    confidence: float = 0.98
-    seed: int = 0
-
-    def __post_init__(self):
-        if self.projections < 1 or not 0 < self.confidence < 1:
-            raise ValueError("projections must be positive, and confidence must lie between 0 and 1")
-
-    def run(self, query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
-        queries, candidates = (_Vectors(rows, self.projections, self.seed) for rows in (query_rows, candidate_rows))
-        tree = KdTree(candidates.projected, np.arange(len(candidate_rows)))
-        quantile = chi_square_quantile(self.confidence, self.projections)
-        best = _Best(queries, candidates, k)
-        # Squared radii. The first ring is wide enough for vectors with a cosine of 0.99.
-        inner, outer = np.full(len(query_rows), -np.inf), np.full(len(query_rows), 0.02 * quantile)
-        searching = np.arange(len(query_rows))
-        while len(searching):
-            for asking, leaf in tree.leaves_within(queries.projected, outer, searching):
-                distances = queries.projected_squares[asking, None] + candidates.projected_squares[leaf]
-                distances -= 2 * queries.projected[asking] @ candidates.projected[leaf].T
-                who, whom = np.nonzero((distances > inner[asking, None]) & (distances <= outer[asking, None]))
-                for at in range(0, len(who), _PAIRS_PER_PASS):
-                    best.verify(asking[who[at : at + _PAIRS_PER_PASS]], leaf[whom[at : at + _PAIRS_PER_PASS]])
-            enough = quantile * (2 - 2 * best.scores[:, -1]) + _NOISE
-            covers_all = 2 * (queries.projected_squares + candidates.projected_squares.max()) + _NOISE
-            searching = searching[(outer < np.minimum(enough, covers_all))[searching]]
-            inner, outer = outer, np.minimum(_RING_GROWTH * outer, enough)
-        return best.as_table()
+from pollmood.sources.scratch import ScratchTable, materialize
+
+_SAMPLES_PER_CELL = 64
+_FOUND = "query_id long, vec_id long, score double"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     chosen = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return materialize(vectors.where(chosen).select(F.col("vec_id").cast("long"), "embedding").distinct())
+    return vectors.where(chosen).select(F.col("vec_id").cast("long"), "embedding").distinct()
+
+
+def _one_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), parts)
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
-def nearest_neighbours(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    search: ProjectedSearch = ProjectedSearch(),
-    shard_rows: int = 16384,
-    block_rows: int = 4096,
-) -> DataFrame:
-    """Each query's `k` nearest candidates found: `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`.
+def _project(search: ProjectedSearch, batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"point": pa.array(search.project(pa.table(batch)).tolist(), pa.list_(pa.float64()))})
 
-    Both inputs have `vec_id` and `embedding`. Every candidate is indexed, in shards of about `shard_rows`, and each
-    shard meets the queries in blocks of about `block_rows`; nothing is broadcast. Ties go to the smaller id.
 
-    A query never finds its own id, nor a vector of another length, and gets all candidates if there are fewer than
-    `k`. Repeated rows count once. Rows take no part if the id is null, or if the vector is null, zero or has a null or
-    non-finite component.
+def _find_own_cells(search: ProjectedSearch, top: KdTree, batches: Batches) -> Batches:
+    """A cell goes by the last of the sampled rows in it."""
+    for batch in batches:
+        cells, rows = np.empty(len(batch), np.int32), np.arange(len(batch))
+        for inside, sampled in top.leaves_within(search.project(pa.table(batch)), np.zeros(len(batch)), rows):
+            cells[inside] = sampled.max(initial=0)
+        yield batch.drop_columns("cell").append_column("cell", pa.array(cells))
+
+
+def _find_other_cells(search: ProjectedSearch, top: KdTree, batches: Batches) -> Batches:
+    """Each query once for every further cell that may hold a vector which reaches its `bound`."""
+    for batch in batches:
+        centres, radii = search.project(pa.table(batch)), search.squared_radius(batch["bound"].to_numpy())
+        for reaching, sampled in top.leaves_within(centres, radii, np.arange(len(batch))):
+            cell = sampled.max(initial=0)
+            visitors = batch.take(reaching[batch["cell"].to_numpy()[reaching] != cell])
+            yield visitors.drop_columns("cell").append_column("cell", pa.array(np.full(len(visitors), cell, np.int32)))
+
+
+class NeighbourIndex:
+    """All rows of a table with `vec_id` and `embedding`, in cells of at most about `cell_rows`.
+
+    Only the top of the tree is fitted to a sample, of at most `max_sample` rows; it affects just the balance. A cell
+    that still gets too many rows, as that of a very common vector does, is shared among tasks.
+
+    Repeated rows count once. Rows take no part, here or as queries, if the id is null, or if the vector is null, zero
+    or has a null or non-finite component.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    queries, candidates = _usable(queries), _usable(candidates)
-    blocks, shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
-
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return search.run(query_rows, candidate_rows, k) if len(query_rows) and len(candidate_rows) else pa.table({})
-
-    length = F.size("embedding").alias("length")
-    asking = queries.select("*", length, each_of(shards).alias("shard"), one_of(blocks).alias("block"))
-    indexed = candidates.select("*", length, one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    tiles = asking.groupBy("length", "shard", "block").cogroup(indexed.groupBy("length", "shard", "block"))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        search: ProjectedSearch | None = None,
+        cell_rows: int = 16384,
+        max_sample: int = 500_000,
+    ):
+        self._search, self._cell_rows = search or ProjectedSearch(), cell_rows
+        with ScratchTable(_usable(vectors)) as rows:
+            one_in = max(cell_rows // _SAMPLES_PER_CELL, math.ceil(rows.count() / max_sample), 1)
+            sampled = rows.where(_one_of(F.lit(one_in)) == 0)
+            sample = sampled.mapInArrow(partial(_project, self._search), "point array<double>").limit(max_sample)
+            points = np.array(sorted(sample.toArrow()["point"].to_pylist()))
+            self._top = KdTree(points, np.arange(len(points)), _SAMPLES_PER_CELL, region=(-np.inf, np.inf))
+            self._rows = materialize(self._in_own_cells(rows))
+
+    def nearest(self, queries: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
+        """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`.
+
+        Ties go to the smaller id. A query never finds its own id, nor a vector of another length, and gets all other
+        rows if there are fewer than `k`. Queries with one id share one list. They meet a cell in blocks of about
+        `block_rows`, and are never broadcast.
+        """
+        if k < 1:
+            raise ValueError("k must be positive")
+        at_home = materialize(self._in_own_cells(_usable(queries)))
+        unbounded = F.lit(-math.inf)
+        nearby = materialize(_ranked(self._search_cells(at_home.withColumn("bound", unbounded), k, block_rows), k))
+        last = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        bound = F.coalesce("score", unbounded).alias("bound")
+        bounded = at_home.join(last, "vec_id", "left").select("vec_id", "embedding", bound, "cell")
+        abroad = materialize(bounded.mapInArrow(partial(_find_other_cells, self._search, self._top), bounded.schema))
+        found = nearby.drop("rank").union(self._search_cells(abroad, k, block_rows))
+        return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+
+    def _in_own_cells(self, rows: DataFrame) -> DataFrame:
+        unplaced = rows.withColumn("cell", F.lit(0))
+        return unplaced.mapInArrow(partial(_find_own_cells, self._search, self._top), unplaced.schema)
+
+    def _search_cells(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+        """Let every block of a cell's queries meet every shard of its rows."""
+        search, shards, blocks = self._search, F.col("shards"), F.col("blocks")
+
+        def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+        def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            return search.run(queries, candidates, k) if len(queries) and len(candidates) else pa.table({})
+
+        def tiled(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            place = F.size("embedding").alias("length"), shard.alias("shard"), block.alias("block")
+            # One row per cell, so the sample bounds its size.
+            placed = rows.join(F.broadcast(sizes), "cell").select(*rows.columns, *place)
+            return placed.groupBy("cell", "length", "shard", "block")
+
+        asked, held = parts(visits, block_rows, "blocks"), parts(self._rows, self._cell_rows, "shards")
+        sizes = materialize(asked.join(held, "cell"))
+        asking = tiled(visits, _each_of(shards), _one_of(blocks))
+        return asking.cogroup(tiled(self._rows, _one_of(shards), _each_of(blocks))).applyInArrow(search_tile, _FOUND)

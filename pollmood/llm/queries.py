@@ -9,7 +9,7 @@ from pollmood.execution import spread
 from pollmood.llm.bpe import BpeCodec, decode_ids, encode_texts, read_tokenizer
 from pollmood.llm.corpus import Corpus, held_out_from_language, held_out_from_quality, training_sequences
 from pollmood.llm.language import identify_language
-from pollmood.llm.neighbours import nearest_neighbours
+from pollmood.llm.neighbours import NeighbourIndex
 from pollmood.llm.pii.candidates import KINDS
 from pollmood.llm.pii.model import PiiModel
 from pollmood.llm.pii.redaction import find_personal_data
@@ -61,7 +61,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings by cosine for each one whose id is divisible by 50."""
     vectors = Corpus(spark, folder).table("embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return NeighbourIndex(vectors).nearest(vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

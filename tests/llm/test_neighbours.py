@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from pollmood.llm import queries
-from pollmood.llm.neighbours import KdTree, ProjectedSearch, chi_square_quantile, nearest_neighbours
-from tests.support import assert_rows, plan_of, rows, table
+from pollmood.llm.neighbours import NeighbourIndex
+from pollmood.llm.projected_search import KdTree, ProjectedSearch, chi_square_quantile
+from tests.support import assert_rows, rows, table
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -37,29 +38,44 @@ def test_the_tree_reaches_all_points_in_a_ball_and_few_others():
     assert len(reached) < len(points) / 5
 
 
-def test_recall_follows_the_confidence_across_shards_and_blocks(spark):
+def test_recall_follows_the_confidence_across_cells_and_blocks(spark):
     vectors = dict(enumerate(np.random.default_rng(1).standard_normal((3000, 32)).tolist()))
     given = table(spark, VECTORS, vectors.items())
     asking, query_ids = given.where("vec_id % 50 = 0"), range(0, 3000, 50)
-    tiled = nearest_neighbours(asking, given, 5, shard_rows=700, block_rows=25)
+    tiled = NeighbourIndex(given, cell_rows=700).nearest(asking, 5, block_rows=25)
     assert recall(rows(tiled), vectors, query_ids, 5) >= 0.97
-    assert "Broadcast" not in plan_of(tiled) and "Cartesian" not in plan_of(tiled)
-    hasty = nearest_neighbours(asking, given, 5, ProjectedSearch(confidence=0.5))
+    hasty = NeighbourIndex(given, ProjectedSearch(confidence=0.5)).nearest(asking, 5)
     assert 0.45 <= recall(rows(hasty), vectors, query_ids, 5) <= 0.8
 
 
+def test_a_query_in_a_tight_cluster_visits_few_cells(spark, monkeypatch):
+    random, visits, search_cells = np.random.default_rng(2), [], NeighbourIndex._search_cells
+
+    def counting(index, visitors, *settings):
+        visits.append(visitors.count())
+        return search_cells(index, visitors, *settings)
+
+    monkeypatch.setattr(NeighbourIndex, "_search_cells", counting)
+    clustered = random.standard_normal((100, 32)).repeat(40, axis=0) + random.normal(0, 0.02, (4000, 32))
+    vectors = dict(enumerate(clustered.tolist()))
+    given = table(spark, VECTORS, vectors.items())
+    found = NeighbourIndex(given, cell_rows=128).nearest(given.where("vec_id % 100 = 0"), 5)
+    assert recall(rows(found), vectors, range(0, 4000, 100), 5) >= 0.97
+    assert sum(visits) < 40 * 4
+
+
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [1e300, 0]), (2, [1e-300, 0]), (4, [-2, 0]), (5, [0, 1]), (5, [0, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     given = table(spark, VECTORS, [*usable, *enumerate(unusable, 10), (None, [1, 0]), (20, [1, 0, 0])])
     given = given.selectExpr("*", "'x' AS score", "1 AS shard")
-    found = nearest_neighbours(given.where("vec_id = 0 OR vec_id >= 10"), given, 5)
+    found = NeighbourIndex(given).nearest(given.where("vec_id = 0 OR vec_id >= 10"), 5)
     assert_rows(found, [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 5, 0.0), (0, 4, 4, -1.0)])
 
 
 def test_the_smallest_ids_win_among_many_equal_vectors(spark):
     given = table(spark, VECTORS, [(n, [0.1, 0.7, -0.3, 0.9, 0.2]) for n in range(1000)])
-    found = nearest_neighbours(given.where("vec_id IN (1, 999)"), given, 3, shard_rows=400)
+    found = NeighbourIndex(given, cell_rows=400).nearest(given.where("vec_id IN (1, 999)"), 3)
     assert [vec_id for _, _, vec_id, _ in rows(found)] == [0, 2, 3, 0, 1, 2]
 
 
