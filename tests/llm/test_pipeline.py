@@ -27,9 +27,10 @@ def cases(clean):
     """For each filtering or rewriting stage, its rows before and after."""
     first, second, third = clean
     repeated = [(1, first), (1, first), (None, second), (2, third * 40)]
+    like_labelled_junk = " ".join(word + "#$%&*"[place % 5] * 3 for place, word in enumerate(first.split()))
     return {
         "language": ([*repeated, (3, None), (4, ""), (5, "12 + 34")], repeated),
-        "quality": ([*repeated, (3, first.replace(" ", "$$$ "))], repeated),
+        "quality": ([*repeated, (3, like_labelled_junk)], repeated),
         "near_duplicates": ([*repeated, (3, third * 41), (4, None), (5, "")], [*repeated[1:], (4, None)]),
         "personal_data": ([*repeated, (3, "To jo@example.org"), (4, None)], [*repeated, (3, "To [EMAIL]"), (4, None)]),
     }
