@@ -25,8 +25,8 @@ from pollmood.llm.pre_tokens import DROPPED, LAST, byte_roles, normalized, split
 
 ID_TYPE = np.dtype("<u4")
 
-# Each distinct word of a block is encoded once, so larger blocks do less work per byte.
-ENCODING_BLOCK_BYTES = 6 << 20
+# Each distinct word of a block is encoded once, so larger blocks do less work per byte, but take more memory.
+ENCODING_BLOCK_BYTES = 3 << 20
 
 # Fragments up to this many bytes are merged side by side as rows of a matrix; longer ones one by one with a heap.
 _WIDEST_ROW = 48
