@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from pollmood.execution import spread
 from pollmood.llm.components import connected_components
 from pollmood.operators.joins import lookup_join
 from pollmood.sources.scratch import ScratchTable, materialize
@@ -160,7 +161,8 @@ def keep_one_per_group(docs: DataFrame, fingerprint: Column, nearness: Nearness)
     # Ids may be null or repeated, so a row is known by its id together with its text.
     identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
     ranking = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", identity.alias("identity"))
-    grouped = group_near_fingerprints(docs.select(ranking.alias("doc_id"), fingerprint.alias("fingerprint")), nearness)
+    prints = spread(docs).select(ranking.alias("doc_id"), fingerprint.alias("fingerprint"))
+    grouped = group_near_fingerprints(prints, nearness)
 
     key = "identity".ljust(max(map(len, docs.columns)) + 1, "_")
     stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
