@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the least id, even if the row is repeated."""
-    return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
