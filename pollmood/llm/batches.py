@@ -42,10 +42,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def _running_sizes(values: pa.Array) -> np.ndarray:
+    if not pa.types.is_list(values.type):
+        return flat_bytes(values)[1]
+    offsets = values.offsets.to_numpy().astype(np.int64)
+    return offsets if pa.types.is_primitive(values.type.value_type) else _running_sizes(values.values)[offsets]
+
+
 def blocks(values: pa.Array, size: int = BLOCK_SIZE) -> Iterator[slice]:
-    """Runs of texts or lists that hold at most `size` bytes or items together. A larger value is a run of its own."""
-    offsets = values.offsets.to_numpy().astype(np.int64) if pa.types.is_list(values.type) else flat_bytes(values)[1]
-    start = 0
+    """Runs of texts or lists that hold at most `size` bytes or numbers together. A larger value is a run of its own."""
+    offsets, start = _running_sizes(values), 0
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield slice(start, end)

@@ -8,8 +8,6 @@ all samples.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -47,26 +45,19 @@ class EditEmbedding:
         """The fingerprint of a whole text. That of a null or empty one is all zeros, which no other text contains."""
         return map_blocks(self.embed, whole_text(text), "binary", _BLOCK_BYTES)
 
-    def likeness(self, left: Column, right: Column) -> Column:
-        """The share of equal samples, from 0 to 1, in the walk that has the most. Unrelated prose has about 0.1."""
-
-        @F.arrow_udf("double")
-        def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            return pa.array(self._likeness(self._by_walk(lefts), self._by_walk(rights)))
-
-        return compare(left, right)
-
-    def is_near_copy(self, left: Column, right: Column) -> Column:
-        """Whether two fingerprints share a band and reach `min_likeness`."""
-        shared = (mine == theirs for mine, theirs in zip(self._bands(left), self._bands(right), strict=True))
-        return reduce(or_, shared) & (self.likeness(left, right) >= self.min_likeness)
-
     def cells(self, fingerprint: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(self._bands(fingerprint))))
+        starts = range(1, self.walks * self.samples + 1, self.band_samples)
+        return F.array(*(F.xxhash64(F.lit(at), F.substring(fingerprint, at, self.band_samples)) for at in starts))
 
     def pair_test(self, fingerprints: pa.Array) -> PairTest:
-        samples = self._by_walk(fingerprints)
-        return lambda left, right: self._likeness(samples[left], samples[right]) >= self.min_likeness
+        return lambda left, right: self.likeness(fingerprints.take(left), fingerprints.take(right)) >= self.min_likeness
+
+    def likeness(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """The share of equal samples, from 0 to 1, in the walk that has the most. Unrelated prose has about 0.1."""
+        return self._agreement(left, right, self.samples).mean(axis=2).max(axis=1)
+
+    def share_a_band(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        return self._agreement(left, right, self.band_samples).all(axis=2).any(axis=1)
 
     def embed(self, texts: pa.Array) -> pa.Array:
         """Walk all texts side by side, each for twice its length, which is how long a walk takes on average."""
@@ -108,15 +99,9 @@ class EditEmbedding:
                     step = int((step + 1) / (1 - random.random()))
         return sorted(stops)
 
-    def _bands(self, fingerprint: Column) -> list[Column]:
-        starts = range(1, self.walks * self.samples + 1, self.band_samples)
-        return [F.substring(fingerprint, start, self.band_samples) for start in starts]
-
-    def _by_walk(self, fingerprints: pa.Array) -> np.ndarray:
-        return flat_bytes(fingerprints)[0].reshape(len(fingerprints), self.walks, self.samples)
-
-    def _likeness(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(left == right, axis=2).max(axis=1) / self.samples
+    def _agreement(self, left: pa.Array, right: pa.Array, run: int) -> np.ndarray:
+        """Which samples are equal, by pair and in runs of the given length."""
+        return (flat_bytes(left)[0] == flat_bytes(right)[0]).reshape(len(left), self.walks * self.samples // run, run)
 
 
 def compare_texts(rows: DataFrame, others: dict[str, str], embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
@@ -125,12 +110,23 @@ def compare_texts(rows: DataFrame, others: dict[str, str], embedding: EditEmbedd
     Adds `fingerprint`, and for each label and column of `others`: `<label>_fingerprint`, the likeness `near_<label>`
     and `<label>_is_copy`, which is the outcome of banding and verification. Null texts are empty.
     """
-    columns = {"fingerprint": "text"} | {f"{label}_fingerprint": column for label, column in others.items()}
-    printed = rows.withColumns({name: embedding.fingerprint(column) for name, column in columns.items()})
-    pairs = {label: (F.col("fingerprint"), F.col(f"{label}_fingerprint")) for label in others}
-    likenesses = {f"near_{label}": embedding.likeness(*pair) for label, pair in pairs.items()}
-    verdicts = {f"{label}_is_copy": embedding.is_near_copy(*pair) for label, pair in pairs.items()}
-    return printed.withColumns(likenesses | verdicts)
+    fields = {"fingerprint": "binary"}
+    for label in others:
+        fields |= {f"{label}_fingerprint": "binary", f"near_{label}": "double", f"{label}_is_copy": "boolean"}
+
+    def compare(text_lists: pa.Array) -> pa.Array:
+        prints, width = embedding.embed(text_lists.flatten()), 1 + len(others)
+        own, *theirs = (prints[place::width] for place in range(width))
+        columns = [own]
+        for other in theirs:
+            likeness = embedding.likeness(own, other)
+            columns += [other, likeness, embedding.share_a_band(own, other) & (likeness >= embedding.min_likeness)]
+        return pa.StructArray.from_arrays(columns, list(fields))
+
+    texts = F.array(*map(whole_text, ["text", *others.values()]))
+    result_type = f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in fields.items())}>"
+    compared = rows.withColumn("fingerprint", map_blocks(compare, texts, result_type, _BLOCK_BYTES))
+    return compared.withColumns({name: F.col("fingerprint")[name] for name in fields})
 
 
 def edited_copy_groups(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
