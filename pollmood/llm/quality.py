@@ -2,6 +2,9 @@
 
 A text is covered by overlapping chunks. Learned filters slide over each chunk and keep their strongest response. A
 hidden layer reads these, and its mean over all chunks gives one probability, so every part of a text has its say.
+
+A filter is narrower than a word and could not see one being repeated. So beside the bytes themselves, the input has a
+channel that says how much of the text at each position echoes what came just before.
 """
 
 from collections.abc import Sequence
@@ -19,9 +22,12 @@ CHUNK_OVERLAP = 16
 FILTER_WIDTH = 4
 FILTERS = 32
 HIDDEN_UNITS = 32
+ECHO_BYTES = 32
 
+_POSITIONS = CHUNK_BYTES - FILTER_WIDTH + 1
+_ECHO_SHARES = np.linspace(0, 1, ECHO_BYTES + 1, dtype=np.float32)
 _CHUNKS_PER_PASS = 32
-_CHUNKS_PER_COPY = 4096
+_CHUNKS_PER_COPY = 512
 _DOCUMENTS_PER_STEP = 32
 _CHUNKS_PER_STEP = 4
 _LEARNING_RATE = 0.02
@@ -49,20 +55,37 @@ class _Chunks:
         return self._data[np.where(places < self._ends[chosen, None], places, -1)]
 
 
-def _convolve(filters: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-    """Responses by position, chunk and filter. The input is one-hot, so each tap of a filter is a table lookup."""
-    positions = CHUNK_BYTES - FILTER_WIDTH + 1
+def _echoes(chunks: np.ndarray) -> np.ndarray:
+    """By position and chunk: how many of the last `ECHO_BYTES` windows repeat one from at most so far back."""
+    by_position = np.ascontiguousarray(chunks.T)
+    windows = np.zeros((_POSITIONS, len(chunks)), np.uint32)
+    for tap in range(FILTER_WIDTH):
+        windows <<= 8
+        windows |= by_position[tap : tap + _POSITIONS]
+    repeats = np.zeros(windows.shape, bool)
+    for lag in range(1, ECHO_BYTES + 1):
+        repeats[lag:] |= windows[lag:] == windows[:-lag]
+    repeats &= by_position[:_POSITIONS] != PADDING_BYTE
+    counts = repeats.astype(np.uint8)
+    for lag in range(1, ECHO_BYTES):
+        counts[lag:] += repeats[:-lag].view(np.uint8)
+    return counts
+
+
+def _convolve(weights: Weights, chunks: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+    """Responses by position, chunk and filter. Inputs have few values, so each tap of a filter is a table lookup."""
     by_position = np.ascontiguousarray(chunks.T, np.intp)
-    responses = filters[0].take(by_position[:positions], axis=0)
-    for tap in range(1, FILTER_WIDTH):
-        responses += filters[tap].take(by_position[tap : tap + positions], axis=0)
+    responses = np.outer(_ECHO_SHARES, weights["echo"]).take(echoes, axis=0)
+    for tap in range(FILTER_WIDTH):
+        responses += weights["filters"][tap].take(by_position[tap : tap + _POSITIONS], axis=0)
     return responses
 
 
-def _max_pooled(filters: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+def _max_pooled(weights: Weights, chunks: np.ndarray) -> np.ndarray:
     """Each filter's strongest response in each chunk, a few chunks at a time so that the work stays in the cache."""
-    passes = range(0, len(chunks), _CHUNKS_PER_PASS)
-    return np.concatenate([_convolve(filters, chunks[at : at + _CHUNKS_PER_PASS]).max(axis=0) for at in passes])
+    echoes = _echoes(chunks)
+    passes = (slice(at, at + _CHUNKS_PER_PASS) for at in range(0, len(chunks), _CHUNKS_PER_PASS))
+    return np.concatenate([_convolve(weights, chunks[some], echoes[:, some]).max(axis=0) for some in passes])
 
 
 def _hidden(weights: Weights, pooled: np.ndarray) -> np.ndarray:
@@ -76,7 +99,8 @@ def _probability(weights: Weights, mean_hidden: np.ndarray) -> np.ndarray:
 def loss_gradients(weights: Weights, documents: Sequence[np.ndarray], labels: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy for documents that are given as their chunks."""
     chunks, counts = np.concatenate(documents), np.array([len(document) for document in documents])
-    responses = _convolve(weights["filters"], chunks)
+    echoes = _echoes(chunks)
+    responses = _convolve(weights, chunks, echoes)
     pooled = responses.max(axis=0)
     hidden = _hidden(weights, pooled)
     mean_hidden = np.add.reduceat(hidden, offsets_of(counts)[:-1]) / counts[:, None]
@@ -90,6 +114,7 @@ def loss_gradients(weights: Weights, documents: Sequence[np.ndarray], labels: np
         np.add.at(to_filters[tap], (np.take_along_axis(chunks, strongest + tap, 1), np.arange(FILTERS)), to_pooled)
     return {
         "filters": to_filters,
+        "echo": (_ECHO_SHARES[np.take_along_axis(echoes.T, strongest, 1)] * to_pooled).sum(axis=0),
         "hidden": pooled.T @ to_hidden,
         "hidden_bias": to_hidden.sum(axis=0),
         "output": mean_hidden.T @ to_logit,
@@ -102,6 +127,7 @@ def _train(documents: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed
     random = np.random.default_rng(seed)
     weights = {
         "filters": random.normal(0, 0.1, (FILTER_WIDTH, 256, FILTERS)).astype(np.float32),
+        "echo": random.normal(0, 1, FILTERS).astype(np.float32),
         "hidden": random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
         "hidden_bias": np.zeros(HIDDEN_UNITS),
         "output": np.zeros(HIDDEN_UNITS),
@@ -170,7 +196,7 @@ class QualityModel:
         totals = np.zeros((len(texts), HIDDEN_UNITS))
         for start in range(0, len(chunks.owners), _CHUNKS_PER_COPY):
             chosen = slice(start, start + _CHUNKS_PER_COPY)
-            hidden = _hidden(self.weights, _max_pooled(self.weights["filters"], chunks[chosen]))
+            hidden = _hidden(self.weights, _max_pooled(self.weights, chunks[chosen]))
             owners, firsts = np.unique(chunks.owners[chosen], return_index=True)
             totals[owners] += np.add.reduceat(hidden, firsts)
         # Rounding hides the order of the sums, which depends on where in a batch a text stands.

@@ -31,8 +31,14 @@ def model(examples):
 
 def plain_probability(weights, chunks) -> float:
     def strongest(chunk):
-        starts = range(len(chunk) - quality.FILTER_WIDTH + 1)
-        return np.max([sum(taps[chunk[at + n]] for n, taps in enumerate(weights["filters"])) for at in starts], axis=0)
+        width, reach = quality.FILTER_WIDTH, quality.ECHO_BYTES
+        windows = [bytes(chunk[at : at + width]) for at in range(len(chunk) - width + 1)]
+        repeats, responses = [], []
+        for at, window in enumerate(windows):
+            repeats.append(window[0] != 0xFF and window in windows[max(at - reach, 0) : at])
+            of_bytes = sum(taps[byte] for taps, byte in zip(weights["filters"], window, strict=True))
+            responses.append(of_bytes + weights["echo"] * sum(repeats[-reach:]) / reach)
+        return np.max(responses, axis=0)
 
     hidden = [np.maximum(strongest(chunk) @ weights["hidden"] + weights["hidden_bias"], 0) for chunk in chunks]
     return 1 / (1 + np.exp(-np.mean(hidden, axis=0) @ weights["output"] - weights["output_bias"][0]))
@@ -49,6 +55,7 @@ def test_gradients_equal_finite_differences(model):
     random = np.random.default_rng(0)
     weights = {name: random.normal(0, 0.2, value.shape) for name, value in model.weights.items()}
     chunks = random.integers(256, size=(2, quality.CHUNK_BYTES), dtype=np.uint8)
+    chunks[:, 30:50] = chunks[:, 10:30]
     for name, gradient in quality.loss_gradients(weights, [chunks], np.array([1.0])).items():
         nudge = random.normal(0, 1e-7, gradient.shape)
         after, before = (plain_probability(weights | {name: weights[name] + by}, chunks) for by in (nudge, -nudge))
@@ -60,6 +67,17 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert rows(score_quality(documents(spark, texts), model), "doc_id", "predicted") == [*enumerate([0, 1, 1, 0])]
 
 
+def test_repeated_words_are_recognised_also_if_training_never_showed_them(spark):
+    def stammered(text: str) -> str:
+        """Deliberately spoiled for this test."""
+        return " ".join(f"{word} {word}" for word in text.split())
+
+    docs = documents(spark, [prose(n) if n % 2 else stammered(prose(n, 30)) for n in range(60)])
+    model = QualityModel.fit(docs, table(spark, LABELS, [(n, n % 2) for n in range(60)]), steps=100)
+    unseen = documents(spark, [prose(100 + n, 20) if n % 2 else stammered(prose(100 + n, 10)) for n in range(40)])
+    assert rows(score_quality(unseen, model), "doc_id", "predicted") == [(n, n % 2) for n in range(40)]
+
+
 def test_every_odd_row_gets_a_score_and_other_columns_stay(spark, model):
     docs = table(spark, DOCUMENTS, odd_records()).selectExpr("*", "'old' AS score", "map(1, 2) AS label")
     scored = score_quality(docs, model)
@@ -92,4 +110,4 @@ def test_held_out_labels_are_predicted(spark, generated_tables, generated_docume
     assert list(scored.held_out) == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in scored.doc_id]
     unseen = scored[scored.held_out].merge(pq.read_table(f"{generated_tables}/labels.parquet").to_pandas())
     recall = (unseen.predicted == unseen.quality).groupby(unseen.quality).mean()
-    assert recall[1] >= 0.97 and recall[0] >= 0.8
+    assert recall[1] >= 0.97 and recall[0] >= 0.95
