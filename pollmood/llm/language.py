@@ -3,6 +3,7 @@
 Each language has a tree of byte contexts with the counts of the bytes that followed them. A byte is coded in the
 longest context that has seen it, after paying an escape out of each longer one. The language that codes a text in the
 fewest bits wins. Escapes follow method C with full exclusion (Moffat, 1990), and the counts are frozen after training.
+Uncoded bytes compete too, so a text in an unknown language or script scores low instead of passing for the nearest one.
 
 A node of a tree is an integer: a 1 bit, then the bytes of the context, then the byte that followed.
 """
@@ -23,6 +24,7 @@ from pollmood.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+UNCODED_BITS_PER_BYTE = 8
 
 
 def _padded(text: str, order: int) -> Column:
@@ -76,7 +78,7 @@ class ContextTree:
             bits[uncoded[~escaped]] += found[~escaped]
             uncoded = uncoded[escaped]
             bits[uncoded] += escape_bits.reindex(shortened[escaped] >> 8, fill_value=0.0).to_numpy()
-        bits[uncoded] += 8
+        bits[uncoded] += UNCODED_BITS_PER_BYTE
         return bits
 
 
@@ -150,10 +152,11 @@ class LanguageModel:
         bits = self.code_lengths(padded_texts)
         fewest = bits.min(axis=1)
         lengths = np.diff(flat_bytes(padded_texts)[1]) - self.order
+        rivals = np.column_stack([bits, UNCODED_BITS_PER_BYTE * lengths])
         # Rounding hides the order of the sums, which depends on where in a batch a text stands.
         columns = {
             "lang_pred": pa.array(list(self.trees)).take(bits.argmin(axis=1)),
-            "score": (1 / np.exp2(fewest[:, None] - bits).sum(axis=1)).round(9),
+            "score": np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1)).round(9),
             "bits_per_byte": (fewest / np.maximum(lengths, 1)).round(9),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -171,7 +174,9 @@ def _guess(model: LanguageModel) -> Column:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its `score` and the `bits_per_byte` at which it codes the whole `text`. There is no shuffle.
 
-    `score` is the language's probability if all are equally likely beforehand. Ties go to the first language by name.
+    `score` is the language's probability if all of them, and random bytes, are equally likely beforehand. It is thus
+    near 0 for a text that no language can compress. Ties go to the first language by name.
+
     A text that is null or has no letter gets `und`, 0 and null, as does every text if the model has no language.
     """
     guessed = docs.withColumn("lang_pred", _guess(model))

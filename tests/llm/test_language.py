@@ -7,7 +7,7 @@ import pytest
 
 from pollmood.llm import queries
 from pollmood.llm.language import LanguageModel, identify_language, keep_identified
-from tests.llm.texts import DOCUMENTS, SYLLABLES, documents, odd_records, prose
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, SYLLABLES, documents, odd_records, prose
 from tests.support import plan_of, rows, table, values
 
 LABELLED = "text string, lang string"
@@ -48,7 +48,14 @@ def test_code_lengths_and_scores_equal_a_plain_coder(spark, model):
         bits = {name: plain_code_length(text, name) for name in SYLLABLES}
         assert language == min(bits, key=bits.get)
         assert per_byte * len(text.encode()) == pytest.approx(bits[language])
-        assert score == pytest.approx(1 / sum(2 ** (bits[language] - other) for other in bits.values()))
+        rivals = [*bits.values(), 8 * len(text.encode())]
+        assert score == pytest.approx(1 / sum(2 ** (bits[language] - other) for other in rivals), rel=1e-6, abs=1e-9)
+
+
+def test_texts_in_no_learned_language_are_rejected(spark, model):
+    known = [prose(70), prose(71, 5, "bb"), f"{prose(72, 60, 'cc')} 日本語 2024"]
+    unknown = ["Это текст на другом языке. " * 500, "日本語のテキスト", "qxj vvw 0x7f zzk " * 20]
+    assert values(keep_identified(documents(spark, known + unknown), model), "doc_id") == [0, 1, 2]
 
 
 @pytest.mark.parametrize("max_nodes", [10_000, 150])
@@ -75,7 +82,8 @@ def test_texts_without_letters_are_undetermined_and_other_columns_stay(spark, mo
     assert rows(guessed, "doc_id", "text", "lang") == rows(docs, "doc_id", "text", "lang")
     for text, language, score in rows(guessed, "text", "lang_pred", "score"):
         has_letter = any(map(str.isalpha, text or ""))
-        assert (language in SYLLABLES and 0 < score <= 1) if has_letter else (language, score) == ("und", 0)
+        assert language in SYLLABLES if has_letter else (language, score) == ("und", 0)
+        assert 0 <= score < 0.5 if text in ODD_TEXTS else 0.99 < score <= 1
     assert values(keep_identified(docs, model), "text") == values(guessed.where("score > 0.5"), "text")
     assert "Exchange" not in plan_of(guessed) and plan_of(guessed).count("over_blocks") == 1
 
@@ -83,7 +91,8 @@ def test_texts_without_letters_are_undetermined_and_other_columns_stay(spark, mo
 def test_ties_go_to_the_first_name_and_an_empty_model_determines_nothing(spark):
     docs = documents(spark, ["same"])
     twins = LanguageModel.fit(table(spark, LABELLED, [("same", "b"), ("same", "a")]))
-    assert rows(identify_language(docs, twins), "lang_pred", "score") == [("a", 0.5)]
+    assert rows(identify_language(docs, twins), "lang_pred", "score") == [("a", pytest.approx(0.5))]
+    assert keep_identified(docs, twins).isEmpty()
     empty = LanguageModel.fit(table(spark, LABELLED, []))
     assert rows(identify_language(docs, empty), "lang_pred", "score") == [("und", 0.0)]
 
