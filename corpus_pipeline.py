@@ -21,7 +21,7 @@ from pollmood.sources.scratch import ScratchTable
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those for which no language is likelier than all others."""
+    """Drop texts that are null or have no letter, that fit no learned language, or that fit several equally well."""
     return keep_identified(spread(docs), Corpus(spark, sf_dir).language_model(), min_score=0.5)
 
 
