@@ -4,7 +4,7 @@ A walk writes down the character that it stands on, then tosses a coin to decide
 only on the step and the character, and all texts share it. Walks over equal passages therefore stay in step, and after
 an insertion or deletion they soon fall into step again (Chakraborty, Goldenberg and Koucký, 2016). A fingerprint
 samples what several walks wrote. Documents that agree in a whole band of samples are candidates, and are verified on
-all samples.
+all samples. Where both texts are at hand, their exact edit distance has the last word.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollmood.llm.batches import cut_bytes, flat_bytes, map_blocks, offsets_of, whole_text
+from pollmood.llm.edit_distance import edit_distance
 from pollmood.llm.grouping import PairTest, group_near_fingerprints
 
 # A step costs about the same for one text as for hundreds, so large blocks pay.
@@ -104,23 +105,37 @@ class EditEmbedding:
         return (flat_bytes(left)[0] == flat_bytes(right)[0]).reshape(len(left), self.walks * self.samples // run, run)
 
 
-def compare_texts(rows: DataFrame, others: dict[str, str], embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+def _verified_edits(text_lists: pa.Array, place: int, candidates: np.ndarray, max_edits: int) -> pa.Array:
+    """The edit distance from each list's first text to that at `place`. Null unless it is a candidate and so near."""
+    edits = [None] * len(text_lists)
+    for row in np.flatnonzero(candidates):
+        edits[row] = edit_distance(text_lists[row][0].as_py(), text_lists[row][place].as_py(), max_edits)
+    return pa.array(edits, pa.int32())
+
+
+def compare_texts(
+    rows: DataFrame, others: dict[str, str], embedding: EditEmbedding = EditEmbedding(), max_edits: int = 128
+) -> DataFrame:
     """Compare each row's `text` with other texts of that row, such as its revisions, without a shuffle.
 
-    Adds `fingerprint`, and for each label and column of `others`: `<label>_fingerprint`, the likeness `near_<label>`
-    and `<label>_is_copy`, which is the outcome of banding and verification. Null texts are empty.
+    Adds `fingerprint`, and for each label and column of `others`: `<label>_fingerprint`, the likeness `near_<label>`,
+    `<label>_is_copy` and `<label>_edits`. A copy shares a band, reaches the embedding's `min_likeness`, and proves to
+    be at most `max_edits` away. The exact number of edits is null for any other text. Null texts are empty.
     """
     fields = {"fingerprint": "binary"}
     for label in others:
-        fields |= {f"{label}_fingerprint": "binary", f"near_{label}": "double", f"{label}_is_copy": "boolean"}
+        fields |= {f"{label}_fingerprint": "binary", f"near_{label}": "double"}
+        fields |= {f"{label}_is_copy": "boolean", f"{label}_edits": "int"}
 
     def compare(text_lists: pa.Array) -> pa.Array:
         prints, width = embedding.embed(text_lists.flatten()), 1 + len(others)
         own, *theirs = (prints[place::width] for place in range(width))
         columns = [own]
-        for other in theirs:
+        for place, other in enumerate(theirs, 1):
             likeness = embedding.likeness(own, other)
-            columns += [other, likeness, embedding.share_a_band(own, other) & (likeness >= embedding.min_likeness)]
+            candidates = embedding.share_a_band(own, other) & (likeness >= embedding.min_likeness)
+            edits = _verified_edits(text_lists, place, candidates, max_edits)
+            columns += [other, likeness, edits.is_valid(), edits]
         return pa.StructArray.from_arrays(columns, list(fields))
 
     texts = F.array(*map(whole_text, ["text", *others.values()]))

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from pollmood.llm import queries
 from pollmood.llm.components import connected_components
+from pollmood.llm.edit_distance import edit_distance
 from pollmood.llm.edit_fingerprints import EditEmbedding, compare_texts, edited_copy_groups
 from pollmood.llm.grouping import group_near_fingerprints
 from pollmood.llm.simhash import PivotTable, drop_near_duplicates, near_duplicate_groups
@@ -40,6 +42,15 @@ def with_edits(text: str, edits: int, seed: int) -> str:
     return text
 
 
+def plain_edit_distance(left: str, right: str) -> int:
+    costs = list(range(len(right) + 1))
+    for letter in left:
+        above, costs = costs, [costs[0] + 1]
+        for at, other in enumerate(right):
+            costs.append(min(above[at] + (letter != other), above[at + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
 def test_components_of_a_chain_a_hub_and_useless_links(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, n) for n in range(200, 300)), (500, 200), (7000, 7000), (8000, None)]
@@ -114,6 +125,23 @@ def test_likeness_falls_with_the_edit_distance(spark):
     assert compared.shifted_is_copy.all() and not compared.unrelated_is_copy.any()
 
 
+def test_edit_distances_equal_the_full_table():
+    short = ["".join(letters) for length in range(6) for letters in product("a😀", repeat=length)]
+    worn = [(prose(n, 12), with_edits(prose(n, 12), n % 9, n)) for n in range(60)]
+    for left, right in [*product(short, repeat=2), *worn]:
+        exact = plain_edit_distance(left, right)
+        for limit in (0, 1, 3, 9):
+            assert edit_distance(left, right, limit) == (exact if exact <= limit else None)
+
+
+def test_a_candidate_is_a_copy_only_within_the_allowed_edits(spark):
+    text = prose(1, 5000)
+    given = table(spark, "text string, other string", [(text, text + "Q" * added) for added in (0, 20, 21)])
+    compared = compare_texts(given.coalesce(1), {"other": "other"}, max_edits=20).collect()
+    assert all(row.near_other > 0.95 for row in compared)
+    assert [(row.other_is_copy, row.other_edits) for row in compared] == [(True, 0), (True, 20), (False, None)]
+
+
 def test_null_texts_are_compared_as_empty_ones(spark):
     given = table(spark, "text string, other string", [(None, ""), ("", "\x00"), ("x", "x")])
     compared = compare_texts(given.withColumn("fingerprint", F.lit(1)), {"other": "other"})
