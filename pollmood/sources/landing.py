@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from pollmood.execution import estimated_bytes
 from pollmood.functions.dates import parse_run_stamp
+from pollmood.session import derived_session
 from pollmood.sources.csv_files import CsvLayout
 from pollmood.sources.csv_records import parse_records, records_of_files, records_of_lines
 from pollmood.sources.filesystem import Folder, input_files, literal_path
 
 WHOLE_FILE_BYTES = 32 << 20
 
+# Spark fills tasks with files in order of size and counts 4 MB extra for each. Small files would thus be dealt out by
+# number, a few dozen to a task and so to an output file, with all the largest in the first.
+_TASKS_BY_BYTES = {"spark.sql.files.openCostInBytes": 4 << 10, "spark.sql.files.maxPartitionBytes": WHOLE_FILE_BYTES}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -34,6 +39,14 @@ def with_run_from_file_name(records: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _read_whole(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.load([*map(literal_path, paths)], "binaryFile", recursiveFileLookup=True)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text([*map(literal_path, paths)], lineSep="\n", recursiveFileLookup=True)
+
+
 @dataclass
 class LandingFolder:
     """Delivered files, named by their path below `root`.
@@ -64,18 +77,22 @@ class LandingFolder:
     @cached_property
     def files(self) -> DataFrame:
         """The `file_path` of every file. It comes from listings, because scans pass over empty and hidden files."""
-        visible = input_files(self._read_text([self.root])).select(self._relative_path("uri").alias("file_path"))
-        hidden = Folder(self.spark, self.root).find("*/[._]*.csv")
-        return visible.union(self.spark.createDataFrame(pa.table({"file_path": hidden}))) if hidden else visible
+        return self._all_paths(_read_whole(self.spark, [self.root]))
 
     def passed_over(self, layout: CsvLayout, scanned: DataFrame | None = None) -> DataFrame:
-        """Rejections for the layout's empty and hidden files: those that are not among the paths that a scan gave."""
+        """Rejections for the layout's empty and hidden files: those that are not among the paths that a scan gave.
+
+        Without `scanned`, the whole folder is listed anew.
+        """
         if scanned is None:
-            scan = self.spark.read.load(literal_path(self.root), "binaryFile", recursiveFileLookup=True)
+            scan = _read_whole(self._small_file_session, [self.root])
+            files = self._all_paths(scan)
             scanned = scan.select(self._relative_path("_metadata.file_path").alias("file_path"))
+        else:
+            files = self.files
         file_path = F.col("file_path")
         status = F.when(file_path.rlike(r"/[._][^/]*\z"), "hidden_name").otherwise("bad_header")
-        missed = self.files.where(self.is_delivery(file_path, layout)).join(scanned, "file_path", "left_anti")
+        missed = files.where(self.is_delivery(file_path, layout)).join(scanned, "file_path", "left_anti")
         place = {"record_no": F.lit(0).cast("long"), "status": status, "record": F.lit(None).cast("string")}
         return missed.withColumns(place)
 
@@ -86,8 +103,8 @@ class LandingFolder:
 
     def records_of(self, relative_paths: Sequence[str], layout: CsvLayout) -> DataFrame:
         """Parse the files of the layout among these files or folders."""
+        no_files = self.spark.sql("SELECT '' AS file_path, '' AS text LIMIT 0")
         if not relative_paths:
-            no_files = self.spark.sql("SELECT '' AS file_path, '' AS text LIMIT 0")
             return parse_records(records_of_files(no_files, layout), layout)
         paths = [f"{self.root}/{path}" for path in relative_paths]
         file_path = self._relative_path("_metadata.file_path")
@@ -95,22 +112,21 @@ class LandingFolder:
         is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
         content = (file_path.alias("file_path"), F.col("value").alias("text"))
 
-        whole_files = self._read_text(paths, wholetext=True)
-        total_bytes = estimated_bytes(whole_files)
-        # Spark would give every few dozen tiny files a task, and so an output file, of their own.
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
-        records = records_of_files(whole_files.where(wanted & is_small).select(*content).coalesce(tasks), layout)
-        if total_bytes > self.whole_file_bytes:
+        files = _read_whole(self._small_file_session, paths)
+        small_files = files.where(wanted & is_small).withColumn("value", F.col("content").cast("string"))
+        # The union brings the rows back to the caller's session, while the scan keeps the settings of its own.
+        records = records_of_files(no_files.union(small_files.select(*content)), layout)
+        # The sizes are known from the listing, so asking for large files opens none.
+        if estimated_bytes(files) > self.whole_file_bytes and not files.where(~is_small & wanted).isEmpty():
             block, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-            large_files = self._read_text(paths, lineSep="\n").where(wanted & ~is_small)
+            large_files = _read_lines(self.spark, paths).where(wanted & ~is_small)
             lines = large_files.select(*content, block.alias("block"), position.alias("position"))
-            if not lines.isEmpty():
-                records = records.unionByName(records_of_lines(lines, layout))
+            records = records.unionByName(records_of_lines(lines, layout))
         return parse_records(records, layout)
 
     def arrivals(self, layout: CsvLayout, files_per_batch: int) -> DataFrame:
         """A stream of the `file_path` of each new non-empty file of the layout. No content is read."""
-        watcher = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        watcher = self._small_file_session.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         files = watcher.load(
             # As a pattern, the subfolder need not exist yet.
             f"{literal_path(self.root)}/{{{layout.folder}}}",
@@ -122,8 +138,14 @@ class LandingFolder:
         paths = files.select(self._relative_path("_metadata.file_path").alias("file_path"))
         return paths.where(self.is_delivery(F.col("file_path"), layout))
 
-    def _read_text(self, paths: Sequence[str], **options: str | bool) -> DataFrame:
-        return self.spark.read.text([*map(literal_path, paths)], recursiveFileLookup=True, **options)
+    def _all_paths(self, scan_of_root: DataFrame) -> DataFrame:
+        visible = input_files(scan_of_root).select(self._relative_path("uri").alias("file_path"))
+        hidden = Folder(self.spark, self.root).find("*/[._]*.csv")
+        return visible.union(self.spark.createDataFrame(pa.table({"file_path": hidden}))) if hidden else visible
+
+    @cached_property
+    def _small_file_session(self) -> SparkSession:
+        return derived_session(self.spark, _TASKS_BY_BYTES)
 
     def _relative_path(self, uri_column: str) -> Column:
         absolute = percent_decode(F.regexp_replace(uri_column, r"\A[^/]+:(//[^/]*)?", ""))

@@ -37,8 +37,10 @@ def ingest_comments(
     """Score each newly delivered comment file once, and quarantine wrong headers and malformed records.
 
     The stream carries only file names. Each batch's files are read as the batch job reads them, so the same rules
-    apply and a very large file is still shared among tasks. Empty and hidden files, which no stream carries, are
-    quarantined by the first batch that finds them in the folder.
+    apply and a very large file is still shared among tasks.
+
+    Empty and hidden files, which no stream carries, take a search of the whole folder. A job that works off what has
+    arrived searches once, however many batches that takes. One that runs until stopped searches in every batch.
     """
     # Left alone, Spark starts a task for each file of a batch just to look up its size.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": _LISTING_TASKS}
@@ -46,16 +48,24 @@ def ingest_comments(
     nothing = landing.records_of([], COMMENTS_CSV)
     scored = job.table(RESULT, score_comments(accepted(nothing), scorer).schema)
     quarantine = job.table(QUARANTINE, rejected(nothing).schema)
+    searched = False
+
+    def with_passed_over(faulty: DataFrame, batch: int) -> DataFrame:
+        nonlocal searched
+        # A batch that is already stored writes nothing when it is run again, so the search is left to the next.
+        if batch < quarantine.next_version() or (searched and not job.runs_until_stopped):
+            return faulty
+        searched = True
+        reported = quarantine.read(before=batch).where(F.col("record_no") == 0)
+        return faulty.unionByName(landing.passed_over(COMMENTS_CSV).join(reported, "file_path", "left_anti"))
 
     def load(new_files: DataFrame, batch: int) -> None:
         paths = [row.file_path for row in new_files.collect()]
-        reported = quarantine.read(before=batch).where(F.col("record_no") == 0)
-        passed_over = replace(landing).passed_over(COMMENTS_CSV).join(reported, "file_path", "left_anti")
         with cached(landing.records_of(paths, COMMENTS_CSV)) as parsed:
             concurrently(
                 landing.spark,
                 lambda: scored.append(score_comments(accepted(parsed), scorer), version=batch),
-                lambda: quarantine.append(rejected(parsed).unionByName(passed_over), version=batch),
+                lambda: quarantine.append(with_passed_over(rejected(parsed), batch), version=batch),
             )
 
     job.for_each_batch(landing.arrivals(COMMENTS_CSV, files_per_batch), load)

@@ -26,6 +26,7 @@ class StreamJob:
         self._folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self.runs_until_stopped = bool(interval)
         self.queries: list[StreamingQuery] = []
 
     def append(self, stream: DataFrame, name: str = RESULT) -> None:

@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -141,5 +142,21 @@ def unreadable(files):
         file.write_bytes(content)
 
 
+@contextmanager
+def listings():
+    """Give a list that gains a path whenever Spark is asked to list it for a scan of text or whole files."""
+    listed = []
+
+    def recorded(read):
+        def record_and_read(reader, paths, *args, **options):
+            listed.extend([paths] if isinstance(paths, str) else paths)
+            return read(reader, paths, *args, **options)
+
+        return record_and_read
+
+    with patch.multiple(DataFrameReader, load=recorded(DataFrameReader.load), text=recorded(DataFrameReader.text)):
+        yield listed
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

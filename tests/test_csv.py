@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from pollmood import schemas
 from pollmood.plans import names
@@ -18,7 +19,7 @@ from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.exports import export_collection, read_collection
 from pollmood.sources.file_archive import restore_files, with_archived_paths
 from pollmood.sources.landing import LandingFolder
-from tests.support import at, rows, table, values, write_files
+from tests.support import at, listings, rows, table, values, write_files
 
 PIECES = ["a", " ", ",", '"', "\n", "\r", "\r\n", "\\", "#", "\t", "é", "🙂", "\\N", "null", "\x00", "\ufeff", '","']
 
@@ -120,6 +121,28 @@ def test_blocks_give_the_same_records_as_whole_files(spark, awkward_tables, conf
     assert rows(replace(landing, whole_file_bytes=0).records(POSTS_CSV)) == expected
 
 
+def test_small_files_are_listed_once_however_much_they_hold_together(spark, tmp_path):
+    files = {f"comments/{name}.csv": comment_file(name) for name in "abc"}
+    landing = LandingFolder(spark, write_files(tmp_path, files), whole_file_bytes=len(comment_file("a")))
+    with listings() as listed:
+        records = landing.records_of(list(files), COMMENTS_CSV)
+    assert listed == [f"{landing.root}/{name}" for name in files]
+    assert values(accepted(records), "comment_id") == ["a", "b", "c"]
+
+
+def test_the_longest_of_many_small_files_do_not_meet_in_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+    lengths = [2000] * 4 * cores + [1] * 28 * cores
+    root = write_files(tmp_path, {f"comments/{n}.csv": comment_file(*"a" * length) for n, length in enumerate(lengths)})
+    records = accepted(LandingFolder(spark, root).records(COMMENTS_CSV))
+    per_task = values(records.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(per_task) == sum(lengths)
+    assert max(per_task) <= 2 * sum(lengths) / cores
+    assert len(per_task) <= 2 * cores
+    assert records.sparkSession is spark
+
+
 def test_a_missing_landing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         LandingFolder(spark, f"{tmp_path}/nowhere")

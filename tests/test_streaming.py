@@ -13,7 +13,7 @@ from pollmood.sources.tables import store
 from pollmood.streaming import aggregates, comments
 from pollmood.streaming.job import QUARANTINE, StreamJob
 from pollmood.streaming.replay import replay
-from tests.support import LEXICON, assert_rows, at, rows, table, unreadable, values, write_files
+from tests.support import LEXICON, assert_rows, at, listings, rows, table, unreadable, values, write_files
 
 RUN = {"search_query": "q", "collected_at": at("2025-01-01")}
 
@@ -71,6 +71,50 @@ def test_each_file_is_scored_once_even_if_the_folder_appears_later(feed, scorer,
     ]
 
 
+def test_more_batches_do_not_list_the_whole_folder_more_often(feed, scorer, tmp_path):
+    # Made up for the test: three sound files, an empty one and a hidden one.
+    sound = {f"comments/{name}.csv": f"{COMMENTS_CSV.header}\np,{name},,,1,good,,,," for name in "abc"}
+    root = write_files(tmp_path / "landing", sound | {"comments/empty.csv": "", "comments/_hidden.csv": "x"})
+    landing, times_listed = LandingFolder(feed.spark, root), {}
+    for files_per_batch in (4, 1):
+        job = StreamJob(feed.spark, f"{tmp_path}/job{files_per_batch}")
+        with listings() as listed:
+            comments.ingest_comments(job, landing, scorer, files_per_batch)
+            job.wait()
+        times_listed[len(job.queries[0].recentProgress)] = listed.count(landing.root)
+        assert values(job.read(), "comment_id") == ["a", "b", "c"]
+        assert rows(job.read(QUARANTINE), "file_path", "status") == [
+            ("comments/_hidden.csv", "hidden_name"),
+            ("comments/empty.csv", "bad_header"),
+        ]
+    assert times_listed == {1: 1, 4: 1}
+
+
+def test_the_names_of_many_arrivals_take_few_tasks(feed, tmp_path):
+    cores, tasks = feed.spark.sparkContext.defaultParallelism, []
+    root = write_files(tmp_path / "landing", {f"comments/{n}.csv": COMMENTS_CSV.header for n in range(100 * cores)})
+    job = StreamJob(feed.spark, f"{tmp_path}/job")
+    arrivals = LandingFolder(feed.spark, root).arrivals(COMMENTS_CSV, 100 * cores)
+    job.for_each_batch(arrivals, lambda names, _: tasks.append(names.rdd.getNumPartitions()))
+    job.wait()
+    assert 0 < sum(tasks) <= 2 * cores
+
+
+def test_a_running_job_quarantines_empty_files_that_come_later(feed, scorer, tmp_path):
+    root = write_files(tmp_path / "landing", {"comments/first.csv": ""})
+    job = StreamJob(feed.spark, f"{tmp_path}/job", "100 milliseconds")
+    comments.ingest_comments(job, LandingFolder(feed.spark, root), scorer)
+    try:
+        job.queries[0].processAllAvailable()
+        write_files(tmp_path / "landing", {"comments/second.csv": ""})
+        # The first call may be answered by a look at the folder that began before the file was there.
+        for _ in range(2):
+            job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert values(job.read(QUARANTINE), "file_path") == ["comments/first.csv", "comments/second.csv"]
+
+
 def test_a_repeat_is_suppressed_years_later(feed):
     def start(job):
         comments.dedupe_comments(job, feed.stream("forum_comments"))
