Merge a delivery without storing it first in upsert_comments

Symptom: upsert_comments shuffled and wrote each large delivery, read it straight back, and shuffled it again to rewrite the whole table.
Evidence: For 745,674 comments it read 5,302,109 rows, wrote 3,081,392 and shuffled 504 MB in 22 stages; reducing, merging and writing took most of the task time.
Fix: upsert now looks at what is waiting before it writes. If a merge is due, stored, waiting and delivered rows are reduced in one shuffle; otherwise the delivery is appended. A merge thus comes one delivery later, and read_current folds in what waits until then. upsert_posts shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 418 s, shuffle 5.23 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.01 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2069 -> 1502 s, shuffle 31.38 -> 19.51 GB, spill 0.00 -> 0.00 GB, read 32.77 -> 24.29 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 511 -> 437 s, shuffle 5.19 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.98 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -65,11 +65,14 @@ def current_values(
     return settled.select(entity.key, "wanted.*")
 
 
-def merge_state(stored: DataFrame, newer: DataFrame, entity: Entity) -> DataFrame:
+def merge_state(stored: DataFrame, newer: DataFrame, entity: Entity, delivery: DataFrame | None = None) -> DataFrame:
     """Fold the rows of further `current_state`s into one. Neither their order nor repeats affect the result.
 
-    When these are few, stored rows that they do not touch pass through without a shuffle.
+    When these are few, stored rows that they do not touch pass through without a shuffle. With a `delivery` of rows as
+    they were collected, whose size is not known beforehand, everything is read once and reduced in one shuffle.
     """
+    if delivery is not None:
+        return _reduce(stored.unionByName(newer).unionByName(_sightings(delivery, entity)), entity)
     ids = newer.select(entity.key)
     if not fits_broadcast(ids):
         return _reduce(stored.unionByName(newer), entity)

@@ -35,17 +35,22 @@ def upsert(
 ) -> None:
     """Insert new posts or comments and update known ones; rows without an id go to `quarantine`, if one is given.
 
-    The delivery is reduced and appended, without a look at the stored rows. These are rewritten only once the waiting
-    deliveries reach the fraction `merge_at` of their size. An older row never replaces a newer one, and presenting a
-    delivery again changes neither `read_current` nor the quarantine.
+    The delivery is reduced and appended, without a look at the stored rows. If the waiting deliveries have already
+    reached the fraction `merge_at` of their size, it is merged with both into a new version instead; 0 merges every
+    delivery at once. An older row never replaces a newer one, and presenting a delivery again changes neither
+    `read_current` nor the quarantine.
     """
 
     def merge() -> None:
-        store = table.append if table.exists() else table.replace
-        store(current_state(delivery, entity))
+        if not table.exists():
+            table.replace(current_state(delivery, entity))
+            return
         merged, waiting = table.replaced_and_added()
-        if waiting is not None and estimated_bytes(waiting) >= merge_at * estimated_bytes(merged):
-            table.replace(merge_state(merged, waiting, entity))
+        waiting = waiting or merged.limit(0)
+        if estimated_bytes(waiting) >= merge_at * estimated_bytes(merged):
+            table.replace(merge_state(merged, waiting, entity, delivery))
+        else:
+            table.append(current_state(delivery, entity))
 
     def set_aside() -> None:
         if quarantine is not None:

@@ -11,8 +11,9 @@ from pollmood.operators.latest import COMMENTS, current_state, current_values, m
 from pollmood.operators.scoring import FunctionScorer
 from pollmood.plans.incremental import read_current, refresh_weekly_sentiment, upsert
 from pollmood.sources.filesystem import Folder
+from pollmood.sources.scratch import materialize
 from pollmood.sources.versioned import KEPT_REPLACEMENTS, VersionedTable
-from tests.support import assert_rows, at, rows, table, unreadable, values, write_files
+from tests.support import assert_rows, at, plan_of, rows, table, unreadable, values, write_files
 
 
 def sightings(spark, *seen):
@@ -94,6 +95,53 @@ def test_a_small_delivery_neither_rereads_nor_rewrites_the_history(spark, stored
     assert bodies == {str(n): str(n**5) for n in range(5000)} | {"7": "edited"}
 
 
+def kinds_of_change(tmp_path) -> list[str]:
+    return [marker.parent.name.rpartition("-")[2] for marker in sorted(tmp_path.glob("table/*/_SUCCESS"))]
+
+
+@pytest.mark.parametrize("merge_at, changes", [(0.25, ["full", "added", "full"]), (0, ["full"] * 3)])
+def test_a_delivery_that_joins_a_merge_is_not_stored_first(spark, stored, tmp_path, merge_at, changes):
+    for name in "abc":
+        upsert(stored, sightings(spark, (name, EARLY, 1, "text")), COMMENTS, merge_at=merge_at)
+    assert kinds_of_change(tmp_path) == changes
+    assert values(stored.read(), "comment_id") == ["a", "b", "c"]
+
+
+def test_a_merge_with_a_delivery_reads_and_shuffles_each_row_once(spark):
+    delivery = materialize(sightings(spark, ("a", EARLY, 1, "text")))
+    state = materialize(current_state(delivery, COMMENTS))
+    plan = plan_of(merge_state(state, state, COMMENTS, delivery))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 1)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 0, 1, 1), (1, 2, 0, 2)])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_deliveries_give_the_state_of_all_rows_so_far(spark, stored, tmp_path, configure, broadcast_limit, order):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    deliveries = [
+        [("a", EARLY, 9, "old"), ("b", LATE, None, None), ("", None, 1, ""), *[(None, EARLY, None, None)] * 2],
+        [*[("a", LATE, None, None)] * 2, ("b", LATE, None, ""), ("", EARLY, 0, None), (None, EARLY, None, "")],
+        [],
+    ]
+    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine")
+    for count, number in enumerate(order, 1):
+        upsert(stored, sightings(spark, *deliveries[number]), COMMENTS, quarantine)
+        so_far = sightings(spark, *(row for seen in set(order[:count]) for row in deliveries[seen]))
+        assert rows(read_current(stored, COMMENTS)) == rows(current_state(so_far, COMMENTS))
+        assert rows(quarantine.read()) == rows(so_far.where("comment_id IS NULL"))
+
+
+def test_a_merge_that_fails_keeps_the_waiting_deliveries(spark, stored):
+    for name in "ab":
+        upsert(stored, sightings(spark, (name, EARLY, 1, "old")), COMMENTS)
+    delivery = sightings(spark, ("b", LATE, 1, "new"))
+    with pytest.raises(PySparkException):
+        upsert(stored, delivery.repartition(2).withColumn("body", F.raise_error("stop").cast("string")), COMMENTS)
+    assert rows(read_current(stored, COMMENTS), "comment_id", "body") == [("a", "old"), ("b", "old")]
+    upsert(stored, delivery, COMMENTS)
+    assert rows(read_current(stored, COMMENTS), "comment_id", "body") == [("a", "old"), ("b", "new")]
+
+
 def test_a_merge_that_fails_loses_nothing(spark, stored):
     upsert(stored, sightings(spark, ("a", EARLY, 1, "old")), COMMENTS)
     delivery = sightings(spark, ("a", LATE, 1, "new"))
