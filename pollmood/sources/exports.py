@@ -7,7 +7,7 @@ A query that is too long for a folder name is labelled by its start and its dige
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,7 @@ def _is_long(query: str) -> Column:
 
 
 def _label(query: str) -> Column:
-    """The label of a long query has 81 bytes, so it never equals a short query."""
+    """The label of a long query has 81 bytes, so it is long itself and never equals a short query."""
     start = F.left(F.regexp_replace(query, "[^A-Za-z0-9]", "_"), F.lit(16))
     return F.when(_is_long(query), F.concat_ws("-", start, F.sha2(query, 256))).otherwise(F.col(query))
 
@@ -48,14 +48,19 @@ def _keep_long_queries(runs: DataFrame, folder: str) -> None:
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{_LONG_QUERIES}", "overwrite")
 
 
-def _export_side(rows: DataFrame, runs: DataFrame, folder: str, layout: CsvLayout, labels: Sequence[str]) -> None:
+def _export_side(rows: DataFrame, runs: DataFrame, folder: str, layout: CsvLayout, labels: Sequence[str]) -> DataFrame:
+    """Write one side, and return the queries to search for long ones: none, unless the write came across one."""
     side = Folder(rows.sparkSession, f"{folder}/{layout.folder}")
     if side.exists():
         for run in _labelled(runs).select(*labels).subtract(_labelled(rows).select(*labels)).toLocalIterator():
             if (earlier := side.partition(run.asDict())).exists():
                 write_csv(rows.limit(0), earlier.location, layout)
-    if not rows.isEmpty():
-        write_csv(clustered(_labelled(rows), labels), side.location, layout, labels)
+    queries = rows.select("search_query")
+    if rows.isEmpty():
+        return queries.limit(0)
+    written, n_long = Observation(), F.count_if(_is_long("search_query")).alias("n_long")
+    write_csv(clustered(_labelled(rows), labels).observe(written, n_long), side.location, layout, labels)
+    return queries if written.get["n_long"] else queries.limit(0)
 
 
 def export_collection(
@@ -66,15 +71,20 @@ def export_collection(
     Exporting a run again replaces both its sides and leaves other runs alone. An empty side gets no folder, and one
     that it had before is left with just a header. List the `runs` if some of them may have found nothing at all.
     `more_labels` names columns that divide a run's folder further.
+
+    Without `runs`, long queries are stored last, so an export that was stopped shows their labels until it is repeated.
     """
-    labels = (*_RUN_LABELS, *more_labels)
+    labels, listed = (*_RUN_LABELS, *more_labels), runs is not None
     runs = (runs or union_tables(posts, comments)).select(*RUN_KEY, *more_labels)
-    _keep_long_queries(runs, folder)
-    concurrently(
+    if listed:
+        _keep_long_queries(runs, folder)
+    queries = concurrently(
         posts.sparkSession,
         partial(_export_side, posts, runs, folder, POSTS_CSV, labels),
         partial(_export_side, comments, runs, folder, COMMENTS_CSV, labels),
     )
+    if not listed:
+        _keep_long_queries(union_tables(*queries), folder)
 
 
 def read_collection(spark: SparkSession, folder: str, layout: CsvLayout, more_labels: Sequence[str] = ()) -> DataFrame:

@@ -224,6 +224,37 @@ def test_an_export_reads_back_exactly(spark, tmp_path):
     assert rows(read_collection(spark, str(tmp_path), COMMENTS_CSV), *comments.columns) == rows(comments)
 
 
+def test_an_export_does_not_search_its_rows_for_long_queries(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(query):
+        reads.add(1)
+        return query
+
+    records = [{"search_query": "farm bill", "collected_at": at("2024-01-01")}] * 10
+    sides = (table(spark, name, records) for name in ("forum_posts", "forum_comments"))
+    export_collection(*(side.withColumn("search_query", counted("search_query")) for side in sides), str(tmp_path))
+    assert reads.value == 2 * len(records)
+    assert not (tmp_path / "_index").exists()
+
+
+@pytest.mark.parametrize(
+    "post_queries, comment_queries",
+    [(["a" * 81] * 2, []), (["a" * 80], ["a" * 81, "", None]), (["a" * 81], ["🙂" * 21]), ([None], [None]), ([], [])],
+)
+def test_a_long_query_is_kept_whichever_side_has_it(spark, tmp_path, post_queries, comment_queries):
+    posts, comments = (
+        table(spark, name, [{"search_query": query, "collected_at": at("2024-01-01")} for query in queries])
+        for name, queries in (("forum_posts", post_queries), ("forum_comments", comment_queries))
+    )
+    export_collection(posts, comments, str(tmp_path))
+    for layout, queries in ((POSTS_CSV, post_queries), (COMMENTS_CSV, comment_queries)):
+        exported = values(read_collection(spark, str(tmp_path), layout), "search_query")
+        assert exported == sorted(query or "" for query in queries)
+        assert (tmp_path / layout.folder).exists() == bool(queries)
+
+
 def test_exporting_a_run_again_replaces_only_that_run(spark, tmp_path):
     def export(*comments):
         records = [{"comment_id": name, "search_query": "q", "collected_at": at(day)} for name, day in comments]
