@@ -26,6 +26,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether `df` has a row. The search ends with the first one, whereas `isEmpty` opens every partition."""
+    return bool(df.select().take(1))
+
+
 def _cores_to_fill(df: DataFrame) -> int:
     """The number of cores if `df` is too small for Spark to use them all, yet large enough to gain by it; else 0."""
     cores = df.sparkSession.sparkContext.defaultParallelism

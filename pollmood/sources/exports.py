@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollmood.execution import clustered, concurrently
+from pollmood.execution import clustered, concurrently, has_rows
 from pollmood.functions.dates import parse_run_stamp, run_stamp
 from pollmood.operators.frames import union_tables
 from pollmood.operators.joins import lookup_join
@@ -56,7 +56,7 @@ def _export_side(rows: DataFrame, runs: DataFrame, folder: str, layout: CsvLayou
             if (earlier := side.partition(run.asDict())).exists():
                 write_csv(rows.limit(0), earlier.location, layout)
     queries = rows.select("search_query")
-    if rows.isEmpty():
+    if not has_rows(rows):
         return queries.limit(0)
     written, n_long = Observation(), F.count_if(_is_long("search_query")).alias("n_long")
     write_csv(clustered(_labelled(rows), labels).observe(written, n_long), side.location, layout, labels)

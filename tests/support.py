@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results. All ids, names and texts in the tests are made up."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -158,5 +159,19 @@ def listings():
         yield listed
 
 
+def count_tasks(spark, action) -> int:
+    """Run the action, and tell how many Spark tasks it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

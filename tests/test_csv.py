@@ -19,7 +19,7 @@ from pollmood.sources.csv_records import accepted, rejected
 from pollmood.sources.exports import export_collection, read_collection
 from pollmood.sources.file_archive import restore_files, with_archived_paths
 from pollmood.sources.landing import LandingFolder
-from tests.support import at, listings, rows, table, values, write_files
+from tests.support import at, count_tasks, listings, rows, table, values, write_files
 
 PIECES = ["a", " ", ",", '"', "\n", "\r", "\r\n", "\\", "#", "\t", "é", "🙂", "\\N", "null", "\x00", "\ufeff", '","']
 
@@ -255,6 +255,25 @@ def test_a_long_query_is_kept_whichever_side_has_it(spark, tmp_path, post_querie
         assert (tmp_path / layout.folder).exists() == bool(queries)
 
 
+def comment_per_partition(spark, partitions: int):
+    ids = spark.range(partitions, numPartitions=partitions).select(F.col("id").cast("string").alias("comment_id"))
+    run = {"search_query": F.lit("q"), "collected_at": F.lit(at("2024-01-01"))}
+    return ids.withColumns(run).to(schemas.TABLES["forum_comments"])
+
+
+def test_an_export_does_not_open_every_partition_to_see_if_it_has_rows(spark, tmp_path):
+    posts, comments = table(spark, "forum_posts", []), comment_per_partition(spark, 20)
+    assert 20 < count_tasks(spark, lambda: export_collection(posts, comments, str(tmp_path))) < 2 * 20
+
+
+@pytest.mark.parametrize("kept", [["19"], []])
+def test_a_side_is_empty_only_if_all_its_partitions_are(spark, tmp_path, kept):
+    comments = comment_per_partition(spark, 20).where(F.col("comment_id").isin("absent", *kept))
+    export_collection(table(spark, "forum_posts", []), comments, str(tmp_path))
+    assert values(read_collection(spark, str(tmp_path), COMMENTS_CSV), "comment_id") == kept
+    assert (tmp_path / "comments").exists() == bool(kept)
+
+
 def test_exporting_a_run_again_replaces_only_that_run(spark, tmp_path):
     def export(*comments):
         records = [{"comment_id": name, "search_query": "q", "collected_at": at(day)} for name, day in comments]
